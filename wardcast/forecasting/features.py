@@ -36,7 +36,9 @@ _FEATURE_BLOCK_POINTS = 20_000
 _WINDOW_BLOCK_POINTS = 1_000
 
 
-def occupancy_features(occupancy: DataFrame, block_points: int = _FEATURE_BLOCK_POINTS) -> DataFrame:
+def occupancy_features(
+    occupancy: DataFrame, block_points: int = _FEATURE_BLOCK_POINTS
+) -> DataFrame:
     """Features per ward and snapshot.
 
     A ward can send any number of snapshots an hour, so its series is cut into overlapping blocks

@@ -130,7 +130,10 @@ def forecast_cycle(
         forecasts = forecaster.predict(models, _this_hour(run_time), horizon_hours)
         return _as_predictions(forecasts, forecaster.name, forecaster.target, run_time)
 
-    predictions = union_all(map(predict, (OCCUPANCY, WAITS)))
+    trained = [each for each in (OCCUPANCY, WAITS) if warehouse.has(each.model_table)]
+    if not trained:
+        raise LookupError(f"{warehouse.folder.location} has no models; retrain first")
+    predictions = union_all(map(predict, trained))
     with warehouse.change() as change:
         insert_new(change, PREDICTIONS, predictions)
 

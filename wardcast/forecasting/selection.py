@@ -119,7 +119,8 @@ def choose_arima_orders(change: Change, er_waits: DataFrame) -> DataFrame:
 
     Seasonal differencing is decided first, then plain differencing of what that leaves. Moving
     averages are estimated as by Hannan and Rissanen (1982), which turns every candidate into a
-    regression on the same few terms, so the whole search costs two passes.
+    regression on the same few terms, so the whole search costs two passes. It grows from the empty
+    model, since a richer start tends to keep terms of both kinds that merely cancel.
     """
     orders = {
         "ar_order": _lags("y", PLAIN_LAGS),
@@ -132,7 +133,7 @@ def choose_arima_orders(change: Change, er_waits: DataFrame) -> DataFrame:
         cached(_training_points(er_waits)) as points,
         cached(_difference_plainly(_difference_seasonally(points))) as stationary,
     ):
-        chosen = _search_orders(_with_shocks(stationary), _HOSPITAL + tests, orders, (1, 1, 1, 1))
+        chosen = _search_orders(_with_shocks(stationary), _HOSPITAL + tests, orders, (0, 0, 0, 0))
         return change.replace(ARIMA_ORDERS, chosen)
 
 

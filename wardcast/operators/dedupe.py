@@ -2,6 +2,9 @@
 
 These are aggregates, not windows: each task reduces its own rows before the shuffle, so a record
 that was repeated a billion times reaches the final task once per input partition.
+
+By default each column is picked on its own, which lets Spark prune those that nobody reads down to
+the scan. Where all columns are going to be used, ``packed`` picks them together, which is cheaper.
 """
 
 from __future__ import annotations
@@ -12,22 +15,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, key: Sequence[str], *order: str, packed: bool = False
+) -> DataFrame:
     """The row that sorts first. The order must be non-null, and rows that tie must be copies."""
-    return _pick("min_by", rows, key, order)
+    return _pick("min_by", rows, key, order, packed)
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
+def last_per_key(
+    rows: DataFrame, key: Sequence[str], *order: str, packed: bool = False
+) -> DataFrame:
     """The row that sorts last. The order must be non-null, and rows that tie must be copies."""
-    return _pick("max_by", rows, key, order)
+    return _pick("max_by", rows, key, order, packed)
 
 
-def _pick(aggregate: str, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _pick(
+    aggregate: str, rows: DataFrame, key: Sequence[str], order: Sequence[str], packed: bool
+) -> DataFrame:
     rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    # One aggregate per column lets Spark prune those that nobody reads, down to the scan.
-    picks = [
-        F.expr(f"{aggregate}({column}, {rank}) AS {column}")
-        for column in rows.columns
-        if column not in key
-    ]
-    return rows.groupBy(*key).agg(*picks)
+    others = [column for column in rows.columns if column not in key]
+    groups = rows.groupBy(*key)
+    if packed:
+        pick = F.expr(f"{aggregate}(struct({', '.join(others)}), {rank}) AS _row")
+        return groups.agg(pick).select(*key, "_row.*")
+    return groups.agg(*[F.expr(f"{aggregate}({column}, {rank}) AS {column}") for column in others])

@@ -23,7 +23,11 @@ def running_max(
     sees one row per day. Keys and times must not be null.
     """
     day = [*keys, "_day"]
-    dated = rows.withColumns({**values, "_day": F.col(time).cast("date")})
+    # The join would infer this filter for one side only. Stated here, both sides stay the same
+    # plan, and Spark computes what lies below them once.
+    dated = rows.withColumns({**values, "_day": F.col(time).cast("date")}).where(
+        " AND ".join(f"{column} IS NOT NULL" for column in day)
+    )
     earlier_days = (
         Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     )

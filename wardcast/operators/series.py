@@ -40,8 +40,8 @@ def numbered(points: DataFrame, keys: Sequence[str], time: str = "ts") -> DataFr
     """Add each point's ``position`` in its series, from 0, sorting only one day at a time."""
     day = [*keys, "_day"]
     dated = points.withColumn("_day", F.col(time).cast("date"))
-    through_day = F.sum("count").over(timeline(keys, "_day"))
-    starts = dated.groupBy(*day).count().select(*day, (through_day - F.col("count")).alias("_start"))
+    before_day = F.sum("count").over(timeline(keys, "_day")) - F.col("count")
+    starts = dated.groupBy(*day).count().select(*day, before_day.alias("_start"))
     position = F.col("_start") + F.row_number().over(timeline(day, time)) - 1
     return dated.join(starts, day).withColumn("position", position).drop("_day", "_start")
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,57 +14,67 @@ from wardcast.functions.clock import since, time_key
 from wardcast.operators.constraints import satisfies
 from wardcast.operators.history import track_versions
 from wardcast.operators.joins import salted_join
+from wardcast.operators.merge import unread
 from wardcast.plans.dimensions import DIAGNOSES, HOSPITALS, PATIENTS, Dimension, surrogate_key
 from wardcast.plans.facts import Fact
 from wardcast.sources.feeds import Feeds
+from wardcast.sources.warehouse import Change, Table
 
 DEFAULT_LOOKBACK = timedelta(hours=2)
 
+HOSPITAL_KEYS = Table("warehouse", "hospital_keys", ("hospital_id",))
 
+
+def hospital_keys(hospitals: DataFrame) -> DataFrame:
+    """Every hospital id with the key of its current version, or a stand-in if it has none."""
+    versions = track_versions(None, HOSPITALS.valid(hospitals), "hospital_id", HOSPITALS.attributes)
+    newest = (
+        versions.select("hospital_id", "valid_from")
+        .unionByName(hospitals.select("hospital_id"), allowMissingColumns=True)
+        .groupBy("hospital_id")
+        .agg(F.max("valid_from").alias("valid_from"))
+    )
+    return HOSPITALS.with_key(newest).drop("valid_from")
+
+
+@dataclass(frozen=True)
 class KeyLookup:
     """The keys of all ids that occur in the dimension feeds.
 
     An id counts even if its only rows are invalid, so that a typo in a registration doesn't turn
-    away the patient's visits. A hospital gets the key of its current version.
+    away the patient's visits.
     """
 
-    def __init__(self, feeds: Feeds):
-        self._feeds = feeds
+    feeds: Feeds
+    hospitals: DataFrame
+
+    @classmethod
+    def maintained(cls, change: Change, feeds: Feeds) -> KeyLookup:
+        """A lookup whose hospital keys are stored, and worked out anew only after an extract."""
+        extracts = feeds.read(HOSPITALS.feed)
+        if unread(change, HOSPITAL_KEYS.name, extracts) is not None:
+            change.replace(HOSPITAL_KEYS, hospital_keys(extracts))
+        return cls(feeds, change.read(HOSPITAL_KEYS))
 
     def resolve(self, rows: DataFrame) -> DataFrame:
         """Add a key for each id column that the rows have; null where the id is unknown."""
         columns = rows.columns
-        if "hospital_id" in columns:
-            rows = self._join(rows, self._hospital_keys(), "hospital_id")
+        look_up = partial(salted_join, how="left", spread_by="ingest_seq")
+        rows = look_up(rows, self.hospitals, ["hospital_id"])
         if "department_id" in columns:
             listed = F.col("department_id").isin(*DEPARTMENT_IDS)
             rows = rows.withColumn("department_key", F.when(listed, surrogate_key("department_id")))
         if "patient_pseudo_id" in columns:
             # Patients are too many to repeat often; adaptive execution splits what stays skewed.
-            rows = self._join(rows, self._keys(PATIENTS), "patient_pseudo_id", salts=2)
+            rows = look_up(rows, self._keys(PATIENTS), ["patient_pseudo_id"], salts=2)
         if "icd10_code" in columns:
-            rows = self._join(rows, self._keys(DIAGNOSES), "icd10_code")
+            rows = look_up(rows, self._keys(DIAGNOSES), ["icd10_code"])
         return rows.select(*columns, *[key for key in rows.columns if key not in columns])
 
-    @staticmethod
-    def _join(rows: DataFrame, keys: DataFrame, natural_id: str, **salting: int) -> DataFrame:
-        return salted_join(rows, keys, [natural_id], "left", spread_by="ingest_seq", **salting)
-
     def _keys(self, dimension: Dimension) -> DataFrame:
-        ids = self._feeds.read(dimension.feed).select(dimension.natural_id).distinct()
+        ids = self.feeds.read(dimension.feed).select(dimension.natural_id).distinct()
         return dimension.with_key(ids)
 
-    def _hospital_keys(self) -> DataFrame:
-        rows = self._feeds.read(HOSPITALS.feed)
-        versions = track_versions(None, HOSPITALS.valid(rows), "hospital_id", HOSPITALS.attributes)
-        newest = (
-            versions.select("hospital_id", "valid_from")
-            .unionByName(rows.select("hospital_id"), allowMissingColumns=True)
-            .groupBy("hospital_id")
-            .agg(F.max("valid_from").alias("valid_from"))
-        )
-        return HOSPITALS.with_key(newest).drop("valid_from")
-
 
 def recent_rows(
     feeds: Feeds, fact: Fact, run_time: datetime, lookback: timedelta = DEFAULT_LOOKBACK

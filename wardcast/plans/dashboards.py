@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardcast.domain import CAPACITY_CRITICAL, OCCUPANCY_MODEL, SURGE_OCCUPANCY
 from wardcast.functions.clock import hour_floor, moment, month_start, since
+from wardcast.plans.marts import OCCUPANCY
 
 DAY, WEEK = timedelta(days=1), timedelta(days=7)
 
@@ -56,7 +57,7 @@ def capacity_alert_panel(
     """Operations: the fullest wards among those over the capacity threshold."""
     return (
         occupancy.where(since("snapshot_ts", as_of - window) & F.col("is_capacity_alert"))
-        .select("snapshot_ts", "hospital_id", "department_id", "occupancy_rate", "patients_per_staff")
+        .select(*OCCUPANCY.key, "occupancy_rate", "patients_per_staff")
         .withColumn("is_critical", F.col("occupancy_rate") >= CAPACITY_CRITICAL)
         .orderBy(F.desc("occupancy_rate"), F.desc("snapshot_ts"), "hospital_id", "department_id")
         .limit(rows)

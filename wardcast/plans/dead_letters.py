@@ -23,13 +23,14 @@ from wardcast.plans.dimensions import Dimension
 from wardcast.plans.facts import Fact
 from wardcast.plans.privacy import SENSITIVE_COLUMNS
 from wardcast.session import union_all
-from wardcast.sources.feeds import SCHEMAS, Feeds
+from wardcast.sources.feeds import EVENT_FEEDS, EVENT_TIME, SCHEMAS, Feeds
 from wardcast.sources.warehouse import Change, Table
 
 QUEUE = Table("ops", "dead_letter_queue", ("source_table", "dlq_id", "failed_at"), "failed_at")
 
 PENDING, SUCCEEDED, FAILED_AGAIN = "pending", "succeeded", "failed_again"
-LATE_REASON = f"late_arrival: over {GRACE_HOURS} hours behind the high-water mark"
+LATE_ARRIVAL = "late_arrival"
+LATE_REASON = f"{LATE_ARRIVAL}: over {GRACE_HOURS} hours behind the high-water mark"
 NIL_BATCH_ID = "00000000-0000-0000-0000-000000000000"
 MAX_REASON_CHARACTERS = 2000
 PAGE_SIZE = 1000
@@ -80,7 +81,14 @@ def screen(
 
 
 def pending(letters: DataFrame, source_table: str) -> DataFrame:
-    return letters.where((F.col("replay_status") == PENDING) & (F.col("source_table") == source_table))
+    """The entries of a source table that nobody has retried yet."""
+    is_pending = F.col("replay_status") == PENDING
+    return letters.where(is_pending & (F.col("source_table") == source_table))
+
+
+def pending_late(letters: DataFrame, table: Table) -> DataFrame:
+    """The pending entries that were kept out of a table only for being late."""
+    return pending(letters, table.name).where(F.col("error_reason").startswith(LATE_ARRIVAL))
 
 
 def decode(letters: DataFrame, feed: str) -> DataFrame:
@@ -127,7 +135,7 @@ def next_page(letters: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     Each task keeps only its own top entries before the shuffle, and only the page is decoded.
     """
     oldest_first = Window.partitionBy("source_table").orderBy("failed_at", "dlq_id")
-    event_times = [text_field("payload", name) for name in ("admit_ts", "arrival_ts", "dispatch_ts")]
+    event_times = [text_field("payload", EVENT_TIME[feed]) for feed in EVENT_FEEDS]
     return (
         letters.where(F.col("replay_status") == PENDING)
         .withColumn("queue_position", F.row_number().over(oldest_first))

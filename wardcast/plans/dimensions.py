@@ -182,7 +182,8 @@ def refresh_staff(change: Change, feeds: Feeds, actor: str = DEFAULT_ACTOR) -> N
         return
     writes = audit.version_writes(versions, STAFF.natural_id)
     if audited_through is not None:
-        writes = writes.where(F.col("occurred_at") > moment(datetime.fromisoformat(audited_through)))
+        last_audited = moment(datetime.fromisoformat(audited_through))
+        writes = writes.where(F.col("occurred_at") > last_audited)
     audit.record(change, STAFF.table, writes, actor)
 
 

@@ -78,9 +78,8 @@ def orphan_references(feeds: Feeds) -> DataFrame:
         columns = [column for column in KEY_OF if column in rows.columns]
         references += [(feed, column) for column in columns]
         pairs = ", ".join(f"'{column}', {column}" for column in columns)
-        usage.append(
-            rows.selectExpr(f"'{feed}' AS feed", f"stack({len(columns)}, {pairs}) AS (column_name, id)")
-        )
+        one_row_per_id = f"stack({len(columns)}, {pairs}) AS (column_name, id)"
+        usage.append(rows.selectExpr(f"'{feed}' AS feed", one_row_per_id))
     # Counting first means that each id is looked up once, however many rows carry it.
     uses = union_all(usage).groupBy("feed", "column_name", "id").count()
     checked = uses.join(_known_ids(feeds), ["column_name", "id"], "left")

@@ -22,6 +22,7 @@ from wardcast.sources.feeds import EVENT_FEEDS, Feeds
 from wardcast.sources.warehouse import Change, Table, Tables
 
 MARKS = Table("ops", "high_water_marks", ("feed",))
+BATCH_MARKS = Table("ops", "batch_marks", ("feed", "landed_at"))
 MARK_HISTORY = Table("ops", "high_water_history", ("feed", "landed_at"))
 
 INITIAL_MARK = CALENDAR_START
@@ -35,29 +36,30 @@ def stored_marks(tables: Tables) -> Mapping[str, datetime]:
 
 def advance_marks(change: Change, batches: DataFrame) -> None:
     """Raise the stored marks to the greatest ``mark_after`` per ``feed``; none ever moves back."""
-    marks = batches.selectExpr("feed", "mark_after AS high_water").where("high_water IS NOT NULL")
+    marks = batches.selectExpr("feed", "mark_after AS high_water")
     if change.has(MARKS):
         marks = marks.unionByName(change.read(MARKS))
     change.replace(MARKS, marks.groupBy("feed").agg(F.max("high_water").alias("high_water")))
 
 
 def batch_marks(
-    rows: DataFrame,
-    event_time: Column,
-    start: datetime = INITIAL_MARK,
-    *,
-    batch: str = "landed_at",
-    keys: Sequence[str] = (),
+    rows: DataFrame, event_time: Column, start: datetime = INITIAL_MARK, keys: Sequence[str] = ()
 ) -> DataFrame:
     """One row per batch, with ``mark_before`` and ``mark_after`` as if batches came one by one."""
-    newest = rows.groupBy(*keys, batch).agg(F.max(event_time).alias("newest"))
-    traced = running_max(newest, {"earlier": F.col("newest")}, batch, keys=keys)
+    batch = [*keys, "landed_at"]
+    newest = rows.groupBy(*batch).agg(F.max(event_time).alias("newest"))
+    traced = running_max(newest, {"earlier": F.col("newest")}, "landed_at", keys=keys)
     before = F.greatest("earlier", moment(start))
     return traced.select(
-        *keys, batch, before.alias("mark_before"), F.greatest(before, "newest").alias("mark_after")
+        *batch, before.alias("mark_before"), F.greatest(before, "newest").alias("mark_after")
     )
 
 
+def record(change: Change, feed: str, marks: DataFrame) -> DataFrame:
+    """Store and return the marks by which a feed's batches are judged."""
+    return change.append(BATCH_MARKS, marks.withColumn("feed", F.lit(feed)))
+
+
 def with_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
     """Give each row the marks of its batch."""
     batch = [column for column in marks.columns if column not in ("mark_before", "mark_after")]

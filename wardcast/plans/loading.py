@@ -9,7 +9,6 @@ restart neither loses nor doubles anything.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
 from datetime import datetime
 from functools import partial
 
@@ -45,7 +44,7 @@ def load_landed(
     """The hourly job: load the batches landed since the last run, up to the run time if given."""
     feeds = feeds.landed_by(run_time, *FACT_FEEDS)
     with warehouse.change() as change:
-        load_batches(change, new_arrivals(change, feeds, facts), KeyLookup(feeds), gated=gated)
+        load_batches(change, new_arrivals(change, feeds, facts), feeds, gated=gated)
     staging.register_views(warehouse, run_time or utc_now())
 
 
@@ -57,42 +56,61 @@ def new_arrivals(change: Change, feeds: Feeds, facts: Sequence[Fact]) -> dict[Fa
 
 
 def load_batches(
-    change: Change,
-    arrivals: Mapping[Fact, DataFrame],
-    lookup: KeyLookup,
-    *,
-    gated: bool,
-    batch: Column | None = None,
+    change: Change, arrivals: Mapping[Fact, DataFrame], dimensions: Feeds, *, gated: bool
 ) -> None:
     """Load whole batches that are newer than any loaded before.
 
-    ``batch`` is the time that groups rows into batches and orders them; ``landed_at`` by default.
+    A gated load validates the batches first, and records in the ledger what became of their rows.
     """
     if not arrivals:
         return
-    verdicts = None
-    if gated:
-        results = gate.check_batches(change, {fact.feed: rows for fact, rows in arrivals.items()})
-        verdicts = gate.batch_verdicts(results)
-    marks = high_water.stored_marks(change)
-
-    def load(fact: Fact, raw: DataFrame) -> DataFrame:
-        rows = _with_clearance(lookup.resolve(raw), verdicts)
-        rows = rows.withColumn("batch_at", F.col("landed_at") if batch is None else batch)
-        with ExitStack() as caches:
-            judged = _judge(fact, caches.enter_context(cached(rows)), marks[fact.feed], caches)
-            ledger, _ = in_parallel(
-                change.spark,
-                [
-                    lambda: _account(change, fact, judged, _store_facts(change, fact, judged)),
-                    lambda: _quarantine(change, fact, judged, raw.columns),
-                ],
-            )
-            return ledger
-
-    ledgers = in_parallel(change.spark, [partial(load, *arrival) for arrival in arrivals.items()])
-    if any(fact.is_event for fact in arrivals):
-        high_water.advance_marks(change, union_all(ledgers))
+    by_feed = {fact.feed: rows for fact, rows in arrivals.items()}
+    verdicts, lookup, starts = in_parallel(
+        change.spark,
+        [
+            lambda: gate.batch_verdicts(gate.check_batches(change, by_feed)) if gated else None,
+            lambda: KeyLookup.maintained(change, dimensions),
+            lambda: high_water.stored_marks(change),
+        ],
+    )
+    loads = [
+        partial(_load_feed, change, fact, rows, lookup, verdicts, starts[fact.feed])
+        for fact, rows in arrivals.items()
+    ]
+    marks = [batches for batches in in_parallel(change.spark, loads) if batches is not None]
+    if marks:
+        high_water.advance_marks(change, union_all(marks))
+
+
+def _load_feed(
+    change: Change,
+    fact: Fact,
+    raw: DataFrame,
+    lookup: KeyLookup,
+    verdicts: DataFrame | None,
+    start: datetime,
+) -> DataFrame | None:
+    """Store a feed's facts and dead letters. Returns its batches' marks, if it keeps any."""
+    with cached(_with_clearance(lookup.resolve(raw), verdicts)) as rows:
+        time, marks, is_late = F.col(fact.event_time), None, F.lit(False)
+        if fact.is_event:
+            counted = F.when(F.col("may_load") & satisfies(fact.references), time)
+            batches = high_water.batch_marks(rows, counted, start)
+            marks = high_water.record(change, fact.feed, batches)
+            rows = high_water.with_marks(rows, marks.drop("feed"))
+            is_late = time < high_water.cutoff()
+        judged = rows.withColumn("verdict", _verdict(fact, is_late)).drop(
+            "may_load", "mark_before", "mark_after"
+        )
+
+        def store() -> None:
+            accepted = judged.where("verdict = 'accepted'").drop("verdict")
+            added = (_insert_events if fact.is_event else _upsert_snapshots)(change, fact, accepted)
+            if verdicts is not None:
+                _account(change, fact, judged, added)
+
+        in_parallel(change.spark, [store, partial(_quarantine, change, fact, judged, raw.columns)])
+        return marks
 
 
 def _with_clearance(rows: DataFrame, verdicts: DataFrame | None) -> DataFrame:
@@ -102,73 +120,60 @@ def _with_clearance(rows: DataFrame, verdicts: DataFrame | None) -> DataFrame:
     return cleared.select(*rows.columns, "may_load")
 
 
-def _judge(fact: Fact, rows: DataFrame, mark: datetime, caches: ExitStack) -> DataFrame:
-    """Add each row's ``verdict`` and the ``mark_after`` of its batch."""
-    time = F.col(fact.event_time)
-    if fact.is_event:
-        counted_time = F.when(F.col("may_load") & satisfies(fact.references), time)
-        marks = high_water.batch_marks(rows, counted_time, mark, batch="batch_at")
-        # Once counted, the marks' size is known, and Spark joins them without moving the rows.
-        caches.enter_context(cached(marks)).count()
-        rows = high_water.with_marks(rows, marks)
-    else:
-        no_mark = F.lit(None).cast("timestamp_ntz")
-        rows = rows.withColumns({"mark_before": no_mark, "mark_after": no_mark})
-    verdict = (
+def _verdict(fact: Fact, is_late: Column) -> Column:
+    return (
         F.when(~F.col("may_load"), "blocked")
         .when(violates(fact.references), "unmatched")
-        .when(time < high_water.cutoff(), "late")
+        .when(is_late, "late")
         .when(violates(fact.constraints), "invalid")
         .otherwise("accepted")
     )
-    return rows.withColumn("verdict", verdict).drop("may_load", "mark_before")
 
 
-def _store_facts(change: Change, fact: Fact, judged: DataFrame) -> DataFrame:
-    """Store the accepted rows, and return the ``landed_at`` of each one that added a key."""
+def _insert_events(change: Change, fact: Fact, accepted: DataFrame) -> DataFrame:
+    """Store each new key's first delivery, and return those rows."""
+    firsts = first_per_key(accepted, fact.table.key, "landed_at", "ingest_seq", packed=True)
+    return insert_new(change, fact.table, fact.to_stored(firsts))
+
+
+def _upsert_snapshots(change: Change, fact: Fact, accepted: DataFrame) -> DataFrame:
+    """Store each key's last correction, and return the new keys with their first batch."""
     key = fact.table.key
-    accepted = judged.where("verdict = 'accepted'").drop("verdict", "mark_after")
-    if fact.is_event:
-        firsts = first_per_key(accepted, key, "batch_at", "ingest_seq").drop("batch_at")
-        return insert_new(change, fact.table, fact.to_stored(firsts))
     arrived = accepted.groupBy(*key).agg(F.min("landed_at").alias("landed_at"))
     added = not_stored(change, fact.table, arrived)
 
     def last_corrections(rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, key, "ingest_seq")
+        return last_per_key(rows, key, "ingest_seq", packed=True)
 
-    latest = fact.to_stored(last_corrections(accepted.drop("batch_at")))
-    merge(change, fact.table, latest, last_corrections)
+    merge(change, fact.table, fact.to_stored(accepted), last_corrections)
     return added
 
 
 def _quarantine(change: Change, fact: Fact, judged: DataFrame, columns: Sequence[str]) -> None:
     verdict = F.col("verdict")
+    unknown_ids = F.concat(F.lit("unknown_id: "), failing_columns(fact.references))
     reason = (
         F.when(verdict == "blocked", "blocked_batch: the batch failed the quality gate")
         .when(verdict == "late", dead_letters.LATE_REASON)
-        .when(verdict == "unmatched", F.concat(F.lit("unknown_id: "), failing_columns(fact.references)))
+        .when(verdict == "unmatched", unknown_ids)
         .otherwise(F.concat(F.lit("bad_value: "), failing_columns(fact.constraints)))
     )
     source_table = F.when(verdict.isin("blocked", "late"), fact.table.name).otherwise(
         dead_letters.failed_write(fact.table)
     )
     rejected = judged.where(verdict != "accepted")
-    change.append(
-        dead_letters.QUEUE, dead_letters.as_letters(rejected, columns, source_table, reason)
-    )
+    letters = dead_letters.as_letters(rejected, columns, source_table, reason)
+    change.append(dead_letters.QUEUE, letters)
 
 
-def _account(change: Change, fact: Fact, judged: DataFrame, added: DataFrame) -> DataFrame:
-    """Store and return what became of each batch's rows."""
-    entries = judged.select("landed_at", "verdict", "mark_after").unionByName(
-        added.selectExpr("landed_at", "'inserted' AS verdict"), allowMissingColumns=True
+def _account(change: Change, fact: Fact, judged: DataFrame, added: DataFrame) -> None:
+    entries = judged.select("landed_at", "verdict").union(
+        added.selectExpr("landed_at", "'inserted'")
     )
     counts = {outcome: f"count_if(verdict = '{outcome}')" for outcome in OUTCOMES}
     counts["repeated"] = f"count_if(verdict = 'accepted') - {counts['inserted']}"
     ledger = entries.groupBy(F.lit(fact.feed).alias("feed"), "landed_at").agg(
         F.expr("count_if(verdict != 'inserted') AS received"),
         *[F.expr(f"{count} AS {outcome}") for outcome, count in counts.items()],
-        F.max("mark_after").alias("mark_after"),
     )
-    return change.append(LOAD_LEDGER, ledger)
+    change.append(LOAD_LEDGER, ledger)

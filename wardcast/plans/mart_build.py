@@ -22,10 +22,20 @@ TEST_RESULTS = Table("ops", "data_test_results", ("tested_at", "model", "test_na
 
 
 def build_marts(
-    staging: Staging, predictions: DataFrame | None, warehouse: Warehouse, run_time: datetime
+    staging: Staging,
+    predictions: DataFrame | None,
+    warehouse: Warehouse,
+    run_time: datetime,
+    full_refresh: bool = False,
 ) -> list[str]:
-    """The daily job. Returns a line per failed test; failures don't undo the build."""
+    """The daily job. Returns a line per failed test; failures don't undo the build.
+
+    A full refresh also takes in changes older than the lookback, as after a replay or a rollback.
+    """
     with warehouse.change() as change:
+        if full_refresh:
+            for mart in marts.MARTS:
+                change.drop(mart)
         store_marts(change, staging, predictions)
     stored = StoredMarts(warehouse)
     with warehouse.change() as change:

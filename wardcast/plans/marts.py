@@ -59,7 +59,11 @@ def occupancy_hourly(snapshots: DataFrame) -> DataFrame:
 
 
 def wait_figures() -> list[Column]:
-    """The aggregates that describe a group of visits."""
+    """The aggregates that describe a group of visits.
+
+    The exact percentile keeps a count per distinct value, combined before the shuffle. Facts store
+    waits in tenths of a minute, so that is at most 14,401 counts for a group of any size.
+    """
     return [
         F.count("*").alias("visit_count"),
         F.avg("wait_minutes").alias("avg_wait_minutes"),
@@ -108,7 +112,8 @@ def admissions_by_diagnosis(stays: DataFrame, diagnoses: DataFrame) -> DataFrame
 
 def latest_predictions(predictions: DataFrame) -> DataFrame:
     """The newest prediction for each model, entity and hour."""
-    return last_per_key(predictions, ["model_name", "entity", "forecast_ts"], "predicted_at")
+    hour = ["model_name", "entity", "forecast_ts"]
+    return last_per_key(predictions, hour, "predicted_at", "prediction_id")
 
 
 def in_forecast_period(ts: str, predictions: DataFrame) -> Column:

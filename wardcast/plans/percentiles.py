@@ -41,12 +41,12 @@ def response_p90_rollup(sketches: DataFrame) -> DataFrame:
     to answer for any other period.
     """
     merged = F.kll_merge_agg_double("sketch", _SKETCH_SIZE)
-    grain = F.expr("CASE grouping_id() WHEN 0 THEN 'zone_month' WHEN 1 THEN 'zone' ELSE 'network' END")
+    grain = "CASE grouping_id() WHEN 0 THEN 'zone_month' WHEN 1 THEN 'zone' ELSE 'network' END"
     return (
         sketches.withColumn("month_start", month_start("day"))
         .rollup("zone", "month_start")
         .agg(
-            grain.alias("grain"),
+            F.expr(grain).alias("grain"),
             F.sum("dispatch_count").alias("dispatch_count"),
             F.kll_sketch_get_quantile_double(merged, F.lit(0.9)).alias("p90_response"),
         )

@@ -27,22 +27,30 @@ from wardcast.sources.warehouse import Change, Table, Warehouse
 REPLAY_LOG = Table("ops", "replay_log", (*QUEUE.key, "replayed_at"))
 
 
-def replay_failed_writes(
-    feeds: Feeds, warehouse: Warehouse, run_time: datetime, queue: Table = QUEUE
+def replay_dead_letters(
+    feeds: Feeds,
+    warehouse: Warehouse,
+    run_time: datetime,
+    queue: Table = QUEUE,
+    include_late: bool = False,
 ) -> DataFrame:
     """The daily replay: retry each pending failed write once, and return the outcomes.
 
     An entry succeeds if its row is acceptable now, and is ``inserted`` if it also added a fact.
     One that fails again stays in the queue for a person to look at, and is not queued anew.
+    Late rows are retried only on request, and rows of blocked batches never.
     """
-    lookup, letters = KeyLookup(feeds), warehouse.read(queue)
     with warehouse.change() as change, ExitStack() as caches:
+        lookup, letters = KeyLookup.maintained(change, feeds), change.read(queue)
 
         def retry(fact: Fact) -> DataFrame:
             due = dead_letters.pending(letters, dead_letters.failed_write(fact.table))
+            if include_late:
+                due = due.union(dead_letters.pending_late(letters, fact.table))
             return _insert(change, fact, caches.enter_context(cached(_retest(due, fact, lookup))))
 
-        outcomes = union_all(in_parallel(feeds.spark, [partial(retry, fact) for fact in EVENT_FACTS]))
+        retries = [partial(retry, fact) for fact in EVENT_FACTS]
+        outcomes = union_all(in_parallel(feeds.spark, retries))
         logged = change.append(REPLAY_LOG, outcomes.withColumn("replayed_at", moment(run_time)))
         dead_letters.mark(change, logged, run_time, queue)
     return logged
@@ -57,7 +65,7 @@ def _retest(letters: DataFrame, fact: Fact, lookup: KeyLookup) -> DataFrame:
 
 def _insert(change: Change, fact: Fact, retested: DataFrame) -> DataFrame:
     accepted = retested.where(F.col("replay_status") == SUCCEEDED).drop(*QUEUE.key, "replay_status")
-    firsts = first_per_key(accepted, fact.table.key, "ingest_seq")
+    firsts = first_per_key(accepted, fact.table.key, "ingest_seq", packed=True)
     added = insert_new(change, fact.table, fact.to_stored(firsts))
     return (
         retested.select(*QUEUE.key, "replay_status")
@@ -85,7 +93,7 @@ def publish_timely_calls(dispatches: DataFrame, warehouse: Warehouse) -> None:
 def replay_late_calls(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """On request, merge the quarantined late calls; return the zone-hours that this changed."""
     before = warehouse.read(ZONE_HOURS)
-    late = dead_letters.pending(warehouse.read(QUEUE), CALLS.name)
+    late = dead_letters.pending_late(warehouse.read(QUEUE), CALLS)
     calls = dead_letters.decode(late, "dispatches").drop(*QUEUE.key, "is_readable")
     with warehouse.change() as change:
         outcomes = late.withColumn("replay_status", F.lit(SUCCEEDED))

@@ -48,7 +48,8 @@ def calls_of(source: str) -> str:
 
 def stays_of(source: str) -> str:
     return f"""(
-        SELECT *, coalesce(los_hours, (epoch_us(discharge_ts) - epoch_us(admit_ts)) / 3.6e9) AS hours
+        SELECT *,
+            coalesce(los_hours, (epoch_us(discharge_ts) - epoch_us(admit_ts)) / 3.6e9) AS hours
         FROM {source}
         WHERE source_record_id IS NOT NULL AND admit_ts <= {NOW} AND coalesce(los_hours, 0) >= 0
         QUALIFY row_number() OVER (

@@ -48,7 +48,7 @@ def conform_recent_rows(
 ) -> DataFrame:
     """The last two hours of the fact feeds, with surrogate keys for their ids."""
     feeds = Feeds(spark, data_dir)
-    lookup = conform.KeyLookup(feeds)
+    lookup = conform.KeyLookup(feeds, conform.hospital_keys(feeds.read("hospitals")))
 
     def recent(fact: Fact) -> DataFrame:
         rows = conform.conform(conform.recent_rows(feeds, fact, as_of), fact, lookup)
@@ -144,7 +144,7 @@ def dead_letter_replay(
     load_landed(feeds, warehouse, facts=EVENT_FACTS, gated=False)
     with warehouse.change() as change:
         change.append(INHERITED_QUEUE, feeds.read("dead_letter_queue"))
-    outcomes = repairs.replay_failed_writes(feeds, warehouse, run_time, INHERITED_QUEUE)
+    outcomes = repairs.replay_dead_letters(feeds, warehouse, run_time, INHERITED_QUEUE)
     return outcomes.select("dlq_id", "source_table", "replay_status", "inserted", "replayed_at")
 
 

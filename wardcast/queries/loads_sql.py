@@ -61,7 +61,8 @@ _STORED_AS = {
 def event_facts(feed: str, source: str | None = None, blocked: str = "false") -> str:
     return f"""(
         SELECT * REPLACE ({_STORED_AS[feed]}), {time_key(FACT_TIMES[feed])} AS time_key
-        FROM {_judged(feed, source or feed, blocked)} WHERE verdict = 'accepted' AND delivery = 1)"""
+        FROM {_judged(feed, source or feed, blocked)}
+        WHERE verdict = 'accepted' AND delivery = 1)"""
 
 
 def _snapshot_facts(source: str) -> str:
@@ -167,7 +168,9 @@ def _replay(feed: str, table: str, **kinds: str) -> str:
             fits += f" AND TRY_CAST({text} AS DOUBLE) % 1 = 0"
         value = f"TRY_CAST({text} AS {kind})"
         fields.append(f"IF({fits if kind in (_WHOLE, _NUMBER) else True}, {value}, NULL) AS {name}")
-    readable = " AND ".join(f"({name} IS NULL) = ((document ->> '{name}') IS NULL)" for name in kinds)
+    readable = " AND ".join(
+        f"({name} IS NULL) = ((document ->> '{name}') IS NULL)" for name in kinds
+    )
     return f"""
         SELECT dlq_id, source_table, IF(ok, 'succeeded', 'failed_again') AS replay_status,
             ok AND facts.time_key IS NULL
@@ -246,3 +249,14 @@ LAND_RAW_FEEDS = union(
         for feed in ("hospitals", "patients", "weather", *FACT_TIMES)
     )
 )
+
+# The values of the surrogate keys are free, so those columns are left out.
+CONFORM_RECENT_ROWS_CONTENT = union(
+    *(
+        f"""SELECT DISTINCT '{feed}' AS feed, ingest_seq, {time} AS event_ts,
+            {time_key(time)} AS time_key,
+            IF(hospital_id IN {quality.KNOWN_IDS["hospital_id"]}, hospital_id, NULL) AS hospital_id
+        FROM {feed} WHERE {time} >= {NOW} - INTERVAL 2 HOUR AND {_is_matched(feed)}"""
+        for feed, time in FACT_TIMES.items()
+    )
+)

@@ -130,7 +130,8 @@ def _offenders(feed: str, batch_id: str, status: str, *content: str) -> str:
 _FACT_CONTENT = {
     "admissions": """source_record_id admit_ts hospital_id department_id patient_pseudo_id
         icd10_code los_hours discharge_ts""",
-    "er_visits": "source_record_id arrival_ts hospital_id patient_pseudo_id triage_level wait_minutes",
+    "er_visits": """source_record_id arrival_ts hospital_id patient_pseudo_id triage_level
+        wait_minutes""",
     "utilization": "snapshot_ts hospital_id department_id beds_total beds_occupied staff_on_shift",
     "dispatches": """source_record_id dispatch_ts zone priority response_minutes temp_c precip_mm
         hospital_id""",
@@ -211,15 +212,16 @@ SOURCE_FRESHNESS = union(
     *(
         f"""SELECT '{feed}' AS feed, count(*) AS row_count, max({time}) AS newest_ts,
             (epoch_us({NOW}) - epoch_us(newest_ts)) / 3.6e9 AS age_hours,
-            CASE WHEN age_hours IS NULL OR age_hours > 6 THEN 'error' WHEN age_hours > 2 THEN 'warn'
-                ELSE 'pass' END AS status
+            CASE WHEN age_hours IS NULL OR age_hours > 6 THEN 'error'
+                WHEN age_hours > 2 THEN 'warn' ELSE 'pass' END AS status
         FROM {feed}"""
         for feed, time in FACT_TIMES.items()
     )
 )
 
 _REPEATED_KEYS = """(SELECT count(*) FROM (
-    SELECT 1 FROM snapshots GROUP BY snapshot_ts, hospital_id, department_id HAVING count(*) > 1))"""
+    SELECT 1 FROM snapshots GROUP BY snapshot_ts, hospital_id, department_id
+    HAVING count(*) > 1))"""
 _DATA_TESTS = {
     ("stage_admissions", "stays"): {
         "source_record_id_not_null": "count(*) - count(source_record_id)",

@@ -40,7 +40,8 @@ def stream_late_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest streamed prediction for each model, entity and hour."""
-    return _streamed(spark, data_dir, ingest.latest_forecast()).read(ingest.LATEST_FORECASTS)
+    warehouse = _streamed(spark, data_dir, ingest.latest_forecast())
+    return warehouse.read(ingest.LATEST_FORECASTS).drop("prediction_id")
 
 
 def stream_occupancy_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

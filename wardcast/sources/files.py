@@ -22,6 +22,7 @@ class Folder:
         return self._system.exists(self._path(name))
 
     def children(self, name: str) -> list[str]:
+        """The names of what lies directly inside a subfolder."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(name))]
 
     def count(self, pattern: str) -> int:

@@ -14,7 +14,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,6 +24,7 @@ from wardcast.sources.files import Folder
 
 _MONTH = "event_month"
 _UNSPLIT = ""
+_BOOKMARK = "bookmarks/"
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,12 @@ class Tables(ABC):
 
     @abstractmethod
     def _listing(self) -> dict:
-        """Each table's schema and folders by month, and each bookmark's value."""
+        """Each table's definition, schema and folders by month, and each bookmark's value."""
+
+    def tables(self) -> list[Table]:
+        listing = self._listing()
+        definitions = [listing[path]["table"] for path in listing if not path.startswith(_BOOKMARK)]
+        return [Table(layer, name, tuple(key), time) for layer, name, key, time in definitions]
 
     def has(self, table: Table) -> bool:
         return table.path in self._listing()
@@ -76,7 +82,7 @@ class Tables(ABC):
 
     def bookmark(self, name: str) -> str | int | None:
         """How far the named consumer had got through its input at its last change."""
-        return self._listing().get(f"bookmarks/{name}")
+        return self._listing().get(_BOOKMARK + name)
 
     def _scan(self, schema: StructType, folders: dict[str, list[str]]) -> DataFrame:
         paths = [self.folder.path(name) for names in folders.values() for name in names]
@@ -96,7 +102,11 @@ class Change(Tables):
         self._lock = threading.Lock()
 
     def _listing(self) -> dict:
-        return self.base | self.updates
+        return self.applied_to(self.base)
+
+    def applied_to(self, listing: dict) -> dict:
+        merged = listing | self.updates
+        return {name: entry for name, entry in merged.items() if entry is not None}
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as stored."""
@@ -115,11 +125,19 @@ class Change(Tables):
             }
             for month, names in written.items():
                 folders[month] = folders.get(month, []) + names
-            self.updates[table.path] = {"schema": rows.schema.jsonValue(), "folders": folders}
+            self.updates[table.path] = {
+                "table": astuple(table),
+                "schema": rows.schema.jsonValue(),
+                "folders": folders,
+            }
         return self._scan(rows.schema, written)
 
+    def drop(self, table: Table) -> None:
+        """Stop listing a table, so that the next write starts it afresh. Its files stay."""
+        self.updates[table.path] = None
+
     def set_bookmark(self, name: str, value: str | int) -> None:
-        self.updates[f"bookmarks/{name}"] = value
+        self.updates[_BOOKMARK + name] = value
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
         name = f"{table.path}/{uuid.uuid4().hex}"
@@ -159,7 +177,7 @@ class Warehouse(Tables):
         overtaken = [name for name in change.updates if latest.get(name) != change.base.get(name)]
         if overtaken:
             raise ConcurrentChangeError(", ".join(overtaken))
-        self.folder.create_text(_version_file(version + 1), json.dumps(latest | change.updates))
+        self.folder.create_text(_version_file(version + 1), json.dumps(change.applied_to(latest)))
 
     def _listing(self) -> dict:
         return self._latest()[1]

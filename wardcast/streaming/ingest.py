@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from wardcast.operators.dedupe import first_per_key
 from wardcast.operators.merge import insert_new, merge
 from wardcast.plans import dead_letters, high_water
-from wardcast.plans.conform import KeyLookup
 from wardcast.plans.facts import ADMISSIONS, ER_VISITS, Fact
 from wardcast.plans.loading import load_batches
 from wardcast.session import in_parallel, union_all
@@ -22,7 +21,6 @@ from wardcast.streaming.runner import StreamJob
 
 DISTINCT_ADMISSIONS = Table("staging", "admissions", ADMISSIONS.table.key, "admit_ts")
 TIMELY_DISPATCHES = Table("staging", "timely_dispatches", ("ingest_seq",), "dispatch_ts")
-DISPATCH_MARKS = Table("ops", "dispatch_batch_marks", ("landed_at",))
 LATEST_FORECASTS = Table(
     "marts", "latest_forecasts", ("model_name", "entity", "forecast_ts"), "forecast_ts"
 )
@@ -34,7 +32,7 @@ def gated_load(dimensions: Feeds, fact: Fact = ER_VISITS) -> StreamJob:
     """The hourly load of one feed, run continuously. Dimensions are read anew for each batch."""
 
     def store(change: Change, rows: DataFrame) -> None:
-        load_batches(change, {fact: rows}, KeyLookup(dimensions), gated=True)
+        load_batches(change, {fact: rows}, dimensions, gated=True)
 
     return StreamJob(f"gated_{fact.feed}", fact.feed, "landed_at", store)
 
@@ -44,7 +42,7 @@ def admissions_dedupe() -> StreamJob:
 
     def store(change: Change, rows: DataFrame) -> None:
         keyed = rows.dropna(subset=list(DISTINCT_ADMISSIONS.key))
-        firsts = first_per_key(keyed, DISTINCT_ADMISSIONS.key, "ingest_seq")
+        firsts = first_per_key(keyed, DISTINCT_ADMISSIONS.key, "ingest_seq", packed=True)
         insert_new(change, DISTINCT_ADMISSIONS, firsts)
 
     return StreamJob("admissions_dedupe", "admissions", "ingest_seq", store)
@@ -56,8 +54,8 @@ def late_routing() -> StreamJob:
     def store(change: Change, rows: DataFrame) -> None:
         time, name = F.col("dispatch_ts"), TIMELY_DISPATCHES.name
         start = high_water.stored_marks(change)[name]
-        marks = change.append(DISPATCH_MARKS, high_water.batch_marks(rows, time, start))
-        marked = high_water.with_marks(rows, marks)
+        marks = high_water.record(change, name, high_water.batch_marks(rows, time, start))
+        marked = high_water.with_marks(rows, marks.drop("feed"))
         is_timely = (time >= high_water.cutoff()).eqNullSafe(True)
         timely = marked.where(is_timely).select(*rows.columns).distinct()
         reason = F.when(time.isNull(), UNDATED_REASON).otherwise(dead_letters.LATE_REASON)
@@ -69,7 +67,7 @@ def late_routing() -> StreamJob:
                 lambda: change.append(dead_letters.QUEUE, letters),
             ],
         )
-        high_water.advance_marks(change, marks.withColumn("feed", F.lit(name)))
+        high_water.advance_marks(change, marks)
 
     return StreamJob("late_routing", "dispatches", "landed_at", store)
 
@@ -86,18 +84,24 @@ def routed_calls(tables: Tables) -> DataFrame:
             ),
         ]
     )
-    marked = high_water.with_marks(routed, tables.read(DISPATCH_MARKS))
+    marks = tables.read(high_water.BATCH_MARKS).where(F.col("feed") == TIMELY_DISPATCHES.name)
+    marked = high_water.with_marks(routed, marks.drop("feed"))
     return marked.select(*call, high_water.cutoff().alias("cutoff"), "route")
 
 
 def latest_forecast() -> StreamJob:
     """Keep the newest prediction per model, entity and hour. The order of arrival is free."""
-    forecast = ("predicted_at", "yhat", "yhat_lower", "yhat_upper")
+    recency = ("predicted_at", "prediction_id")
+    forecast = (*recency, "yhat", "yhat_lower", "yhat_upper")
 
     def newest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*LATEST_FORECASTS.key).agg(
-            *[F.max_by(column, "predicted_at").alias(column) for column in forecast],
-            F.sum("version_count").alias("version_count"),
+        return (
+            rows.groupBy(*LATEST_FORECASTS.key)
+            .agg(
+                F.max_by(F.struct(*forecast), F.struct(*recency)).alias("newest"),
+                F.sum("version_count").alias("version_count"),
+            )
+            .select(*LATEST_FORECASTS.key, "newest.*", "version_count")
         )
 
     def store(change: Change, rows: DataFrame) -> None:
