@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "3g",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.ui.explainMode": "simple",
         },
     )

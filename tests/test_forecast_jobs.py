@@ -1,5 +1,6 @@
 import json
 
+import pandas as pd
 import pytest
 
 from tests.builders import at
@@ -9,6 +10,7 @@ from wardcast.plans.marts import LiveMarts
 from wardcast.plans.staging import FeedStaging
 from wardcast.queries import forecasts
 from wardcast.queries.forecasts_sql import CHAMPION_CHALLENGER, FORECAST_DRIFT_CHECK
+from wardcast.queries.series_sql import EMERGENCY_TRAINING_SERIES
 
 
 def test_registry_keeps_one_active_version_across_runs(make_feeds, warehouse):
@@ -61,6 +63,17 @@ def test_retraining_challenges_the_best_earlier_version(spark, odd_dir):
         assert row.promoted == (row.mape is not None and beats_champion)
 
 
+def test_network_models_are_tested_on_the_network_series(spark, sample_dir):
+    hourly = f"SELECT ts, avg_wait_minutes FROM ({EMERGENCY_TRAINING_SERIES}) ORDER BY ts"
+    observed = pd.Series(dict(database_over(sample_dir).sql(hourly).fetchall())).dropna()
+    waits = observed.asfreq("1h").interpolate(limit=3).dropna()
+    trained = forecasts.retrain_network_models(spark, sample_dir).toPandas().set_index("model_name")
+    assert list(trained.entity) == ["ALL"] * 3
+    assert trained.mean_actual.er_wait == pytest.approx(waits.iloc[-168:].mean())
+    assert trained.mape.bed_occupancy < 0.15
+    assert trained.pi_coverage.between(0.75, 1).all()
+
+
 def test_the_cycle_predicts_a_day_for_every_active_model(spark, odd_dir):
     drifting = database_over(odd_dir).sql(f"FROM ({FORECAST_DRIFT_CHECK}) WHERE needs_retrain")
     day = forecasts.hourly_forecast_cycle(spark, odd_dir).toPandas()

@@ -3,9 +3,12 @@
 import math
 
 from tests.builders import at
-from tests.compare import assert_same_rows, database_over, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, database_over, rows_of
+from wardcast.operators import quantiles
 from wardcast.plans import mart_build, mart_refresh, marts, staging
+from wardcast.queries import marts_sql
 from wardcast.queries.common_sql import EVENT_TIMES, select
+from wardcast.queries.context import live_marts
 from wardcast.queries.marts import approx_response_p90_rollup, approx_wait_percentiles
 from wardcast.queries.quality import approx_uniqueness_screen
 
@@ -26,6 +29,16 @@ def test_a_refresh_equals_a_rebuild_when_nothing_is_late(make_feeds, warehouse):
     assert warehouse.folders(marts.ER_WAITS)["2026-02-01"] == february
 
 
+def test_marts_of_a_large_input_are_the_same(spark, odd_dir, monkeypatch, capsys):
+    monkeypatch.setattr(quantiles, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(quantiles, "CROWDED_ROWS", 5)
+    built, database = live_marts(spark, odd_dir), database_over(odd_dir)
+    assert_matches_sql(built.er_waits(), database, marts_sql.MART_ER_WAIT_ROLLING)
+    assert_matches_sql(built.zone_hours(), database, marts_sql.MART_AMBULANCE_ZONE_HOUR)
+    built.er_waits().drop("p90_wait_minutes").explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_failed_tests_are_reported_and_leave_the_marts_built(make_feeds, warehouse):
     feeds = make_feeds(er_visits=[{"triage_level": 9}])
     staged, predictions = staging.FeedStaging(feeds, at(0)), feeds.read("forecast_predictions")

@@ -9,7 +9,7 @@ import pytest
 
 from tests.builders import at
 from tests.compare import assert_same_rows, database_over, rows_of
-from wardcast.forecasting import backtest, jobs, selection
+from wardcast.forecasting import backtest, features, jobs, selection
 from wardcast.forecasting.early_stopping import SHARED_MODEL, train_shared_model
 from wardcast.queries import forecasts
 from wardcast.queries.common_sql import select
@@ -148,6 +148,18 @@ def test_forecasts_never_see_what_they_predict(spark, make_feeds, forecaster, un
     assert np.allclose(yhat.idle, 0)
 
 
+def test_stored_windows_hold_every_step_across_blocks(spark, warehouse):
+    counts = np.random.default_rng(2).poisson(5, 1200)
+    with warehouse.change() as change:
+        features.store_sequence_windows(change, hourly_marts(spark, zone=counts).zone_hours())
+    windows = warehouse.read(features.SEQUENCE_WINDOWS).orderBy("target_ts").toPandas()
+    scaled = (counts - counts.mean()) / counts.std(ddof=1)
+    assert np.allclose(np.stack(windows.y), [scaled[n - 168 : n] for n in range(168, 1200)])
+    assert np.allclose(windows.target, scaled[168:])
+    totals = sum(np.stack(windows[name]) for name in features.STEP_FEATURES)
+    assert np.allclose(windows.weighted_sum, totals @ np.arange(1, 169))
+
+
 def test_a_climbing_series_does_not_run_away(spark):
     examples = jobs.WAITS.examples(hourly_marts(spark, climbing=1.018 ** np.arange(400)))
     week = jobs.WAITS.predict(jobs.WAITS.fit(examples), at(400), 168).toPandas()

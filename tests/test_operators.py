@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import at
 from tests.compare import assert_same_rows, rows_of
 from wardcast.forecasting.features import occupancy_features
-from wardcast.operators import expectations
+from wardcast.operators import expectations, quantiles
 from wardcast.operators.dedupe import first_per_key, last_per_key
 from wardcast.operators.history import track_versions
 from wardcast.operators.joins import as_of_join
@@ -107,6 +107,22 @@ def test_uniqueness_counts_rows_or_keys_and_skips_nulls(spark):
     assert rows_of(results, "column_name", "checked", "unexpected") == [("id", 4, 3), ("key", 4, 1)]
 
 
+@pytest.mark.parametrize("share", [0.0, 0.9, 1.0])
+def test_narrowing_keeps_the_percentile_and_little_else(spark, monkeypatch, share):
+    monkeypatch.setattr(quantiles, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(quantiles, "CROWDED_ROWS", 100_000)
+    rows = spark.range(0, 900_000, numPartitions=7).selectExpr(
+        "IF(id % 3 = 0, 0, id % 50 + 1) AS key", "IF(id % 101 = 0, NULL, exp(9 * sin(id))) AS value"
+    )
+    groups = quantiles.narrow_to_percentile(rows, ["key"], "value", share).groupBy("key")
+    found = groups.agg(
+        (F.percentile("narrowed", share) == F.percentile("value", share)).alias("is_exact"),
+        F.size(F.collect_set("narrowed")).alias("distinct_values"),
+    ).collect()
+    assert all(group.is_exact for group in found)
+    assert [group.key for group in found if group.distinct_values < 60] == [0]
+
+
 def test_least_squares_over_several_arrow_batches_equals_numpy(spark):
     rows = spark.range(25_000).selectExpr("'a' AS key", "sin(id) AS x", "sin(id) + id % 3 AS y")
 

@@ -17,7 +17,7 @@ from wardcast.forecasting.series import HOLDOUT_PERCENT, WEEK, zone_demand
 from wardcast.functions.calendar import is_weekend
 from wardcast.operators.least_squares import linear_combination
 from wardcast.operators.series import in_last_percent, timeline, trailing_mean, whole
-from wardcast.plans.marts import Marts
+from wardcast.plans.marts import HourlyMarts
 
 MIN_EXAMPLES = 20
 SCALING = tuple(f"{measure}_{part}" for measure in SCALED_MEASURES for part in ("mean", "sd"))
@@ -42,7 +42,7 @@ class AmbulanceForecaster(Forecaster):
     target = "dispatch_count"
     features = _FEATURES
 
-    def examples(self, marts: Marts, weather: DataFrame | None = None) -> DataFrame:
+    def examples(self, marts: HourlyMarts, weather: DataFrame | None = None) -> DataFrame:
         series = timeline(["entity"])
         split = {
             "actual": F.col("y"),

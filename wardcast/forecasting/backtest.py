@@ -20,7 +20,7 @@ from wardcast.forecasting.monitoring import DRIFT_WINDOW
 from wardcast.forecasting.series import WEEK
 from wardcast.functions.measures import NEGLIGIBLE_ACTUAL
 from wardcast.operators.least_squares import as_array
-from wardcast.plans.marts import Marts
+from wardcast.plans.marts import HourlyMarts
 
 # The policy in force, between the two extremes that it should be a good compromise of.
 POLICIES = {"never_retrain": math.inf, "retrain_on_drift": DRIFT_MAPE, "always_retrain": -1.0}
@@ -83,7 +83,7 @@ def _mean(errors: np.ndarray) -> float:
 
 def replay_policies(
     forecaster: Forecaster,
-    marts: Marts,
+    marts: HourlyMarts,
     weather: DataFrame,
     policies: Mapping[str, float] = POLICIES,
 ) -> DataFrame:

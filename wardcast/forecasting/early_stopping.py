@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wardcast.forecasting.ambulance import SCALING, AmbulanceForecaster
 from wardcast.operators.least_squares import Factor, solve_per_key
-from wardcast.plans.marts import Marts
+from wardcast.plans.marts import HourlyMarts
 from wardcast.session import cached, literal_rows
 from wardcast.sources.warehouse import Change, Table
 
@@ -43,7 +43,7 @@ class Moments(NamedTuple):
         return max(float(residual @ self.products @ residual), 0.0) / self.examples
 
 
-def train_shared_model(change: Change, marts: Marts) -> DataFrame:
+def train_shared_model(change: Change, marts: HourlyMarts) -> DataFrame:
     """Train, store the best epoch's weights with each zone's scaling, and return the epochs."""
     with cached(_zone_moments(marts)) as zones:
         moments = _total(zones)
@@ -83,7 +83,7 @@ def descend(training: Moments) -> Iterator[np.ndarray]:
         yield weights
 
 
-def _zone_moments(marts: Marts) -> DataFrame:
+def _zone_moments(marts: HourlyMarts) -> DataFrame:
     """Each zone's cross products, for training and validation apart, in units of calls."""
     forecaster = AmbulanceForecaster()
     terms = [f"y_sd * ({term})" for term in (*forecaster.features, "y")]

@@ -99,7 +99,8 @@ def _sequence_windows(scaled: DataFrame) -> DataFrame:
     """One row per target, with each feature as an array of the steps before it, oldest first.
 
     The windows are 168 times the size of the series. They are sliced from blocks of the series
-    after the last shuffle, so that volume only ever goes to the files.
+    after the last shuffle, so that volume only ever goes to the files. ``weighted_sum`` adds up a
+    window's features weighted by position, a checksum that shows any lost or moved step.
     """
     angle = F.hour("ts") * (2 * math.pi / 24)
     step = F.struct(
@@ -109,6 +110,7 @@ def _sequence_windows(scaled: DataFrame) -> DataFrame:
         F.cos(angle).alias("hour_cos"),
         is_weekend("ts").cast("double").alias("is_weekend"),
     )
+    step_total = " + ".join(f"step.{name}" for name in STEP_FEATURES)
     position = F.row_number().over(timeline(["zone"])) - 1
     points = scaled.select("zone", step.alias("step"), position.alias("position"))
     # A stated number of partitions keeps Spark from merging them by their size before the slicing.
@@ -118,22 +120,23 @@ def _sequence_windows(scaled: DataFrame) -> DataFrame:
         .repartition(spread, "zone", "block")
         .groupBy("zone", "block")
         .agg(F.sort_array(F.collect_list("step")).alias("steps"))
-        .select("zone", "steps.ts", *[f"steps.{name}" for name in STEP_FEATURES])
+        .selectExpr(
+            "zone",
+            *[f"steps.{name} AS {name}" for name in ("ts", *STEP_FEATURES)],
+            f"transform(steps, step -> {step_total}) AS totals",
+        )
     )
+    weighted = f"transform(slice(totals, first, {WEEK}), (total, n) -> (n + 1) * total)"
     return (
         blocks.selectExpr("*", "posexplode(ts) AS (earlier, target_ts)")
-        .where(f"earlier >= {WEEK}")
+        .withColumn("first", F.col("earlier") - WEEK + 1)
+        .where("first > 0")
         .selectExpr(
             "zone",
             "target_ts",
-            f"ts[earlier - {WEEK}] AS window_start",
+            "element_at(ts, first) AS window_start",
             "y[earlier] AS target",
-            *[f"slice({name}, earlier - {WEEK - 1}, {WEEK}) AS {name}" for name in STEP_FEATURES],
+            f"aggregate({weighted}, 0D, (so_far, part) -> so_far + part) AS weighted_sum",
+            *[f"slice({name}, first, {WEEK}) AS {name}" for name in STEP_FEATURES],
         )
     )
-
-
-def window_checksum() -> Column:
-    """The sum of a window's features, weighted by position, which shows any lost or moved step."""
-    features = " + ".join(f"{name}[n - 1]" for name in STEP_FEATURES)
-    return F.expr(f"aggregate(sequence(1, {WEEK}), 0D, (total, n) -> total + n * ({features}))")

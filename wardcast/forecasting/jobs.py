@@ -20,7 +20,7 @@ from wardcast.functions.clock import moment
 from wardcast.functions.measures import accuracy_metrics
 from wardcast.functions.payloads import to_payload
 from wardcast.operators.merge import insert_new
-from wardcast.plans.marts import Marts
+from wardcast.plans.marts import HourlyMarts
 from wardcast.session import cached, in_parallel, union_all
 from wardcast.sources.warehouse import Change, Table, Warehouse
 
@@ -51,7 +51,7 @@ class Cycle(NamedTuple):
 def train(
     change: Change,
     forecaster: Forecaster,
-    marts: Marts,
+    marts: HourlyMarts,
     weather: DataFrame | None,
     run_time: datetime,
 ) -> DataFrame:
@@ -79,7 +79,7 @@ def train(
 
 
 def retrain(
-    marts: Marts,
+    marts: HourlyMarts,
     weather: DataFrame,
     warehouse: Warehouse,
     run_time: datetime,
@@ -114,7 +114,7 @@ def retrain(
 
 
 def forecast_cycle(
-    marts: Marts,
+    marts: HourlyMarts,
     weather: DataFrame,
     warehouse: Warehouse,
     run_time: datetime,
@@ -147,7 +147,7 @@ def forecast_cycle(
 
 
 def publish_outlook(
-    marts: Marts,
+    marts: HourlyMarts,
     weather: DataFrame,
     warehouse: Warehouse,
     run_time: datetime,

@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from wardcast.operators.least_squares import Factor, Fit, solve_per_key
-from wardcast.plans.marts import Marts
+from wardcast.plans.marts import HourlyMarts
 from wardcast.sources.warehouse import Table
 
 # Standard deviations on either side of the mean that hold 90% of a normal distribution.
@@ -45,7 +45,7 @@ class Forecaster(ABC):
         return Table("models", f"{self.name}_holdout", ("entity", "model_version", "ts"))
 
     @abstractmethod
-    def examples(self, marts: Marts, weather: DataFrame | None) -> DataFrame:
+    def examples(self, marts: HourlyMarts, weather: DataFrame | None) -> DataFrame:
         """Rows of entity, ts, actual, is_holdout and inputs, for entities with enough history."""
 
     @abstractmethod

@@ -17,13 +17,18 @@ from wardcast.domain import (
 from wardcast.functions.clock import hours_between, moment, since
 from wardcast.functions.measures import accuracy_metrics, percentage_error
 from wardcast.operators.joins import salted_join
-from wardcast.plans.marts import Marts, in_forecast_period, latest_predictions, occupancy_actuals
+from wardcast.plans.marts import (
+    HourlyMarts,
+    in_forecast_period,
+    latest_predictions,
+    occupancy_actuals,
+)
 from wardcast.session import union_all
 
 DRIFT_WINDOW = timedelta(days=7)
 
 
-def realised_forecasts(marts: Marts, predictions: DataFrame, as_of: datetime) -> DataFrame:
+def realised_forecasts(marts: HourlyMarts, predictions: DataFrame, as_of: datetime) -> DataFrame:
     """The latest forecast for each past hour that has an ``actual``.
 
     A zone without a row in the mart had no calls. A hospital without one has no known outcome.
@@ -52,7 +57,7 @@ def realised_forecasts(marts: Marts, predictions: DataFrame, as_of: datetime) ->
     )
 
 
-def accuracy(marts: Marts, predictions: DataFrame, as_of: datetime) -> DataFrame:
+def accuracy(marts: HourlyMarts, predictions: DataFrame, as_of: datetime) -> DataFrame:
     """Error and interval coverage per model and entity."""
     return (
         realised_forecasts(marts, predictions, as_of)
@@ -75,7 +80,7 @@ def accuracy_by_lead(occupancy: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def drift(
-    marts: Marts, predictions: DataFrame, as_of: datetime, window: timedelta = DRIFT_WINDOW
+    marts: HourlyMarts, predictions: DataFrame, as_of: datetime, window: timedelta = DRIFT_WINDOW
 ) -> DataFrame:
     """Each model's recent percentage error over all entities, and whether it ``needs_retrain``."""
     recent = predictions.where(since("forecast_ts", as_of - window))

@@ -15,7 +15,7 @@ from wardcast.functions.clock import each_hour, epoch_hour, hour_floor, moment
 from wardcast.operators.least_squares import linear_combination
 from wardcast.operators.series import in_last_days, timeline, whole
 from wardcast.plans import dimensions
-from wardcast.plans.marts import Marts
+from wardcast.plans.marts import HourlyMarts
 from wardcast.plans.weather import weather_at
 
 YEAR = 365.25 * 24
@@ -48,7 +48,7 @@ class OccupancyForecaster(HorizonForecaster):
     target = "occupancy_rate"
     features = _FEATURES
 
-    def examples(self, marts: Marts, weather: DataFrame) -> DataFrame:
+    def examples(self, marts: HourlyMarts, weather: DataFrame) -> DataFrame:
         series = timeline(["entity"])
         points = _hourly_rates(marts.occupancy(), F.col("hospital_id"), weather)
         split = points.withColumn("is_holdout", in_last_days(HOLDOUT_DAYS, series))

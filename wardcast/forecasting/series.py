@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from wardcast.operators.series import (
     in_last_points,
     timeline,
 )
+from wardcast.plans.marts import NETWORK, HourlyMarts
 
 WEEK = 168
 MAX_BRIDGED_HOURS = 3
@@ -35,10 +38,14 @@ def network_occupancy(occupancy: DataFrame, zone_hours: DataFrame) -> DataFrame:
 
 def network_emergencies(er_waits: DataFrame, zone_hours: DataFrame) -> DataFrame:
     """The hourly wait, every hospital counting alike, beside ambulance demand and weather."""
-    waits = er_waits.groupBy(F.col("hour_bucket").alias("ts")).agg(
+    both = _network_waits(er_waits).join(_network_calls(zone_hours), "ts", "full")
+    return both.fillna({"dispatch_count": 0})
+
+
+def _network_waits(er_waits: DataFrame) -> DataFrame:
+    return er_waits.groupBy(F.col("hour_bucket").alias("ts")).agg(
         F.avg("avg_wait_minutes").alias("avg_wait_minutes")
     )
-    return waits.join(_network_calls(zone_hours), "ts", "full").fillna({"dispatch_count": 0})
 
 
 def _network_calls(zone_hours: DataFrame) -> DataFrame:
@@ -49,6 +56,30 @@ def _network_calls(zone_hours: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class WholeNetwork:
+    """The hourly marts as if the network were one hospital and one zone, to model it as such."""
+
+    marts: HourlyMarts
+
+    def occupancy(self) -> DataFrame:
+        return self.marts.occupancy().withColumn("hospital_id", F.lit(NETWORK))
+
+    def er_waits(self) -> DataFrame:
+        return _network_waits(self.marts.er_waits()).selectExpr(
+            f"'{NETWORK}' AS hospital_id", "ts AS hour_bucket", "avg_wait_minutes"
+        )
+
+    def zone_hours(self) -> DataFrame:
+        return _network_calls(self.marts.zone_hours()).selectExpr(
+            f"'{NETWORK}' AS zone",
+            "ts AS hour_bucket",
+            "dispatch_count",
+            "temp_c AS avg_temp_c",
+            "precip_mm AS total_precip_mm",
+        )
+
+
 def observed_waits(er_waits: DataFrame) -> DataFrame:
     """Each hospital's mean wait in the hours that had visits."""
     return er_waits.selectExpr("hospital_id", "hour_bucket AS ts", "avg_wait_minutes")

@@ -24,7 +24,7 @@ from wardcast.forecasting.series import HOLDOUT_POINTS, WEEK, bridged_waits
 from wardcast.functions.clock import add_hours, moment, since
 from wardcast.operators.least_squares import Factor, linear_combination, solve_per_key
 from wardcast.operators.series import in_last_points, timeline, whole
-from wardcast.plans.marts import Marts
+from wardcast.plans.marts import HourlyMarts
 
 MIN_POINTS = 2 * WEEK
 LAGS = (1, 2, 3, 24, 48)
@@ -62,7 +62,7 @@ class WaitForecaster(HorizonForecaster):
     root = 2
     refits_on_holdout = True
 
-    def examples(self, marts: Marts, weather: DataFrame | None = None) -> DataFrame:
+    def examples(self, marts: HourlyMarts, weather: DataFrame | None = None) -> DataFrame:
         level = F.sqrt(F.greatest("avg_wait_minutes", F.lit(0.0)))
         series = timeline(["hospital_id"])
         return (

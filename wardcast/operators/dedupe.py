@@ -34,8 +34,10 @@ def _pick(
 ) -> DataFrame:
     rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
     others = [column for column in rows.columns if column not in key]
-    groups = rows.groupBy(*key)
+    # Keys end with a time. Feeds are nearly in time order, so sorting by it first is far cheaper.
+    groups = rows.groupBy(*reversed(key))
     if packed:
         pick = F.expr(f"{aggregate}(struct({', '.join(others)}), {rank}) AS _row")
         return groups.agg(pick).select(*key, "_row.*")
-    return groups.agg(*[F.expr(f"{aggregate}({column}, {rank}) AS {column}") for column in others])
+    picks = [F.expr(f"{aggregate}({column}, {rank}) AS {column}") for column in others]
+    return groups.agg(*picks).select(*key, *others)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardcast.domain import CAPACITY_BREACH, DEPARTMENTS, OCCUPANCY_MODEL
@@ -13,6 +13,7 @@ from wardcast.functions.calendar import calendar_fields, shift
 from wardcast.functions.clock import hour_floor, month_start, time_key
 from wardcast.functions.measures import percentage_error
 from wardcast.operators.dedupe import last_per_key
+from wardcast.operators.quantiles import narrow_to_percentile
 from wardcast.operators.series import timeline, trailing_mean
 from wardcast.plans.staging import FeedStaging
 from wardcast.sources.warehouse import Table, Tables
@@ -30,6 +31,8 @@ MARTS = (OCCUPANCY, ER_WAITS, ZONE_HOURS, ADMISSIONS_BY_DIAGNOSIS, FORECAST_VS_A
 
 # The rolling wait spans a week's worth of rows. Hours without visits have no row and don't count.
 ROLLING_HOURS = 168
+# The percentile that describes the slow end of waits and response times.
+TAIL_SHARE = 0.9
 # The entity under which the whole network is forecast.
 NETWORK = "ALL"
 
@@ -58,23 +61,24 @@ def occupancy_hourly(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def wait_figures() -> list[Column]:
-    """The aggregates that describe a group of visits.
-
-    The exact percentile keeps a count per distinct value, combined before the shuffle. Facts store
-    waits in tenths of a minute, so that is at most 14,401 counts for a group of any size.
-    """
+def wait_figures(ranked: str = "wait_minutes") -> list[Column]:
+    """The aggregates that describe a group of visits. The percentile is that of ``ranked``."""
     return [
         F.count("*").alias("visit_count"),
         F.avg("wait_minutes").alias("avg_wait_minutes"),
-        F.percentile("wait_minutes", 0.9).alias("p90_wait_minutes"),
+        F.percentile(ranked, TAIL_SHARE).alias("p90_wait_minutes"),
     ]
 
 
 def hourly_waits(visits: DataFrame) -> DataFrame:
     """Visit count, mean wait and exact 90th-percentile wait per hospital and hour."""
-    hour = hour_floor("arrival_ts").alias("hour_bucket")
-    return visits.groupBy("hospital_id", hour).agg(*wait_figures())
+    return _by_hour(visits, ER_WAITS, "arrival_ts", "wait_minutes").agg(*wait_figures("narrowed"))
+
+
+def _by_hour(events: DataFrame, mart: Table, time: str, measure: str) -> GroupedData:
+    """Events grouped by the key of an hourly mart, with the measure ``narrowed`` for its tail."""
+    hourly = events.withColumn("hour_bucket", hour_floor(time))
+    return narrow_to_percentile(hourly, mart.key, measure, TAIL_SHARE).groupBy(*mart.key)
 
 
 def with_rolling_wait(hours: DataFrame) -> DataFrame:
@@ -90,10 +94,10 @@ def er_wait_rolling(visits: DataFrame) -> DataFrame:
 
 def ambulance_zone_hour(calls: DataFrame) -> DataFrame:
     """Calls, response times and weather per zone and hour. Rain adds up once per call."""
-    return calls.groupBy("zone", hour_floor("dispatch_ts").alias("hour_bucket")).agg(
+    return _by_hour(calls, ZONE_HOURS, "dispatch_ts", "response_minutes").agg(
         F.count("*").alias("dispatch_count"),
         F.avg("response_minutes").alias("avg_response_minutes"),
-        F.percentile("response_minutes", 0.9).alias("p90_response_minutes"),
+        F.percentile("narrowed", TAIL_SHARE).alias("p90_response_minutes"),
         F.avg("temp_c").alias("avg_temp_c"),
         F.sum("precip_mm").alias("total_precip_mm"),
     )
@@ -152,8 +156,8 @@ def staff_ratio_by_shift(occupancy: DataFrame) -> DataFrame:
     ).agg(F.avg("patients_per_staff").alias("avg_patients_per_staff"))
 
 
-class Marts(Protocol):
-    """The marts, whether they are stored or computed on demand."""
+class HourlyMarts(Protocol):
+    """The marts that models learn from."""
 
     def occupancy(self) -> DataFrame: ...
 
@@ -161,6 +165,10 @@ class Marts(Protocol):
 
     def zone_hours(self) -> DataFrame: ...
 
+
+class Marts(HourlyMarts, Protocol):
+    """All marts, whether they are stored or computed on demand."""
+
     def admissions_by_diagnosis(self) -> DataFrame: ...
 
     def forecast_vs_actual(self) -> DataFrame: ...

@@ -182,6 +182,10 @@ class FactStaging:
         return self.tables.read(DIAGNOSES.table)
 
 
+def view_name(feed: str) -> str:
+    return f"stg_{feed}"
+
+
 def register_views(tables: Tables, as_of: datetime) -> None:
     """Offer each stored fact table to SQL in staged form, as the view ``stg_<feed>``."""
     stages = {
@@ -192,4 +196,4 @@ def register_views(tables: Tables, as_of: datetime) -> None:
     }
     for fact, stage in stages.items():
         if tables.has(fact.table):
-            stage(tables.read(fact.table)).createOrReplaceTempView(f"stg_{fact.feed}")
+            stage(tables.read(fact.table)).createOrReplaceTempView(view_name(fact.feed))

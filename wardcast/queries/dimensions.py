@@ -62,6 +62,12 @@ def patient_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_twice(feeds, PATIENTS.feed, FIRST_DIMENSION_RUN, refresh).read(PATIENTS.table)
 
 
+def patient_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every write to the patient dimension, with its actor and the row that it added."""
+    feeds, refresh = Feeds(spark, data_dir), dimensions.refresh_patients
+    return run_twice(feeds, PATIENTS.feed, FIRST_DIMENSION_RUN, refresh).read(AUDIT_LOG)
+
+
 def hospital_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every hospital, with the period in which it held."""
     feeds, refresh = Feeds(spark, data_dir), dimensions.refresh_hospitals

@@ -49,6 +49,12 @@ PATIENT_DIMENSION_CONTENT = _patients()
 HOSPITAL_HISTORY_CONTENT = _versions(*_HOSPITAL)
 STAFF_HISTORY_CONTENT = _versions(*_STAFF)
 
+PATIENT_AUDIT_LOG_CONTENT = f"""
+SELECT patient_pseudo_id AS row_pk, first_landed_at AS occurred_at, 'INSERT' AS operation,
+    first_landed_at AS version_from, 'dim_patient' AS table_name, 'dimension_job' AS app_user,
+    NULL AS old_row
+FROM ({PATIENT_DIMENSION_CONTENT})"""
+
 STAFF_AUDIT_LOG_CONTENT = union(
     *(
         f"""SELECT staff_id AS row_pk, {time} AS occurred_at, '{operation}' AS operation,

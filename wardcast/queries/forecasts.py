@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from wardcast.forecasting import backtest, early_stopping, jobs, monitoring, registry, selection
 from wardcast.forecasting.model import Forecaster
+from wardcast.forecasting.series import WholeNetwork
+from wardcast.plans.marts import HourlyMarts
 from wardcast.queries.context import REPORTING_TIME, live_marts, new_warehouse
 from wardcast.session import union_all
 from wardcast.sources.feeds import Feeds
@@ -94,10 +96,21 @@ def retrain_all_models(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
     """Retrain every model against the champions so far, and show the metrics and verdicts."""
-    feeds, warehouse = Feeds(spark, data_dir), new_warehouse(spark)
+    return _retrained(Feeds(spark, data_dir), live_marts(spark, data_dir), as_of)
+
+
+def retrain_network_models(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME
+) -> DataFrame:
+    """Retrain the three models on the series of the whole network, as the entity ALL."""
+    return _retrained(Feeds(spark, data_dir), WholeNetwork(live_marts(spark, data_dir)), as_of)
+
+
+def _retrained(feeds: Feeds, marts: HourlyMarts, as_of: datetime) -> DataFrame:
+    warehouse = new_warehouse(feeds.spark)
     with warehouse.change() as change:
         registry.register(change, feeds.read("model_versions"))
-    trained = jobs.retrain(live_marts(spark, data_dir), feeds.read("weather"), warehouse, as_of)
+    trained = jobs.retrain(marts, feeds.read("weather"), warehouse, as_of)
     figures = ("holdout_rows", "mean_actual", "champion_mape", "rmse", "mape", "pi_coverage")
     return trained.select(*registry.REGISTRY.key, *figures, "promoted")
 

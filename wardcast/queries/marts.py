@@ -23,22 +23,34 @@ from wardcast.sources.feeds import Feeds
 from wardcast.sources.warehouse import Change
 
 
+def _as_view(feed: str, staged: DataFrame) -> DataFrame:
+    view = staged.drop("ingest_seq", "landed_at", "batch_id", "patient_pseudo_id")
+    view.createOrReplaceTempView(staging.view_name(feed))
+    return view
+
+
 def stage_admissions(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
     """The staged stays, which are also offered to SQL as the view ``stg_admissions``."""
-    stays = staging.stays(Feeds(spark, data_dir).read("admissions"), as_of).select(
-        "source_record_id",
-        "admit_ts",
-        "hospital_id",
-        "department_id",
-        "icd10_code",
-        "discharge_ts",
-        "los_hours",
-        "derived",
-    )
-    stays.createOrReplaceTempView("stg_admissions")
-    return stays
+    stays = staging.stays(Feeds(spark, data_dir).read("admissions"), as_of)
+    ids = ("source_record_id", "admit_ts", "hospital_id", "department_id", "icd10_code")
+    return _as_view("admissions", stays.select(*ids, "discharge_ts", "los_hours", "derived"))
+
+
+def stage_er_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each emergency visit once, with its wait capped, also as the view ``stg_er_visits``."""
+    return _as_view("er_visits", staging.visits(Feeds(spark, data_dir).read("er_visits")))
+
+
+def stage_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bed snapshot once, within its physical bounds, also as the view ``stg_utilization``."""
+    return _as_view("utilization", live_marts(spark, data_dir).staging.snapshots().drop("region"))
+
+
+def stage_dispatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ambulance call once, also as the view ``stg_dispatches``."""
+    return _as_view("dispatches", staging.calls(Feeds(spark, data_dir).read("dispatches")))
 
 
 def mart_occupancy_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

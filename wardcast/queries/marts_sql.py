@@ -14,6 +14,16 @@ FROM (
         AS planned
     FROM stays) s""")
 
+STAGE_ER_VISITS = select("""
+SELECT source_record_id, arrival_ts, hospital_id, triage_level, wait_minutes FROM visits""")
+
+STAGE_UTILIZATION = select("""
+SELECT hospital_id, department_id, snapshot_ts, beds_total, beds_used AS beds_occupied,
+    staff_on_shift, rate AS occupancy_rate, per_staff AS patients_per_staff
+FROM snapshots""")
+
+STAGE_DISPATCHES = select("SELECT * EXCLUDE (ingest_seq, landed_at, batch_id) FROM calls")
+
 MART_OCCUPANCY_HOURLY = select(f"""
 SELECT snapshot_ts, hospital_id, department_id, {time_key("snapshot_ts")} AS time_key,
     (SELECT arg_max(h.region, h.ingest_seq) FROM hospitals h

@@ -70,8 +70,7 @@ def ambulance_sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each zone's week-long input windows, and give the target and a checksum of each."""
     with new_warehouse(spark).change() as change:
         windows = features.store_sequence_windows(change, live_marts(spark, data_dir).zone_hours())
-    checksum = features.window_checksum().alias("weighted_sum")
-    return windows.select("zone", "target_ts", "window_start", "target", checksum)
+    return windows.drop(*features.STEP_FEATURES)
 
 
 def holdout_splits(spark: SparkSession, data_dir: str) -> DataFrame:
