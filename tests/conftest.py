@@ -28,7 +28,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    """Sample feeds that are long enough to train and judge models on."""
+    """Sample feeds that are long enough to train and score models on."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -2,6 +2,7 @@
 
 import importlib
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -35,9 +36,19 @@ def database(odd_dir):
     return database_over(odd_dir)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, odd_dir):
+    """The selected queries, started side by side, because one alone keeps few cores busy."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    queries = [test.callspec.params["query"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(query, spark, odd_dir) for query in queries}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql", "states_all_columns"), list(stated_queries()))
-def test_query_matches_sql(spark, odd_dir, database, query, sql, states_all_columns):
-    result = query(spark, odd_dir)
+def test_query_matches_sql(results, database, query, sql, states_all_columns):
+    result = results[query].result()
     if states_all_columns:
         assert result.columns == database.sql(sql).columns
     assert_matches_sql(result, database, sql)

@@ -50,6 +50,19 @@ def test_a_batch_counts_once_wherever_the_stream_stops(deliver, warehouse):
     assert rows_of(warehouse.read(ingest.LATEST_FORECASTS), "yhat", "version_count") == [(1.0, 2)]
 
 
+def test_a_batch_is_redone_when_another_job_gets_in_first(deliver, warehouse):
+    job = ingest.admissions_dedupe()
+
+    def store_with_a_rival(change, rows):
+        job.store(change, rows)
+        if not warehouse.has(ingest.DISTINCT_ADMISSIONS):
+            with warehouse.change() as rival:
+                job.store(rival, rows.where("ingest_seq = 1"))
+
+    deliver(replace(job, store=store_with_a_rival), {}, {})
+    assert rows_of(warehouse.read(ingest.DISTINCT_ADMISSIONS), "ingest_seq") == [(1,), (2,)]
+
+
 def test_an_hour_closes_exactly_when_its_grace_ends(deliver, warehouse):
     job, visit = figures.er_closed_hours(), {"source_record_id": "twice"}
     deliver(job, visit, {"arrival_ts": at(49) - timedelta.resolution})

@@ -6,7 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -149,11 +149,18 @@ class Commands:
         return marts, weather, self.warehouse, self.run_time
 
 
+def utc_time(text: str) -> datetime:
+    """A time from the command line. Without an offset it is taken as UTC."""
+    time = datetime.fromisoformat(text)
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose options are named like the parameters of the ``Commands`` methods."""
     parser = argparse.ArgumentParser(prog="wardcast", description=__doc__)
     parser.add_argument("--feeds", required=True, help="folder of the raw feeds")
     parser.add_argument("--warehouse", required=True, help="folder of the warehouse")
-    parser.add_argument("--run-time", type=datetime.fromisoformat, help="UTC; now by default")
+    parser.add_argument("--run-time", type=utc_time, help="ISO 8601; now by default")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(method: Callable) -> argparse.ArgumentParser:

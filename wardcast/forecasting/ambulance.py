@@ -77,7 +77,7 @@ class AmbulanceForecaster(Forecaster):
             "entity",
             "ts",
             "actual",
-            f"greatest(y_mean + y_sd * ({linear_combination(list(self.features))}), 0) AS yhat",
+            f"greatest(y_mean + y_sd * ({linear_combination(self.features)}), 0) AS yhat",
         )
         yhat = F.col("yhat")
         margin = Z_90 * F.stddev_pop(F.col("actual") - yhat).over(Window.partitionBy("entity"))

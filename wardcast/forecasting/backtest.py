@@ -94,7 +94,7 @@ def replay_policies(
         series = SeriesReplay(examples.sort_values("ts"), penalties, root)
         return pd.DataFrame((*key, name, *series.under(limit)) for name, limit in policies.items())
 
-    terms = as_array(list(forecaster.features))
+    terms = as_array(forecaster.features)
     return (
         forecaster.examples(marts, weather)
         .selectExpr("entity", "ts", "unix_date(date(ts)) AS day", "actual", f"{terms} AS terms")

@@ -78,7 +78,7 @@ class OccupancyForecaster(HorizonForecaster):
         return self.fit(_as_examples(unsplit, snapshots >= MIN_WARD_SNAPSHOTS))
 
     def _forecast(self) -> list[Column]:
-        level, margin = F.expr(linear_combination(list(self.features))), Z_90 * F.col("residual_sd")
+        level, margin = F.expr(linear_combination(self.features)), Z_90 * F.col("residual_sd")
         bounds = {"yhat": level, "yhat_lower": level - margin, "yhat_upper": level + margin}
         return [F.greatest(value, F.lit(0.0)).alias(name) for name, value in bounds.items()]
 

@@ -39,6 +39,8 @@ _HOSPITAL = ["hospital_id"]
 
 
 class Choice(NamedTuple):
+    """Where a search ended, and how many moves took it there."""
+
     orders: tuple[int, ...]
     coefficients: list[float]
     aic: float

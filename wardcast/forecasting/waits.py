@@ -1,4 +1,4 @@
-"""Emergency waits: a daily cycle plus a seasonal autoregression that carries shocks forward.
+"""Emergency waits: a daily cycle, a winter level and an autoregression that carries shocks on.
 
 Waits are skewed, so the model works on their square root. That keeps a few very long waits from
 steering the fit, and makes intervals wider above the forecast than below it.
@@ -21,7 +21,9 @@ from wardcast.forecasting.model import (
     cycle,
 )
 from wardcast.forecasting.series import HOLDOUT_POINTS, WEEK, bridged_waits
+from wardcast.functions.calendar import WINTER_MONTHS
 from wardcast.functions.clock import add_hours, moment, since
+from wardcast.functions.predicates import one_of
 from wardcast.operators.least_squares import Factor, linear_combination, solve_per_key
 from wardcast.operators.series import in_last_points, timeline, whole
 from wardcast.plans.marts import HourlyMarts
@@ -30,8 +32,13 @@ MIN_POINTS = 2 * WEEK
 LAGS = (1, 2, 3, 24, 48)
 
 _MEMORY = max(LAGS)
-_PROFILE = ["1", *cycle("hour(ts)", 24, harmonics=3)]
-_FEATURES = {"1": 0.0, **dict.fromkeys([*_PROFILE[1:], *(f"lag_{lag}" for lag in LAGS)], 1.0)}
+# The part of a wait that follows from the time alone.
+_PROFILE = {
+    "1": 0.0,
+    **dict.fromkeys(cycle("hour(ts)", 24, harmonics=3), 1.0),
+    one_of("month(ts)", WINTER_MONTHS): 100.0,
+}
+_FEATURES = _PROFILE | {f"lag_{lag}": 1.0 for lag in LAGS}
 
 # A shock must fade by at least this factor an hour, or a week-long forecast would run away.
 _SLOWEST_DECAY = 0.99

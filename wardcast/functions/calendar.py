@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONDAY, THURSDAY, FRIDAY, SATURDAY = 0, 3, 4, 5
+WINTER_MONTHS = (12, 1, 2)
 
 # US federal holidays on a fixed date, as (month, day).
 FIXED_HOLIDAYS = ((1, 1), (6, 19), (7, 4), (11, 11), (12, 25))
@@ -43,11 +44,13 @@ def is_holiday(ts: str) -> Column:
 
 
 def is_weekend(ts: str) -> Column:
+    """True on Saturdays and Sundays."""
     return F.weekday(ts) >= SATURDAY
 
 
 def is_winter(ts: str) -> Column:
-    return F.month(ts).isin(12, 1, 2)
+    """True from December through February."""
+    return F.month(ts).isin(*WINTER_MONTHS)
 
 
 def season(ts: str) -> Column:

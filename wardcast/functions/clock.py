@@ -31,14 +31,17 @@ def since(ts: str, start: datetime) -> Column:
 
 
 def add_hours(ts: Column | str, hours: Column | int) -> Column:
+    """The time so many hours later, or earlier for a negative number."""
     return F.timestamp_add("HOUR", F.lit(hours), ts)
 
 
 def hour_floor(ts: str) -> Column:
+    """The full hour at or before the time."""
     return F.expr(f"timestampadd(HOUR, hour({ts}), CAST(CAST({ts} AS DATE) AS TIMESTAMP_NTZ))")
 
 
 def hour_ceiling(ts: str) -> Column:
+    """The full hour at or after the time."""
     floor = hour_floor(ts)
     return F.when(floor == F.col(ts), floor).otherwise(add_hours(floor, 1))
 
@@ -63,10 +66,6 @@ def epoch_hour(ts: str) -> Column:
     return F.floor(seconds_since(EPOCH, ts) / 3600)
 
 
-def from_epoch_hour(hour: Column) -> Column:
-    return add_hours(moment(EPOCH), hour)
-
-
 def hours_between(start: Column, end: Column) -> Column:
     """Unrounded hours from start to end; negative if end comes first."""
     return (end - start).cast("decimal(20,6)").cast("double") / 3600

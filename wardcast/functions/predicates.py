@@ -9,6 +9,7 @@ from wardcast.functions.clock import moment_sql
 
 
 def one_of(column: str, values: Iterable[str | int]) -> str:
+    """The column has exactly one of the values."""
     return f"{column} IN ({', '.join(map(repr, values))})"
 
 

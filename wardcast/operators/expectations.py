@@ -37,22 +37,27 @@ Rule = RowRule | UniqueRule
 
 
 def not_null(column: str) -> Rule:
+    """Every row has a value."""
     return RowRule("not_null", column, f"{column} IS NOT NULL")
 
 
 def in_set(column: str, values: Iterable[str | int]) -> Rule:
+    """Every value is one of the given ones."""
     return RowRule("in_set", column, one_of(column, values))
 
 
 def matches(column: str, pattern: str) -> Rule:
+    """Every value contains a match of the Java regular expression."""
     return RowRule("pattern", column, f"{column} RLIKE {pattern!r}")
 
 
 def between(column: str, low: float, high: float, may_fail: float = 0.0) -> Rule:
+    """Values lie in the range, both ends included."""
     return RowRule("range", column, in_range(column, low, high), may_fail)
 
 
 def at_least(column: str, other: str, may_fail: float = 0.0) -> Rule:
+    """Values are no smaller than those of the other column."""
     return RowRule("pair", column, f"{column} >= {other}", may_fail)
 
 

@@ -6,7 +6,7 @@ among the terms exactly. Memory depends on the number of terms, never on the num
 """
 
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +21,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
 
 
 class Fit(NamedTuple):
+    """A regression's coefficients and the sum of the squared errors that they leave."""
+
     coefficients: np.ndarray
     residual_squares: float
 
@@ -69,11 +71,11 @@ def solve_per_key(
     return packed.groupBy(*keys).applyInArrow(reduce_and_solve, schema)
 
 
-def as_array(terms: Sequence[str]) -> str:
+def as_array(terms: Iterable[str]) -> str:
     """SQL for the terms as one array of doubles."""
     return f"array({', '.join(f'double({term})' for term in terms)})"
 
 
-def linear_combination(terms: Sequence[str], coefficients: str = "coefficients") -> str:
+def linear_combination(terms: Iterable[str], coefficients: str = "coefficients") -> str:
     """SQL that applies an array column of coefficients to the terms, without leaving the JVM."""
     return " + ".join(f"{coefficients}[{n}] * double({term})" for n, term in enumerate(terms))

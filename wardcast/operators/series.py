@@ -90,6 +90,7 @@ def in_last_days(days: int, series: WindowSpec) -> Column:
 
 
 def in_last_points(points: int, series: WindowSpec) -> Column:
+    """True for the series' last so many points, or for all of a shorter one."""
     return F.row_number().over(series) > F.count("*").over(whole(series)) - points
 
 

@@ -113,6 +113,7 @@ DIM_TIME = Table("warehouse", "dim_time", ("time_key",))
 
 
 def surrogate_key(*identity: Column | str) -> Column:
+    """The key of the dimension row that these columns identify."""
     return F.xxhash64(*identity)
 
 

@@ -6,7 +6,6 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardcast.functions.clock import moment
 from wardcast.operators.expectations import between, not_null, unique_key, validate

@@ -38,6 +38,7 @@ NETWORK = "ALL"
 
 
 def is_capacity_alert() -> Column:
+    """The flag for an ``occupancy_rate`` at or above the capacity threshold."""
     return (F.col("occupancy_rate") >= CAPACITY_BREACH).alias("is_capacity_alert")
 
 
@@ -89,6 +90,7 @@ def with_rolling_wait(hours: DataFrame) -> DataFrame:
 
 
 def er_wait_rolling(visits: DataFrame) -> DataFrame:
+    """Hourly visit and wait figures per hospital, with the rolling average of the wait."""
     return with_rolling_wait(hourly_waits(visits))
 
 

@@ -13,7 +13,7 @@ from wardcast.domain import PSEUDONYM_PATTERN
 from wardcast.functions.clock import moment, month_start
 from wardcast.operators.constraints import violates
 from wardcast.operators.dedupe import first_per_key
-from wardcast.operators.merge import delete_matching, insert_new
+from wardcast.operators.merge import delete_matching, insert_new, touched_months
 from wardcast.plans import dead_letters, high_water, mart_refresh, staging
 from wardcast.plans.conform import KeyLookup
 from wardcast.plans.dead_letters import FAILED_AGAIN, LATE_REASON, QUEUE, SUCCEEDED
@@ -92,9 +92,10 @@ def publish_timely_calls(dispatches: DataFrame, warehouse: Warehouse) -> None:
 
 def replay_late_calls(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """On request, merge the quarantined late calls; return the zone-hours that this changed."""
-    before = warehouse.read(ZONE_HOURS)
     late = dead_letters.pending_late(warehouse.read(QUEUE), CALLS)
     calls = dead_letters.decode(late, "dispatches").drop(*QUEUE.key, "is_readable")
+    months = touched_months(CALLS, calls)
+    before = warehouse.read(ZONE_HOURS, months)
     with warehouse.change() as change:
         outcomes = late.withColumn("replay_status", F.lit(SUCCEEDED))
         in_parallel(
@@ -113,7 +114,7 @@ def replay_late_calls(warehouse: Warehouse, run_time: datetime) -> DataFrame:
         )
 
     return (
-        figures(warehouse.read(ZONE_HOURS), "after")
+        figures(warehouse.read(ZONE_HOURS, months), "after")
         .join(figures(before, "before"), list(ZONE_HOURS.key), "left")
         .fillna({"count_before": 0})
         .where("count_after != count_before")

@@ -83,6 +83,7 @@ def stays(admissions: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def usable_visits(er_visits: DataFrame) -> DataFrame:
+    """The raw rows that identify a visit, name a hospital and have a possible wait."""
     return er_visits.where(
         """source_record_id IS NOT NULL AND arrival_ts IS NOT NULL AND hospital_id IS NOT NULL
         AND wait_minutes >= 0"""
@@ -183,6 +184,7 @@ class FactStaging:
 
 
 def view_name(feed: str) -> str:
+    """The name under which SQL finds a feed's staged rows."""
     return f"stg_{feed}"
 
 

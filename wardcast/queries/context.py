@@ -23,10 +23,12 @@ FIRST_FACT_RUN = datetime(2026, 1, 25) - timedelta.resolution
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse in the shared checkpoint folder."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
 def live_marts(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> LiveMarts:
+    """The marts of a folder of feeds, computed on demand."""
     return LiveMarts(FeedStaging(Feeds(spark, data_dir), as_of))
 
 

@@ -42,7 +42,7 @@ class Table:
 
 
 class ConcurrentChangeError(RuntimeError):
-    """Another job changed the same table first. Nothing was published; run the job again."""
+    """Another job published first. Nothing of this one was published; run it again."""
 
 
 class Tables(ABC):
@@ -171,13 +171,19 @@ class Warehouse(Tables):
         """Publish everything written in the block when it ends, and nothing if it fails."""
         change = Change(self.spark, self.folder, self._listing())
         yield change
-        if not change.updates:
-            return
+        if change.updates:
+            self._publish(change)
+
+    def _publish(self, change: Change) -> None:
         version, latest = self._latest()
         overtaken = [name for name in change.updates if latest.get(name) != change.base.get(name)]
         if overtaken:
             raise ConcurrentChangeError(", ".join(overtaken))
-        self.folder.create_text(_version_file(version + 1), json.dumps(change.applied_to(latest)))
+        listing = json.dumps(change.applied_to(latest))
+        try:
+            self.folder.create_text(_version_file(version + 1), listing)
+        except FileExistsError as taken:
+            raise ConcurrentChangeError(f"version {version + 1}") from taken
 
     def _listing(self) -> dict:
         return self._latest()[1]

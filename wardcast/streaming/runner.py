@@ -12,7 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardcast.session import scratch_folder
 from wardcast.sources.feeds import SCHEMAS
-from wardcast.sources.warehouse import Change, Warehouse
+from wardcast.sources.warehouse import Change, ConcurrentChangeError, Warehouse
+
+# How often a micro-batch is tried when other jobs keep changing the same tables first.
+_ATTEMPTS = 5
 
 
 @dataclass(frozen=True)
@@ -38,11 +41,16 @@ def start(job: StreamJob, inbox: str, warehouse: Warehouse, **trigger) -> Stream
     """
     progress = f"stream_{job.name}"
 
-    def store_once(rows: DataFrame, number: int) -> None:
-        with warehouse.change() as change:
-            if change.bookmark(progress) != number:
-                job.store(change, rows)
-                change.set_bookmark(progress, number)
+    def store_once(rows: DataFrame, number: int, attempts: int = _ATTEMPTS) -> None:
+        try:
+            with warehouse.change() as change:
+                if change.bookmark(progress) != number:
+                    job.store(change, rows)
+                    change.set_bookmark(progress, number)
+        except ConcurrentChangeError:
+            if attempts == 1:
+                raise
+            store_once(rows, number, attempts - 1)
 
     arriving = warehouse.spark.readStream.schema(SCHEMAS[job.feed]).parquet(inbox)
     writer = (
