@@ -19,7 +19,7 @@ def test_a_warehouse_from_first_load_to_rollback(spark, make_feeds, warehouse, t
 
     assert run(0, "backfill") == 0
     feeds = make_feeds(**history | {"utilization": [{}, overload]})
-    assert [run(1, command) for command in ("load", "build-marts", "alerts")] == [0, 0, 1]
+    assert [run(1, command) for command in ("load", "build-marts", "alerts")] == [0, 0, 3]
     assert "FIRED critical_capacity 1.0 0.0" in capsys.readouterr().out
 
     assert run(1, "retrain") == run(1, "forecast", "--horizon-hours", "3") == 0

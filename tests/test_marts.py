@@ -21,7 +21,7 @@ def test_a_refresh_equals_a_rebuild_when_nothing_is_late(make_feeds, warehouse):
     feeds = make_feeds(er_visits=visits)
     for view in (feeds.landed_by(at(2900), "er_visits"), feeds):
         with warehouse.change() as change:
-            mart_refresh.refresh_er_waits(change, staging.visits(view.read("er_visits")))
+            mart_refresh.refresh_er_waits(change, staging.FeedStaging(view, at(3000)))
         if view is not feeds:
             february = warehouse.folders(marts.ER_WAITS)["2026-02-01"]
     rebuilt = marts.er_wait_rolling(staging.visits(feeds.read("er_visits")))

@@ -60,6 +60,12 @@ def test_upsert_rewrites_only_its_months_and_spares_readers(filled, events):
     assert rows_of(earlier_view, "id", "value") == [("a", 1), ("b", 2)]
 
 
+def test_a_read_from_a_time_on_opens_no_earlier_month(filled):
+    recent = filled.read_since(EVENTS, MARCH)
+    assert rows_of(recent, "id") == [("b",)]
+    assert [Path(file).parent.name for file in recent.inputFiles()] == ["event_month=2026-03-01"]
+
+
 def test_insert_keeps_stored_rows_and_returns_the_new_ones(filled, events):
     with filled.change() as change:
         added = insert_new(change, EVENTS, events(("a", JANUARY, 9), ("a", MARCH, 8)))

@@ -1,4 +1,4 @@
-"""The jobs as commands, for a scheduler to call. A command exits with 1 if a check fails."""
+"""The jobs as commands, for a scheduler to call. A command exits with 3 if a check fails."""
 
 from __future__ import annotations
 
@@ -33,6 +33,9 @@ from wardcast.sources.feeds import FACT_FEEDS, SCHEMAS, Feeds
 from wardcast.sources.warehouse import Warehouse
 from wardcast.streaming import figures, ingest, runner
 
+# The exit code of a job that ran but found something wrong; 1 is a crash and 2 a wrong call.
+CHECK_FAILED = 3
+
 STREAMS: dict[str, Callable[[Feeds], runner.StreamJob]] = {
     "gated-load": ingest.gated_load,
     "admissions-dedupe": lambda _: ingest.admissions_dedupe(),
@@ -110,8 +113,8 @@ class Commands:
 
     def alerts(self) -> bool:
         """Print the six alert rules, and fail if any fires."""
-        sweep = alerts.sweep(StoredMarts(self.warehouse), self._predictions(), self.run_time)
-        rules = sweep.collect()
+        recent = StoredMarts(self.warehouse, self.run_time - timedelta(hours=alerts.DRIFT_HOURS))
+        rules = alerts.sweep(recent, self._predictions(), self.run_time).collect()
         for rule in rules:
             print("FIRED" if rule.fired else "quiet", rule.alert, rule.observed, rule.threshold)
         return not any(rule.fired for rule in rules)
@@ -204,4 +207,4 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         Warehouse(spark, options.pop("warehouse")),
         options.pop("run_time") or utc_now(),
     )
-    return int(options.pop("method")(commands, **options) is False)
+    return CHECK_FAILED if options.pop("method")(commands, **options) is False else 0

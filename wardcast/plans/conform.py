@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.domain import DEPARTMENT_IDS
-from wardcast.functions.clock import since, time_key
+from wardcast.functions.clock import time_key
 from wardcast.operators.constraints import satisfies
 from wardcast.operators.history import track_versions
 from wardcast.operators.joins import salted_join
@@ -76,16 +76,15 @@ class KeyLookup:
         return dimension.with_key(ids)
 
 
-def recent_rows(
-    feeds: Feeds, fact: Fact, run_time: datetime, lookback: timedelta = DEFAULT_LOOKBACK
+def conform_recent(
+    fact: Fact, lookup: KeyLookup, run_time: datetime, lookback: timedelta = DEFAULT_LOOKBACK
 ) -> DataFrame:
-    """A feed's rows whose event time is inside the lookback or later."""
-    return feeds.read(fact.feed).where(since(fact.event_time, run_time - lookback))
+    """A feed's rows from the lookback on whose required ids are known, with their keys.
 
-
-def conform(rows: DataFrame, fact: Fact, lookup: KeyLookup) -> DataFrame:
-    """The rows whose required ids are known, with their keys. An unknown hospital becomes null."""
-    matched = lookup.resolve(rows).where(satisfies(fact.references))
+    Where the hospital is optional, an unknown one becomes null.
+    """
+    recent = lookup.feeds.read_since(fact.feed, run_time - lookback)
+    matched = lookup.resolve(recent).where(satisfies(fact.references))
     known_hospital = F.when(F.col("hospital_key").isNotNull(), F.col("hospital_id"))
     return matched.withColumns(
         {"hospital_id": known_hospital, "time_key": time_key(fact.event_time)}

@@ -58,7 +58,7 @@ def store_marts(change: Change, staging: Staging, predictions: DataFrame | None
     """
 
     def occupancy_then_forecasts() -> None:
-        mart_refresh.refresh_occupancy(change, staging.snapshots())
+        mart_refresh.refresh_occupancy(change, staging)
         if predictions is not None:
             compared = marts.forecast_vs_actual(change.read(marts.OCCUPANCY), predictions)
             change.replace(marts.FORECAST_VS_ACTUAL, compared)
@@ -71,8 +71,8 @@ def store_marts(change: Change, staging: Staging, predictions: DataFrame | None
         change.spark,
         [
             occupancy_then_forecasts,
-            lambda: mart_refresh.refresh_er_waits(change, staging.visits()),
-            lambda: mart_refresh.refresh_zone_hours(change, staging.calls()),
+            lambda: mart_refresh.refresh_er_waits(change, staging),
+            lambda: mart_refresh.refresh_zone_hours(change, staging),
             admissions,
         ],
     )

@@ -18,6 +18,7 @@ from wardcast.operators.joins import salted_join
 from wardcast.operators.merge import touched_months, upsert
 from wardcast.plans import marts
 from wardcast.plans.marts import ER_WAITS, OCCUPANCY, ROLLING_HOURS, ZONE_HOURS
+from wardcast.plans.staging import Staging
 from wardcast.session import cached
 from wardcast.sources.warehouse import Change, Table, Tables
 
@@ -29,34 +30,36 @@ CALLS = Table("staging", "calls", ("source_record_id", "dispatch_ts"), "dispatch
 VISITS = Table("staging", "visits", ("source_record_id", "arrival_ts"), "arrival_ts")
 
 
-def refresh_occupancy(change: Change, snapshots: DataFrame) -> None:
+def refresh_occupancy(change: Change, staging: Staging) -> None:
     """Recompute the snapshots strictly inside the lookback."""
-    if change.has(OCCUPANCY):
-        start = lookback_start(change, OCCUPANCY, LOOKBACK)
+    start = lookback_start(change, OCCUPANCY, LOOKBACK)
+    snapshots = staging.snapshots(start)
+    if start is not None:
         snapshots = snapshots.where(F.col("snapshot_ts") > moment(start))
     upsert(change, OCCUPANCY, marts.occupancy_hourly(snapshots))
 
 
-def refresh_zone_hours(change: Change, calls: DataFrame) -> None:
+def refresh_zone_hours(change: Change, staging: Staging) -> None:
     """Recompute the hours from the start of the lookback on."""
-    if change.has(ZONE_HOURS):
-        calls = calls.where(since("dispatch_ts", lookback_start(change, ZONE_HOURS, LOOKBACK)))
+    calls = staging.calls(lookback_start(change, ZONE_HOURS, LOOKBACK))
     upsert(change, ZONE_HOURS, marts.ambulance_zone_hour(calls))
 
 
-def refresh_er_waits(change: Change, visits: DataFrame) -> None:
+def refresh_er_waits(change: Change, staging: Staging) -> None:
     """Recompute the hours from the start of the lookback on, with full rolling windows."""
-    if not change.has(ER_WAITS):
-        change.append(ER_WAITS, marts.er_wait_rolling(visits))
-        return
     start = lookback_start(change, ER_WAITS, WAIT_LOOKBACK)
-    recent = marts.hourly_waits(visits.where(since("arrival_ts", start)))
-    earlier = change.read(ER_WAITS).where(~since("hour_bucket", start))
-    upsert(change, ER_WAITS, _continue_rolling(earlier, recent))
-
-
-def lookback_start(tables: Tables, mart: Table, lookback: timedelta) -> datetime:
-    """The mart's newest time, found in its last month alone, minus the lookback."""
+    hours = marts.hourly_waits(staging.visits(start))
+    if start is None:
+        change.append(ER_WAITS, marts.with_rolling_wait(hours))
+    else:
+        earlier = change.read(ER_WAITS).where(~since("hour_bucket", start))
+        upsert(change, ER_WAITS, _continue_rolling(earlier, hours))
+
+
+def lookback_start(tables: Tables, mart: Table, lookback: timedelta) -> datetime | None:
+    """The mart's newest time minus the lookback; None if the mart has never been built."""
+    if not tables.has(mart):
+        return None
     last_month = sorted(tables.folders(mart))[-1:]
     newest = tables.read(mart, last_month).agg(F.max(mart.month_of)).first()[0]
     return (newest or CALENDAR_START) - lookback

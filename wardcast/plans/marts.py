@@ -201,18 +201,19 @@ class LiveMarts:
 
 @dataclass(frozen=True)
 class StoredMarts:
-    """The marts as the last build left them."""
+    """The marts as the last build left them. A start limits the hourly ones to recent rows."""
 
     tables: Tables
+    start: datetime | None = None
 
     def occupancy(self) -> DataFrame:
-        return self.tables.read(OCCUPANCY)
+        return self.tables.read_since(OCCUPANCY, self.start)
 
     def er_waits(self) -> DataFrame:
-        return self.tables.read(ER_WAITS)
+        return self.tables.read_since(ER_WAITS, self.start)
 
     def zone_hours(self) -> DataFrame:
-        return self.tables.read(ZONE_HOURS)
+        return self.tables.read_since(ZONE_HOURS, self.start)
 
     def admissions_by_diagnosis(self) -> DataFrame:
         return self.tables.read(ADMISSIONS_BY_DIAGNOSIS)

@@ -117,15 +117,15 @@ def bed_counts(utilization: DataFrame, hospitals: DataFrame) -> DataFrame:
 
 
 class Staging(Protocol):
-    """What the marts are built from."""
+    """What the marts are built from. With a start, only the events from then on are read."""
 
     def stays(self) -> DataFrame: ...
 
-    def visits(self) -> DataFrame: ...
+    def visits(self, start: datetime | None = None) -> DataFrame: ...
 
-    def calls(self) -> DataFrame: ...
+    def calls(self, start: datetime | None = None) -> DataFrame: ...
 
-    def snapshots(self) -> DataFrame:
+    def snapshots(self, start: datetime | None = None) -> DataFrame:
         """Staged bed counts, with their hospital's present ``region``."""
 
     def diagnoses(self) -> DataFrame:
@@ -142,15 +142,15 @@ class FeedStaging:
     def stays(self) -> DataFrame:
         return stays(self.feeds.read("admissions"), self.as_of)
 
-    def visits(self) -> DataFrame:
-        return visits(self.feeds.read("er_visits"))
+    def visits(self, start: datetime | None = None) -> DataFrame:
+        return visits(self.feeds.read_since("er_visits", start))
 
-    def calls(self) -> DataFrame:
-        return calls(self.feeds.read("dispatches"))
+    def calls(self, start: datetime | None = None) -> DataFrame:
+        return calls(self.feeds.read_since("dispatches", start))
 
-    def snapshots(self) -> DataFrame:
-        counts = bed_counts(self.feeds.read("utilization"), self.feeds.read("hospitals"))
-        return stage_snapshots(counts)
+    def snapshots(self, start: datetime | None = None) -> DataFrame:
+        reported = self.feeds.read_since("utilization", start)
+        return stage_snapshots(bed_counts(reported, self.feeds.read("hospitals")))
 
     def diagnoses(self) -> DataFrame:
         described = DIAGNOSES.valid(self.feeds.read("diagnoses"))
@@ -167,14 +167,14 @@ class FactStaging:
     def stays(self) -> DataFrame:
         return stage_stays(self.tables.read(ADMISSIONS.table), self.as_of)
 
-    def visits(self) -> DataFrame:
-        return stage_visits(self.tables.read(ER_VISITS.table))
+    def visits(self, start: datetime | None = None) -> DataFrame:
+        return stage_visits(self.tables.read_since(ER_VISITS.table, start))
 
-    def calls(self) -> DataFrame:
-        return stage_calls(self.tables.read(DISPATCHES.table))
+    def calls(self, start: datetime | None = None) -> DataFrame:
+        return stage_calls(self.tables.read_since(DISPATCHES.table, start))
 
-    def snapshots(self) -> DataFrame:
-        staged = stage_snapshots(self.tables.read(UTILIZATION.table))
+    def snapshots(self, start: datetime | None = None) -> DataFrame:
+        staged = stage_snapshots(self.tables.read_since(UTILIZATION.table, start))
         hospitals = self.tables.read(HOSPITALS.table)
         regions = hospitals.where("is_current").select("hospital_id", "region")
         return salted_join(staged, regions, ["hospital_id"], "left", spread_by="snapshot_ts")

@@ -6,9 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.plans import alerts, dashboards, marts, staging
-from wardcast.plans.conform import recent_rows
-from wardcast.plans.facts import DISPATCHES, ER_VISITS
+from wardcast.plans import alerts, dashboards, marts
 from wardcast.queries.context import REPORTING_TIME, live_marts
 from wardcast.sources.feeds import Feeds
 
@@ -45,8 +43,8 @@ def chart_er_arrivals(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
     """Emergency arrivals across the network in the last day."""
-    recent = recent_rows(Feeds(spark, data_dir), ER_VISITS, as_of, dashboards.DAY)
-    return dashboards.er_arrivals(marts.hourly_waits(staging.visits(recent)), as_of, dashboards.DAY)
+    visits = live_marts(spark, data_dir).staging.visits(as_of - dashboards.DAY)
+    return dashboards.er_arrivals(marts.hourly_waits(visits), as_of, dashboards.DAY)
 
 
 def chart_wait_vs_rolling_average(
@@ -60,9 +58,8 @@ def chart_ambulance_activity(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
     """Hourly ambulance calls per zone over the last week."""
-    recent = recent_rows(Feeds(spark, data_dir), DISPATCHES, as_of, dashboards.WEEK)
-    zone_hours = marts.ambulance_zone_hour(staging.calls(recent))
-    return dashboards.ambulance_activity(zone_hours, as_of, dashboards.WEEK)
+    calls = live_marts(spark, data_dir).staging.calls(as_of - dashboards.WEEK)
+    return dashboards.ambulance_activity(marts.ambulance_zone_hour(calls), as_of, dashboards.WEEK)
 
 
 def chart_predicted_surge(

@@ -51,7 +51,7 @@ def conform_recent_rows(
     lookup = conform.KeyLookup(feeds, conform.hospital_keys(feeds.read("hospitals")))
 
     def recent(fact: Fact) -> DataFrame:
-        rows = conform.conform(conform.recent_rows(feeds, fact, as_of), fact, lookup)
+        rows = conform.conform_recent(fact, lookup, as_of)
         keys = [key if key in rows.columns else f"bigint(NULL) AS {key}" for key in KEY_OF.values()]
         return rows.selectExpr(
             f"'{fact.feed}' AS feed",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.clock import month_start
 from wardcast.plans import mart_build, mart_refresh, marts, percentiles, serving, staging
-from wardcast.plans.staging import FeedStaging
+from wardcast.plans.staging import FeedStaging, Staging
 from wardcast.queries.context import (
     FIRST_FACT_RUN,
     REPORTING_TIME,
@@ -86,13 +87,18 @@ def staff_ratio_by_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.staff_ratio_by_shift(live_marts(spark, data_dir).occupancy())
 
 
-def refresh_occupancy_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The occupancy mart after a full build and, a week later, an incremental refresh."""
+def _refreshed(
+    spark: SparkSession, data_dir: str, feed: str, refresh: Callable[[Change, Staging], None]
+) -> Warehouse:
+    def step(change: Change, feeds: Feeds) -> None:
+        refresh(change, FeedStaging(feeds, REPORTING_TIME))
+
+    return run_twice(Feeds(spark, data_dir), feed, FIRST_FACT_RUN, step)
 
-    def refresh(change: Change, feeds: Feeds) -> None:
-        mart_refresh.refresh_occupancy(change, FeedStaging(feeds, REPORTING_TIME).snapshots())
 
-    warehouse = run_twice(Feeds(spark, data_dir), "utilization", FIRST_FACT_RUN, refresh)
+def refresh_occupancy_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The occupancy mart after a full build and, a week later, an incremental refresh."""
+    warehouse = _refreshed(spark, data_dir, "utilization", mart_refresh.refresh_occupancy)
     return warehouse.read(marts.OCCUPANCY).select(
         *marts.OCCUPANCY.key, "beds_total", "occupancy_rate", "is_capacity_alert"
     )
@@ -100,21 +106,13 @@ def refresh_occupancy_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_er_wait_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The emergency wait mart after a full build and, a week later, an incremental refresh."""
-
-    def refresh(change: Change, feeds: Feeds) -> None:
-        mart_refresh.refresh_er_waits(change, staging.visits(feeds.read("er_visits")))
-
-    warehouse = run_twice(Feeds(spark, data_dir), "er_visits", FIRST_FACT_RUN, refresh)
+    warehouse = _refreshed(spark, data_dir, "er_visits", mart_refresh.refresh_er_waits)
     return warehouse.read(marts.ER_WAITS)
 
 
 def refresh_ambulance_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ambulance mart after a full build and, a week later, an incremental refresh."""
-
-    def refresh(change: Change, feeds: Feeds) -> None:
-        mart_refresh.refresh_zone_hours(change, staging.calls(feeds.read("dispatches")))
-
-    warehouse = run_twice(Feeds(spark, data_dir), "dispatches", FIRST_FACT_RUN, refresh)
+    warehouse = _refreshed(spark, data_dir, "dispatches", mart_refresh.refresh_zone_hours)
     return warehouse.read(marts.ZONE_HOURS)
 
 

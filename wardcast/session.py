@@ -67,6 +67,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the actions of a block. Lost partitions are recomputed from their lineage."""
     rows.persist()
     try:
+        # Filled at once, so that two readers don't both compute it and joins know its true size.
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

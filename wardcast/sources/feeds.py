@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.functions.clock import moment
+from wardcast.functions.clock import moment, since
 from wardcast.session import union_all
 from wardcast.sources.files import Folder
 
@@ -81,6 +81,11 @@ class Feeds:
             rows = rows.where(F.col("landed_at") <= moment(self.cutoffs[name]))
         return rows
 
+    def read_since(self, name: str, start: datetime | None) -> DataFrame:
+        """A fact feed's rows whose event time is at or after the start, if one is given."""
+        rows = self.read(name)
+        return rows if start is None else rows.where(since(EVENT_TIME[name], start))
+
     def landed_by(self, time: datetime | None, *names: str) -> Feeds:
         """The same folder, with the named feeds as they stood at a time; None means all of it."""
         if time is None:

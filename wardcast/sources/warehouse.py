@@ -15,11 +15,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import astuple, dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardcast.functions.clock import month_start
+from wardcast.functions.clock import month_start, since
 from wardcast.sources.files import Folder
 
 _MONTH = "event_month"
@@ -80,6 +81,14 @@ class Tables(ABC):
         }
         return self._scan(StructType.fromJson(entry["schema"]), wanted)
 
+    def read_since(self, table: Table, start: datetime | None) -> DataFrame:
+        """The rows from a time on, if one is given. Earlier months are not even listed."""
+        if start is None:
+            return self.read(table)
+        first_month = start.date().replace(day=1).isoformat()
+        months = [month for month in self.folders(table) if month >= first_month]
+        return self.read(table, months).where(since(table.month_of, start))
+
     def bookmark(self, name: str) -> str | int | None:
         """How far the named consumer had got through its input at its last change."""
         return self._listing().get(_BOOKMARK + name)
