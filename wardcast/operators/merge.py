@@ -38,28 +38,40 @@ def touched_months(table: Table, rows: DataFrame) -> list[str] | None:
     return [month for (month,) in months.selectExpr("CAST(month AS STRING)").collect()]
 
 
-def not_stored(tables: Tables, table: Table, rows: DataFrame) -> DataFrame:
-    """The rows whose key the table lacks. Only stored keys of the same time span are read."""
+def not_stored(
+    tables: Tables, table: Table, rows: DataFrame, earliest: datetime | None = None
+) -> DataFrame:
+    """The rows whose key the table lacks. Only stored keys of the same time span are read.
+
+    A caller that knows the ``earliest`` time a row can have saves the pass that finds that span.
+    """
     if not tables.has(table):
         return rows
-    if table.month_of not in table.key:
-        return rows.join(tables.read(table), list(table.key), "left_anti")
+    if earliest is None and table.month_of in table.key:
+        stored = _same_span(tables, table, rows)
+    else:
+        stored = tables.read_since(table, earliest)
+    return rows.join(stored, list(table.key), "left_anti").select(*rows.columns)
+
+
+def _same_span(tables: Tables, table: Table, rows: DataFrame) -> DataFrame:
     spans = (
         rows.groupBy(month_start(table.month_of).alias("month"))
         .agg(F.min(table.month_of).alias("first"), F.max(table.month_of).alias("last"))
         .collect()
     )
+    stored = tables.read(table, [span.month.isoformat() for span in spans])
     if not spans:
-        return rows
+        return stored
     first, last = min(span.first for span in spans), max(span.last for span in spans)
-    stored = tables.read(table, [span.month.isoformat() for span in spans])
-    stored = stored.where(F.col(table.month_of).between(moment(first), moment(last)))
-    return rows.join(stored, list(table.key), "left_anti")
+    return stored.where(F.col(table.month_of).between(moment(first), moment(last)))
 
 
-def insert_new(change: Change, table: Table, rows: DataFrame) -> DataFrame:
+def insert_new(
+    change: Change, table: Table, rows: DataFrame, earliest: datetime | None = None
+) -> DataFrame:
     """Append the rows, one per key, whose key isn't stored yet, and return those."""
-    return change.append(table, not_stored(change, table, rows).select(*rows.columns))
+    return change.append(table, not_stored(change, table, rows, earliest))
 
 
 def upsert(change: Change, table: Table, rows: DataFrame) -> None:

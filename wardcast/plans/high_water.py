@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ BATCH_MARKS = Table("ops", "batch_marks", ("feed", "landed_at"))
 MARK_HISTORY = Table("ops", "high_water_history", ("feed", "landed_at"))
 
 INITIAL_MARK = CALENDAR_START
+GRACE = timedelta(hours=GRACE_HOURS)
 
 
 def stored_marks(tables: Tables) -> Mapping[str, datetime]:

@@ -9,10 +9,11 @@ restart neither loses nor doubles anything.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.clock import utc_now
@@ -74,7 +75,7 @@ def load_batches(
         ],
     )
     loads = [
-        partial(_load_feed, change, fact, rows, lookup, verdicts, starts[fact.feed])
+        partial(_FeedLoad(change, fact, starts[fact.feed]).run, rows, lookup, verdicts)
         for fact, rows in arrivals.items()
     ]
     marks = [batches for batches in in_parallel(change.spark, loads) if batches is not None]
@@ -82,35 +83,97 @@ def load_batches(
         high_water.advance_marks(change, union_all(marks))
 
 
-def _load_feed(
-    change: Change,
-    fact: Fact,
-    raw: DataFrame,
-    lookup: KeyLookup,
-    verdicts: DataFrame | None,
-    start: datetime,
-) -> DataFrame | None:
-    """Store a feed's facts and dead letters. Returns its batches' marks, if it keeps any."""
-    with cached(_with_clearance(lookup.resolve(raw), verdicts)) as rows:
-        time, marks, is_late = F.col(fact.event_time), None, F.lit(False)
-        if fact.is_event:
-            counted = F.when(F.col("may_load") & satisfies(fact.references), time)
-            batches = high_water.batch_marks(rows, counted, start)
-            marks = high_water.record(change, fact.feed, batches)
+@dataclass(frozen=True)
+class _FeedLoad:
+    """One feed's part of a load. ``start`` is the feed's high-water mark before it."""
+
+    change: Change
+    fact: Fact
+    start: datetime
+
+    def run(
+        self, raw: DataFrame, lookup: KeyLookup, verdicts: DataFrame | None
+    ) -> DataFrame | None:
+        """Store the facts and dead letters. Returns the batches' marks, if the feed keeps any."""
+        with cached(_with_clearance(lookup.resolve(raw), verdicts)) as rows:
+            marks = self._record_marks(rows) if self.fact.is_event else None
+            judged = self._with_outcome(rows, marks)
+
+            def store() -> None:
+                accepted = judged.where("outcome = 'accepted'").drop("outcome")
+                added = self._insert(accepted) if self.fact.is_event else self._upsert(accepted)
+                if verdicts is not None:
+                    self._account(judged, added)
+
+            in_parallel(self.change.spark, [store, partial(self._quarantine, judged, raw.columns)])
+            return marks
+
+    def _record_marks(self, rows: DataFrame) -> DataFrame:
+        moves_mark = F.col("may_load") & satisfies(self.fact.references)
+        counted_time = F.when(moves_mark, F.col(self.fact.event_time))
+        marks = high_water.batch_marks(rows, counted_time, self.start)
+        return high_water.record(self.change, self.fact.feed, marks)
+
+    def _with_outcome(self, rows: DataFrame, marks: DataFrame | None) -> DataFrame:
+        is_late = F.lit(False)
+        if marks is not None:
             rows = high_water.with_marks(rows, marks.drop("feed"))
-            is_late = time < high_water.cutoff()
-        judged = rows.withColumn("verdict", _verdict(fact, is_late)).drop(
-            "may_load", "mark_before", "mark_after"
+            is_late = F.col(self.fact.event_time) < high_water.cutoff()
+        outcome = (
+            F.when(~F.col("may_load"), "blocked")
+            .when(violates(self.fact.references), "unmatched")
+            .when(is_late, "late")
+            .when(violates(self.fact.constraints), "invalid")
+            .otherwise("accepted")
         )
-
-        def store() -> None:
-            accepted = judged.where("verdict = 'accepted'").drop("verdict")
-            added = (_insert_events if fact.is_event else _upsert_snapshots)(change, fact, accepted)
-            if verdicts is not None:
-                _account(change, fact, judged, added)
-
-        in_parallel(change.spark, [store, partial(_quarantine, change, fact, judged, raw.columns)])
-        return marks
+        return rows.withColumn("outcome", outcome).drop("may_load", "mark_before", "mark_after")
+
+    def _insert(self, accepted: DataFrame) -> DataFrame:
+        """Store each new key's first delivery, and return those rows."""
+        table = self.fact.table
+        firsts = first_per_key(accepted, table.key, "landed_at", "ingest_seq", packed=True)
+        # Anything older than this was late, so older facts need not be looked at.
+        earliest = self.start - high_water.GRACE
+        return insert_new(self.change, table, self.fact.to_stored(firsts), earliest)
+
+    def _upsert(self, accepted: DataFrame) -> DataFrame:
+        """Store each key's last correction, and return the new keys with their first batch."""
+        table = self.fact.table
+        arrived = accepted.groupBy(*table.key).agg(F.min("landed_at").alias("landed_at"))
+        added = not_stored(self.change, table, arrived)
+
+        def last_corrections(rows: DataFrame) -> DataFrame:
+            return last_per_key(rows, table.key, "ingest_seq", packed=True)
+
+        merge(self.change, table, self.fact.to_stored(accepted), last_corrections)
+        return added
+
+    def _quarantine(self, judged: DataFrame, columns: Sequence[str]) -> None:
+        outcome, table = F.col("outcome"), self.fact.table
+        unknown_ids = F.concat(F.lit("unknown_id: "), failing_columns(self.fact.references))
+        reason = (
+            F.when(outcome == "blocked", "blocked_batch: the batch failed the quality gate")
+            .when(outcome == "late", dead_letters.LATE_REASON)
+            .when(outcome == "unmatched", unknown_ids)
+            .otherwise(F.concat(F.lit("bad_value: "), failing_columns(self.fact.constraints)))
+        )
+        is_held_back = outcome.isin("blocked", "late")
+        source_table = F.when(is_held_back, table.name).otherwise(dead_letters.failed_write(table))
+        rejected = judged.where(outcome != "accepted")
+        letters = dead_letters.as_letters(rejected, columns, source_table, reason)
+        self.change.append(dead_letters.QUEUE, letters)
+
+    def _account(self, judged: DataFrame, added: DataFrame) -> None:
+        entries = judged.select("landed_at", "outcome").union(
+            added.selectExpr("landed_at", "'inserted'")
+        )
+        counts = {outcome: f"count_if(outcome = '{outcome}')" for outcome in OUTCOMES}
+        counts["repeated"] = f"count_if(outcome = 'accepted') - {counts['inserted']}"
+        ledger = entries.groupBy(F.lit(self.fact.feed).alias("feed"), "landed_at").agg(
+            F.expr("count_if(outcome != 'inserted') AS received"),
+            *[F.expr(f"{count} AS {outcome}") for outcome, count in counts.items()],
+        )
+        self.change.append(LOAD_LEDGER, ledger)
 
 
 def _with_clearance(rows: DataFrame, verdicts: DataFrame | None) -> DataFrame:
@@ -118,62 +181,3 @@ def _with_clearance(rows: DataFrame, verdicts: DataFrame | None) -> DataFrame:
         return rows.withColumn("may_load", F.lit(True))
     cleared = salted_join(rows, verdicts, ["landed_at"], "inner", spread_by="ingest_seq")
     return cleared.select(*rows.columns, "may_load")
-
-
-def _verdict(fact: Fact, is_late: Column) -> Column:
-    return (
-        F.when(~F.col("may_load"), "blocked")
-        .when(violates(fact.references), "unmatched")
-        .when(is_late, "late")
-        .when(violates(fact.constraints), "invalid")
-        .otherwise("accepted")
-    )
-
-
-def _insert_events(change: Change, fact: Fact, accepted: DataFrame) -> DataFrame:
-    """Store each new key's first delivery, and return those rows."""
-    firsts = first_per_key(accepted, fact.table.key, "landed_at", "ingest_seq", packed=True)
-    return insert_new(change, fact.table, fact.to_stored(firsts))
-
-
-def _upsert_snapshots(change: Change, fact: Fact, accepted: DataFrame) -> DataFrame:
-    """Store each key's last correction, and return the new keys with their first batch."""
-    key = fact.table.key
-    arrived = accepted.groupBy(*key).agg(F.min("landed_at").alias("landed_at"))
-    added = not_stored(change, fact.table, arrived)
-
-    def last_corrections(rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, key, "ingest_seq", packed=True)
-
-    merge(change, fact.table, fact.to_stored(accepted), last_corrections)
-    return added
-
-
-def _quarantine(change: Change, fact: Fact, judged: DataFrame, columns: Sequence[str]) -> None:
-    verdict = F.col("verdict")
-    unknown_ids = F.concat(F.lit("unknown_id: "), failing_columns(fact.references))
-    reason = (
-        F.when(verdict == "blocked", "blocked_batch: the batch failed the quality gate")
-        .when(verdict == "late", dead_letters.LATE_REASON)
-        .when(verdict == "unmatched", unknown_ids)
-        .otherwise(F.concat(F.lit("bad_value: "), failing_columns(fact.constraints)))
-    )
-    source_table = F.when(verdict.isin("blocked", "late"), fact.table.name).otherwise(
-        dead_letters.failed_write(fact.table)
-    )
-    rejected = judged.where(verdict != "accepted")
-    letters = dead_letters.as_letters(rejected, columns, source_table, reason)
-    change.append(dead_letters.QUEUE, letters)
-
-
-def _account(change: Change, fact: Fact, judged: DataFrame, added: DataFrame) -> None:
-    entries = judged.select("landed_at", "verdict").union(
-        added.selectExpr("landed_at", "'inserted'")
-    )
-    counts = {outcome: f"count_if(verdict = '{outcome}')" for outcome in OUTCOMES}
-    counts["repeated"] = f"count_if(verdict = 'accepted') - {counts['inserted']}"
-    ledger = entries.groupBy(F.lit(fact.feed).alias("feed"), "landed_at").agg(
-        F.expr("count_if(verdict != 'inserted') AS received"),
-        *[F.expr(f"{count} AS {outcome}") for outcome, count in counts.items()],
-    )
-    change.append(LOAD_LEDGER, ledger)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -62,18 +63,13 @@ def occupancy_hourly(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def wait_figures(ranked: str = "wait_minutes") -> list[Column]:
-    """The aggregates that describe a group of visits. The percentile is that of ``ranked``."""
-    return [
-        F.count("*").alias("visit_count"),
-        F.avg("wait_minutes").alias("avg_wait_minutes"),
-        F.percentile(ranked, TAIL_SHARE).alias("p90_wait_minutes"),
-    ]
-
-
 def hourly_waits(visits: DataFrame) -> DataFrame:
     """Visit count, mean wait and exact 90th-percentile wait per hospital and hour."""
-    return _by_hour(visits, ER_WAITS, "arrival_ts", "wait_minutes").agg(*wait_figures("narrowed"))
+    return _by_hour(visits, ER_WAITS, "arrival_ts", "wait_minutes").agg(
+        F.count("*").alias("visit_count"),
+        F.avg("wait_minutes").alias("avg_wait_minutes"),
+        F.percentile("narrowed", TAIL_SHARE).alias("p90_wait_minutes"),
+    )
 
 
 def _by_hour(events: DataFrame, mart: Table, time: str, measure: str) -> GroupedData:

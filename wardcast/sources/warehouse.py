@@ -174,6 +174,7 @@ class Warehouse(Tables):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, Folder(spark, location))
+        self._last_seen: tuple[int, dict] = (0, {})
 
     @contextmanager
     def change(self) -> Iterator[Change]:
@@ -199,7 +200,11 @@ class Warehouse(Tables):
 
     def _latest(self) -> tuple[int, dict]:
         version = self.folder.count("_versions/*.json")
-        return version, json.loads(self.folder.read_text(_version_file(version))) if version else {}
+        seen = self._last_seen
+        if version != seen[0]:
+            seen = version, json.loads(self.folder.read_text(_version_file(version)))
+            self._last_seen = seen
+        return seen
 
 
 def _version_file(version: int) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.domain import CAPACITY_BREACH, CAPACITY_CRITICAL, GRACE_HOURS
-from wardcast.functions.clock import moment, seconds_since
+from wardcast.functions.clock import seconds_since
 from wardcast.operators.dedupe import first_per_key, last_per_key
 from wardcast.operators.merge import insert_new, merge
 from wardcast.plans import mart_refresh, marts, staging
@@ -19,6 +19,7 @@ from wardcast.sources.warehouse import Change, Table
 from wardcast.streaming.runner import StreamJob
 
 LIVE_OCCUPANCY = Table("marts", "live_occupancy", UTILIZATION.table.key, "snapshot_ts")
+CLOSED_VISITS = Table("staging", "closed_visits", ER_VISITS.table.key)
 CLOSED_HOURS = Table("marts", "er_closed_hours", marts.ER_WAITS.key, "hour_bucket")
 CAPACITY_ALERTS = Table(
     "ops", "capacity_alerts", (*UTILIZATION.table.key, "alert_level"), "snapshot_ts"
@@ -85,29 +86,27 @@ def er_wait_rolling() -> StreamJob:
 def er_closed_hours() -> StreamJob:
     """Publish each hospital-hour once, when its grace period has passed."""
 
-    def store(change: Change, hours: DataFrame) -> None:
-        change.append(CLOSED_HOURS, hours)
+    def store(change: Change, visits: DataFrame) -> None:
+        # Storing the visits first runs the stateful step once, however often they are read.
+        change.append(CLOSED_HOURS, marts.hourly_waits(change.append(CLOSED_VISITS, visits)))
 
-    return StreamJob("er_closed_hours", "er_visits", "arrival_ts", store, closed_hours)
+    return StreamJob("er_closed_hours", "er_visits", "arrival_ts", store, visits_of_closed_hours)
 
 
-def closed_hours(er_visits: DataFrame) -> DataFrame:
-    """A stream of hourly wait figures, each emitted when the watermark closes its hour.
+def visits_of_closed_hours(er_visits: DataFrame) -> DataFrame:
+    """Hold each visit's first delivery until the watermark closes its hour.
 
-    Two chained aggregates pick each visit's first delivery and then describe the hour. Spark drops
-    the state of both as the hour closes.
+    Spark then emits all visits of that hour in one micro-batch and drops them from its state.
     """
     # Spark's watermark starts at 1970 and would drop anything older. Counting from the year 1
     # puts every possible arrival after it.
-    origin = datetime.min
+    clock = F.timestamp_seconds(seconds_since(datetime.min, "arrival_ts"))
     first = [F.min_by(name, "ingest_seq").alias(name) for name in ("hospital_id", "wait_minutes")]
-    visits = (
+    return (
         staging.stage_visits(staging.usable_visits(er_visits))
-        .withColumn("clock", F.timestamp_seconds(seconds_since(origin, "arrival_ts")))
+        .withColumn("clock", clock)
         .withWatermark("clock", f"{GRACE_HOURS} hours")
-        .groupBy(F.window("clock", "1 hour"), *ER_VISITS.table.key)
+        .groupBy(*ER_VISITS.table.key, F.window("clock", "1 hour"))
         .agg(*first)
+        .drop("window")
     )
-    hours = visits.groupBy("hospital_id", "window").agg(*marts.wait_figures())
-    start = F.timestamp_add("SECOND", F.unix_seconds("window.start"), moment(origin))
-    return hours.withColumn("window", start).withColumnRenamed("window", "hour_bucket")
