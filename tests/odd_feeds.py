@@ -90,9 +90,9 @@ _VISIT_CHANGES = [
 ]
 
 
-def write_odd_feeds(samples: Path, folder: Path) -> None:
+def write_odd_feeds(samples: Path, folder: Path, seed: int = 7) -> None:
     """Write each sample feed to the folder, followed by its odd rows."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
     ledgers = {
         "forecast_predictions": _predictions(chance),
         "model_versions": _model_versions(chance),

@@ -10,7 +10,7 @@ from tests.odd_feeds import TEXTS
 from wardcast.operators.merge import delete_matching, insert_new, upsert
 from wardcast.plans import landing, upkeep
 from wardcast.session import literal_rows, scratch_folder
-from wardcast.sources.warehouse import ConcurrentChangeError, Table
+from wardcast.sources.warehouse import ConcurrentChangeError, Table, Warehouse
 
 EVENTS = Table("test", "events", ("id", "ts"), "ts")
 OTHER = Table("test", "other", ("id", "ts"))
@@ -51,6 +51,18 @@ def test_jobs_may_overlap_unless_they_change_the_same_table(filled, events):
     assert rows_of(filled.read(EVENTS), "id") == [("a",), ("b",), ("c",), ("d",)]
 
 
+def test_old_versions_may_be_expired(filled, events):
+    with filled.change() as change:
+        change.append(EVENTS, events(("c", MARCH, 3)))
+    min(Path(filled.folder.path("_versions")).glob("*.json")).unlink()
+    assert Warehouse(filled.spark, filled.folder.location).read(EVENTS).count() == 3
+
+
+def test_rows_with_other_columns_cannot_be_added(filled, events):
+    with pytest.raises(ValueError, match="value"), filled.change() as change:
+        change.append(EVENTS, events().drop("value"))
+
+
 def test_upsert_rewrites_only_its_months_and_spares_readers(filled, events):
     earlier_view, january = filled.read(EVENTS), filled.folders(EVENTS)["2026-01-01"]
     with filled.change() as change:

@@ -5,6 +5,8 @@ from typing import NamedTuple
 
 
 class Department(NamedTuple):
+    """A row of the department dimension."""
+
     department_id: str
     name: str
     specialty: str

@@ -18,6 +18,7 @@ from wardcast.functions.calendar import is_weekend
 from wardcast.operators.least_squares import linear_combination
 from wardcast.operators.series import in_last_percent, timeline, trailing_mean, whole
 from wardcast.plans.marts import HourlyMarts
+from wardcast.plans.weather import WEATHER_MEASURES
 
 MIN_EXAMPLES = 20
 SCALING = tuple(f"{measure}_{part}" for measure in SCALED_MEASURES for part in ("mean", "sd"))
@@ -32,7 +33,12 @@ _INPUTS = {
 _DAILY = cycle("hour(ts)", 24, harmonics=2)
 # The daily swing differs at weekends and grows with the week's level of demand.
 _INTERACTIONS = [f"{factor} * {term}" for factor in ("weekend", "roll_7d") for term in _DAILY[:2]]
-_FEATURES = {"1": 0.0, **dict.fromkeys([*_INPUTS, "weekend", *_DAILY, *_INTERACTIONS], 30.0)}
+# Weather reaches the marts unchecked, so a faulty reading counts as five deviations at most.
+_PAST = [
+    f"least(greatest({name}, -5), 5)" if source in WEATHER_MEASURES else name
+    for name, (source, _) in _INPUTS.items()
+]
+_FEATURES = {"1": 0.0, **dict.fromkeys([*_PAST, "weekend", *_DAILY, *_INTERACTIONS], 30.0)}
 
 
 class AmbulanceForecaster(Forecaster):

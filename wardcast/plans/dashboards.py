@@ -18,6 +18,11 @@ from wardcast.plans.marts import OCCUPANCY
 DAY, WEEK = timedelta(days=1), timedelta(days=7)
 
 
+def occupancy_metrics() -> list[Column]:
+    """The number of snapshots and their mean occupancy, in which large wards weigh no more."""
+    return [F.count("*").alias("snapshot_count"), F.avg("occupancy_rate").alias("avg_occupancy")]
+
+
 def occupancy_by_department(
     occupancy: DataFrame, as_of: datetime, window: timedelta = DAY
 ) -> DataFrame:
@@ -25,7 +30,7 @@ def occupancy_by_department(
     return (
         occupancy.where(since("snapshot_ts", as_of - window))
         .groupBy("department_id")
-        .agg(F.count("*").alias("snapshot_count"), F.avg("occupancy_rate").alias("avg_occupancy"))
+        .agg(*occupancy_metrics())
     )
 
 
@@ -114,9 +119,8 @@ def demand_forecast(predictions: DataFrame, as_of: datetime) -> DataFrame:
 
 def seasonal_capacity(occupancy: DataFrame) -> DataFrame:
     """Planning: mean occupancy by month and department over the whole history."""
-    return occupancy.groupBy(month_start("snapshot_ts").alias("month_start"), "department_id").agg(
-        F.count("*").alias("snapshot_count"), F.avg("occupancy_rate").alias("avg_occupancy")
-    )
+    month = month_start("snapshot_ts").alias("month_start")
+    return occupancy.groupBy(month, "department_id").agg(*occupancy_metrics())
 
 
 def efficiency_score(occupancy: DataFrame, as_of: datetime, months: int = 12) -> DataFrame:
@@ -125,11 +129,7 @@ def efficiency_score(occupancy: DataFrame, as_of: datetime, months: int = 12) ->
     overloaded = (F.col("occupancy_rate") >= CAPACITY_CRITICAL).cast("double")
     return (
         occupancy.where(F.col("snapshot_ts") >= start)
-        .agg(
-            F.count("*").alias("snapshot_count"),
-            F.avg("occupancy_rate").alias("avg_occupancy"),
-            F.avg(overloaded).alias("overload_share"),
-        )
+        .agg(*occupancy_metrics(), F.avg(overloaded).alias("overload_share"))
         .withColumn("efficiency_score", F.expr("avg_occupancy * (1 - overload_share)"))
     )
 

@@ -128,7 +128,10 @@ def batches_leaking_identifiers(rows: DataFrame) -> DataFrame:
 
 
 def roll_back_batches(warehouse: Warehouse, table: Table, batches: DataFrame) -> DataFrame:
-    """Remove the facts that the given ``batch_id`` values loaded, and return those facts."""
+    """Remove the facts that the given ``batch_id`` values loaded, and return those facts.
+
+    Deliveries that lost to a removed fact don't take its place.
+    """
     with warehouse.change() as change:
         return delete_matching(change, table, batches.select("batch_id").distinct())
 

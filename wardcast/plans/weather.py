@@ -10,7 +10,7 @@ from wardcast.operators.dedupe import last_per_key
 from wardcast.operators.joins import salted_join
 from wardcast.operators.running import forward_fill
 
-MEASURES = ("temp_c", "precip_mm")
+WEATHER_MEASURES = ("temp_c", "precip_mm")
 
 
 def weather_at(hours: DataFrame, weather: DataFrame) -> DataFrame:
@@ -20,13 +20,13 @@ def weather_at(hours: DataFrame, weather: DataFrame) -> DataFrame:
     """
     dated = weather.where("ts IS NOT NULL").withColumn("ts", hour_floor("ts"))
     readings = last_per_key(dated, ["ts"], "ingest_seq").selectExpr(
-        "ts", *MEASURES, "true AS has_reading"
+        "ts", *WEATHER_MEASURES, "true AS has_reading"
     )
     timeline = hours.selectExpr("ts", "true AS is_wanted").join(readings, "ts", "full")
     return (
-        forward_fill(timeline, MEASURES, "ts")
+        forward_fill(timeline, WEATHER_MEASURES, "ts")
         .where("is_wanted")
-        .select("ts", *MEASURES, F.col("has_reading").isNotNull().alias("has_reading"))
+        .select("ts", *WEATHER_MEASURES, F.col("has_reading").isNotNull().alias("has_reading"))
     )
 
 
@@ -34,6 +34,6 @@ def with_weather(rows: DataFrame, time: str, weather: DataFrame, spread_by: str)
     """Give each row the network's weather in its hour, in place of any that it has."""
     hour = hour_floor(time)
     filled = weather_at(rows.select(hour.alias("ts")).distinct(), weather)
-    hourly = filled.selectExpr("ts AS _hour", *MEASURES)
-    located = rows.drop(*MEASURES).withColumn("_hour", hour)
+    hourly = filled.selectExpr("ts AS _hour", *WEATHER_MEASURES)
+    located = rows.drop(*WEATHER_MEASURES).withColumn("_hour", hour)
     return salted_join(located, hourly, ["_hour"], "left", spread_by=spread_by).drop("_hour")

@@ -25,8 +25,10 @@ class Folder:
         """The names of what lies directly inside a subfolder."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(name))]
 
-    def count(self, pattern: str) -> int:
-        return len(self._system.globStatus(self._path(pattern)) or ())
+    def last(self, pattern: str) -> str | None:
+        """The name of the file that sorts last among those matching a glob, if any does."""
+        matches = self._system.globStatus(self._path(pattern))
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))

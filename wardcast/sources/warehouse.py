@@ -114,6 +114,7 @@ class Change(Tables):
         return self.applied_to(self.base)
 
     def applied_to(self, listing: dict) -> dict:
+        """What a listing becomes with this change."""
         merged = listing | self.updates
         return {name: entry for name, entry in merged.items() if entry is not None}
 
@@ -125,6 +126,8 @@ class Change(Tables):
         self, table: Table, rows: DataFrame, months: Collection[str] | None = None
     ) -> DataFrame:
         """Put rows in the place of the table, or of some of its months; return them as stored."""
+        if months is not None:
+            self._require_same_columns(table, rows)
         written = self._write(table, rows)
         with self._lock:
             folders = {
@@ -148,6 +151,13 @@ class Change(Tables):
     def set_bookmark(self, name: str, value: str | int) -> None:
         self.updates[_BOOKMARK + name] = value
 
+    def _require_same_columns(self, table: Table, rows: DataFrame) -> None:
+        if self.has(table):
+            stored = StructType.fromJson(self._listing()[table.path]["schema"])
+            different = {(f.name, f.dataType.simpleString()) for f in stored} ^ set(rows.dtypes)
+            if different:
+                raise ValueError(f"rows for {table.path} differ in {sorted(different)}")
+
     def _write(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
         name = f"{table.path}/{uuid.uuid4().hex}"
         if table.month_of is None:
@@ -199,8 +209,8 @@ class Warehouse(Tables):
         return self._latest()[1]
 
     def _latest(self) -> tuple[int, dict]:
-        version = self.folder.count("_versions/*.json")
-        seen = self._last_seen
+        newest = self.folder.last("_versions/*.json")
+        version, seen = int(newest.removesuffix(".json")) if newest else 0, self._last_seen
         if version != seen[0]:
             seen = version, json.loads(self.folder.read_text(_version_file(version)))
             self._last_seen = seen

@@ -84,7 +84,10 @@ def er_wait_rolling() -> StreamJob:
 
 
 def er_closed_hours() -> StreamJob:
-    """Publish each hospital-hour once, when its grace period has passed."""
+    """Publish each hospital-hour once, when its grace period has passed.
+
+    A published hour never changes. Where later visits must count too, use ``er_wait_rolling``.
+    """
 
     def store(change: Change, visits: DataFrame) -> None:
         # Storing the visits first runs the stateful step once, however often they are read.
