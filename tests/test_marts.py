@@ -35,6 +35,10 @@ def test_marts_of_a_large_input_are_the_same(spark, odd_dir, monkeypatch, capsys
     built, database = live_marts(spark, odd_dir), database_over(odd_dir)
     assert_matches_sql(built.er_waits(), database, marts_sql.MART_ER_WAIT_ROLLING)
     assert_matches_sql(built.zone_hours(), database, marts_sql.MART_AMBULANCE_ZONE_HOUR)
+    waits = built.er_waits()
+    waits.collect()
+    waits.explain()
+    assert capsys.readouterr().out.partition("Initial Plan")[0].count("FileScan") == 1
     built.er_waits().drop("p90_wait_minutes").explain()
     assert "Join" not in capsys.readouterr().out
 

@@ -12,12 +12,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from wardcast.session import input_bytes
 
-# Inputs and groups up to these sizes are safe as they are.
+# Inputs, groups and decimal types up to these sizes are safe as they are.
 SMALL_INPUT_BYTES = 256 * 2**20
 CROWDED_ROWS = 5_000_000
+FEW_DIGITS = 7
 
 _SKETCH_ACCURACY = 50_000
 
@@ -27,13 +29,21 @@ def narrow_to_percentile(
 ) -> DataFrame:
     """Add ``narrowed``: a stand-in for the value that has the same percentile in every group.
 
-    If nothing reads the new column, Spark leaves all of this out of the plan.
+    Keys must not be null. Both the value and its stand-in come back as doubles. If nothing reads
+    the stand-in, Spark leaves all of this out of the plan.
     """
-    if input_bytes(rows) <= SMALL_INPUT_BYTES:
+    kind = rows.schema[value].dataType
+    has_few_values = isinstance(kind, DecimalType) and kind.precision <= FEW_DIGITS
+    rows = rows.withColumn(value, F.col(value).cast("double"))
+    if has_few_values or input_bytes(rows) <= SMALL_INPUT_BYTES:
         return rows.withColumn("narrowed", F.col(value))
-    sizes = rows.groupBy(*keys).agg(F.count(value).alias("_values"))
+    # The joins would infer this filter for some readers of the rows only. Stated here, all of them
+    # stay the same plan and share its shuffles.
+    rows = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    is_crowded = (F.count(value) > CROWDED_ROWS) & (F.min(value) < F.max(value))
+    groups = rows.groupBy(*keys).agg(is_crowded.alias("_is_crowded"))
     # At most one row per five million of the input, so 200,000 for a million million rows.
-    crowded = F.broadcast(sizes.where(F.col("_values") > CROWDED_ROWS))
+    crowded = F.broadcast(groups.where("_is_crowded"))
     # The margin covers the sketch's error and the two neighbours that are interpolated between.
     margin = 1.5 / _SKETCH_ACCURACY + 2 / CROWDED_ROWS
     ends = [max(share - margin, 0.0), min(share + margin, 1.0)]

@@ -45,14 +45,8 @@ def stage_stays(admissions: DataFrame, as_of: datetime) -> DataFrame:
 
 def stage_visits(er_visits: DataFrame) -> DataFrame:
     """Cap waits at a day."""
-    wait = F.least(F.col("wait_minutes").cast("double"), F.lit(MAX_WAIT_MINUTES))
-    return er_visits.withColumn("wait_minutes", wait)
-
-
-def stage_calls(dispatches: DataFrame) -> DataFrame:
-    """Give the measures the type in which the marts compute."""
-    measures = ("response_minutes", "temp_c", "precip_mm")
-    return dispatches.withColumns({name: F.col(name).cast("double") for name in measures})
+    cap = F.lit(MAX_WAIT_MINUTES).cast(er_visits.schema["wait_minutes"].dataType)
+    return er_visits.withColumn("wait_minutes", F.least("wait_minutes", cap))
 
 
 def occupancy_rate() -> Column:
@@ -171,7 +165,7 @@ class FactStaging:
         return stage_visits(self.tables.read_since(ER_VISITS.table, start))
 
     def calls(self, start: datetime | None = None) -> DataFrame:
-        return stage_calls(self.tables.read_since(DISPATCHES.table, start))
+        return self.tables.read_since(DISPATCHES.table, start)
 
     def snapshots(self, start: datetime | None = None) -> DataFrame:
         staged = stage_snapshots(self.tables.read_since(UTILIZATION.table, start))
@@ -194,7 +188,7 @@ def register_views(tables: Tables, as_of: datetime) -> None:
         ADMISSIONS: lambda facts: stage_stays(facts, as_of),
         ER_VISITS: stage_visits,
         UTILIZATION: stage_snapshots,
-        DISPATCHES: stage_calls,
+        DISPATCHES: lambda facts: facts,
     }
     for fact, stage in stages.items():
         if tables.has(fact.table):
