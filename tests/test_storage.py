@@ -110,7 +110,7 @@ def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
 
 
 def test_landing_is_lossless_and_leaves_record_numbers_behind(make_feeds, tmp_path):
-    texts = [None, "\r", '"', '""', "#", "﻿", "\0", "null", " padded ", *TEXTS]
+    texts = [None, "\r", '"', '""', "#", "\ufeff", "\0", "null", " padded ", *TEXTS]
     source = make_feeds(
         hospitals=[{"name": text, "region": text, "landed_at": at(1e-7)} for text in texts],
         patients=[{"mrn": "made-up-number", "zip3": "007"}],

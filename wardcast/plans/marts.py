@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.domain import CAPACITY_BREACH, DEPARTMENTS, OCCUPANCY_MODEL
@@ -65,17 +66,23 @@ def occupancy_hourly(snapshots: DataFrame) -> DataFrame:
 
 def hourly_waits(visits: DataFrame) -> DataFrame:
     """Visit count, mean wait and exact 90th-percentile wait per hospital and hour."""
-    return _by_hour(visits, ER_WAITS, "arrival_ts", "wait_minutes").agg(
+    figures = [
         F.count("*").alias("visit_count"),
         F.avg("wait_minutes").alias("avg_wait_minutes"),
         F.percentile("narrowed", TAIL_SHARE).alias("p90_wait_minutes"),
-    )
+    ]
+    return _per_hour(visits, ER_WAITS, "arrival_ts", "wait_minutes", figures)
 
 
-def _by_hour(events: DataFrame, mart: Table, time: str, measure: str) -> GroupedData:
-    """Events grouped by the key of an hourly mart, with the measure ``narrowed`` for its tail."""
+def _per_hour(
+    events: DataFrame, mart: Table, time: str, measure: str, figures: Sequence[Column]
+) -> DataFrame:
+    """Figures by the key of an hourly mart. They can use the measure ``narrowed`` for its tail."""
     hourly = events.withColumn("hour_bucket", hour_floor(time))
-    return narrow_to_percentile(hourly, mart.key, measure, TAIL_SHARE).groupBy(*mart.key)
+    narrowed = narrow_to_percentile(hourly, mart.key, measure, TAIL_SHARE)
+    # Events come in time order, so with the hour first the aggregate has less to sort.
+    described = narrowed.groupBy(*reversed(mart.key)).agg(*figures)
+    return described.select(*mart.key, *described.columns[len(mart.key) :])
 
 
 def with_rolling_wait(hours: DataFrame) -> DataFrame:
@@ -92,13 +99,14 @@ def er_wait_rolling(visits: DataFrame) -> DataFrame:
 
 def ambulance_zone_hour(calls: DataFrame) -> DataFrame:
     """Calls, response times and weather per zone and hour. Rain adds up once per call."""
-    return _by_hour(calls, ZONE_HOURS, "dispatch_ts", "response_minutes").agg(
+    figures = [
         F.count("*").alias("dispatch_count"),
         F.avg("response_minutes").alias("avg_response_minutes"),
         F.percentile("narrowed", TAIL_SHARE).alias("p90_response_minutes"),
         F.avg("temp_c").alias("avg_temp_c"),
         F.sum("precip_mm").alias("total_precip_mm"),
-    )
+    ]
+    return _per_hour(calls, ZONE_HOURS, "dispatch_ts", "response_minutes", figures)
 
 
 def admissions_by_diagnosis(stays: DataFrame, diagnoses: DataFrame) -> DataFrame:
