@@ -1,9 +1,13 @@
 """Properties of the physical plans that decide whether a job holds up on large, skewed input."""
 
+from collections import Counter
+
 import pytest
 
 from wardcast.operators.joins import salted_join
+from wardcast.plans.conform import KeyLookup, hospital_keys
 from wardcast.queries import dashboards, forecasts, governance, quality, series
+from wardcast.sources.feeds import Feeds, with_row_index
 
 
 @pytest.fixture
@@ -54,7 +58,20 @@ def test_the_next_page_is_cut_before_the_shuffle(spark, sample_dir, plan_of):
     assert "1000, Partial" in plan_of(quality.dead_letter_next_page(spark, sample_dir))
 
 
-def test_copies_of_one_row_are_split_in_a_join_between_aggregates(spark, plan_of):
+def test_copies_of_one_row_spread_over_tasks_when_nothing_is_broadcast(spark, make_feeds):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    copies = [{"ingest_seq": 1, "source_record_id": "a"}] * 900
+    feeds = Feeds(session, make_feeds(er_visits=copies).folder)
+    lookup = KeyLookup(feeds, hospital_keys(feeds.read("hospitals")))
+    keyed = lookup.resolve(with_row_index(feeds.read("er_visits")))
+    tasks = Counter(keyed.selectExpr("spark_partition_id()", "patient_key").collect())
+    assert tasks.total() == 900
+    assert max(tasks.values()) < 450
+
+
+def test_what_stays_skewed_is_split_even_in_a_join_between_aggregates(spark, plan_of):
     session = spark.newSession()
     for name, value in {
         "autoBroadcastJoinThreshold": "-1",

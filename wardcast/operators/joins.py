@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.clock import month_start
 
+SALTS = 8
+
 
 def salted_join(
     rows: DataFrame,
@@ -17,7 +19,7 @@ def salted_join(
     how: str,
     *,
     spread_by: str,
-    salts: int = 8,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Join rows to members without sending all rows of a busy key to one task.
 
@@ -26,11 +28,19 @@ def salted_join(
     join from sharing a shuffle with an aggregate next to it, which would stop adaptive execution
     from splitting a partition that is still too large.
     """
-    dealt = rows.withColumn("_salt", F.expr(f"pmod(hash({spread_by}), {salts})"))
-    repeated = members.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
+    dealt = rows.withColumn("_salt", _salt(spread_by, salts))
+    repeated = members.withColumn("_salt", _every_salt(salts))
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def _salt(spread_by: str, salts: int) -> Column:
+    return F.expr(f"pmod(hash({spread_by}), {salts})")
+
+
+def _every_salt(salts: int) -> Column:
+    return F.expr(f"explode(sequence(0, {salts - 1}))")
+
+
 def as_of_join(rows: DataFrame, states: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Give each row the value of its key's latest state at or before its time, else null.
 
@@ -52,10 +62,15 @@ def as_of_join(rows: DataFrame, states: DataFrame, key: str, time: str, value: s
         f"_key AS {key}", "_value AS _present", "_from AS _since"
     )
     months = F.sequence(month_start("_from"), month_start("_until"), F.expr("INTERVAL 1 MONTH"))
-    past = periods.where("_until IS NOT NULL").withColumn("_month", F.explode(months))
+    past = (
+        periods.where("_until IS NOT NULL")
+        .withColumn("_month", F.explode(months))
+        .withColumn("_salt", _every_salt(SALTS))
+    )
+    same_bucket = (month_start(time) == F.col("_month")) & (_salt(time, SALTS) == F.col("_salt"))
     in_period = F.expr(f"{key} = _key AND {time} >= _from AND {time} < _until")
     return (
         salted_join(rows, present, [key], "left", spread_by=time)
-        .join(past, in_period & (month_start(time) == F.col("_month")), "left")
+        .join(past, same_bucket & in_period, "left")
         .selectExpr(*rows.columns, f"IF({time} >= _since, _present, _value) AS {value}")
     )

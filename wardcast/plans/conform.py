@@ -16,8 +16,8 @@ from wardcast.operators.history import track_versions
 from wardcast.operators.joins import salted_join
 from wardcast.operators.merge import unread
 from wardcast.plans.dimensions import DIAGNOSES, HOSPITALS, PATIENTS, Dimension, surrogate_key
-from wardcast.plans.facts import Fact
-from wardcast.sources.feeds import Feeds
+from wardcast.plans.facts import KEY_OF, Fact
+from wardcast.sources.feeds import Feeds, row_spread
 from wardcast.sources.warehouse import Change, Table
 
 DEFAULT_LOOKBACK = timedelta(hours=2)
@@ -58,32 +58,36 @@ class KeyLookup:
 
     def resolve(self, rows: DataFrame) -> DataFrame:
         """Add a key for each id column that the rows have; null where the id is unknown."""
-        columns = rows.columns
-        look_up = partial(salted_join, how="left", spread_by="ingest_seq")
-        rows = look_up(rows, self.hospitals, ["hospital_id"])
-        if "department_id" in columns:
-            listed = F.col("department_id").isin(*DEPARTMENT_IDS)
-            rows = rows.withColumn("department_key", F.when(listed, surrogate_key("department_id")))
-        if "patient_pseudo_id" in columns:
-            # Patients are too many to repeat often; adaptive execution splits what stays skewed.
-            rows = look_up(rows, self._keys(PATIENTS), ["patient_pseudo_id"], salts=2)
-        if "icd10_code" in columns:
-            rows = look_up(rows, self._keys(DIAGNOSES), ["icd10_code"])
-        return rows.select(*columns, *[key for key in rows.columns if key not in columns])
-
-    def _keys(self, dimension: Dimension) -> DataFrame:
-        ids = self.feeds.read(dimension.feed).select(dimension.natural_id).distinct()
-        return dimension.with_key(ids)
+        look_up = partial(salted_join, how="left", spread_by=row_spread(rows))
+        keyed = look_up(rows, self.hospitals, ["hospital_id"])
+        if "department_id" in rows.columns:
+            is_listed = F.col("department_id").isin(*DEPARTMENT_IDS)
+            key = F.when(is_listed, surrogate_key("department_id"))
+            keyed = keyed.withColumn("department_key", key)
+        if "icd10_code" in rows.columns:
+            keyed = look_up(keyed, DIAGNOSES.with_key(self._ids(DIAGNOSES)), ["icd10_code"])
+        if PATIENTS.natural_id in rows.columns:
+            # Patients are too many to broadcast or salt, but the unknown ids in the rows are few.
+            patient, registered = PATIENTS.natural_id, self._ids(PATIENTS)
+            unknown = rows.select(patient).distinct().join(registered, patient, "left_anti")
+            keyed = look_up(keyed, unknown.withColumn("_is_unknown", F.lit(True)), [patient])
+            is_known = F.col(patient).isNotNull() & F.col("_is_unknown").isNull()
+            keyed = keyed.withColumn("patient_key", F.when(is_known, surrogate_key(patient)))
+        keys = [key for natural_id, key in KEY_OF.items() if natural_id in rows.columns]
+        return keyed.select(*rows.columns, *keys)
+
+    def _ids(self, dimension: Dimension) -> DataFrame:
+        return self.feeds.read(dimension.feed).select(dimension.natural_id).distinct()
 
 
 def conform_recent(
     fact: Fact, lookup: KeyLookup, run_time: datetime, lookback: timedelta = DEFAULT_LOOKBACK
 ) -> DataFrame:
-    """A feed's rows from the lookback on whose required ids are known, with their keys.
+    """A feed's distinct rows from the lookback on whose required ids are known, with their keys.
 
     Where the hospital is optional, an unknown one becomes null.
     """
-    recent = lookup.feeds.read_since(fact.feed, run_time - lookback)
+    recent = lookup.feeds.read_since(fact.feed, run_time - lookback).distinct()
     matched = lookup.resolve(recent).where(satisfies(fact.references))
     known_hospital = F.when(F.col("hospital_key").isNotNull(), F.col("hospital_id"))
     return matched.withColumns(

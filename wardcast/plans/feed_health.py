@@ -13,7 +13,7 @@ from wardcast.operators.joins import salted_join
 from wardcast.plans.dimensions import DIAGNOSES, HOSPITALS, PATIENTS
 from wardcast.plans.facts import KEY_OF
 from wardcast.session import literal_rows, union_all
-from wardcast.sources.feeds import EVENT_FEEDS, EVENT_TIME, FACT_FEEDS, Feeds
+from wardcast.sources.feeds import EVENT_FEEDS, EVENT_TIME, FACT_FEEDS, ROW_INDEX, Feeds
 
 WARN_AFTER_HOURS, ERROR_AFTER_HOURS = 2, 6
 
@@ -37,11 +37,12 @@ def freshness(feeds: Feeds, as_of: datetime) -> DataFrame:
 def duplicate_records(feeds: Feeds) -> DataFrame:
     """Record ids that occur more than once, with what tells retries from redeliveries."""
     record = ["feed", "source_record_id"]
-    rows = feeds.stacked(EVENT_FEEDS, "source_record_id", "ingest_seq", "batch_id", "landed_at")
+    delivery = ("ingest_seq", "batch_id", "landed_at", ROW_INDEX)
+    rows = feeds.stacked(EVENT_FEEDS, "source_record_id", *delivery)
     # Few ids repeat. Finding them first keeps the costly distinct counts off all the others.
     repeated = rows.groupBy(*record).count().where("count > 1").select(*record)
     return (
-        salted_join(rows, repeated, record, "left_semi", spread_by="ingest_seq", salts=2)
+        salted_join(rows, repeated, record, "left_semi", spread_by=ROW_INDEX)
         .groupBy(*record)
         .agg(
             F.count("*").alias("row_count"),

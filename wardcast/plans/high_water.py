@@ -18,7 +18,7 @@ from wardcast.functions.clock import add_hours, moment
 from wardcast.operators.joins import salted_join
 from wardcast.operators.running import running_max
 from wardcast.session import cached
-from wardcast.sources.feeds import EVENT_FEEDS, Feeds
+from wardcast.sources.feeds import EVENT_FEEDS, ROW_INDEX, Feeds, row_spread
 from wardcast.sources.warehouse import Change, Table, Tables
 
 MARKS = Table("ops", "high_water_marks", ("feed",))
@@ -64,7 +64,7 @@ def record(change: Change, feed: str, marks: DataFrame) -> DataFrame:
 def with_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
     """Give each row the marks of its batch."""
     batch = [column for column in marks.columns if column not in ("mark_before", "mark_after")]
-    return salted_join(rows, marks, batch, "inner", spread_by="ingest_seq")
+    return salted_join(rows, marks, batch, "inner", spread_by=row_spread(rows))
 
 
 def cutoff() -> Column:
@@ -74,7 +74,7 @@ def cutoff() -> Column:
 
 def trace_marks(change: Change, feeds: Feeds) -> DataFrame:
     """Store and return how each event feed's mark moved, and how timely each batch's rows were."""
-    events = feeds.stacked(EVENT_FEEDS, "landed_at", "ingest_seq")
+    events = feeds.stacked(EVENT_FEEDS, "landed_at", ROW_INDEX)
     time, mark = F.col("event_ts"), F.col("mark_before")
     with cached(batch_marks(events, time, keys=["feed"])) as marks:
         advance_marks(change, marks)

@@ -25,7 +25,7 @@ from wardcast.plans import dead_letters, gate, high_water, staging
 from wardcast.plans.conform import KeyLookup
 from wardcast.plans.facts import FACTS, Fact
 from wardcast.session import cached, in_parallel, union_all
-from wardcast.sources.feeds import FACT_FEEDS, Feeds
+from wardcast.sources.feeds import FACT_FEEDS, ROW_INDEX, Feeds, row_spread, with_row_index
 from wardcast.sources.warehouse import Change, Table, Warehouse
 
 LOAD_LEDGER = Table("ops", "load_ledger", ("feed", "landed_at"))
@@ -53,7 +53,7 @@ def new_arrivals(change: Change, feeds: Feeds, facts: Sequence[Fact]) -> dict[Fa
     """The batches that no earlier load has seen, for the facts that have any."""
     probes = [partial(unread, change, fact.table.name, feeds.read(fact.feed)) for fact in facts]
     news = zip(facts, in_parallel(feeds.spark, probes), strict=True)
-    return {fact: rows for fact, rows in news if rows is not None}
+    return {fact: with_row_index(rows) for fact, rows in news if rows is not None}
 
 
 def load_batches(
@@ -105,7 +105,8 @@ class _FeedLoad:
                 if verdicts is not None:
                     self._account(judged, added)
 
-            in_parallel(self.change.spark, [store, partial(self._quarantine, judged, raw.columns)])
+            quarantine = partial(self._quarantine, judged, raw.drop(ROW_INDEX).columns)
+            in_parallel(self.change.spark, [store, quarantine])
             return marks
 
     def _record_marks(self, rows: DataFrame) -> DataFrame:
@@ -126,7 +127,8 @@ class _FeedLoad:
             .when(violates(self.fact.constraints), "invalid")
             .otherwise("accepted")
         )
-        return rows.withColumn("outcome", outcome).drop("may_load", "mark_before", "mark_after")
+        helpers = ("may_load", "mark_before", "mark_after", ROW_INDEX)
+        return rows.withColumn("outcome", outcome).drop(*helpers)
 
     def _insert(self, accepted: DataFrame) -> DataFrame:
         """Store each new key's first delivery, and return those rows."""
@@ -179,5 +181,5 @@ class _FeedLoad:
 def _with_clearance(rows: DataFrame, verdicts: DataFrame | None) -> DataFrame:
     if verdicts is None:
         return rows.withColumn("may_load", F.lit(True))
-    cleared = salted_join(rows, verdicts, ["landed_at"], "inner", spread_by="ingest_seq")
+    cleared = salted_join(rows, verdicts, ["landed_at"], "inner", spread_by=row_spread(rows))
     return cleared.select(*rows.columns, "may_load")

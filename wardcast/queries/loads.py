@@ -62,7 +62,7 @@ def conform_recent_rows(
             *keys,
         )
 
-    return union_all(map(recent, FACTS)).distinct()
+    return union_all(map(recent, FACTS))
 
 
 def hourly_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:

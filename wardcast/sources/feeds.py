@@ -60,6 +60,22 @@ FACT_FEEDS = tuple(EVENT_TIME)
 # The fact feeds whose rows are one-off events, as opposed to snapshots that get corrected.
 EVENT_FEEDS = ("admissions", "er_visits", "dispatches")
 
+ROW_INDEX = "row_index"
+
+
+def with_row_index(rows: DataFrame) -> DataFrame:
+    """Add each row's position in its file, to rows that come straight from Parquet.
+
+    It is the one thing that differs between copies of a row and is the same when a task is retried,
+    which makes it the right thing to salt a join by.
+    """
+    return rows.withColumn(ROW_INDEX, F.col("_metadata.row_index"))
+
+
+def row_spread(rows: DataFrame) -> str:
+    """The column to salt feed rows by. Rows without copies need no index for that."""
+    return ROW_INDEX if ROW_INDEX in rows.columns else "ingest_seq"
+
 
 @dataclass(frozen=True)
 class Feeds:
@@ -95,7 +111,7 @@ class Feeds:
     def stacked(self, names: tuple[str, ...], *columns: str) -> DataFrame:
         """Fact feeds one below the other, as ``feed``, ``event_ts`` and columns that all have."""
         return union_all(
-            self.read(name).selectExpr(
+            with_row_index(self.read(name)).selectExpr(
                 f"'{name}' AS feed", f"{EVENT_TIME[name]} AS event_ts", *columns
             )
             for name in names

@@ -15,7 +15,7 @@ from wardcast.plans import dead_letters, high_water
 from wardcast.plans.facts import ADMISSIONS, ER_VISITS, Fact
 from wardcast.plans.loading import load_batches
 from wardcast.session import in_parallel, union_all
-from wardcast.sources.feeds import Feeds
+from wardcast.sources.feeds import ROW_INDEX, Feeds, with_row_index
 from wardcast.sources.warehouse import Change, Table, Tables
 from wardcast.streaming.runner import StreamJob
 
@@ -34,7 +34,7 @@ def gated_load(dimensions: Feeds, fact: Fact = ER_VISITS) -> StreamJob:
     def store(change: Change, rows: DataFrame) -> None:
         load_batches(change, {fact: rows}, dimensions, gated=True)
 
-    return StreamJob(f"gated_{fact.feed}", fact.feed, "landed_at", store)
+    return StreamJob(f"gated_{fact.feed}", fact.feed, "landed_at", store, with_row_index)
 
 
 def admissions_dedupe() -> StreamJob:
@@ -57,9 +57,10 @@ def late_routing() -> StreamJob:
         marks = high_water.record(change, name, high_water.batch_marks(rows, time, start))
         marked = high_water.with_marks(rows, marks.drop("feed"))
         is_timely = (time >= high_water.cutoff()).eqNullSafe(True)
-        timely = marked.where(is_timely).select(*rows.columns).distinct()
+        columns = rows.drop(ROW_INDEX).columns
+        timely = marked.where(is_timely).select(*columns).distinct()
         reason = F.when(time.isNull(), UNDATED_REASON).otherwise(dead_letters.LATE_REASON)
-        letters = dead_letters.as_letters(marked.where(~is_timely), rows.columns, name, reason)
+        letters = dead_letters.as_letters(marked.where(~is_timely), columns, name, reason)
         in_parallel(
             change.spark,
             [
@@ -69,7 +70,7 @@ def late_routing() -> StreamJob:
         )
         high_water.advance_marks(change, marks)
 
-    return StreamJob("late_routing", "dispatches", "landed_at", store)
+    return StreamJob("late_routing", "dispatches", "landed_at", store, with_row_index)
 
 
 def routed_calls(tables: Tables) -> DataFrame:
