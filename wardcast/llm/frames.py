@@ -13,6 +13,7 @@ ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SALTED_KEYS = 1_000
 ROWS_PER_SALT = 1_000
 STRIPE_LENGTH = 8_192
+ROW_KEY = ["id_hash", "text_hash"]
 
 
 def bound_arrow_batches(spark: SparkSession) -> None:
@@ -26,6 +27,15 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def row_key() -> Column:
+    """What identifies a document, even if its id is null or repeated.
+
+    Copies of a text differ by their ids, so they form no frequent key.
+    """
+    hashes = F.xxhash64("doc_id"), F.xxhash64(or_empty("text"))
+    return F.struct(*(value.alias(name) for name, value in zip(ROW_KEY, hashes)))
+
+
 def spare_names(rows: DataFrame, *wanted: str) -> list[str]:
     """Names for working columns that clash with none of the frame's own."""
     taken, prefix = {name.lower() for name in rows.columns}, "_"

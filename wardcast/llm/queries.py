@@ -2,17 +2,80 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.llm.byte_bpe import ByteBPE
+from wardcast.llm.decontamination import find_leaks
+from wardcast.llm.extraction import extract_main_text
+from wardcast.llm.frames import or_empty
+from wardcast.llm.lm_scoring import score_documents
 from wardcast.llm.minhash import MinHash
 from wardcast.llm.near_dedup import near_duplicate_groups
+from wardcast.llm.quality import apply_quality_rules
+from wardcast.llm.sharding import assign_shards, even_tree, number_slots
+from wardcast.llm.storage import read_table
 from wardcast.llm.suffix_dedup import remove_repeats
+from wardcast.llm.url_filter import filter_urls
+from wardcast.session import literal_rows
+
+# The crawl policy: (action, host, path).
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
+SHARDS = 24
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` of a folder, which may be in any store that Spark reads."""
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds benchmark items, which ones, and the largest share found."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.col("leaks.item_id").alias("item_ids"),
+        F.coalesce(F.array_max("leaks.overlap"), F.lit(0.0)).alias("overlap"),
+    )
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of tokens and digests of the ids and of the bytes they decode to."""
+
+    @F.arrow_udf("string")
+    def sha256_of_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
+            yield pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+
+    tokenizer = ByteBPE.from_file()
+    return tokenizer.decode(tokenizer.encode(read_table(spark, data_dir, "documents"))).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        sha256_of_ids("token_ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its quality measures, what line cleaning takes from it, and whether it stays."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    verdict = ["base_failed", "kept", "n_lines_removed", "lost_chars"]
+    return apply_quality_rules(docs).select("doc_id", *counts, *verdict)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, its main text and the path where it was found."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "content_path"
+    )
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +89,37 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, redirects: DataFrame | None = None) -> DataFrame:
+    """Per page, the crawl policy's verdict on its URL or, failing that, on its aliases."""
+    rules = literal_rows(spark, URL_RULES, "action string, host string, path string")
+    return filter_urls(read_table(spark, data_dir, "pages"), rules, redirects).select(
+        "page_id", "host", "path", "rule", "verdict", "blocked_alias"
+    )
+
+
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group of near copies: 80% similar or more on four-word shingles."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), MinHash(shingle_words=4))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log10 probability under models learned from six sevenths of the corpus."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_documents(read_table(spark, data_dir, "documents"), held_out)
+
+
+def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its shard of 24, its slot there, and its shard once there are 25.
+
+    ``size`` is the text's bytes and eight for the id. ``law`` says that the key decides the shard.
+    """
+    text = or_empty("text").cast("binary")
+    records = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.length(text).cast("long") + 8).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
+    )
+    placed = number_slots(assign_shards(records, even_tree(SHARDS)))
+    grown = assign_shards(placed, even_tree(SHARDS + 1), "grown_shard")
+    return grown.select(*records.columns, "shard", "slot", "grown_shard")

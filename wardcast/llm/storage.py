@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names.
+"""Input tables, and intermediate ones in the shared folder that ``spark.checkpoint.dir`` names.
 
 A written table cuts lineage, outlives any executor, and tells the planner its true size.
 """
@@ -18,6 +18,11 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 Store = Callable[[DataFrame], DataFrame]
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` of a folder, which may be in any store that Spark reads."""
+    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to a new table that stays, because a result is read from it."""
     return _write_and_read(rows, scratch_folder(rows.sparkSession, label))

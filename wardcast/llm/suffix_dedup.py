@@ -22,10 +22,18 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.llm.frames import bound_arrow_batches, lookup, or_empty, spare_names, with_fields
+from wardcast.llm.frames import (
+    ROW_KEY,
+    bound_arrow_batches,
+    lookup,
+    or_empty,
+    row_key,
+    spare_names,
+    with_fields,
+)
 from wardcast.llm.storage import stored, working_tables
 from wardcast.llm.suffix_sort import Strings, choose_anchors, scan_bucket
 from wardcast.llm.text import eight_bytes, flat_bytes, hash_ranges
@@ -34,7 +42,6 @@ from wardcast.session import union_all
 LEAD_BYTES = 64
 SUFFIXES_PER_BUCKET = 40_000
 
-OWNER = ["id_hash", "text_hash"]
 # A row is either a repeated span, from start to end, or a suffix at start that is yet to be sorted.
 # Where a text is read backwards, its positions are negated.
 FINDINGS = "id_hash long, text_hash long, start long, end long, before binary, suffix binary"
@@ -69,13 +76,7 @@ def remove_repeats(
     (spans,) = spare_names(docs, "spans")
     repeats = _repeated_spans(docs, min_bytes, suffixes_per_bucket).toDF("owner", spans)
     cut = F.arrow_udf(_cut_spans, CUT)(or_empty("text").cast("binary"), spans)
-    return with_fields(lookup(docs, _owner(), repeats), cut).drop(spans)
-
-
-def _owner() -> Column:
-    """What identifies a row. Copies of a text differ by id, so they form no frequent key."""
-    hashes = F.xxhash64("doc_id"), F.xxhash64(or_empty("text"))
-    return F.struct(*(value.alias(name) for name, value in zip(OWNER, hashes)))
+    return with_fields(lookup(docs, row_key(), repeats), cut).drop(spans)
 
 
 def _lead(window: int) -> int:
@@ -84,7 +85,7 @@ def _lead(window: int) -> int:
 
 def _repeated_spans(docs: DataFrame, window: int, per_bucket: int) -> DataFrame:
     """Per owner, spans that may overlap and together cover all its repeated windows."""
-    texts = docs.select(_owner().alias("owner"), or_empty("text").alias("text"))
+    texts = docs.select(row_key().alias("owner"), or_empty("text").alias("text"))
     is_span = F.col("suffix").isNull()
     with working_tables(docs.sparkSession, "suffixes") as store:
         findings = [store(_shared_suffixes(texts, store(_lone_anchors(texts, window)), window))]
@@ -94,7 +95,7 @@ def _repeated_spans(docs: DataFrame, window: int, per_bucket: int) -> DataFrame:
 
         start, end = F.abs("start"), F.abs("end")
         span = F.struct(F.least(start, end).alias("start"), F.greatest(start, end).alias("end"))
-        spans = union_all(findings).where(is_span).groupBy(F.struct(*OWNER).alias("owner"))
+        spans = union_all(findings).where(is_span).groupBy(F.struct(*ROW_KEY).alias("owner"))
         return stored(spans.agg(F.collect_set(span).alias("spans")), "repeated-spans")
 
 
@@ -105,7 +106,7 @@ def _lone_anchors(texts: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             data, offsets = flat_bytes(batch["text"])
             for anchors in choose_anchors(eight_bytes(data), offsets, window, _lead(window)):
-                owners = {name: batch[name].take(anchors.text) for name in OWNER}
+                owners = {name: batch[name].take(anchors.text) for name in ROW_KEY}
                 at = anchors.at - offsets[anchors.text]
                 yield pa.record_batch({**owners, "at": at, "lead": anchors.lead_hash})
 
@@ -113,9 +114,9 @@ def _lone_anchors(texts: DataFrame, window: int) -> DataFrame:
         texts.select("owner.*", "text")
         .mapInArrow(leads, "id_hash long, text_hash long, at long, lead long")
         .groupBy("lead")
-        .agg(F.count("*").alias("copies"), *(F.min(name).alias(name) for name in [*OWNER, "at"]))
+        .agg(F.count("*").alias("copies"), *(F.min(name).alias(name) for name in [*ROW_KEY, "at"]))
         .where(F.col("copies") == 1)
-        .select(F.struct(*OWNER).alias("owner"), "at")
+        .select(F.struct(*ROW_KEY).alias("owner"), "at")
         .repartition("owner")
         .groupBy("owner")
         .agg(F.collect_list("at").alias("lone"))
@@ -177,7 +178,7 @@ def _sort_in_buckets(
 
     cores = suffixes.sparkSession.sparkContext.defaultParallelism
     buckets = max(cores, math.ceil(suffixes.count() / per_bucket))
-    tie_breakers = [F.xxhash64(*OWNER, "start"), F.spark_partition_id()] if reframe else []
+    tie_breakers = [F.xxhash64(*ROW_KEY, "start"), F.spark_partition_id()] if reframe else []
     return suffixes.repartitionByRange(buckets, "suffix", *tie_breakers).mapInArrow(sort, FINDINGS)
 
 
@@ -212,7 +213,7 @@ def _suffix_rows(
 
 
 def _findings(source: pa.RecordBatch, rows: np.ndarray, **columns) -> pa.RecordBatch:
-    return pa.record_batch({name: source[name].take(rows) for name in OWNER} | columns)
+    return pa.record_batch({name: source[name].take(rows) for name in ROW_KEY} | columns)
 
 
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
