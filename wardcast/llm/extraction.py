@@ -21,7 +21,7 @@ from wardcast.llm.urls import host_of
 
 
 def host_paths(pages: DataFrame, min_votes: int = 2, most_paths: int = 32) -> DataFrame:
-    """(host, paths): where each host of ``pages`` (url, html) keeps its articles, surest first.
+    """(host, paths): where each host of ``pages`` (url, html) keeps its articles, by their votes.
 
     A path wins if it was the best on over half of the host's pages that have it, and on ``min_votes``
     at least. A host with several templates thus has several winners, up to ``most_paths``.
@@ -43,14 +43,14 @@ def host_paths(pages: DataFrame, min_votes: int = 2, most_paths: int = 32) -> Da
 
     bound_arrow_batches(pages.sparkSession)
     voters = pages.select(host_of(or_empty("url")).alias("host"), or_empty("html").alias("html"))
-    support = F.col("votes") / (F.col("pages") + 1)
+    by_votes = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
     return (
         voters.where(F.col("host") != "")
         .mapInArrow(vote, "host string, path string, pages long, votes long")
         .groupBy("host", "path")
         .agg(F.sum("pages").alias("pages"), F.sum("votes").alias("votes"))
         .where((F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("pages")))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("host").orderBy(-support, "path")))
+        .withColumn("rank", F.row_number().over(by_votes))
         .where(F.col("rank") <= most_paths)
         .groupBy("host")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "path")))["path"].alias("paths"))
@@ -61,7 +61,7 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     """Add ``text`` and ``content_path`` to ``pages`` (url, html), replacing columns so named.
 
     ``paths`` may come from :func:`host_paths` on an earlier crawl; by default these pages vote. The
-    text is that of the surest winning path on the page, without furniture or markup, with references
+    text is that of the first winning path on the page, without furniture or markup, with references
     decoded and blocks joined by one space. A page that has no winning path, or no host, uses its own
     best container; on a tie that is the first to end.
 
