@@ -13,17 +13,25 @@ filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm.components import connected_components
 from wardcast.llm.frames import bound_arrow_batches, lookup, or_empty
 from wardcast.llm.minhash import MinHash
 from wardcast.llm.storage import Store, stored, working_tables
+from wardcast.llm.text import offsets_of
 
 CROWDED_BUCKET = 64
 MEMBERS_PER_BLOCK = 256
+MOST_POPULAR_SHINGLES = 1 << 20
+
+MEMBER = ["bucket", "node", "size", "reach", "typicality"]
 
 
 def near_duplicate_groups(
@@ -118,12 +126,12 @@ def _components(
     )
 
     crowded = F.col("members") > crowded_bucket
-    in_crowds = sets.join(banded.where(crowded).select("node").distinct(), "node", "semi")
+    in_crowds = store(sets.join(banded.where(crowded).select("node").distinct(), "node", "semi"))
     uncrowded = banded.where(~crowded).select(
         "bucket", "node", "size", F.col("size").alias("reach"), F.lit(0.0).alias("typicality")
     )
-    members = store(uncrowded.unionByName(_rare_shingle_buckets(in_crowds, minhash, store)))
-    members = store(_with_hubs(members, minhash, store))
+    dealt_anew = _rare_shingle_buckets(in_crowds, minhash, crowded_bucket, store)
+    members = store(_with_hubs(store(uncrowded.unionByName(dealt_anew)), minhash, store))
 
     spokes = members.where(F.col("node") != F.col("hub")).select("hub", "node")
     components = connected_components(_confirmed(spokes, sets, minhash, store), store)
@@ -146,26 +154,55 @@ def _band_buckets(nodes: DataFrame, minhash: MinHash, store: Store) -> DataFrame
     return lookup(rows, F.col("bucket"), shared, "inner", F.col("node"), counts=shared)
 
 
-def _rare_shingle_buckets(sets: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
+def _rare_shingle_buckets(
+    sets: DataFrame, minhash: MinHash, crowded_bucket: int, store: Store
+) -> DataFrame:
     """Buckets by shingle, such that every linked pair meets at the rarest shingle it shares.
 
     ``reach`` counts a node's shingles from that one on, which bounds the pair's overlap.
     ``typicality``, the mean frequency of its shingles, is greatest at the centre of a group.
+    Tasks carry the counts of popular shingles, so the join for the others has no frequent key.
     """
-    rows = store(
-        sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket"))
-    )
-    counts = rows.groupBy("bucket").agg(F.count("*").alias("frequency"))
-    shared = store(counts.where(F.col("frequency") > 1))
-    of_node = Window.partitionBy("node")
-    ranked = lookup(rows, F.col("bucket"), shared, "inner", F.col("node"), counts=shared).select(
-        "bucket",
-        "node",
-        F.col("size").cast("long"),
-        F.row_number().over(of_node.orderBy(F.desc("frequency"), "bucket")).cast("long").alias("reach"),
-        (F.sum("frequency").over(of_node) / F.col("size")).alias("typicality"),
+    sets = sets.select("node", "shingles").repartition("node")
+    counts = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
+    shared = store(counts.where(F.col("count") > 1))
+    uses = shared.agg(F.sum("count")).first()[0] or 0
+    is_popular = F.col("count") > max(crowded_bucket, uses // MOST_POPULAR_SHINGLES)
+    popular, popular_counts = (c.to_numpy() for c in shared.where(is_popular).toArrow().columns)
+
+    @F.arrow_udf("array<long>")
+    def unpopular(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = pd.Index(popular)
+        for lists in batches:
+            shingles = lists.flatten().to_numpy()
+            is_other = index.get_indexer(shingles) < 0
+            offsets = offsets_of(is_other)[offsets_of(lists.value_lengths().to_numpy())]
+            yield pa.ListArray.from_arrays(offsets.astype(np.int32), shingles[is_other])
+
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pd.Index(popular)
+        for batch in batches:
+            rows = []
+            for node, own, others in zip(*batch.columns):
+                known = index.get_indexer(own.values.to_numpy())
+                shingles, counts = (field.to_numpy() for field in others.values.flatten())
+                shingles = np.append(shingles, popular[known[known >= 0]])
+                counts = np.append(counts, popular_counts[known[known >= 0]])
+                reach = np.arange(-(-minhash.percent * len(own) // 100), len(shingles) + 1)
+                buckets = shingles[np.lexsort([shingles, -counts])][reach - 1]
+                values = buckets, node.as_py(), len(own), reach, counts.sum() / len(own)
+                rows.append(np.broadcast_arrays(*values))
+            yield pa.record_batch([np.concatenate(column) for column in zip(*rows)], MEMBER)
+
+    rare = (
+        sets.select("node", F.explode(unpopular("shingles")).alias("shingle"))
+        .join(shared.where(~is_popular), "shingle")
+        .groupBy("node")
+        .agg(F.collect_list(F.struct("shingle", "count")).alias("rare"))
     )
-    return ranked.where(100 * F.col("reach") >= minhash.percent * F.col("size"))
+    counted = sets.join(rare, "node", "left").withColumn("rare", F.coalesce("rare", F.array()))
+    schema = "bucket long, node long, size long, reach long, typicality double"
+    return counted.mapInArrow(prefixes, schema)
 
 
 def _could_link(overlap: Column, one_size: Column, other_size: Column, minhash: MinHash) -> Column:
