@@ -27,18 +27,25 @@ def pages(spark, rows):
 @pytest.mark.parametrize(
     "html",
     [
-        f"<header><h1>Site</h1></header><nav>{MENU}</nav><article>{STORY}</article><footer>{CLUTTER}",
-        f"<title>No</title><script>t='</p>'</script><!-- <p>no -->{MENU}{STORY}<aside>{CLUTTER}</aside>",
-        f"<div class='layout sidebar-right'><div id=post-17>{STORY}</div><div class=sideBar>{CLUTTER * 9}",
+        f"""<header><h1>Site</h1></header><nav>{MENU}</nav>
+            <article>{STORY}</article><footer>{CLUTTER}""",
+        f"""<title>No</title><script>t='</p>'</script><!-- <p>no -->
+            {MENU}{STORY}<aside>{CLUTTER}</aside>""",
+        f"""<div class='layout sidebar-right'><div id=post-17>{STORY}</div>
+            <div class=sideBar>{CLUTTER * 9}""",
         f"<form id=page><table><tr><td>{MENU}<td>{STORY}<tr><td>Small print</table></form>",
-        f"""<main><div class=cookie-notice>{CLUTTER}</div><article><header><h1>Title</h1>{MENU}</header>
-            <section><p>{FIRST}</section><div class="ad slot"><div>{CLUTTER}</div></div><p hidden>No
+        f"""<main><div class=cookie-notice>{CLUTTER}</div>
+            <article><header><h1>Title</h1>{MENU}</header><section><p>{FIRST}</section>
+            <div class="ad slot"><div>{CLUTTER}</div></div><p hidden>No
             <section><p>{SECOND}</section><form>Your mail <input></form>
             <section id=comments><article><p>{CLUTTER * 9}</article></section></article></main>""",
-        f"""<div><div role=navigation>{CLUTTER}</div><div class=x><h1>Title</h1><div class=y>{FIRST}</div>
-            <div style="display: none">No</div><div class=y>{SECOND}</div></div><div>{CLUTTER}</div>""",
+        f"""<div><div role=navigation>{CLUTTER}</div>
+            <div class=x><h1>Title</h1><div class=y>{FIRST}</div><div style="display: none">No</div>
+            <div class=y>{SECOND}</div></div><div>{CLUTTER}</div>""",
+        f"""<div id=header><h1>Site</h1></div>
+            <div class=post><header><h1>Title</h1>Monday</header><p>{FIRST}<p>{SECOND}</div>""",
     ],
-    ids=["semantic", "bare", "classes", "table", "interrupted", "nested"],
+    ids=["semantic", "bare", "classes", "table", "interrupted", "nested", "headers"],
 )
 def test_common_layouts(html):
     assert own_text(html) == f"Title {FIRST} {SECOND}"
@@ -50,7 +57,11 @@ def test_references_and_white_space():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <b> </b> <li> <td> <tr> <h1> </article> x".split())))
+@given(
+    st.lists(
+        st.sampled_from("<p> </p> <div> </div> <b> </b> <li> <td> <tr> <h1> </article> x".split())
+    )
+)
 def test_no_tag_soup_loses_text(pieces):
     assert read_page("".join(pieces)).text("body").count("x") == pieces.count("x")
 
@@ -62,8 +73,12 @@ def test_the_hosts_vote_overrules_a_misleading_page(spark):
         return f"<div class='k1 page-{number}'><p>{first}</div><div class=z><p>{second}</div>"
 
     stories = [prose(rng, 20 if n == 0 else 200) for n in range(6)]
-    rows = [(f"http://a.org/{n}", page(n, story, prose(rng, 80))) for n, story in enumerate(stories)]
-    rows += [(f"http://b.org/{n}", page(n, prose(rng, 80), story)) for n, story in enumerate(stories)]
+    rows = [
+        (f"http://a.org/{n}", page(n, story, prose(rng, 80))) for n, story in enumerate(stories)
+    ]
+    rows += [
+        (f"http://b.org/{n}", page(n, prose(rng, 80), story)) for n, story in enumerate(stories)
+    ]
     rows += [(f"http://a.org/new/{n}", f"<main>{story}</main>x") for n, story in enumerate(stories)]
     assert own_text(rows[0][1]) != stories[0]
     texts = dict(extract_main_text(pages(spark, rows)).select("url", "text").collect())
@@ -83,7 +98,9 @@ def test_odd_rows(spark, without_broadcasts):
         ("no host", "<div>" * 5_000 + "deep<a href='", "deep"),
         ("", "&#" + "9" * 5_000 + ";", "�"),
     ] * 2
-    frame = with_clashing_columns(pages(spark, [case[:2] for case in cases]), "text", "host", "_paths")
+    frame = with_clashing_columns(
+        pages(spark, [case[:2] for case in cases]), "text", "host", "_paths"
+    )
     found = extract_main_text(frame).select("url", "html", "text", "host", "_paths").collect()
     assert Counter(map(tuple, found)) == Counter((*case, "mine", "mine") for case in cases)
 

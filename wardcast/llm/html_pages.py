@@ -24,8 +24,11 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 SERIAL = re.compile(r"\d[0-9A-Za-z]*")
 ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
-# Kinds of HTML elements.
-RAW = set("script style title textarea noscript iframe noembed noframes".split())
+# Kinds of HTML elements. Raw ones hold no markup and no prose, and are skipped up to their end.
+RAW_ENDS = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE)
+    for tag in "script style title textarea noscript iframe noembed noframes".split()
+}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = set("article center div form main section td".split())
@@ -43,18 +46,20 @@ ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Tags, roles, and words in classes and ids that mark a page's furniture, and words that mark its text.
+# The tags, roles and words in classes or ids that mark furniture, and the words that mark content.
 FURNITURE_TAGS = set("aside button dialog footer header menu nav select svg template".split())
 FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
 FURNITURE_WORDS = set(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
-    consent cookie cookies discussion disqus foot footer gdpr header masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies reply respond responses
-    share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
+    comments consent cookie cookies discussion disqus foot footer gdpr header masthead menu modal
+    nav navbar navigation newsletter notice pager pagination popup promo related replies reply
+    respond responses share sharing side sidebar signup social sponsor sponsored subscribe toolbar
+    topbar widget""".split()
 )
-CONTENT_WORDS = set("article body content entry main post story text".split())
+ARTICLE_WORDS = set("article entry post story".split())
+CONTENT_WORDS = ARTICLE_WORDS | set("body content main text".split())
 
 # Browsers stop nesting at about this depth too. Deeper tags are passed over, but not their text.
 DEEPEST = 512
@@ -109,14 +114,14 @@ def read_page(html: str) -> Page:
 
 
 def _tokens(html: str) -> Iterator[tuple[bool, str, str, str]]:
-    """(closing, tag, attributes, the text before) for each tag; comments and the end have no name."""
+    """Each tag as (closing, name, attributes, text before). Comments and the end have no name."""
     place = 0
     while found := MARKUP.search(html, place):
         closing, tag, attributes = found.groups("")
         tag, text, place = tag.lower(), html[place : found.start()], found.end()
-        if tag in RAW:
+        if tag in RAW_ENDS:
             if not closing and not attributes.endswith("/"):
-                place = re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE).search(html, place).start()
+                place = RAW_ENDS[tag].search(html, place).start()
             tag = ""
         yield bool(closing), tag, attributes, text
     yield False, "", "", html[place:]
@@ -142,7 +147,8 @@ class _Element:
 
     def is_dropped(self) -> bool:
         """Furniture by its tag or role, by its name unless it wraps the story, or by its links."""
-        wraps_story = self.holds_story or self.headline and self.chars - self.link_chars > STORY_CHARS
+        is_long = self.chars - self.link_chars > STORY_CHARS
+        wraps_story = self.holds_story or (bool(self.headline) and is_long)
         suspect = self.tag == "form" or not self.words.isdisjoint(FURNITURE_WORDS)
         is_menu = self.links >= MENU_LINKS and self.link_chars > MENU_LINK_SHARE * self.chars
         is_list = is_menu and (self.tag in CONTAINERS or self.tag in ("ul", "ol"))
@@ -188,7 +194,7 @@ class _Reader:
         if is_empty or len(self.stack) >= DEEPEST:
             return
         element = _Element(tag, self.stack[-1].path, len(self.pieces), len(self.containers))
-        names, is_hidden = _names(attributes) if TELLING_ATTRIBUTE.search(attributes) else ([], False)
+        names, is_hidden = _names(attributes)
         if names and tag not in HEADINGS and not self.open_tags["pre"] + self.open_tags["code"]:
             element.words = frozenset(map(str.lower, NAME_WORD.findall(" ".join(names))))
         element.is_furniture = is_hidden or tag in FURNITURE_TAGS
@@ -231,7 +237,8 @@ class _Reader:
         if element.is_dropped():
             del self.pieces[element.first_piece :], self.containers[element.first_container :]
             is_header = element.tag == "header" or "header" in element.words
-            if is_header and element.headline and self.open_tags["article"]:
+            in_article = self.open_tags["article"] or self.open_tags["main"]
+            if is_header and element.headline and (in_article or parent.words & ARTICLE_WORDS):
                 self.pieces += [element.headline, " "]
                 parent.headline, parent.has_own_headline = element.headline, True
             return element.tag
@@ -252,11 +259,15 @@ class _Reader:
 
     def _record(self, element: _Element) -> None:
         score = element.score() * element.prominence()
-        self.containers.append(Container(element.path, score, element.first_piece, len(self.pieces)))
+        self.containers.append(
+            Container(element.path, score, element.first_piece, len(self.pieces))
+        )
 
 
 def _names(attributes: str) -> tuple[list[str], bool]:
     """An element's generalised classes and id, and whether it is hidden or has a furniture role."""
+    if not TELLING_ATTRIBUTE.search(attributes):
+        return [], False
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
     written = f"{values.get('class', '')} {values.get('id', '')}".split()
     names = sorted({SERIAL.sub("#", name) for name in written if not PASSING_CLASS.match(name)})
