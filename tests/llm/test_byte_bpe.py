@@ -39,7 +39,9 @@ def test_cutting_at_every_safe_boundary_changes_no_match(text):
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, tokenizer, library, stretch_chars):
     rng, tokenizer = random.Random(1), replace(tokenizer, stretch_chars=stretch_chars)
     texts = ["".join(rng.choices(AWKWARD, k=80)) for _ in range(200)]
-    texts += [None, "", "", "<|endoftext|>", prose(rng, 30_000), "é" * 40_000, "x" + " " * 40_000 + "y"]
+    texts += [
+        None, "", "", "<|endoftext|>", prose(rng, 30_000), "é" * 40_000, "x" + " " * 40_000 + "y"
+    ]
     rows = [(n % 3 or None, text) for n, text in enumerate(texts)]
     docs = with_clashing_columns(documents(spark, rows), "token_ids", "decoded")
     result = tokenizer.decode(tokenizer.encode(docs)).collect()

@@ -21,7 +21,10 @@ def within(rng, passage):
 
 
 def items_found(result):
-    return {row.doc_id: [leak.item_id for leak in row.leaks] for row in result.where("contaminated").collect()}
+    return {
+        row.doc_id: [leak.item_id for leak in row.leaks]
+        for row in result.where("contaminated").collect()
+    }
 
 
 def terms(text):
@@ -42,7 +45,8 @@ def test_copies_and_paraphrases_are_found_and_clean_documents_are_not(spark):
     leaked = {n: [n] for n, _ in rows}
     rows += [(1000 + n, prose(rng, 400)) for n in range(400)]
     rows.append((2000, within(rng, " ".join(reversed(items[1].split())))))
-    assert items_found(find_leaks(documents(spark, rows), benchmark(spark, enumerate(items)))) == leaked
+    result = find_leaks(documents(spark, rows), benchmark(spark, enumerate(items)))
+    assert items_found(result) == leaked
 
 
 def test_a_loose_paraphrase_counts_only_beside_its_answer(spark):
@@ -51,7 +55,9 @@ def test_a_loose_paraphrase_counts_only_beside_its_answer(spark):
     loose = " ".join(f"q{n}" if n % 2 else f"other{n}" for n in range(24))
     rows = [(1, within(rng, f"{loose}? Lake Vostok.")), (2, within(rng, f"{loose}? Nobody knows."))]
     rows += [(10 + n, prose(rng, 300)) for n in range(50)]
-    result = find_leaks(documents(spark, rows), benchmark(spark, [(7, question, "lake vostok")], True))
+    result = find_leaks(
+        documents(spark, rows), benchmark(spark, [(7, question, "lake vostok")], True)
+    )
     assert items_found(result) == {1: [7]}
 
 
@@ -61,14 +67,18 @@ def test_latent_search_recalls_what_exact_cosines_find(spark):
     texts = [within(rng, edited(rng, item, len(item.split()) // 3)) for item in items]
     corpus = documents(spark, enumerate(texts))
     weights, queries = latent.TermWeights.count(corpus), [terms(item) for item in items]
-    index = latent.LatentIndex.fit(queries, latent.sample_passages(corpus, weights, 500, 0), weights, 128, 0)
+    index = latent.LatentIndex.fit(
+        queries, latent.sample_passages(corpus, weights, 500, 0), weights, 128, 0
+    )
     passages = latent.Passages.of(bare_words(pa.array(texts)))
     retrieved = set(index.search(passages, weights.norms(passages.terms()), LeakSearch().closeness))
 
     vocabulary = np.unique(np.concatenate([passages.strips.ravel(), *queries]))
 
     def unit_vectors(rows):
-        counts = [np.bincount(np.searchsorted(vocabulary, row), minlength=len(vocabulary)) for row in rows]
+        counts = [
+            np.bincount(np.searchsorted(vocabulary, row), minlength=len(vocabulary)) for row in rows
+        ]
         vectors = np.array(counts) * weights.idf[vocabulary]
         return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -108,9 +118,8 @@ def test_odd_rows(spark, without_broadcasts):
     docs = with_clashing_columns(documents(spark, rows), "leaks", "contaminated", "key", "item_id")
     result = find_leaks(docs, benchmark(spark, items)).select("doc_id", "key", "leaks.item_id")
     expected = [(), (), (), (1, 2), (1, 2), (1, 2), (), (None,), (1, 2)]
-    assert Counter((row.doc_id, row.key, tuple(row.item_id)) for row in result.collect()) == Counter(
-        (doc_id, "mine", ids) for (doc_id, _), ids in zip(rows, expected)
-    )
+    found = Counter((row.doc_id, row.key, tuple(row.item_id)) for row in result.collect())
+    assert found == Counter((doc_id, "mine", ids) for (doc_id, _), ids in zip(rows, expected))
 
 
 def test_empty_tables(spark):

@@ -26,18 +26,23 @@ def test_the_gradient_matches_finite_differences(model):
     window = rng.normal(size=(3, 4)), *rng.integers(9, size=(2, 6, 4)), rng.random((6, 4)) < 0.8
     nudges = 1e-6 * np.eye(len(vector))
     losses = [[network.gradient(vector + way * n, *window)[0] for way in (-1, 1)] for n in nudges]
-    assert np.allclose(network.gradient(vector, *window)[1], np.diff(losses)[:, 0] / 2e-6, atol=1e-7)
+    assert np.allclose(
+        network.gradient(vector, *window)[1], np.diff(losses)[:, 0] / 2e-6, atol=1e-7
+    )
 
 
 def test_scoring_in_windows_equals_reading_each_document_in_one_go(model, monkeypatch):
     monkeypatch.setattr("wardcast.llm.gru.SCORED_AT_ONCE", 7)
     (network, vector), lengths = model, np.array([3, 1, 40, 12, 40])
     inputs, targets = np.random.default_rng(3).integers(9, size=(2, lengths.sum()))
-    alone = [
-        -len(read) * network.gradient(vector, np.zeros((3, 1)), read, wanted, np.ones(read.shape))[0]
-        for read, wanted in zip(*(np.split(ids[:, None], lengths.cumsum()[:-1]) for ids in (inputs, targets)))
-    ]
-    assert np.allclose(network.log_likelihoods(vector, Sequences(inputs, targets, lengths)), alone)
+
+    def alone(places):
+        window = inputs[places, None], targets[places, None], np.ones((len(places), 1))
+        return -len(places) * network.gradient(vector, np.zeros((3, 1)), *window)[0]
+
+    expected = [alone(places) for places in np.split(np.arange(len(inputs)), lengths.cumsum()[:-1])]
+    found = network.log_likelihoods(vector, Sequences(inputs, targets, lengths))
+    assert np.allclose(found, expected)
 
 
 def test_the_probabilities_of_all_next_words_sum_to_one(model):
@@ -64,10 +69,16 @@ def test_the_network_learns_word_order_that_frequencies_miss(spark):
 
 def test_counts_match_brute_force_on_odd_rows(spark, without_broadcasts):
     rng = random.Random(5)
-    rows = [(n % 40, prose(rng, 60)) for n in range(50)] + [(1000 + n, prose(rng, 60)) for n in range(9)]
-    rows += [(1, None), (1001, ""), (None, "É é\x0bA a\xa0a \0"), (2, prose(rng, 30_000)), *rows[:2]]
+    rows = [(n % 40, prose(rng, 60)) for n in range(50)] + [
+        (1000 + n, prose(rng, 60)) for n in range(9)
+    ]
+    rows += [
+        (1, None), (1001, ""), (None, "É é\x0bA a\xa0a \0"), (2, prose(rng, 30_000)), *rows[:2]
+    ]
     tokens = [[*(text or "").encode().lower().split(), None] for _, text in rows]
-    counts = Counter(t for (doc_id, _), own in zip(rows, tokens) if (doc_id or 0) < 1000 for t in own)
+    counts = Counter(
+        t for (doc_id, _), own in zip(rows, tokens) if (doc_id or 0) < 1000 for t in own
+    )
     total = counts.total()
 
     def base_score(own):
@@ -80,7 +91,14 @@ def test_counts_match_brute_force_on_odd_rows(spark, without_broadcasts):
     assert_same_rows(
         (row[:-1] for row in result),
         (
-            (doc_id, (doc_id or 0) >= 1000, len(own), sum(t in counts for t in own), total, base_score(own))
+            (
+                doc_id,
+                (doc_id or 0) >= 1000,
+                len(own),
+                sum(t in counts for t in own),
+                total,
+                base_score(own),
+            )
             for (doc_id, _), own in zip(rows, tokens)
         ),
     )

@@ -15,14 +15,17 @@ def brute_force(text):
     seen = Counter(runs)
     repeats = len({n + k for n, run in enumerate(runs) if seen[run] > 1 for k in range(3)})
     counts = len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>"))
-    return *counts, len(lines) - len(set(lines)), repeats, len(words) < 50 or 2 * repeats > len(words)
+    failed = len(words) < 50 or 2 * repeats > len(words)
+    return *counts, len(lines) - len(set(lines)), repeats, failed
 
 
 def test_measures_match_brute_force_on_odd_rows(spark):
     rng = random.Random(1)
     pieces = ["a", "b", "😀", "#", "<|", " ", " ", "\n", "\r", "\x0b", "\xa0", "\u2028", "\0"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(400))) for _ in range(200)]
-    texts += [None, "", "\n \n", "a", "a b", "a b c", "a a a a", "go " * 200_000, prose(rng, 200_000)]
+    texts += [
+        None, "", "\n \n", "a", "a b", "a b c", "a a a a", "go " * 200_000, prose(rng, 200_000)
+    ]
     rows = [(n % 5 or None, text) for n, text in enumerate(texts + texts[:3])]
     docs = with_clashing_columns(documents(spark, rows), "KEPT", "n_words", "_words", "_lines")
     result = apply_quality_rules(docs)
@@ -58,7 +61,9 @@ def test_a_document_that_loses_too_much_is_rejected(spark):
     assert (row.base_failed, row.kept) == (False, False)
 
 
-def test_filtering_on_the_verdict_splits_words_once_and_needs_no_python_or_shuffle(spark, sample_dir):
+def test_filtering_on_the_verdict_splits_words_once_and_needs_no_python_or_shuffle(
+    spark, sample_dir
+):
     kept = apply_quality_rules(spark.read.parquet(f"{sample_dir}/documents.parquet")).where("kept")
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert plan.count(f"{WORD}, 0)") == 1

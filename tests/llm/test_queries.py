@@ -39,7 +39,8 @@ def test_the_network_beats_word_frequencies_on_held_out_documents(spark, sample_
 
 def test_exactly_the_documents_that_quote_an_item_are_contaminated(spark, sample_dir, database):
     leaks = queries.benchmark_leaks(spark, sample_dir).withColumn("item_id", F.explode("item_ids"))
-    quoted = "SELECT doc_id, item_id FROM documents d, benchmark b WHERE contains(lower(d.text), lower(b.text))"
+    quoted = """SELECT doc_id, item_id FROM documents, benchmark
+        WHERE contains(lower(documents.text), lower(benchmark.text))"""
     assert_matches_sql(leaks, database, quoted)
 
 
@@ -48,12 +49,17 @@ def test_sample_pages_yield_their_articles(spark, sample_dir):
         inner = re.search("(?s)<article>(.*)</article>", page)[1]
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
 
-    expected = {row.page_id: article(row.html) for row in read_table(spark, sample_dir, "pages").collect()}
-    assert dict(queries.page_texts(spark, sample_dir).select("page_id", "text").collect()) == expected
+    expected = {
+        row.page_id: article(row.html) for row in read_table(spark, sample_dir, "pages").collect()
+    }
+    found = queries.page_texts(spark, sample_dir).select("page_id", "text")
+    assert dict(found.collect()) == expected
 
 
 def test_sample_documents_survive_encoding_and_sharding(spark, sample_dir, database):
     digests = "SELECT doc_id, sha256(text) AS decoded_sha256 FROM documents"
     assert_matches_sql(queries.byte_bpe_round_trip(spark, sample_dir), database, digests)
-    placed = queries.shard_placement(spark, sample_dir).where("grown_shard IN (shard, 24) AND shard < 24")
+    placed = queries.shard_placement(spark, sample_dir).where(
+        "grown_shard IN (shard, 24) AND shard < 24"
+    )
     assert_matches_sql(placed, database, "SELECT doc_id, strlen(text) + 8 AS size FROM documents")

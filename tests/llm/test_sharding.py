@@ -59,7 +59,9 @@ def test_slots_are_gapless_and_ignore_partitioning_on_odd_rows(spark):
 
 
 def test_shards_are_written_to_their_own_folders(spark, tmp_path):
-    write_shards(documents(spark, [(n, "x") for n in range(50)]), even_tree(2), str(tmp_path / "out"))
+    write_shards(
+        documents(spark, [(n, "x") for n in range(50)]), even_tree(2), str(tmp_path / "out")
+    )
     assert sum(spark.read.parquet(str(tmp_path / f"out/shard={n}")).count() for n in (0, 1)) == 50
 
 

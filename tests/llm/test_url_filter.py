@@ -15,7 +15,9 @@ from wardcast.session import literal_rows
 def judge(spark):
     def run(pages, redirects=(), rules=URL_RULES):
         return filter_urls(
-            with_clashing_columns(literal_rows(spark, pages, "url string, html string"), "host", "rule"),
+            with_clashing_columns(
+                literal_rows(spark, pages, "url string, html string"), "host", "rule"
+            ),
             literal_rows(spark, rules, "action string, host string, path string"),
             literal_rows(spark, redirects, "source string, target string"),
         )
@@ -30,8 +32,20 @@ def canonical(target):
 def test_the_longest_rule_wins_on_odd_rows(judge, without_broadcasts):
     deep = "a." * 20_000 + "net"
     expected = [
-        ("https://Blog.EXAMPLE.com/en/1?x=/es/", "blog.example.com", "/en/1", "example.com/en/", "block"),
-        ("http://m.www.example.com/en/#top", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        (
+            "https://Blog.EXAMPLE.com/en/1?x=/es/",
+            "blog.example.com",
+            "/en/1",
+            "example.com/en/",
+            "block",
+        ),
+        (
+            "http://m.www.example.com/en/#top",
+            "m.www.example.com",
+            "/en/",
+            "www.example.com/en/",
+            "allow",
+        ),
         ("http://badexample.com/en/", "badexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://example.com?/en/", "example.com", "", None, "allow"),
@@ -43,8 +57,14 @@ def test_the_longest_rule_wins_on_odd_rows(judge, without_broadcasts):
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ] * 3
-    odd_rules = [("block", "tie.org", None), ("allow", "TIE.org", ""), ("block", None, ""), (None, "com", "")]
-    result = judge([(url, None) for url, *_ in expected], [(None, "http://a.org/")], [*URL_RULES, *odd_rules] * 2)
+    odd_rules = [
+        ("block", "tie.org", None), ("allow", "TIE.org", ""), ("block", None, ""), (None, "com", "")
+    ]
+    result = judge(
+        [(url, None) for url, *_ in expected],
+        [(None, "http://a.org/")],
+        [*URL_RULES, *odd_rules] * 2,
+    )
     found = result.select("url", "host", "path", "rule", "verdict").collect()
     assert Counter(map(tuple, found)) == Counter(expected)
 
@@ -65,7 +85,9 @@ def test_blocks_reach_aliases_but_yield_to_explicit_allowances(judge):
         "http://c.org/3": (canonical("http://c.net/es/3"), "allow"),
     }
     hops = [(f"http://hop.org/{n}", f"http://hop.org/{n + 1}") for n in range(20)]
-    hops += [("http://hop.org/20", "http://a.org/old/page"), ("http://hop.org/5", "http://hop.org/0")]
+    hops += [
+        ("http://hop.org/20", "http://a.org/old/page"), ("http://hop.org/5", "http://hop.org/0")
+    ]
     result = judge([(url, html) for url, (html, _) in cases.items()], hops).collect()
     assert {row.url: row.verdict for row in result} == {url: case[1] for url, case in cases.items()}
     assert {row.blocked_alias for row in result} == {None, "a.net/es/1", "b.net/fr/2"}
@@ -73,10 +95,24 @@ def test_blocks_reach_aliases_but_yield_to_explicit_allowances(judge):
 
 def test_references_resolve_as_in_the_standard_library(spark):
     base = "https://a.org/b/c/d?q=1#f"
-    references = ["g", "./g/", "../g", "../../../g", "/g/.", "..", "//h.org/g", "?y", "#s", "x/../y?a/../b", "ftp://z"]
+    references = [
+        "g",
+        "./g/",
+        "../g",
+        "../../../g",
+        "/g/.",
+        "..",
+        "//h.org/g",
+        "?y",
+        "#s",
+        "x/../y?a/../b",
+        "ftp://z",
+    ]
     frame = literal_rows(spark, zip(references), "reference string")
     absolute = urls.without_dot_segments(urls.resolved(F.lit(base), F.col("reference")))
-    assert dict(frame.select("reference", absolute).collect()) == {r: urljoin(base, r) for r in references}
+    assert dict(frame.select("reference", absolute).collect()) == {
+        r: urljoin(base, r) for r in references
+    }
 
 
 def test_empty_tables(judge):

@@ -1,8 +1,8 @@
 """Rendering conversations for training, with a proof that they read back as they were.
 
-A message may itself contain the template's control strings and so forge or break a turn. The rendered
-text is therefore parsed again and compared with the source, and whichever turn did not come back is
-escaped, until all do.
+A message may itself contain the template's control strings and so forge or break a turn. The
+rendered text is therefore parsed again and compared with the source, and whichever turn did not
+come back is escaped, until all do.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ class Turn(NamedTuple):
 
 
 class Rendering(NamedTuple):
-    """Rendered turns. ``loss_spans`` are the half-open character ranges of the assistant's texts."""
+    """Rendered turns. ``loss_spans`` are half-open character ranges of the assistant's texts."""
 
     formatted: str
     loss_spans: list[tuple[int, int]]
@@ -47,9 +47,10 @@ class GrammarError(ValueError):
 class Template:
     """A grammar of turns, with its renderer and its parser.
 
-    ``frames`` gives the strings that open and close each known role's text. Any other role is written
-    out between the three strings of ``named``. ``controls`` may occur in frames only. Inside a text,
-    one is escaped by a backslash after its first character, and by one more if it has some already.
+    ``frames`` gives the strings that open and close each known role's text. Any other role is
+    written out between the three strings of ``named``. ``controls`` may occur in frames only.
+    Inside a text, one is escaped by a backslash after its first character, and by one more if it
+    has some already.
     """
 
     def __init__(
@@ -95,7 +96,7 @@ class Template:
                 yield Turn(role, field(self.frames[role][1]))
 
     def render(self, turns: Sequence[Turn]) -> Rendering:
-        """A text that parses to exactly these turns, in which only conflicting turns are escaped."""
+        """A text that parses to exactly these turns, with only the conflicting ones escaped."""
         escaped: set[int] = set()
         while True:
             rendering, recovered = self._write(turns, escaped), []
@@ -134,14 +135,15 @@ INSTRUCTION_TAGS = Template(
 
 
 def format_conversations(turns: DataFrame, template: Template = INSTRUCTION_TAGS) -> DataFrame:
-    """Render ``turns`` (conv_id, turn, role, text) as conv_id, part, formatted, loss_spans, n_escaped.
+    """Render ``turns`` (conv_id, turn, role, text) and mark what the assistant says.
 
-    A conversation of turns 0 to 255 is one row. A longer one is cut by turn number into parts, which
-    different tasks render; in the order of ``part`` they join into the whole text.
+    The result has conv_id, part, formatted, loss_spans and n_escaped. A conversation of turns 0 to
+    255 is one row. A longer one is cut by turn number into parts, which different tasks render; in
+    the order of ``part`` they join into the whole text.
 
-    A null text or role is empty. Turns without a number come last, ties are ordered by role and text,
-    and a repeated row is a repeated turn. Rows without a conversation id form one conversation. Other
-    columns are ignored, and an empty table gives an empty result.
+    A null text or role is empty. Turns without a number come last, ties are ordered by role and
+    text, and a repeated row is a repeated turn. Rows without a conversation id form one
+    conversation. Other columns are ignored, and an empty table gives an empty result.
     """
 
     def parts(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -169,9 +171,10 @@ def format_conversations(turns: DataFrame, template: Template = INSTRUCTION_TAGS
 def read_back(formatted: DataFrame, template: Template = INSTRUCTION_TAGS) -> DataFrame:
     """Audit the output of :func:`format_conversations` from its text and spans alone.
 
-    Per conversation: n_turns and turns_sha256 (of role, newline, text, newline for each parsed turn),
-    loss_chars and loss_sha256 (of the unescaped text under the loss mask), and formatted_chars. Such
-    a digest is sequential, so a conversation's parts stream through one task, one at a time.
+    Per conversation: n_turns and turns_sha256 (of role, newline, text, newline for each parsed
+    turn), loss_chars and loss_sha256 (of the unescaped text under the loss mask), and
+    formatted_chars. Such a digest is sequential, so a conversation's parts stream through one task,
+    one at a time.
     """
 
     def digests(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -192,7 +195,8 @@ def read_back(formatted: DataFrame, template: Template = INSTRUCTION_TAGS) -> Da
     return _map_rows(
         ordered.select("conv_id", "formatted", "loss_spans"),
         digests,
-        "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
+        "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+        "formatted_chars long",
     )
 
 

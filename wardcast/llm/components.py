@@ -16,8 +16,8 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """(node, component) for each node that is linked, however indirectly, to a smaller one.
 
     ``links`` has two columns of one orderable type. A component is named by its smallest node,
-    which has no row of its own. Loops, repeated links and links with a null end are ignored. No step
-    gathers a node's neighbours: minima are pre-aggregated and hubs are salted.
+    which has no row of its own. Loops, repeated links and links with a null end are ignored. No
+    step gathers a node's neighbours: minima are pre-aggregated and hubs are salted.
     """
     one, other = (F.col(name) for name in links.columns)
     edges = store(

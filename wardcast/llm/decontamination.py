@@ -1,9 +1,9 @@
 """Finding benchmark items in a corpus, also where they were reworded.
 
-Every passage of the corpus is held against the benchmark by cosine in a latent space. Candidates are
-then aligned word by word, by a longest common subsequence in which each word counts for its
-surprise, so that a run of common words proves nothing. A weaker alignment is enough where the item's
-answer stands beside it.
+Every passage of the corpus is held against the benchmark by cosine in a latent space. Candidates
+are then aligned word by word, by a longest common subsequence in which each word counts for its
+surprise, so that a run of common words proves nothing. A weaker alignment is enough where the
+item's answer stands beside it.
 """
 
 from __future__ import annotations
@@ -39,14 +39,16 @@ PART_WORDS = 64
 CLOSING_WORDS = 5
 BLOCKS_PER_SCAN = 8
 
+HIT = "id_hash long, text_hash long, item_id {id_type}, overlap double, answer_found boolean"
+
 
 @dataclass(frozen=True)
 class LeakSearch:
     """How the benchmark is indexed, and how much of an item makes a leak.
 
-    Items are cut into parts of at most 64 words. Each ``parts_per_block`` of them get a latent space
-    of ``rank`` dimensions, fitted on them and on about ``sample_passages`` passages of the corpus.
-    Frequencies, the search and the checks cover the whole corpus.
+    Items are cut into parts of at most 64 words. Each ``parts_per_block`` of them get a latent
+    space of ``rank`` dimensions, fitted on them and on about ``sample_passages`` passages of the
+    corpus. Frequencies, the search and the checks cover the whole corpus.
 
     A passage is a candidate at ``closeness`` times the cosine that a word-for-word copy would have.
     It is a leak if the alignment holds ``min_overlap`` of a part's surprise, or
@@ -80,12 +82,15 @@ class Part(NamedTuple):
     answer: np.ndarray
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
     """Add ``contaminated`` and ``leaks`` to ``docs`` (doc_id, text), replacing columns so named.
 
     ``benchmark`` has item_id, text and perhaps ``answer``. Without an answer, an item's last five
     words stand in for it, as in a completion task. ``leaks`` lists (item_id, overlap, answer_found)
-    by item, where ``overlap`` is the best aligned share of a part. Case and punctuation are ignored.
+    by item, where ``overlap`` is the best aligned share of a part. Case and punctuation are
+    ignored.
 
     Null and empty texts are clean, and so is everything if the benchmark is empty. Items that are
     null or under ``min_words`` words identify nothing and are ignored; repeated items count once.
@@ -96,8 +101,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     bound_arrow_batches(spark)
     texts = docs.select(row_key().alias("key"), or_empty("text").alias("text"))
     texts = texts.select("key.*", "text")
-    id_type = benchmark.select("item_id").dtypes[0][1]
-    schema = f"id_hash long, text_hash long, item_id {id_type}, overlap double, answer_found boolean"
+    schema = HIT.format(id_type=benchmark.select("item_id").dtypes[0][1])
 
     weights = TermWeights.count(texts)
     with working_tables(spark, "leak-search") as store:

@@ -1,8 +1,8 @@
 """Extracting the main text of web pages by the consensus of each host.
 
 A single page can mislead, as when comments are longer than the article. But a host's pages share a
-template. So each page votes for the path of its best container, Spark counts the votes per host, and
-the pages are read again with the paths that won.
+template. So each page votes for the path of its best container, Spark counts the votes per host,
+and the pages are read again with the paths that won.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ from wardcast.llm.urls import host_of
 def host_paths(pages: DataFrame, min_votes: int = 2, most_paths: int = 32) -> DataFrame:
     """(host, paths): where each host of ``pages`` (url, html) keeps its articles, by their votes.
 
-    A path wins if it was the best on over half of the host's pages that have it, and on ``min_votes``
-    at least. A host with several templates thus has several winners, up to ``most_paths``.
+    A path wins if it was the best on over half of the host's pages that have it, and on
+    ``min_votes`` at least. A host with several templates thus has several winners, up to
+    ``most_paths``.
     """
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,8 +63,8 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
 
     ``paths`` may come from :func:`host_paths` on an earlier crawl; by default these pages vote. The
     text is that of the first winning path on the page, without furniture or markup, with references
-    decoded and blocks joined by one space. A page that has no winning path, or no host, uses its own
-    best container; on a tie that is the first to end.
+    decoded and blocks joined by one space. A page that has no winning path, or no host, uses its
+    own best container; on a tie that is the first to end.
 
     Null or empty html gives an empty text. Broken and very long pages are read whole. Repeated rows
     vote each time and get the same text, and an empty table gives an empty result.
@@ -75,14 +76,18 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
         for html, wanted in zip(htmls.to_pylist(), winners.to_pylist()):
             page = read_page(html)
             scores = page.scores()
-            path = next((path for path in wanted or [] if path in scores), max(scores, key=scores.get))
+            path = next(
+                (path for path in wanted or [] if path in scores), max(scores, key=scores.get)
+            )
             results.append((page.text(path), path))
         return pa.array(results, pa.struct({"text": pa.string(), "content_path": pa.string()}))
 
     bound_arrow_batches(pages.sparkSession)
     paths = stored(host_paths(pages), "host-paths") if paths is None else paths
     winners, found = spare_names(pages, "paths", "found")
-    advised = lookup(pages, host_of(or_empty("url")), paths.select("host", F.col("paths").alias(winners)))
+    advised = lookup(
+        pages, host_of(or_empty("url")), paths.select("host", F.col("paths").alias(winners))
+    )
     extracted = advised.withColumn(found, extract(or_empty("html"), winners))
     fields = {name: F.col(found)[name] for name in ("text", "content_path")}
     return extracted.withColumns(fields).drop(winners, found)

@@ -60,7 +60,9 @@ class Network:
     def _shapes(self) -> list[tuple[int, ...]]:
         units, classes, words = self.units, len(self.class_starts) - 1, self.class_starts[-1]
         gates = [(3 * units, units), (3 * units, 1), (3 * units, units)]
-        return [(self.n_inputs, units), *gates, (classes, units), (classes,), (words, units), (words,)]
+        return [
+            (self.n_inputs, units), *gates, (classes, units), (classes,), (words, units), (words,)
+        ]
 
     def layers(self, vector: np.ndarray) -> Layers:
         shapes = self._shapes()
@@ -112,7 +114,7 @@ class Network:
         targets: np.ndarray,
         carried: np.ndarray,
     ) -> tuple[float, np.ndarray, np.ndarray]:
-        """For one window of shape (steps, lanes): the mean loss, its gradient, and the last state."""
+        """For a window of shape (steps, lanes): the mean loss, its gradient and the last state."""
         gradient, units = np.zeros_like(vector), self.units
         layers, slopes = self.layers(vector), self.layers(gradient)
         embedded = layers.embedding.take(inputs, axis=0)
@@ -123,7 +125,9 @@ class Network:
             states[step] = state.T
             trace.append((previous, *inner))
 
-        likelihoods, d_states = self._output(layers, states.reshape(-1, units), targets.ravel(), slopes)
+        likelihoods, d_states = self._output(
+            layers, states.reshape(-1, units), targets.ravel(), slopes
+        )
         d_states, d_state = d_states.reshape(states.shape), np.zeros_like(state)
         d_embedded = np.empty((units, *inputs.shape), vector.dtype)
         for step in reversed(range(len(inputs))):
@@ -131,7 +135,9 @@ class Network:
             reset, keep = gates[:units], gates[units:]
             d_state += d_states[step].T
             d_proposal = d_state * (1 - keep) * (1 - proposal * proposal)
-            d_sums = np.concatenate([d_proposal * recalled, d_state * (previous - proposal), d_proposal])
+            d_sums = np.concatenate(
+                [d_proposal * recalled, d_state * (previous - proposal), d_proposal]
+            )
             d_sums[: 2 * units] *= gates * (1 - gates)
             slopes.from_input[:] += d_sums @ embedded[step]
             slopes.gate_bias[:] += d_sums.sum(axis=1, keepdims=True)
@@ -183,11 +189,13 @@ class Network:
     def _output(
         self, layers: Layers, states: np.ndarray, targets: np.ndarray, slopes: Layers | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """log P(class) + log P(word | class) per token and, given ``slopes``, the states' gradient."""
+        """log P(class) + log P(word | class) per token; with ``slopes``, the gradients too."""
         order = np.argsort(targets, kind="stable")
         states, targets = states.take(order, axis=0), targets[order]
         cuts = np.searchsorted(targets, self.class_starts)
-        likelihoods, errors = _softmax(layers.to_class, layers.class_bias, states, unroll(np.diff(cuts))[0])
+        likelihoods, errors = _softmax(
+            layers.to_class, layers.class_bias, states, unroll(np.diff(cuts))[0]
+        )
         if slopes:
             slopes.to_class[:], slopes.class_bias[:] = errors @ states, errors.sum(axis=1)
             d_states = errors.T @ layers.to_class
@@ -195,7 +203,8 @@ class Network:
             words, tokens = slice(*words), slice(*tokens)
             if words.stop - words.start == 1 or tokens.start == tokens.stop:
                 continue
-            weights, own, wanted = layers.to_word[words], states[tokens], targets[tokens] - words.start
+            weights, own = layers.to_word[words], states[tokens]
+            wanted = targets[tokens] - words.start
             within, errors = _softmax(weights, layers.word_bias[words], own, wanted)
             likelihoods[tokens] += within
             if slopes:

@@ -125,7 +125,12 @@ class LatentIndex:
 
     @classmethod
     def fit(
-        cls, queries: list[np.ndarray], sample: DataFrame, weights: TermWeights, rank: int, seed: int
+        cls,
+        queries: list[np.ndarray],
+        sample: DataFrame,
+        weights: TermWeights,
+        rank: int,
+        seed: int,
     ) -> LatentIndex:
         """Factorise the queries and a sample of the corpus, which count for half each."""
         terms = padded(queries)
@@ -164,7 +169,9 @@ class LatentIndex:
         """
         needed, step = closeness * self.full_cosines, 4 * DENSE_ROWS
         for start in range(0, len(norms), step):
-            close = np.flatnonzero(self.cosines(passages, slice(start, start + step), norms) >= needed)
+            close = np.flatnonzero(
+                self.cosines(passages, slice(start, start + step), norms) >= needed
+            )
             passage, query = np.divmod(close, len(needed))
             yield from zip((start + passage).tolist(), query.tolist())
 

@@ -76,17 +76,19 @@ class Tokens(NamedTuple):
     rare_words: np.ndarray
 
 
-def score_documents(docs: DataFrame, held_out: Column, training: Training = Training()) -> DataFrame:
+def score_documents(
+    docs: DataFrame, held_out: Column, training: Training = Training()
+) -> DataFrame:
     """Learn from the rows of ``docs`` (doc_id, text) that are not ``held_out``, and score all rows.
 
-    Tokens are the words between ASCII white space, with A to Z in lower case, and one end mark. Each
-    row gets doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens, and two
-    log10 probabilities of its whole text: ``base_score`` by add-one word frequencies, and ``score``
-    by the network. The latter depends a little on how the table is partitioned.
+    Tokens are the words between ASCII white space, with A to Z in lower case, and one end mark.
+    Each row gets doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens, and
+    two log10 probabilities of its whole text: ``base_score`` by add-one word frequencies, and
+    ``score`` by the network. The latter depends a little on how the table is partitioned.
 
     A null text is empty and has only the end mark. A null ``held_out`` means false. Ids may be null
-    or repeated, and a repeated row is counted and scored each time. Without training rows both scores
-    are 0. Other columns are ignored, and an empty table gives an empty result.
+    or repeated, and a repeated row is counted and scored each time. Without training rows both
+    scores are 0. Other columns are ignored, and an empty table gives an empty result.
     """
     bound_arrow_batches(docs.sparkSession)
     excluded = F.coalesce(held_out, F.lit(False)).alias("held_out")
@@ -108,7 +110,7 @@ def _ended_words(texts: pa.Array) -> Words:
 
 
 def _word_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
-    """Whole documents in groups of about ``TOKENS_AT_ONCE``: their other columns, and their words."""
+    """Whole documents, about ``TOKENS_AT_ONCE`` at a time: their other columns and their words."""
 
     def joined() -> tuple[pa.RecordBatch, Words]:
         hashes, offsets, last_bytes = zip(*parts)
@@ -196,14 +198,16 @@ def _train_round(
 def _score_known_words(
     texts: DataFrame, lexicon: Lexicon, network: Network, parameters: np.ndarray
 ) -> DataFrame:
-    """Both scores as if the words outside the lexicon were never seen, and a list of those words."""
+    """Both scores as if words outside the lexicon were never seen, and a list of those words."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log_counts = np.append(np.log10(lexicon.counts + 1), 0)
         log_total, log_other = np.log10([lexicon.smoothed_total, lexicon.output_counts()[OTHER]])
         for rows, sequences, ranks, rare_words in _tokenise(batches, lexicon):
             starts, logs = offsets_of(sequences.lengths)[:-1], log_counts[ranks]
-            among_others = np.add.reduceat((logs - log_other) * (sequences.targets == OTHER), starts)
+            among_others = np.add.reduceat(
+                (logs - log_other) * (sequences.targets == OTHER), starts
+            )
             n_rare = np.add.reduceat(ranks < 0, starts)
             measures = {
                 "n_tokens": sequences.lengths,
@@ -212,7 +216,9 @@ def _score_known_words(
                 "score": network.log_likelihoods(parameters, sequences) / np.log(10) + among_others,
                 "rare": pa.ListArray.from_arrays(offsets_of(n_rare).astype(np.int32), rare_words),
             }
-            yield pa.record_batch({"doc_id": rows["doc_id"], "held_out": rows["held_out"]} | measures)
+            yield pa.record_batch(
+                {"doc_id": rows["doc_id"], "held_out": rows["held_out"]} | measures
+            )
 
     return texts.mapInArrow(
         score,

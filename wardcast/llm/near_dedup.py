@@ -40,8 +40,8 @@ def near_duplicate_groups(
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id and kept.
 
     Words are split at ASCII white space, with A to Z in lower case. A text of fewer words than a
-    shingle has one shingle. ``component_id`` is the smallest id that links lead to, and ``kept`` says
-    that it is the row's own. A null or wordless text has no shingles and is linked to nothing.
+    shingle has one shingle. ``component_id`` is the smallest id that links lead to, and ``kept``
+    says that it is the row's own. A null or wordless text has no shingles and is linked to nothing.
 
     Rows are judged by their own text, also where ids repeat, and repeated rows get the same answer.
     A null id is the smallest only in a group that has no other. Other columns are ignored, an empty
@@ -68,7 +68,9 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     kept = rows.join(single, "owner", "semi")
     if not repeated.isEmpty():
         copies = rows.join(repeated, "owner", "semi").groupBy("owner")
-        kept = kept.unionByName(copies.agg(F.min_by("row", F.col("row").cast("string")).alias("row")))
+        kept = kept.unionByName(
+            copies.agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
+        )
     return kept.select("row.*")
 
 
@@ -104,8 +106,8 @@ def _group(docs: DataFrame, minhash: MinHash, crowded_bucket: int) -> DataFrame:
         labelled = _with_component(linkable.select("node", "digest", "owner"), components)
         first = labelled.groupBy("component").agg(F.min("owner").alias("keeper"))
         keepers = lookup(labelled, F.col("component"), first, spread=F.col("node"))
-        keepers, copies = store(keepers.select("digest", "keeper")), nodes.select("digest", "copies")
-        groups = lookup(sketches, F.col("digest"), keepers, counts=copies)
+        keepers = store(keepers.select("digest", "keeper"))
+        groups = lookup(sketches, F.col("digest"), keepers, counts=nodes.select("digest", "copies"))
         keeper = F.coalesce("keeper", "owner").alias("keeper")
         return stored(groups.select("owner", "size", keeper), "near-duplicates")
 

@@ -57,7 +57,7 @@ class QualityRules:
     shortest_repeated_line: int = 30
 
     def fails_punctuation(self, line: Column) -> Column:
-        """Most of the line ends no sentence, or it is strewn with runs such as ``!!`` or ``###``."""
+        """Most of the line ends no sentence, or it is strewn with runs like ``!!`` or ``###``."""
         last_mark = F.regexp_instr(F.reverse(line), F.lit(SENTENCE_MARK))
         open_ended = ~F.right(line, F.lit(16)).rlike(FINISHED)
         unfinished = open_ended & ~last_mark.between(1, F.length(line) / 2)
@@ -118,7 +118,9 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     repetitive = 100 * counts["n_repeat_words"] > rules.max_repeat_percent * counts["n_words"]
     base_failed = (counts["n_words"] < rules.min_words) | repetitive
     gutted = 100 * counts["lost_chars"] > rules.max_lost_percent * F.length(text).cast("long")
-    verdict = {"base_failed": base_failed, "kept": ~base_failed & ~gutted, "clean_text": F.col(clean)}
+    verdict = {
+        "base_failed": base_failed, "kept": ~base_failed & ~gutted, "clean_text": F.col(clean)
+    }
     record = F.struct(*(value.alias(name) for name, value in (counts | verdict).items()))
     return with_fields(measured, record).drop(*working)
 

@@ -64,7 +64,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its quality measures, what line cleaning takes from it, and whether it stays."""
+    """Per document, its quality measures, what line cleaning takes, and whether it stays."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     verdict = ["base_failed", "kept", "n_lines_removed", "lost_chars"]
@@ -89,7 +89,9 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str, redirects: DataFrame | None = None) -> DataFrame:
+def url_verdicts(
+    spark: SparkSession, data_dir: str, redirects: DataFrame | None = None
+) -> DataFrame:
     """Per page, the crawl policy's verdict on its URL or, failing that, on its aliases."""
     rules = literal_rows(spark, URL_RULES, "action string, host string, path string")
     return filter_urls(read_table(spark, data_dir, "pages"), rules, redirects).select(

@@ -22,9 +22,9 @@ class Node:
     """A region, a rack, or a bay that holds one shard or is still vacant.
 
     At each node a key draws an exponential number for each child, from its own hash and the child's
-    name, divides it by the child's weight, and descends to the least. A child thus wins in proportion
-    to its weight among its siblings. Changing one weight moves rows only into or out of that child,
-    and only from or to its siblings: the rest of the tree is untouched.
+    name, divides it by the child's weight, and descends to the least. A child thus wins in
+    proportion to its weight among its siblings. Changing one weight moves rows only into or out of
+    that child, and only from or to its siblings: the rest of the tree is untouched.
 
     A key that arrives at a vacant bay starts again from the top with new draws. Filling a bay
     therefore takes rows evenly from all shards, and moves none between the others.
@@ -105,7 +105,7 @@ def assign_shards(rows: DataFrame, tree: Node, column: str = "shard") -> DataFra
 
 
 def number_slots(rows: DataFrame) -> DataFrame:
-    """Add ``slot``, which numbers each ``shard``'s rows from 0 without gaps, in a fixed shuffled order.
+    """Add ``slot``: each ``shard``'s rows numbered from 0, in a fixed shuffled order.
 
     No shard passes through one task. The rows are sorted across many partitions, and each partition
     starts where those before it end. Rows with equal ids are ordered by their other values, and
@@ -123,7 +123,9 @@ def number_slots(rows: DataFrame) -> DataFrame:
     numbered = stored(numbered.drop(order, content), "slots")
 
     # One row for each partition and one for each change of shard, whatever the number of rows.
-    runs = numbered.groupBy("shard", part).agg(F.count("*").alias("n"), F.min(number).alias("first"))
+    runs = numbered.groupBy("shard", part).agg(
+        F.count("*").alias("n"), F.min(number).alias("first")
+    )
     earlier = F.sum("n").over(Window.partitionBy("shard").orderBy(part)) - F.col("n")
     shifts = runs.select("shard", part, (earlier - F.col("first")).alias(shift))
     shifted = numbered.join(F.broadcast(shifts), ["shard", part])

@@ -154,7 +154,8 @@ def scan_bucket(before: pa.Array, suffixes: pa.Array, window: int) -> tuple[Reac
     A window is the last ``back`` bytes before a suffix and the suffix's first ``window - back``.
     Equal prefixes are neighbours in the suffix array, and likewise for the preceding bytes sorted
     backwards, so two windows are equal exactly if they lie in the same run of both. A run can go on
-    in another bucket only if it is the first or the last; one window of each kind in it is reported.
+    in another bucket only if it is the first or the last; one window of each kind in it is
+    reported.
     """
     left, right = Strings.of(before, backwards=True), Strings.of(suffixes)
     order, left_order = multikey_quicksort(right), multikey_quicksort(left)

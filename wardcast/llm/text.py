@@ -20,7 +20,7 @@ LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
-    """The words of some texts, end to end. Text ``i`` has ``offsets[i]`` up to ``offsets[i + 1]``."""
+    """The words of some texts, end to end. Those of text ``i`` start at ``offsets[i]``."""
 
     hashes: np.ndarray
     offsets: np.ndarray

@@ -25,7 +25,9 @@ def declared_links(pages: DataFrame) -> DataFrame:
     return links.withColumn("target", urls.without_dot_segments(F.col("target")))
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+) -> DataFrame:
     """Add host, path, rule, verdict and blocked_alias to ``pages`` (url, html), replacing any.
 
     ``rules`` has (action, host, path), where the action is ``allow`` or ``block``. A rule fits its
@@ -36,9 +38,10 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     aliases, crawled or not, unless a rule allows one of them. ``blocked_alias`` then names the
     first such address. Everything else is allowed.
 
-    A URL that is null or lacks ``://`` has an empty host and path, no rule and no aliases. Null html
-    declares nothing, and links with a null end are ignored. So are rules without a host or a known
-    action; a null path fits every path. Repeated rows get the same verdict, and empty tables are fine.
+    A URL that is null or lacks ``://`` has an empty host and path, no rule and no aliases. Null
+    html declares nothing, and links with a null end are ignored. So are rules without a host or a
+    known action; a null path fits every path. Repeated rows get the same verdict, and empty tables
+    are fine.
     """
     url = or_empty("url")
     with working_tables(pages.sparkSession, "url-filter") as store:
@@ -53,7 +56,9 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     judged = lookup(lookup(pages, _place(url), rulings), urls.address_of(url), aliases)
     by_alias = F.when(F.col("blocked_alias").isNotNull(), BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("verdict", by_alias)
-    return judged.withColumns({"host": urls.host_of(url), "path": urls.path_of(url), "verdict": verdict})
+    return judged.withColumns(
+        {"host": urls.host_of(url), "path": urls.path_of(url), "verdict": verdict}
+    )
 
 
 def _place(url: Column) -> Column:

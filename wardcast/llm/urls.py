@@ -40,7 +40,9 @@ def declared_targets(html: Column) -> Column:
     tags = F.regexp_extract_all(live, F.lit(r"(?i)<(?:link|meta)\s[^<>]*>"), 0)
 
     def target(tag: Column) -> Column:
-        refreshed = _part(_attribute(tag, "content"), r"""(?i)[;,]\s*(?:url\s*=)?\s*['"]?([^'"]*)""")
+        refreshed = _part(
+            _attribute(tag, "content"), r"""(?i)[;,]\s*(?:url\s*=)?\s*['"]?([^'"]*)"""
+        )
         written = F.when(
             _attribute(tag, "rel").rlike(r"(?i)(?:^|\s)canonical(?:\s|$)"), _attribute(tag, "href")
         ).when(F.lower(_attribute(tag, "http-equiv")) == "refresh", refreshed)
