@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -71,27 +73,31 @@ def lookup(
     are dealt out by ``spread`` (by default, the partition they come from), and only those keys'
     table rows are copied. ``counts`` gives (key, number of rows) where the caller already has them.
     """
-    wanted, salts, salt = spare_names(rows, "key", "salts", "salt")
+    wanted, salt = spare_names(rows, "key", "salt")
     added = table.columns[1:]
     rows, table = rows.withColumn(wanted, key).drop(*added), table.toDF(wanted, *added)
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), wanted, how).drop(wanted)
 
     counts = rows.groupBy(wanted).count() if counts is None else counts.toDF(wanted, "count")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = F.broadcast(
-        counts.where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), wanted)
-        .limit(SALTED_KEYS)
-        .select(wanted, F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(tasks)).alias(salts))
-    )
-    ways = F.coalesce(salts, F.lit(1))
+    salts = _salts_by_key(counts, wanted)
     dealt = F.spark_partition_id() if spread is None else F.xxhash64(spread)
-    rows = rows.join(frequent, wanted, "left").withColumn(salt, F.pmod(dealt, ways))
-    table = table.join(frequent, wanted, "left").withColumn(
-        salt, F.explode(F.sequence(F.lit(0), ways - 1))
-    )
-    return rows.drop(salts).join(table.drop(salts), [wanted, salt], how).drop(wanted, salt)
+    rows = rows.withColumn(salt, F.pmod(dealt, salts).cast("int"))
+    table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.join(table, [wanted, salt], how).drop(wanted, salt)
+
+
+def _salts_by_key(counts: DataFrame, key: str) -> Column:
+    """Over how many tasks to deal a key: a power of four that grows with its count."""
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = counts.where(F.col("count") > ROWS_PER_SALT).select(F.xxhash64(key), "count")
+    tiers = defaultdict(list)
+    for hashed, count in frequent.orderBy(F.desc("count")).take(SALTED_KEYS):
+        tiers[min(4 ** math.ceil(math.log(count / ROWS_PER_SALT, 4)), tasks)].append(f"{hashed}L")
+    salts = F.lit(1)
+    for ways, hashes in tiers.items():
+        salts = F.when(F.expr(f"xxhash64({key}) IN ({', '.join(hashes)})"), ways).otherwise(salts)
+    return salts
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
