@@ -1,5 +1,8 @@
 """The warehouse, keyed changes to its tables, and CSV files."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -51,6 +54,29 @@ def test_jobs_may_overlap_unless_they_change_the_same_table(filled, events):
     assert rows_of(filled.read(EVENTS), "id") == [("a",), ("b",), ("c",), ("d",)]
 
 
+def test_simultaneous_writers_lose_nothing(warehouse):
+    writers, trials = 4, 30
+    together = threading.Barrier(writers, timeout=60)
+
+    def write(number):
+        own, wins = Warehouse(warehouse.spark, warehouse.folder.location), 0
+        for trial in range(trials):
+            with own.change() as change:
+                change.set_bookmark(f"{number}-{trial}", trial)
+                together.wait()
+            with suppress(ConcurrentChangeError):
+                with own.change() as change:
+                    change.set_bookmark(f"contested-{trial}", number)
+                    together.wait()
+                wins += 1
+        return wins
+
+    with ThreadPoolExecutor(writers) as pool:
+        assert sum(pool.map(write, range(writers))) == trials
+    kept = [warehouse.bookmark(f"{n}-{trial}") for n in range(writers) for trial in range(trials)]
+    assert kept == list(range(trials)) * writers
+
+
 def test_old_versions_may_be_expired(filled, events):
     with filled.change() as change:
         change.append(EVENTS, events(("c", MARCH, 3)))

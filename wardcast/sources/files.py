@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -45,7 +48,28 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._system.rename(draft, self._path(name)):
+        try:
+            self._claim(draft, name)
+        finally:
+            self._system.delete(draft, False)
+
+    @contextmanager
+    def temporary(self, label: str) -> Iterator[str]:
+        """A new path in this folder. Whatever the block writes there is removed when it ends."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        try:
+            yield self.path(name)
+        finally:
+            self._system.delete(self._path(name), True)
+
+    def _claim(self, draft, name: str) -> None:
+        """Give the draft its name by one operation that fails if the name is taken."""
+        place = self._system.resolvePath(draft).toUri()
+        if place.getScheme() == "file":
+            # A local rename would replace the other writer's file; a hard link refuses to.
+            local = Path(place.getPath())
+            local.with_name(self._path(name).getName()).hardlink_to(local)
+        elif self.exists(name) or not self._system.rename(draft, self._path(name)):
             raise FileExistsError(self.path(name))
 
     def _path(self, name: str):

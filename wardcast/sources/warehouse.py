@@ -13,7 +13,7 @@ import threading
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import astuple, dataclass
 from datetime import datetime
 
@@ -43,7 +43,7 @@ class Table:
 
 
 class ConcurrentChangeError(RuntimeError):
-    """Another job published first. Nothing of this one was published; run it again."""
+    """Another job changed the same table first. This one published nothing; run it again."""
 
 
 class Tables(ABC):
@@ -186,6 +186,10 @@ class Warehouse(Tables):
         super().__init__(spark, Folder(spark, location))
         self._last_seen: tuple[int, dict] = (0, {})
 
+    def snapshot(self) -> Tables:
+        """The tables as they are now, whatever is published later."""
+        return Change(self.spark, self.folder, self._listing())
+
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Publish everything written in the block when it ends, and nothing if it fails."""
@@ -195,27 +199,39 @@ class Warehouse(Tables):
             self._publish(change)
 
     def _publish(self, change: Change) -> None:
-        version, latest = self._latest()
-        overtaken = [name for name in change.updates if latest.get(name) != change.base.get(name)]
-        if overtaken:
-            raise ConcurrentChangeError(", ".join(overtaken))
-        listing = json.dumps(change.applied_to(latest))
-        try:
-            self.folder.create_text(_version_file(version + 1), listing)
-        except FileExistsError as taken:
-            raise ConcurrentChangeError(f"version {version + 1}") from taken
+        """Claim the next version. If another job was faster but changed other tables, follow it."""
+        while True:
+            version, latest = self._latest()
+            overtaken = [
+                name for name in change.updates if latest.get(name) != change.base.get(name)
+            ]
+            if overtaken:
+                raise ConcurrentChangeError(", ".join(overtaken))
+            with suppress(FileExistsError):
+                listing = json.dumps(change.applied_to(latest))
+                self.folder.create_text(_version_file(version + 1), listing)
+                return
 
     def _listing(self) -> dict:
         return self._latest()[1]
 
     def _latest(self) -> tuple[int, dict]:
-        newest = self.folder.last("_versions/*.json")
-        version, seen = int(newest.removesuffix(".json")) if newest else 0, self._last_seen
+        seen = self._last_seen
+        version = self._newest_version(seen[0])
         if version != seen[0]:
             seen = version, json.loads(self.folder.read_text(_version_file(version)))
             self._last_seen = seen
         return seen
 
+    def _newest_version(self, version: int) -> int:
+        """Count on from a known version. The folder is listed only if that one is not there."""
+        if not self.folder.exists(_version_file(version)):
+            newest = self.folder.last("_versions/*.json")
+            return int(newest.removesuffix(".json")) if newest else 0
+        while self.folder.exists(_version_file(version + 1)):
+            version += 1
+        return version
+
 
 def _version_file(version: int) -> str:
     return f"_versions/{version:010d}.json"
