@@ -3,14 +3,13 @@ import hmac
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, TimestampNTZType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, TimestampNTZType
 
 from tests.compare import rows_of
 from wardcast.functions import clock
 from wardcast.functions.calendar import is_holiday
 from wardcast.functions.measures import accuracy_metrics, rounded_ratio
-from wardcast.functions.payloads import typed_field
+from wardcast.functions.payloads import parse_object, text_field, typed_field
 from wardcast.functions.secrets import hmac_sha256
 from wardcast.plans.dimensions import hours
 from wardcast.session import literal_rows
@@ -59,6 +58,7 @@ def test_hmac_equals_the_standard_library(spark, key):
     ("kind", "cases"),
     [
         (IntegerType(), {"3": 3, "3.0": 3, "3.5": None, '"3"': None, "true": None, "3e10": None}),
+        (StringType(), {'"{x}"': "{x}", "5": "5", '{"a": 1}': None, '["x"]': None, "null": None}),
         (DoubleType(), {"0.1": 0.1, "1e-7": 1e-7, "7": 7.0, '"7"': None, "[7]": None}),
         (
             TimestampNTZType(),
@@ -76,5 +76,17 @@ def test_hmac_equals_the_standard_library(spark, key):
 )
 def test_payload_fields_are_read_strictly(spark, kind, cases):
     payloads = literal_rows(spark, [(f'{{"a": {value}}}',) for value in cases], "payload string")
-    found = payloads.select(typed_field(F.try_parse_json("payload"), "a", kind)).collect()
+    found = payloads.select(typed_field(parse_object("payload", ["a"]), "a", kind)).collect()
     assert [value for (value,) in found] == list(cases.values())
+
+
+def test_any_json_object_is_a_payload_even_with_repeated_extra_keys(spark):
+    objects = ['{"a": "x"}', ' {"b": 1, "a": "x", "b": {"c": 1, "c": 2}}']
+    others = [
+        "", "null", "5", '"x"', '[{"a": "x"}]', '{"a": "x"', "{'a': 'x'}", '{"a": "x", "b": }'
+    ]
+    payloads = literal_rows(spark, zip(objects + others), "payload string")
+    document = parse_object("payload", ["a"])
+    fields = typed_field(document, "a", StringType()), text_field("payload", "a")
+    found = payloads.select(document.isNotNull(), *fields).collect()
+    assert found == [(True, "x", "x")] * len(objects) + [(False, None, None)] * len(others)

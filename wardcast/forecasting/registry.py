@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from wardcast.functions.payloads import typed_field
+from wardcast.functions.payloads import parse_object, typed_field
 from wardcast.operators.dedupe import last_per_key
 from wardcast.operators.joins import salted_join
 from wardcast.operators.merge import not_stored, upsert
@@ -26,13 +26,13 @@ def register(change: Change, offers: DataFrame, promote_always: bool = False) ->
     """
     series, mape = list(ACTIVE_MODELS.key), F.col("mape")
     fresh = not_stored(change, REGISTRY, offers).withColumn(
-        "mape", typed_field(F.try_parse_json("metrics"), "mape", DoubleType())
+        "mape", typed_field(parse_object("metrics", ["mape"]), "mape", DoubleType())
     )
     ranked = running_max(fresh, {"_best": -mape}, "trained_at", keys=series, ties=["model_id"])
     champion = -F.col("_best")
     if change.has(ACTIVE_MODELS):
         holders = change.read(ACTIVE_MODELS).selectExpr(*series, "mape AS _held")
-        ranked = salted_join(ranked, holders, series, "left", spread_by="model_id", salts=2)
+        ranked = salted_join(ranked, holders, series, "left", spread_by="model_id")
         champion = F.least(champion, "_held")
     judged = ranked.select(
         "model_id",

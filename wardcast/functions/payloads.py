@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, TimestampNTZType
 
 _LOSSLESS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_unparsed",
+}
 _ISO_TIME = r"^\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?|[ T]\d\d:\d\d)?\z"
 _UTC_OFFSET = r":\d\d(?:\.\d+)?([+-])(\d\d):?(\d\d)?\z"
 
@@ -16,10 +23,22 @@ def to_payload(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), _LOSSLESS)
 
 
+def parse_object(payload: str, names: Sequence[str]) -> Column:
+    """A document of the named top-level fields; null if the payload is no JSON object.
+
+    Other fields are skipped unread, so they may repeat. Of a named one that repeats, the last
+    counts.
+    """
+    fields = ", ".join([*(f"{name} variant" for name in names), "_unparsed string"])
+    parsed = F.from_json(payload, fields, _STRICT)
+    is_object = F.col(payload).rlike(r"^\s*\{") & parsed["_unparsed"].isNull()
+    return F.when(is_object, F.to_variant_object(parsed))
+
+
 def text_field(payload: str, name: str) -> Column:
     """A top-level field as written; null if it is missing or the payload is no JSON object."""
-    is_json = F.try_parse_json(payload).isNotNull()
-    return F.when(is_json, F.get_json_object(payload, f"$.{name}"))
+    is_object = parse_object(payload, []).isNotNull()
+    return F.when(is_object, F.get_json_object(payload, f"$.{name}"))
 
 
 def has_field(document: Column, name: str) -> Column:
@@ -31,14 +50,16 @@ def typed_field(document: Column, name: str, kind: DataType) -> Column:
     """A top-level field of a parsed document as the given type; null if it can't be read so.
 
     Numbers must be JSON numbers, and whole ones for an integer type. Times are ISO 8601 text.
+    Objects and arrays are of no type.
     """
     text = F.try_variant_get(document, f"$.{name}", "string")
+    written = F.to_json(F.try_variant_get(document, f"$.{name}", "variant"))
     if isinstance(kind, StringType):
-        return text
+        return F.when(~written.rlike(r"^[\[{]"), text)
     if isinstance(kind, TimestampNTZType):
         return _utc_time(text)
     # Written as JSON again, a string keeps its quotes, so only a number survives the cast.
-    number = F.to_json(F.try_variant_get(document, f"$.{name}", "variant")).try_cast("double")
+    number = written.try_cast("double")
     if isinstance(kind, DoubleType):
         return number
     if isinstance(kind, IntegralType):

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from wardcast.domain import GRACE_HOURS
 from wardcast.functions.clock import moment
-from wardcast.functions.payloads import has_field, text_field, to_payload, typed_field
+from wardcast.functions.payloads import has_field, parse_object, text_field, to_payload, typed_field
 from wardcast.operators.constraints import failing_columns, satisfies, violates
 from wardcast.operators.merge import insert_new, touched_months
 from wardcast.plans.dimensions import Dimension
@@ -99,8 +99,8 @@ def decode(letters: DataFrame, feed: str) -> DataFrame:
     """
     from_entry = {"ingest_seq": "dlq_id", "landed_at": "failed_at", "batch_id": "batch_id"}
     fields = [field for field in StructType.fromDDL(SCHEMAS[feed]) if field.name not in from_entry]
-    document = F.col("_document")
-    rows = letters.withColumn("_document", F.try_parse_json("payload")).select(
+    document, parsed = F.col("_document"), parse_object("payload", [field.name for field in fields])
+    rows = letters.withColumn("_document", parsed).select(
         *QUEUE.key,
         document,
         *[F.col(source).alias(name) for name, source in from_entry.items()],
