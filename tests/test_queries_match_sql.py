@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.compare import assert_matches_sql, database_over
+from wardcast.plans.privacy import ENCRYPTION_KEY_VARIABLE, PSEUDONYM_KEY_VARIABLE
 
 TOPICS = (
     "loads",
@@ -41,7 +42,10 @@ def results(request, spark, odd_dir):
     """The selected queries, started side by side, because one alone keeps few cores busy."""
     tests = [test for test in request.session.items if test.module is request.module]
     queries = [test.callspec.params["query"] for test in tests]
-    with ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        # The keys are made up for the tests.
+        patch.setenv(PSEUDONYM_KEY_VARIABLE, "test-key")
+        patch.setenv(ENCRYPTION_KEY_VARIABLE, "another-test-key")
         yield {query: pool.submit(query, spark, odd_dir) for query in queries}
         pool.shutdown(cancel_futures=True)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import secrets
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +12,8 @@ from wardcast.plans.facts import DISPATCHES
 from wardcast.queries.context import REPORTING_TIME, new_warehouse
 from wardcast.sources.feeds import Feeds
 
-# A public key that makes the pseudonyms of sample data reproducible. It protects nothing.
-SAMPLE_KEY = "test-key"
 
-
-def pseudonymise_patients(
-    spark: SparkSession, data_dir: str, key: str | None = SAMPLE_KEY
-) -> DataFrame:
+def pseudonymise_patients(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """Every registration under its keyed pseudonym. With no key, the environment's is used."""
     warehouse = new_warehouse(spark)
     with warehouse.change() as change:
@@ -29,8 +23,7 @@ def pseudonymise_patients(
 
 
 def encrypt_patient_fields(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
-    """Store quasi-identifiers encrypted and recover them, by default under a one-off key."""
-    key = key or secrets.token_hex()
+    """Store quasi-identifiers encrypted and recover them, under this key or the environment's."""
     warehouse = new_warehouse(spark)
     with warehouse.change() as change:
         privacy.store_details(change, Feeds(spark, data_dir).read("patients"), key)
