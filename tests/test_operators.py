@@ -109,10 +109,9 @@ def test_uniqueness_counts_rows_or_keys_and_skips_nulls(spark):
 
 @pytest.mark.parametrize("share", [0.0, 0.9, 1.0])
 def test_narrowing_keeps_the_percentile_and_little_else(spark, monkeypatch, share):
-    monkeypatch.setattr(quantiles, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(quantiles, "CROWDED_ROWS", 100_000)
     rows = spark.range(0, 900_000, numPartitions=7).selectExpr(
-        "IF(id % 3 = 0, 0, id % 50 + 1) AS key", "IF(id % 101 = 0, NULL, exp(9 * sin(id))) AS value"
+        "IF(id % 3 = 0, NULL, id % 50) AS key", "IF(id % 101 = 0, NULL, exp(9 * sin(id))) AS value"
     )
     groups = quantiles.narrow_to_percentile(rows, ["key"], "value", share).groupBy("key")
     found = groups.agg(
@@ -120,7 +119,7 @@ def test_narrowing_keeps_the_percentile_and_little_else(spark, monkeypatch, shar
         F.size(F.collect_set("narrowed")).alias("distinct_values"),
     ).collect()
     assert all(group.is_exact for group in found)
-    assert [group.key for group in found if group.distinct_values < 60] == [0]
+    assert [group.key for group in found if group.distinct_values < 60] == [None]
 
 
 def test_least_squares_over_several_arrow_batches_equals_numpy(spark):

@@ -12,14 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from wardcast.session import input_bytes
-
-# Inputs, groups and decimal types up to these sizes are safe as they are.
-SMALL_INPUT_BYTES = 256 * 2**20
+# Groups up to this size are safe as they are.
 CROWDED_ROWS = 5_000_000
-FEW_DIGITS = 7
 
 _SKETCH_ACCURACY = 50_000
 
@@ -29,29 +24,25 @@ def narrow_to_percentile(
 ) -> DataFrame:
     """Add ``narrowed``: a stand-in for the value that has the same percentile in every group.
 
-    Keys must not be null. Both the value and its stand-in come back as doubles. If nothing reads
-    the stand-in, Spark leaves all of this out of the plan.
+    A null key is a key like any other. Both the value and its stand-in come back as doubles. If
+    nothing reads the stand-in, Spark leaves all of this out of the plan.
     """
-    kind = rows.schema[value].dataType
-    has_few_values = isinstance(kind, DecimalType) and kind.precision <= FEW_DIGITS
+    columns = rows.columns
+    # With the group first, all readers of the rows below stay one plan and share its shuffles.
+    rows = rows.select(F.struct(*keys).alias("_group"), "*")
     rows = rows.withColumn(value, F.col(value).cast("double"))
-    if has_few_values or input_bytes(rows) <= SMALL_INPUT_BYTES:
-        return rows.withColumn("narrowed", F.col(value))
-    # The joins would infer this filter for some readers of the rows only. Stated here, all of them
-    # stay the same plan and share its shuffles.
-    rows = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     is_crowded = (F.count(value) > CROWDED_ROWS) & (F.min(value) < F.max(value))
-    groups = rows.groupBy(*keys).agg(is_crowded.alias("_is_crowded"))
+    groups = rows.groupBy("_group").agg(is_crowded.alias("_is_crowded"))
     # At most one row per five million of the input, so 200,000 for a million million rows.
     crowded = F.broadcast(groups.where("_is_crowded"))
     # The margin covers the sketch's error and the two neighbours that are interpolated between.
     margin = 1.5 / _SKETCH_ACCURACY + 2 / CROWDED_ROWS
     ends = [max(share - margin, 0.0), min(share + margin, 1.0)]
     ranges = (
-        rows.join(crowded, list(keys), "left_semi")
-        .groupBy(*keys)
+        rows.join(crowded, "_group", "left_semi")
+        .groupBy("_group")
         .agg(F.percentile_approx(value, ends, _SKETCH_ACCURACY).alias("_range"))
     )
     narrowed = f"IF({value} IS NULL, NULL, least(greatest({value}, _range[0]), _range[1]))"
-    ranged = rows.join(F.broadcast(ranges), list(keys), "left")
-    return ranged.selectExpr(*rows.columns, f"{narrowed} AS narrowed")
+    ranged = rows.join(F.broadcast(ranges), "_group", "left")
+    return ranged.selectExpr(*columns, f"{narrowed} AS narrowed")

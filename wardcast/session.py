@@ -74,12 +74,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that a frame reads, as far as Spark knows it without running a job."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns."""
     return reduce(lambda left, right: left.unionByName(right), frames)
