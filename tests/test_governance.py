@@ -8,8 +8,10 @@ from wardcast.functions.secrets import MissingKeyError
 from wardcast.plans import access, privacy
 from wardcast.plans.access import ADMIN, ANALYST, VIEWER, Principal
 from wardcast.plans.audit import AUDIT_LOG
+from wardcast.plans.backfill import backfill
 from wardcast.plans.facts import DISPATCHES, ER_VISITS
 from wardcast.plans.marts import ZONE_HOURS, ambulance_zone_hour
+from wardcast.queries import governance
 
 
 def test_pseudonyms_need_a_key_and_depend_on_it(make_feeds, monkeypatch):
@@ -69,3 +71,23 @@ def test_each_role_reads_only_its_share(make_feeds, warehouse):
     for table, role in ((DISPATCHES.table, VIEWER), (AUDIT_LOG, ANALYST), (ZONE_HOURS, "guest")):
         with pytest.raises(PermissionError):
             read(table, role)
+
+
+def test_a_hospitals_move_leaves_backfilled_facts_with_their_region(make_feeds, warehouse):
+    moved = {"landed_at": at(5), "region": "south"}
+    feeds = make_feeds(hospitals=[{}, moved], er_visits=[{}, {}, {"landed_at": at(6)}])
+    backfill(feeds, warehouse, at(10))
+    for region, expected in (("north", [(1,), (2,)]), ("south", [(3,)])):
+        analyst = Principal(ANALYST, region)
+        visible = access.read_as(analyst, warehouse, ER_VISITS.table, feeds.read("hospitals"))
+        assert rows_of(visible, "ingest_seq") == expected
+
+
+@pytest.mark.parametrize(
+    "query", [governance.pseudonymise_patients, governance.encrypt_patient_fields]
+)
+def test_no_query_has_a_key_of_its_own(spark, make_feeds, monkeypatch, query):
+    for variable in (privacy.PSEUDONYM_KEY_VARIABLE, privacy.ENCRYPTION_KEY_VARIABLE):
+        monkeypatch.delenv(variable, raising=False)
+    with pytest.raises(MissingKeyError):
+        query(spark, make_feeds().folder)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import at
 from tests.compare import database_over, rows_of
-from wardcast.plans import dead_letters, gate, high_water, repairs
+from wardcast.plans import dead_letters, freshness, gate, high_water, repairs
 from wardcast.plans.dead_letters import QUEUE
 from wardcast.plans.dimensions import HOSPITALS, PATIENTS, refresh_dimensions
 from wardcast.plans.facts import ER_VISITS, UTILIZATION
-from wardcast.plans.loading import LOAD_LEDGER, OUTCOMES, load_landed
+from wardcast.plans.loading import LOAD_LEDGER, OUTCOMES, batch_ledger, load_landed
 from wardcast.queries.loads import conform_recent_rows
 
 NEWCOMER = "cd" * 32
@@ -54,6 +54,57 @@ def test_every_row_is_accounted_for_across_runs(make_feeds, warehouse):
     }
 
 
+def test_a_batch_that_lands_in_parts_is_loaded_whole_and_once(make_feeds, warehouse):
+    def visit(number, hour, **values):
+        return dict(values, ingest_seq=number, source_record_id=f"V{number}", landed_at=at(hour))
+
+    first_part = [visit(1, 0), visit(3, 9, triage_level=9), visit(6, 10)]
+    rest = [visit(4, 9), visit(5, 10), visit(7, 10), visit(8, 0), visit(9, 11)]
+    for landed in (first_part, first_part + rest, first_part + rest):
+        load_visits(make_feeds(er_visits=landed), warehouse, gated=True)
+    assert rows_of(warehouse.read(ER_VISITS.table), "ingest_seq") == [
+        (n,) for n in (1, 5, 6, 7, 8, 9)
+    ]
+    assert rows_of(warehouse.read(QUEUE), "dlq_id") == [(3,), (4,)]
+    assert rows_of(batch_ledger(warehouse), "landed_at", "received", "blocked", "inserted") == [
+        (at(0), 2, 0, 2),
+        (at(9), 2, 2, 0),
+        (at(10), 3, 0, 3),
+        (at(11), 1, 0, 1),
+    ]
+
+
+def test_a_second_load_needs_no_old_extracts(make_feeds, warehouse):
+    load_visits(make_feeds(er_visits=[{}]), warehouse)
+    later = {"ingest_seq": 2, "landed_at": at(24)}
+    only_news = make_feeds(
+        hospitals=[later | {"hospital_id": "H2"}],
+        patients=[later | {"patient_pseudo_id": NEWCOMER}],
+        er_visits=[
+            {},
+            {"landed_at": at(25), "hospital_id": "H2"},
+            {"landed_at": at(25), "patient_pseudo_id": NEWCOMER},
+        ],
+    )
+    load_visits(only_news, warehouse)
+    facts = warehouse.read(ER_VISITS.table)
+    assert (facts.count(), facts.select("hospital_key").distinct().count()) == (3, 2)
+
+
+def test_a_blocked_load_is_stale_while_its_feed_is_fresh(make_feeds, warehouse):
+    broken = {"landed_at": at(7), "arrival_ts": at(7), "triage_level": 9}
+    feeds = make_feeds(er_visits=[{}, broken])
+    load_visits(feeds, warehouse, gated=True)
+    visits = "feed = 'er_visits'"
+    assert freshness.of_feeds(feeds, at(7)).where(visits).first().status == "pass"
+    assert set(rows_of(freshness.of_facts(warehouse, at(7)), "status")) == {("error",)}
+    hourly = freshness.history(feeds, warehouse, at(6), at(7)).where(visits)
+    assert rows_of(hourly, "checked_at", "fact_count", "status", "raw_status", "load_behind") == [
+        (at(6), 1, "warn", "warn", False),
+        (at(7), 1, "error", "pass", True),
+    ]
+
+
 def test_a_load_that_stops_after_writing_restarts_cleanly(make_feeds, warehouse, monkeypatch):
     feeds = make_feeds(er_visits=[{}, {"triage_level": 0}])
 
@@ -123,6 +174,21 @@ def test_replay_retries_once_and_takes_late_rows_only_on_request(make_feeds, war
     assert arrivals == [(at(-100),), (at(0),), (at(1e-7),)]
 
 
+def test_replay_ignores_repeated_extra_keys_and_refuses_nested_text(make_feeds, warehouse):
+    call = '"dispatch_ts": "2026-01-10 00:00:00", "priority": 1, "response_minutes": 5'
+    payloads = [
+        f'{{"source_record_id": "a", {call}, "zone": "Z1", "note": 1, "note": 2}}',
+        f'{{"source_record_id": "b", {call}, "zone": {{"a": 1}}}}',
+    ]
+    source = {"source_table": "warehouse.fact_ambulance_dispatch"}
+    feeds = make_feeds(dead_letter_queue=[source | {"payload": payload} for payload in payloads])
+    with warehouse.change() as change:
+        letters = change.append(QUEUE, feeds.read("dead_letter_queue"))
+    assert rows_of(dead_letters.next_page(letters), "source_record_id") == [("a",), ("b",)]
+    outcomes = repairs.replay_dead_letters(feeds, warehouse, at(4))
+    assert rows_of(outcomes, "dlq_id", "replay_status") == [(1, "succeeded"), (2, "failed_again")]
+
+
 def test_screening_passes_good_rows_and_queues_bad_ones_once(make_feeds, warehouse):
     feeds = make_feeds(patients=[{}, {"age_band": None, "sex": "?", "zip3": "007"}])
     for _ in range(2):

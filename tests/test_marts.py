@@ -29,8 +29,35 @@ def test_a_refresh_equals_a_rebuild_when_nothing_is_late(make_feeds, warehouse):
     assert warehouse.folders(marts.ER_WAITS)["2026-02-01"] == february
 
 
-def test_marts_of_a_large_input_are_the_same(spark, odd_dir, monkeypatch, capsys):
-    monkeypatch.setattr(quantiles, "SMALL_INPUT_BYTES", 0)
+def test_a_latecomer_touches_only_the_months_of_its_rolling_window(make_feeds, warehouse):
+    visits = [
+        {"arrival_ts": at(hour), "wait_minutes": float(hour % 97)} for hour in range(0, 8000, 6)
+    ]
+    visits.append({"arrival_ts": at(3601), "wait_minutes": 500.0})
+    staged = staging.visits(make_feeds(er_visits=visits).read("er_visits"))
+    mart = mart_refresh.LIVE_ER_WAITS
+    with warehouse.change() as change:
+        mart_refresh.add_live_visits(change, staged.where(f"ingest_seq < {len(visits)}"))
+    before, months_read = warehouse.folders(mart), set()
+    with warehouse.change() as change:
+        read = change.read
+
+        def noted(table, months=None):
+            if table == mart:
+                months_read.update(before if months is None else months)
+            return read(table, months)
+
+        change.read = noted
+        mart_refresh.add_live_visits(change, staged)
+    assert_same_rows(warehouse.read(mart).collect(), marts.er_wait_rolling(staged).collect())
+    rewritten = {
+        month for month, folders in warehouse.folders(mart).items() if folders != before[month]
+    }
+    assert rewritten == {"2026-06-01", "2026-07-01"}
+    assert months_read == {"2026-04-01", "2026-05-01", *rewritten, "2026-08-01"}
+
+
+def test_marts_with_crowded_hours_are_the_same(spark, odd_dir, monkeypatch, capsys):
     monkeypatch.setattr(quantiles, "CROWDED_ROWS", 5)
     built, database = live_marts(spark, odd_dir), database_over(odd_dir)
     assert_matches_sql(built.er_waits(), database, marts_sql.MART_ER_WAIT_ROLLING)

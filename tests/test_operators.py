@@ -54,6 +54,7 @@ def test_as_of_join_finds_the_state_in_force(spark):
         literal_rows(spark, events, "id string, ts timestamp_ntz"),
         literal_rows(spark, states, "id string, ts timestamp_ntz, state string"),
         *("id", "ts", "state"),
+        spread_by="ts",
     )
 
     def in_force(key, time):

@@ -1,10 +1,13 @@
 """Properties of the physical plans that decide whether a job holds up on large, skewed input."""
 
+import re
 from collections import Counter
 
 import pytest
 
+from tests.builders import at
 from wardcast.operators.joins import salted_join
+from wardcast.plans.access import with_region
 from wardcast.plans.conform import KeyLookup, hospital_keys
 from wardcast.queries import dashboards, forecasts, governance, quality, series
 from wardcast.sources.feeds import Feeds, with_row_index
@@ -36,6 +39,17 @@ def test_a_charts_window_and_columns_reach_the_scan(spark, sample_dir, plan_of,
     assert "percentile" not in plan
 
 
+@pytest.mark.parametrize("query", [dashboards.alert_sweep, forecasts.forecast_drift_check])
+def test_alerts_and_drift_scan_only_recent_events(spark, make_feeds, plan_of, query):
+    feeds = make_feeds(er_visits=[{"arrival_ts": at(-hour)} for hour in range(200)])
+    scans = re.findall(
+        r"PushedFilters: (.*)\nReadSchema: (.*)", plan_of(query(spark, feeds.folder, at(0)))
+    )
+    for time in ("arrival_ts", "dispatch_ts", "snapshot_ts"):
+        pushed = [filters for filters, columns in scans if time in columns]
+        assert pushed and all(f"GreaterThanOrEqual({time}," in filters for filters in pushed)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -58,10 +72,23 @@ def test_the_next_page_is_cut_before_the_shuffle(spark, sample_dir, plan_of):
     assert "1000, Partial" in plan_of(quality.dead_letter_next_page(spark, sample_dir))
 
 
-def test_copies_of_one_row_spread_over_tasks_when_nothing_is_broadcast(spark, make_feeds):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
+@pytest.fixture
+def session(spark):
+    """One that neither broadcasts nor splits partitions, so that only salts can spread a key."""
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    return plain
+
+
+def test_one_hospitals_rows_of_one_batch_spread_over_tasks(session, make_feeds):
+    feeds = Feeds(session, make_feeds(er_visits=[{}] * 900).folder)
+    located = with_region(feeds.read("er_visits"), feeds.read("hospitals"))
+    tasks = Counter(located.selectExpr("spark_partition_id()", "region").collect())
+    assert max(tasks.values()) < 450
+
+
+def test_copies_of_one_row_spread_over_tasks_when_nothing_is_broadcast(session, make_feeds):
     copies = [{"ingest_seq": 1, "source_record_id": "a"}] * 900
     feeds = Feeds(session, make_feeds(er_visits=copies).folder)
     lookup = KeyLookup(feeds, hospital_keys(feeds.read("hospitals")))

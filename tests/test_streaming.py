@@ -10,8 +10,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, feed_table
-from tests.compare import rows_of
-from wardcast.plans.marts import ER_WAITS
+from tests.compare import assert_same_rows, rows_of
+from wardcast.cli import STREAMS
+from wardcast.plans import mart_build, marts
+from wardcast.plans.backfill import backfill
+from wardcast.plans.mart_refresh import LIVE_ER_WAITS
+from wardcast.plans.repairs import replay_dead_letters
+from wardcast.plans.staging import FactStaging
+from wardcast.sources.feeds import BUNDLE, FACT_FEEDS
 from wardcast.streaming import figures, ingest, runner
 
 
@@ -50,6 +56,63 @@ def test_a_batch_counts_once_wherever_the_stream_stops(deliver, warehouse):
     assert rows_of(warehouse.read(ingest.LATEST_FORECASTS), "yhat", "version_count") == [(1.0, 2)]
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_every_stream_resumes_after_a_stop_just_past_publishing(
+    warehouse, make_feeds, tmp_path, monkeypatch, name
+):
+    forecast = {"forecast_ts": at(5), "predicted_at": at(0), "yhat": 1.0}
+    rows = dict.fromkeys(FACT_FEEDS, [{"beds_occupied": 20}, {"arrival_ts": at(60)}])
+    feeds, inbox = make_feeds(**rows, forecast_predictions=[forecast]), str(tmp_path / "inbox")
+    job, publish = STREAMS[name](feeds), warehouse._publish
+    (feeds.bundled() if job.feed == BUNDLE else feeds.read(job.feed)).write.parquet(inbox)
+
+    def publish_then_stop(change):
+        publish(change)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(warehouse, "_publish", publish_then_stop)
+        runner.catch_up(job, inbox, warehouse)
+    published = {table: warehouse.folders(table) for table in warehouse.tables()}
+    runner.catch_up(job, inbox, warehouse)
+    if name == "closed-hours":
+        assert warehouse.tables() == [figures.CLOSED_HOURS]
+        assert rows_of(warehouse.read(figures.CLOSED_HOURS), "visit_count") == [(1,)]
+    else:
+        assert published and published == {table: warehouse.folders(table) for table in published}
+
+
+def test_batch_jobs_streams_and_replays_agree_in_one_warehouse(deliver, warehouse, make_feeds):
+    def batch(number, hour, *rows):
+        own = [{"ingest_seq": n, "source_record_id": f"N{n}"} for n in range(number, number + 9)]
+        return [{"landed_at": at(hour), "temp_c": 1.5, **ids, **row} for ids, row in zip(own, rows)]
+
+    def happened(hour):
+        return dict.fromkeys(("admit_ts", "arrival_ts", "dispatch_ts"), at(hour))
+
+    history = batch(10, 0, happened(-900), *[{}] * 4, {"department_id": "ICU"})
+    feeds, now = make_feeds(**dict.fromkeys(FACT_FEEDS, history)), at(5)
+    backfill(feeds, warehouse, now)
+
+    news = batch(20, 1, {"beds_occupied": 19}) + batch(
+        30, 2, happened(-900) | {"wait_minutes": 90.0}
+    )
+    bundle = make_feeds(**dict.fromkeys(FACT_FEEDS, news)).bundled()
+    runner.replay(ingest.live_warehouse(feeds, now), bundle, warehouse, deliveries=1)
+    deliver(figures.er_wait_rolling(), {})
+    runner.replay(figures.ambulance_zone_hours(), feeds.read("dispatches").limit(1), warehouse, 1)
+    assert rows_of(warehouse.read(marts.ER_WAITS), "visit_count") == [(1,), (6,)]
+
+    replay_dead_letters(feeds, warehouse, now, include_late=True)
+    assert rows_of(warehouse.read(marts.ZONE_HOURS), "dispatch_count") == [(2,), (6,)]
+    kept_current = warehouse.snapshot()
+    for full_refresh in (False, True):
+        mart_build.build_marts(FactStaging(warehouse, now), None, warehouse, now, full_refresh)
+        for mart in filter(warehouse.has, marts.MARTS):
+            assert "decimal" not in str(kept_current.read(mart).dtypes)
+            assert_same_rows(kept_current.read(mart).collect(), warehouse.read(mart).collect())
+
+
 def test_a_batch_is_redone_when_another_job_gets_in_first(deliver, warehouse):
     job = ingest.admissions_dedupe()
 
@@ -76,7 +139,7 @@ def test_a_latecomer_restates_the_averages_after_it(deliver, warehouse):
     job = figures.er_wait_rolling()
     deliver(job, *[{"arrival_ts": at(hour), "wait_minutes": 10.0} for hour in (-2000, 0, 2000)])
     deliver(job, {"source_record_id": "late", "wait_minutes": 130.0})
-    assert rows_of(warehouse.read(ER_WAITS), "hour_bucket", "wait_7d_rolling_avg") == [
+    assert rows_of(warehouse.read(LIVE_ER_WAITS), "hour_bucket", "wait_7d_rolling_avg") == [
         (at(-2000), 10.0),
         (at(0), 40.0),
         (at(2000), 30.0),

@@ -17,18 +17,13 @@ from wardcast.domain import (
 from wardcast.functions.clock import hours_between, moment, since
 from wardcast.functions.measures import accuracy_metrics, percentage_error
 from wardcast.operators.joins import salted_join
-from wardcast.plans.marts import (
-    HourlyMarts,
-    in_forecast_period,
-    latest_predictions,
-    occupancy_actuals,
-)
+from wardcast.plans.marts import Marts, in_forecast_period, latest_predictions, occupancy_actuals
 from wardcast.session import union_all
 
 DRIFT_WINDOW = timedelta(days=7)
 
 
-def realised_forecasts(marts: HourlyMarts, predictions: DataFrame, as_of: datetime) -> DataFrame:
+def realised_forecasts(marts: Marts, predictions: DataFrame, as_of: datetime) -> DataFrame:
     """The latest forecast for each past hour that has an ``actual``.
 
     A zone without a row in the mart had no calls. A hospital without one has no known outcome.
@@ -42,7 +37,7 @@ def realised_forecasts(marts: HourlyMarts, predictions: DataFrame, as_of: dateti
 
     outcomes = {
         OCCUPANCY_MODEL: occupancy_actuals(marts.occupancy(), due),
-        WAIT_MODEL: hourly(marts.er_waits(), "hospital_id", "avg_wait_minutes"),
+        WAIT_MODEL: hourly(marts.wait_hours(), "hospital_id", "avg_wait_minutes"),
         AMBULANCE_MODEL: hourly(marts.zone_hours(), "zone", "dispatch_count"),
     }
     actuals = union_all(
@@ -57,7 +52,7 @@ def realised_forecasts(marts: HourlyMarts, predictions: DataFrame, as_of: dateti
     )
 
 
-def accuracy(marts: HourlyMarts, predictions: DataFrame, as_of: datetime) -> DataFrame:
+def accuracy(marts: Marts, predictions: DataFrame, as_of: datetime) -> DataFrame:
     """Error and interval coverage per model and entity."""
     return (
         realised_forecasts(marts, predictions, as_of)
@@ -71,7 +66,7 @@ def accuracy_by_lead(occupancy: DataFrame, predictions: DataFrame) -> DataFrame:
     forecasts = predictions.where(F.col("model_name") == OCCUPANCY_MODEL)
     actuals = occupancy_actuals(occupancy, forecasts)
     pairs = salted_join(
-        forecasts, actuals, ["entity", "forecast_ts"], "inner", spread_by="predicted_at", salts=2
+        forecasts, actuals, ["entity", "forecast_ts"], "inner", spread_by="predicted_at"
     )
     lead = F.floor(hours_between(F.col("predicted_at"), F.col("forecast_ts"))).cast("int")
     return pairs.groupBy(lead.alias("lead_hours")).agg(
@@ -80,12 +75,12 @@ def accuracy_by_lead(occupancy: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def drift(
-    marts: HourlyMarts, predictions: DataFrame, as_of: datetime, window: timedelta = DRIFT_WINDOW
+    marts: Marts, predictions: DataFrame, as_of: datetime, window: timedelta = DRIFT_WINDOW
 ) -> DataFrame:
     """Each model's recent percentage error over all entities, and whether it ``needs_retrain``."""
     recent = predictions.where(since("forecast_ts", as_of - window))
     return (
-        realised_forecasts(marts, recent, as_of)
+        realised_forecasts(marts.since(as_of - window), recent, as_of)
         .where("actual != 0")
         .groupBy("model_name")
         .agg(F.count("*").alias("pair_count"), F.avg(percentage_error()).alias("rolling_mape"))

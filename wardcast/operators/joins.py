@@ -9,25 +9,26 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.clock import month_start
 
-SALTS = 8
+FEWEST_SALTS, MOST_SALTS = 8, 256
+
+
+def salt_count(rows: DataFrame) -> int:
+    """How many tasks share a key: enough for one with a third of the rows to fill its cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(cores // 3, FEWEST_SALTS), MOST_SALTS)
 
 
 def salted_join(
-    rows: DataFrame,
-    members: DataFrame,
-    on: Sequence[str],
-    how: str,
-    *,
-    spread_by: str,
-    salts: int = SALTS,
+    rows: DataFrame, members: DataFrame, on: Sequence[str], how: str, *, spread_by: str
 ) -> DataFrame:
     """Join rows to members without sending all rows of a busy key to one task.
 
-    Spark broadcasts the members if their size allows. Otherwise each member is repeated ``salts``
-    times and a key's rows are dealt out by their ``spread_by`` column. The salt also keeps the
+    Spark broadcasts the members if their size allows. Otherwise each member is repeated once per
+    salt and a key's rows are dealt out by their ``spread_by`` column. The salt also keeps the
     join from sharing a shuffle with an aggregate next to it, which would stop adaptive execution
     from splitting a partition that is still too large.
     """
+    salts = salt_count(rows)
     dealt = rows.withColumn("_salt", _salt(spread_by, salts))
     repeated = members.withColumn("_salt", _every_salt(salts))
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
@@ -41,13 +42,15 @@ def _every_salt(salts: int) -> Column:
     return F.expr(f"explode(sequence(0, {salts - 1}))")
 
 
-def as_of_join(rows: DataFrame, states: DataFrame, key: str, time: str, value: str) -> DataFrame:
+def as_of_join(
+    rows: DataFrame, states: DataFrame, key: str, time: str, value: str, *, spread_by: str
+) -> DataFrame:
     """Give each row the value of its key's latest state at or before its time, else null.
 
     ``states`` has one row per key and time, with a non-null value. A row is compared with its
     key's present state and with the past states of its own month, not with the whole history.
     """
-    timeline = Window.partitionBy(key).orderBy(time)
+    timeline, salts = Window.partitionBy(key).orderBy(time), salt_count(rows)
     periods = (
         states.withColumn("_before", F.lag(value).over(timeline))
         .where(~F.col(value).eqNullSafe(F.col("_before")))
@@ -65,12 +68,13 @@ def as_of_join(rows: DataFrame, states: DataFrame, key: str, time: str, value: s
     past = (
         periods.where("_until IS NOT NULL")
         .withColumn("_month", F.explode(months))
-        .withColumn("_salt", _every_salt(SALTS))
+        .withColumn("_salt", _every_salt(salts))
     )
-    same_bucket = (month_start(time) == F.col("_month")) & (_salt(time, SALTS) == F.col("_salt"))
+    same_salt = _salt(spread_by, salts) == F.col("_salt")
+    same_bucket = (month_start(time) == F.col("_month")) & same_salt
     in_period = F.expr(f"{key} = _key AND {time} >= _from AND {time} < _until")
     return (
-        salted_join(rows, present, [key], "left", spread_by=time)
+        salted_join(rows, present, [key], "left", spread_by=spread_by)
         .join(past, same_bucket & in_period, "left")
         .selectExpr(*rows.columns, f"IF({time} >= _since, _present, _value) AS {value}")
     )

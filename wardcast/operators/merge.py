@@ -3,31 +3,55 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.functions.clock import moment, month_start
+from wardcast.functions.clock import moment, month_start, since
 from wardcast.operators.joins import salted_join
-from wardcast.session import cached
+from wardcast.session import cached, union_all
+from wardcast.sources.feeds import row_spread
 from wardcast.sources.warehouse import Change, Table, Tables
 
+# How far behind its bookmark a consumer looks again for rows that were still being written.
+OVERLAP = timedelta(hours=2)
+
 
 def unread(change: Change, consumer: str, feed: DataFrame) -> DataFrame | None:
-    """The batches that landed since the consumer's last change, or None if it has seen them all.
+    """The rows that the consumer has not seen, or None if it has seen them all.
 
-    The consumer's bookmark moves with the change, so a job that fails reads the batches again.
+    They include the rest of a batch that was read while it was still landing: any row further on in
+    the landing log than all seen so far, and any unseen one that landed inside the overlap. The
+    consumer's progress moves with the change, so a job that fails reads the same rows again.
     """
-    bookmark = change.bookmark(consumer)
-    if bookmark is not None:
-        feed = feed.where(F.col("landed_at") > moment(datetime.fromisoformat(bookmark)))
-    newest = feed.agg(F.max("landed_at")).first()[0]
+    position, seen = f"{consumer}/ingest_seq", Table("ops", f"{consumer}_seen", ("ingest_seq",))
+    bookmark, fresh, known = change.bookmark(consumer), feed, []
+    mark = None if bookmark is None else datetime.fromisoformat(bookmark)
+    if mark is not None:
+        fresh = newer = feed.where(F.col("landed_at") > moment(mark))
+    if change.has(seen):
+        known, is_further_on = [change.read(seen)], F.col("ingest_seq") > change.bookmark(position)
+        recent = feed.where(since("landed_at", _overlap_start(mark)) | is_further_on)
+        fresh = salted_join(recent, *known, seen.key, "left_anti", spread_by=row_spread(feed))
+
+    span = fresh.agg(F.min("landed_at"), F.max("landed_at"), F.max("ingest_seq"))
+    oldest, newest, last = span.first()
     if newest is None:
         # A first run goes ahead without rows, so that it leaves empty tables and not none.
-        return feed if bookmark is None else None
+        return feed if mark is None else None
+    if known:
+        fresh = newer if oldest > mark else fresh.select(*feed.columns)
+        newest, last = max(newest, mark), max(last, change.bookmark(position))
     change.set_bookmark(consumer, newest.isoformat())
-    return feed
+    change.set_bookmark(position, last)
+    read = union_all([fresh.select("ingest_seq", "landed_at"), *known])
+    change.replace(seen, read.where(since("landed_at", _overlap_start(newest))).distinct())
+    return fresh
+
+
+def _overlap_start(mark: datetime) -> datetime:
+    return mark - min(OVERLAP, mark - datetime.min)
 
 
 def touched_months(table: Table, rows: DataFrame) -> list[str] | None:
@@ -74,15 +98,14 @@ def insert_new(
     return change.append(table, not_stored(change, table, rows, earliest))
 
 
-def upsert(change: Change, table: Table, rows: DataFrame) -> None:
-    """Store the rows, one per key, in the place of any stored rows with the same key."""
+def upsert(change: Change, table: Table, rows: DataFrame) -> DataFrame:
+    """Store the rows, one per key, in the place of any with the same key; return their months."""
     if not change.has(table):
-        change.append(table, rows)
-        return
+        return change.append(table, rows)
     with cached(rows):
         months = touched_months(table, rows)
         kept = change.read(table, months).join(rows, list(table.key), "left_anti")
-        change.replace(table, rows.unionByName(kept), months)
+        return change.replace(table, rows.unionByName(kept), months)
 
 
 def merge(

@@ -48,7 +48,7 @@ def with_region(rows: DataFrame, hospitals: DataFrame) -> DataFrame:
     )
     in_force = F.max("report").over(timeline(["hospital_id"], "landed_at"))
     regions = reports.select("hospital_id", "landed_at", in_force["region"].alias("region"))
-    return as_of_join(rows, regions, "hospital_id", "landed_at", "region")
+    return as_of_join(rows, regions, "hospital_id", "landed_at", "region", spread_by="ingest_seq")
 
 
 def visible_facts(

@@ -21,18 +21,18 @@ CAPACITY_HOURS, SPIKE_HOURS, SURGE_HOURS, DRIFT_HOURS, RESPONSE_HOURS = 1, 2, 4,
 def sweep(marts: Marts, predictions: DataFrame, run_time: datetime) -> DataFrame:
     """One row per rule with the ``observed`` figure, its ``threshold`` and whether it ``fired``."""
 
-    def recent(rows: DataFrame, time: str, hours: int) -> DataFrame:
-        return rows.where(since(time, run_time - timedelta(hours=hours)))
+    def ago(hours: int) -> datetime:
+        return run_time - timedelta(hours=hours)
 
     rate = F.col("occupancy_rate")
     observations = [
         _observe(
-            recent(marts.occupancy(), "snapshot_ts", CAPACITY_HOURS),
+            marts.since(ago(CAPACITY_HOURS)).occupancy(),
             ("capacity_breach", F.count_if(rate >= domain.CAPACITY_BREACH), 0),
             ("critical_capacity", F.count_if(rate >= domain.CAPACITY_CRITICAL), 0),
         ),
         _observe(
-            recent(marts.er_waits(), "hour_bucket", SPIKE_HOURS),
+            marts.since(ago(SPIKE_HOURS)).er_waits(),
             ("er_wait_spike", F.max(_spike_ratio()), domain.WAIT_SPIKE_RATIO),
         ),
         _observe(
@@ -40,11 +40,11 @@ def sweep(marts: Marts, predictions: DataFrame, run_time: datetime) -> DataFrame
             ("predicted_surge", F.max("max_yhat_upper"), domain.SURGE_OCCUPANCY),
         ),
         _observe(
-            recent(marts.forecast_vs_actual(), "forecast_ts", DRIFT_HOURS),
+            marts.forecast_vs_actual().where(since("forecast_ts", ago(DRIFT_HOURS))),
             ("forecast_drift", F.avg("ape"), domain.DRIFT_MAPE),
         ),
         _observe(
-            recent(marts.zone_hours(), "hour_bucket", RESPONSE_HOURS),
+            marts.since(ago(RESPONSE_HOURS)).zone_hours(),
             ("response_degradation", F.max("p90_response_minutes"), domain.SLOW_RESPONSE_MINUTES),
         ),
     ]

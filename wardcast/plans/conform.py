@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -15,26 +17,32 @@ from wardcast.operators.constraints import satisfies
 from wardcast.operators.history import track_versions
 from wardcast.operators.joins import salted_join
 from wardcast.operators.merge import unread
-from wardcast.plans.dimensions import DIAGNOSES, HOSPITALS, PATIENTS, Dimension, surrogate_key
+from wardcast.plans.dimensions import DIAGNOSES, HOSPITALS, PATIENTS, surrogate_key
 from wardcast.plans.facts import KEY_OF, Fact
+from wardcast.session import cached, in_parallel, union_all
 from wardcast.sources.feeds import Feeds, row_spread
 from wardcast.sources.warehouse import Change, Table
 
 DEFAULT_LOOKBACK = timedelta(hours=2)
 
-HOSPITAL_KEYS = Table("warehouse", "hospital_keys", ("hospital_id",))
+HOSPITAL_KEYS = Table("ops", "known_hospitals", ("hospital_id",))
+KNOWN_PATIENTS = Table("ops", "known_patients", (PATIENTS.natural_id,))
 
 
-def hospital_keys(hospitals: DataFrame) -> DataFrame:
-    """Every hospital id with the key of its current version, or a stand-in if it has none."""
-    versions = track_versions(None, HOSPITALS.valid(hospitals), "hospital_id", HOSPITALS.attributes)
-    newest = (
-        versions.select("hospital_id", "valid_from")
-        .unionByName(hospitals.select("hospital_id"), allowMissingColumns=True)
-        .groupBy("hospital_id")
-        .agg(F.max("valid_from").alias("valid_from"))
+def hospital_keys(extracts: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Every hospital id with its current version and that version's key, or else a stand-in key.
+
+    An earlier result may be given as ``known``, and then only the extracts since are needed.
+    """
+    ids, opened = extracts.select("hospital_id"), None
+    if known is not None:
+        ids, opened = ids.union(known.select("hospital_id")), known.where("is_current")
+    versions = track_versions(
+        opened, HOSPITALS.valid(extracts), "hospital_id", HOSPITALS.attributes
+    )
+    return HOSPITALS.with_key(
+        ids.distinct().join(versions.where("is_current"), "hospital_id", "left")
     )
-    return HOSPITALS.with_key(newest).drop("valid_from")
 
 
 @dataclass(frozen=True)
@@ -42,42 +50,77 @@ class KeyLookup:
     """The keys of all ids that occur in the dimension feeds.
 
     An id counts even if its only rows are invalid, so that a typo in a registration doesn't turn
-    away the patient's visits.
+    away the patient's visits. Without a table of ``patients``, their feed is read.
     """
 
     feeds: Feeds
     hospitals: DataFrame
+    patients: DataFrame | None = None
+    unknown_patients: DataFrame | None = None
 
     @classmethod
-    def maintained(cls, change: Change, feeds: Feeds) -> KeyLookup:
-        """A lookup whose hospital keys are stored, and worked out anew only after an extract."""
-        extracts = feeds.read(HOSPITALS.feed)
-        if unread(change, HOSPITAL_KEYS.name, extracts) is not None:
-            change.replace(HOSPITAL_KEYS, hospital_keys(extracts))
-        return cls(feeds, change.read(HOSPITAL_KEYS))
+    def maintained(cls, change: Change, feeds: Feeds, facts: Iterable[Fact]) -> KeyLookup:
+        """A lookup for these facts whose ids are stored, and extended from new extracts alone."""
+
+        def hospitals() -> DataFrame:
+            extracts = unread(change, HOSPITAL_KEYS.name, feeds.read(HOSPITALS.feed))
+            if extracts is not None:
+                known = change.read(HOSPITAL_KEYS) if change.has(HOSPITAL_KEYS) else None
+                change.replace(HOSPITAL_KEYS, hospital_keys(extracts, known))
+            return change.read(HOSPITAL_KEYS)
+
+        def patients() -> DataFrame | None:
+            if not any(PATIENTS.natural_id in fact.required_ids for fact in facts):
+                return None
+            registered = unread(change, KNOWN_PATIENTS.name, feeds.read(PATIENTS.feed))
+            if registered is not None:
+                change.append(KNOWN_PATIENTS, registered.select(*KNOWN_PATIENTS.key).distinct())
+            return change.read(KNOWN_PATIENTS)
+
+        return cls(feeds, *in_parallel(change.spark, [hospitals, patients]))
+
+    @contextmanager
+    def prepared_for(self, batches: Iterable[DataFrame]) -> Iterator[KeyLookup]:
+        """A lookup for just these rows, which has searched the patients once for all of them."""
+        patient = PATIENTS.natural_id
+        named = [rows.select(patient) for rows in batches if patient in rows.columns]
+        if not named:
+            yield self
+            return
+        with cached(union_all(named).distinct()) as ids, cached(self._unknown(ids)) as unknown:
+            yield replace(self, unknown_patients=unknown)
 
     def resolve(self, rows: DataFrame) -> DataFrame:
         """Add a key for each id column that the rows have; null where the id is unknown."""
         look_up = partial(salted_join, how="left", spread_by=row_spread(rows))
-        keyed = look_up(rows, self.hospitals, ["hospital_id"])
+        keyed = look_up(rows, self.hospitals.select("hospital_id", "hospital_key"), ["hospital_id"])
         if "department_id" in rows.columns:
             is_listed = F.col("department_id").isin(*DEPARTMENT_IDS)
             key = F.when(is_listed, surrogate_key("department_id"))
             keyed = keyed.withColumn("department_key", key)
         if "icd10_code" in rows.columns:
-            keyed = look_up(keyed, DIAGNOSES.with_key(self._ids(DIAGNOSES)), ["icd10_code"])
+            codes = self.feeds.read(DIAGNOSES.feed).select("icd10_code").distinct()
+            keyed = look_up(keyed, DIAGNOSES.with_key(codes), ["icd10_code"])
         if PATIENTS.natural_id in rows.columns:
             # Patients are too many to broadcast or salt, but the unknown ids in the rows are few.
-            patient, registered = PATIENTS.natural_id, self._ids(PATIENTS)
-            unknown = rows.select(patient).distinct().join(registered, patient, "left_anti")
+            patient, unknown = PATIENTS.natural_id, self.unknown_patients
+            if unknown is None:
+                unknown = self._unknown(rows.select(patient).distinct())
             keyed = look_up(keyed, unknown.withColumn("_is_unknown", F.lit(True)), [patient])
             is_known = F.col(patient).isNotNull() & F.col("_is_unknown").isNull()
             keyed = keyed.withColumn("patient_key", F.when(is_known, surrogate_key(patient)))
         keys = [key for natural_id, key in KEY_OF.items() if natural_id in rows.columns]
         return keyed.select(*rows.columns, *keys)
 
-    def _ids(self, dimension: Dimension) -> DataFrame:
-        return self.feeds.read(dimension.feed).select(dimension.natural_id).distinct()
+    def _unknown(self, ids: DataFrame) -> DataFrame:
+        """Those of the distinct patient ids that were never registered.
+
+        The population is filtered by the ids first. Where Spark can broadcast those, as in an
+        hourly run, the population is only scanned and never shuffled.
+        """
+        population = self.feeds.read(PATIENTS.feed) if self.patients is None else self.patients
+        found = population.join(ids, PATIENTS.natural_id, "left_semi")
+        return ids.join(found, PATIENTS.natural_id, "left_anti")
 
 
 def conform_recent(

@@ -177,14 +177,13 @@ def refresh_staff(change: Change, feeds: Feeds, actor: str = DEFAULT_ACTOR) -> N
     if not feeds.has(STAFF.feed):
         log.info("no staff feed in %s; the staff dimension is left as it is", feeds.folder)
         return
-    audited_through = change.bookmark(STAFF.table.name)
+    audited = _stored(change, STAFF)
     versions = _refresh_versions(change, feeds, STAFF)
     if versions is None:
         return
     writes = audit.version_writes(versions, STAFF.natural_id)
-    if audited_through is not None:
-        last_audited = moment(datetime.fromisoformat(audited_through))
-        writes = writes.where(F.col("occurred_at") > last_audited)
+    if audited is not None:
+        writes = writes.subtract(audit.version_writes(audited, STAFF.natural_id))
     audit.record(change, STAFF.table, writes, actor)
 
 

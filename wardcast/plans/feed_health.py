@@ -1,39 +1,22 @@
-"""Reports on the raw feeds themselves: freshness, repeated ids and broken references."""
+"""Reports on the raw feeds themselves: repeated ids and broken references."""
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.domain import DEPARTMENT_IDS
-from wardcast.functions.clock import hours_between, moment, month_start
+from wardcast.functions.clock import month_start
 from wardcast.operators.joins import salted_join
 from wardcast.plans.dimensions import DIAGNOSES, HOSPITALS, PATIENTS
 from wardcast.plans.facts import KEY_OF
 from wardcast.session import literal_rows, union_all
-from wardcast.sources.feeds import EVENT_FEEDS, EVENT_TIME, FACT_FEEDS, ROW_INDEX, Feeds
-
-WARN_AFTER_HOURS, ERROR_AFTER_HOURS = 2, 6
+from wardcast.sources.feeds import EVENT_FEEDS, FACT_FEEDS, ROW_INDEX, Feeds
 
 # 2**19 registers estimate a count with a standard error of 0.14%, in at most 256 kB.
 _LOG2_REGISTERS = 19
 
 
-def freshness(feeds: Feeds, as_of: datetime) -> DataFrame:
-    """The age of each fact feed's newest event, graded pass, warn or error."""
-    newest = union_all(
-        feeds.read(feed).selectExpr(
-            f"'{feed}' AS feed", "count(*) AS row_count", f"max({time}) AS newest_ts"
-        )
-        for feed, time in EVENT_TIME.items()
-    )
-    age = hours_between(F.col("newest_ts"), moment(as_of))
-    status = F.when(age <= WARN_AFTER_HOURS, "pass").when(age <= ERROR_AFTER_HOURS, "warn")
-    return newest.withColumns({"age_hours": age, "status": status.otherwise("error")})
-
-
 def duplicate_records(feeds: Feeds) -> DataFrame:
     """Record ids that occur more than once, with what tells retries from redeliveries."""
     record = ["feed", "source_record_id"]

@@ -100,6 +100,14 @@ def batch_verdicts(results: DataFrame) -> DataFrame:
     return results.groupBy("landed_at").agg(F.bool_and("success").alias("may_load"))
 
 
+def clear_batches(change: Change, arrivals: Mapping[str, DataFrame]) -> DataFrame:
+    """Validate arriving rows, and judge their batches by these and all earlier results."""
+    if not change.has(VALIDATION_RESULTS):
+        return batch_verdicts(check_batches(change, arrivals))
+    failed_before = change.read(VALIDATION_RESULTS).where("NOT success")
+    return batch_verdicts(check_batches(change, arrivals).unionByName(failed_before))
+
+
 def validate_feed(feeds: Feeds, warehouse: Warehouse, feed: str) -> GateReport:
     """Run the gate over every batch of a feed without loading anything."""
     with warehouse.change() as change:

@@ -9,6 +9,7 @@ restart neither loses nor doubles anything.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -16,7 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.functions.clock import utc_now
+from wardcast.functions.clock import moment, utc_now
 from wardcast.operators.constraints import failing_columns, satisfies, violates
 from wardcast.operators.dedupe import first_per_key, last_per_key
 from wardcast.operators.joins import salted_join
@@ -26,8 +27,9 @@ from wardcast.plans.conform import KeyLookup
 from wardcast.plans.facts import FACTS, Fact
 from wardcast.session import cached, in_parallel, union_all
 from wardcast.sources.feeds import FACT_FEEDS, ROW_INDEX, Feeds, row_spread, with_row_index
-from wardcast.sources.warehouse import Change, Table, Warehouse
+from wardcast.sources.warehouse import Change, Table, Tables, Warehouse
 
+# One entry for each run that saw rows of a batch; ``batch_ledger`` adds them up.
 LOAD_LEDGER = Table("ops", "load_ledger", ("feed", "landed_at"))
 
 # What can become of a row. It counts under the first that applies.
@@ -49,38 +51,64 @@ def load_landed(
     staging.register_views(warehouse, run_time or utc_now())
 
 
+def batch_ledger(tables: Tables) -> DataFrame:
+    """What became of each batch's rows, however many runs it took to land."""
+    counts = [F.sum(name).alias(name) for name in ("received", *OUTCOMES)]
+    entries = tables.read(LOAD_LEDGER).groupBy(*LOAD_LEDGER.key)
+    return entries.agg(*counts, F.max("newest_inserted").alias("newest_inserted"))
+
+
 def new_arrivals(change: Change, feeds: Feeds, facts: Sequence[Fact]) -> dict[Fact, DataFrame]:
-    """The batches that no earlier load has seen, for the facts that have any."""
-    probes = [partial(unread, change, fact.table.name, feeds.read(fact.feed)) for fact in facts]
+    """The rows that no earlier load has seen, for the facts that have any."""
+    probes = [
+        partial(unread, change, fact.table.name, with_row_index(feeds.read(fact.feed)))
+        for fact in facts
+    ]
     news = zip(facts, in_parallel(feeds.spark, probes), strict=True)
-    return {fact: with_row_index(rows) for fact, rows in news if rows is not None}
+    return {fact: rows for fact, rows in news if rows is not None}
 
 
 def load_batches(
-    change: Change, arrivals: Mapping[Fact, DataFrame], dimensions: Feeds, *, gated: bool
-) -> None:
-    """Load whole batches that are newer than any loaded before.
+    change: Change,
+    arrivals: Mapping[Fact, DataFrame],
+    dimensions: Feeds,
+    *,
+    gated: bool,
+    one_batch_at: datetime | None = None,
+) -> dict[Fact, DataFrame]:
+    """Load rows that no load has seen before, and return the keys that each fact table gained.
 
     A gated load validates the batches first, and records in the ledger what became of their rows.
+    The rest of a batch is validated on its own, and blocked too if an earlier part was. With
+    ``one_batch_at``, all rows are judged as one batch of that time but keep their own
+    ``landed_at``.
     """
     if not arrivals:
-        return
+        return {}
     by_feed = {fact.feed: rows for fact, rows in arrivals.items()}
-    verdicts, lookup, starts = in_parallel(
-        change.spark,
-        [
-            lambda: gate.batch_verdicts(gate.check_batches(change, by_feed)) if gated else None,
-            lambda: KeyLookup.maintained(change, dimensions),
-            lambda: high_water.stored_marks(change),
-        ],
-    )
-    loads = [
-        partial(_FeedLoad(change, fact, starts[fact.feed]).run, rows, lookup, verdicts)
-        for fact, rows in arrivals.items()
-    ]
-    marks = [batches for batches in in_parallel(change.spark, loads) if batches is not None]
-    if marks:
-        high_water.advance_marks(change, union_all(marks))
+    with ExitStack() as caches:
+
+        def prepare() -> KeyLookup:
+            stored = KeyLookup.maintained(change, dimensions, arrivals)
+            return caches.enter_context(stored.prepared_for(arrivals.values()))
+
+        verdicts, lookup, starts = in_parallel(
+            change.spark,
+            [
+                lambda: gate.clear_batches(change, by_feed) if gated else None,
+                prepare,
+                lambda: high_water.stored_marks(change),
+            ],
+        )
+
+        def load(fact: Fact) -> tuple[DataFrame, DataFrame | None]:
+            own = _FeedLoad(change, fact, starts[fact.feed], one_batch_at)
+            return own.run(arrivals[fact], lookup, verdicts)
+
+        added, marks = zip(*in_parallel(change.spark, [partial(load, fact) for fact in arrivals]))
+    if moved := [batches for batches in marks if batches is not None]:
+        high_water.advance_marks(change, union_all(moved))
+    return dict(zip(arrivals, added, strict=True))
 
 
 @dataclass(frozen=True)
@@ -90,26 +118,29 @@ class _FeedLoad:
     change: Change
     fact: Fact
     start: datetime
+    one_batch_at: datetime | None
 
     def run(
         self, raw: DataFrame, lookup: KeyLookup, verdicts: DataFrame | None
-    ) -> DataFrame | None:
-        """Store the facts and dead letters. Returns the batches' marks, if the feed keeps any."""
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """Store the facts and dead letters. Returns the new facts and any marks of the batches."""
         with cached(_with_clearance(lookup.resolve(raw), verdicts)) as rows:
             marks = self._record_marks(rows) if self.fact.is_event else None
             judged = self._with_outcome(rows, marks)
 
-            def store() -> None:
+            def store() -> DataFrame:
                 accepted = judged.where("outcome = 'accepted'").drop("outcome")
                 added = self._insert(accepted) if self.fact.is_event else self._upsert(accepted)
                 if verdicts is not None:
                     self._account(judged, added)
+                return added
 
             quarantine = partial(self._quarantine, judged, raw.drop(ROW_INDEX).columns)
-            in_parallel(self.change.spark, [store, quarantine])
-            return marks
+            return in_parallel(self.change.spark, [store, quarantine])[0], marks
 
     def _record_marks(self, rows: DataFrame) -> DataFrame:
+        if self.one_batch_at is not None:
+            rows = rows.withColumn("landed_at", moment(self.one_batch_at))
         moves_mark = F.col("may_load") & satisfies(self.fact.references)
         counted_time = F.when(moves_mark, F.col(self.fact.event_time))
         marks = high_water.batch_marks(rows, counted_time, self.start)
@@ -118,7 +149,10 @@ class _FeedLoad:
     def _with_outcome(self, rows: DataFrame, marks: DataFrame | None) -> DataFrame:
         is_late = F.lit(False)
         if marks is not None:
-            rows = high_water.with_marks(rows, marks.drop("feed"))
+            if self.one_batch_at is None:
+                rows = high_water.with_marks(rows, marks.drop("feed"))
+            else:
+                rows = rows.withColumn("mark_before", moment(self.start))
             is_late = F.col(self.fact.event_time) < high_water.cutoff()
         outcome = (
             F.when(~F.col("may_load"), "blocked")
@@ -133,7 +167,8 @@ class _FeedLoad:
     def _insert(self, accepted: DataFrame) -> DataFrame:
         """Store each new key's first delivery, and return those rows."""
         table = self.fact.table
-        firsts = first_per_key(accepted, table.key, "landed_at", "ingest_seq", packed=True)
+        batch = ["landed_at"] if self.one_batch_at is None else []
+        firsts = first_per_key(accepted, table.key, *batch, "ingest_seq", packed=True)
         # Anything older than this was late, so older facts need not be looked at.
         earliest = self.start - high_water.GRACE
         return insert_new(self.change, table, self.fact.to_stored(firsts), earliest)
@@ -166,14 +201,15 @@ class _FeedLoad:
         self.change.append(dead_letters.QUEUE, letters)
 
     def _account(self, judged: DataFrame, added: DataFrame) -> None:
-        entries = judged.select("landed_at", "outcome").union(
-            added.selectExpr("landed_at", "'inserted'")
+        entries = judged.selectExpr("landed_at", "outcome", "NULL AS event_ts").union(
+            added.selectExpr("landed_at", "'inserted'", self.fact.event_time)
         )
         counts = {outcome: f"count_if(outcome = '{outcome}')" for outcome in OUTCOMES}
         counts["repeated"] = f"count_if(outcome = 'accepted') - {counts['inserted']}"
         ledger = entries.groupBy(F.lit(self.fact.feed).alias("feed"), "landed_at").agg(
             F.expr("count_if(outcome != 'inserted') AS received"),
             *[F.expr(f"{count} AS {outcome}") for outcome, count in counts.items()],
+            F.max("event_ts").alias("newest_inserted"),
         )
         self.change.append(LOAD_LEDGER, ledger)
 

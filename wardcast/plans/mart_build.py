@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -63,6 +64,24 @@ def store_marts(change: Change, staging: Staging, predictions: DataFrame | None
             compared = marts.forecast_vs_actual(change.read(marts.OCCUPANCY), predictions)
             change.replace(marts.FORECAST_VS_ACTUAL, compared)
 
+    in_parallel(
+        change.spark, [occupancy_then_forecasts, lambda: store_event_marts(change, staging)]
+    )
+
+
+def store_hourly_marts(change: Change, staging: Staging) -> None:
+    """Refresh the three marts that models learn from."""
+    refreshes = (
+        mart_refresh.refresh_occupancy,
+        mart_refresh.refresh_er_waits,
+        mart_refresh.refresh_zone_hours,
+    )
+    in_parallel(change.spark, [partial(refresh, change, staging) for refresh in refreshes])
+
+
+def store_event_marts(change: Change, staging: Staging) -> None:
+    """Refresh the marts of visits, calls and admissions."""
+
     def admissions() -> None:
         monthly = marts.admissions_by_diagnosis(staging.stays(), staging.diagnoses())
         change.replace(marts.ADMISSIONS_BY_DIAGNOSIS, monthly)
@@ -70,7 +89,6 @@ def store_marts(change: Change, staging: Staging, predictions: DataFrame | None
     in_parallel(
         change.spark,
         [
-            occupancy_then_forecasts,
             lambda: mart_refresh.refresh_er_waits(change, staging),
             lambda: mart_refresh.refresh_zone_hours(change, staging),
             admissions,

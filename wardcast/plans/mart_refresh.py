@@ -1,33 +1,40 @@
 """Keeping the hourly marts current without rebuilding them.
 
 A ``refresh_`` function builds a missing mart in full, and otherwise recomputes a lookback from the
-newest stored hour. A ``restate_`` function recomputes exactly the hours that given rows fall in,
+newest stored hour. Restating recomputes exactly the hours that given rows fall in,
 however old. Either way rows are replaced by key, and months without such rows stay untouched.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.domain import CALENDAR_START, GRACE_HOURS
-from wardcast.functions.clock import hour_floor, moment, since
+from wardcast.functions.clock import hour_floor, moment, month_start
 from wardcast.operators.joins import salted_join
-from wardcast.operators.merge import touched_months, upsert
+from wardcast.operators.merge import insert_new, touched_months, upsert
+from wardcast.operators.series import timeline
 from wardcast.plans import marts
-from wardcast.plans.marts import ER_WAITS, OCCUPANCY, ROLLING_HOURS, ZONE_HOURS
-from wardcast.plans.staging import Staging
-from wardcast.session import cached
+from wardcast.plans.facts import ADMISSIONS, DISPATCHES, ER_VISITS, UTILIZATION, Fact
+from wardcast.plans.marts import ADMISSIONS_BY_DIAGNOSIS, ER_WAITS, OCCUPANCY, ZONE_HOURS
+from wardcast.plans.staging import FactStaging, Staging, stage_stays, stage_visits
+from wardcast.session import cached, in_parallel
 from wardcast.sources.warehouse import Change, Table, Tables
 
 LOOKBACK = timedelta(hours=GRACE_HOURS)
 WAIT_LOOKBACK = timedelta(days=8)
 
-# The staged rows behind the marts that are restated, since a percentile can't be updated alone.
+# Jobs that count raw rows without the gate keep their own events and their own marts, so that they
+# never disturb the marts that are built from the facts.
 CALLS = Table("staging", "calls", ("source_record_id", "dispatch_ts"), "dispatch_ts")
 VISITS = Table("staging", "visits", ("source_record_id", "arrival_ts"), "arrival_ts")
+LIVE_ZONE_HOURS = Table("marts", "live_ambulance_zone_hour", ZONE_HOURS.key, "hour_bucket")
+LIVE_ER_WAITS = Table("marts", "live_er_wait_rolling", ER_WAITS.key, "hour_bucket")
 
 
 def refresh_occupancy(change: Change, staging: Staging) -> None:
@@ -47,13 +54,8 @@ def refresh_zone_hours(change: Change, staging: Staging) -> None:
 
 def refresh_er_waits(change: Change, staging: Staging) -> None:
     """Recompute the hours from the start of the lookback on, with full rolling windows."""
-    start = lookback_start(change, ER_WAITS, WAIT_LOOKBACK)
-    hours = marts.hourly_waits(staging.visits(start))
-    if start is None:
-        change.append(ER_WAITS, marts.with_rolling_wait(hours))
-    else:
-        earlier = change.read(ER_WAITS).where(~since("hour_bucket", start))
-        upsert(change, ER_WAITS, _continue_rolling(earlier, hours))
+    visits = staging.visits(lookback_start(change, ER_WAITS, WAIT_LOOKBACK))
+    _store_waits(change, ER_WAITS, marts.hourly_waits(visits))
 
 
 def lookback_start(tables: Tables, mart: Table, lookback: timedelta) -> datetime | None:
@@ -65,42 +67,132 @@ def lookback_start(tables: Tables, mart: Table, lookback: timedelta) -> datetime
     return (newest or CALENDAR_START) - lookback
 
 
-def restate_zone_hours(change: Change, added: DataFrame) -> None:
-    """Recompute the zone-hours of calls that were just added to ``CALLS``."""
-    affected = _sharing_hours(change, CALLS, added, "zone") if change.has(ZONE_HOURS) else added
-    upsert(change, ZONE_HOURS, marts.ambulance_zone_hour(affected))
+def restate_marts(change: Change, changed: Mapping[Fact, DataFrame], as_of: datetime) -> None:
+    """Bring the marts that have been built in line with facts that were just added or corrected."""
+    staging = FactStaging(change, as_of)
+    steps = {
+        ADMISSIONS: (ADMISSIONS_BY_DIAGNOSIS, partial(_restate_admissions, staging=staging)),
+        UTILIZATION: (OCCUPANCY, partial(_restate_occupancy, staging=staging)),
+        ER_VISITS: (ER_WAITS, _restate_er_waits),
+        DISPATCHES: (ZONE_HOURS, _restate_zone_hours),
+    }
+    due = [
+        partial(restate, change, changed[fact])
+        for fact, (mart, restate) in steps.items()
+        if fact in changed and change.has(mart)
+    ]
+    in_parallel(change.spark, due)
 
 
-def restate_er_waits(change: Change, added: DataFrame) -> None:
-    """Recompute the hours of visits just added to ``VISITS``, and the averages that follow them."""
-    if not change.has(ER_WAITS):
-        change.append(ER_WAITS, marts.er_wait_rolling(added))
-        return
-    starts = added.groupBy("hospital_id").agg(F.min(hour_floor("arrival_ts")).alias("start"))
-    stored = change.read(ER_WAITS).join(starts, "hospital_id")
-    with cached(marts.hourly_waits(_sharing_hours(change, VISITS, added, "hospital_id"))) as hours:
-        later = stored.where("hour_bucket >= start").join(hours, list(ER_WAITS.key), "left_anti")
-        recent = hours.unionByName(later.select(*hours.columns))
-        upsert(change, ER_WAITS, _continue_rolling(stored.where("hour_bucket < start"), recent))
+def add_live_calls(change: Change, calls: DataFrame) -> None:
+    """Store staged calls that are new, and restate their hours in ``LIVE_ZONE_HOURS``."""
+    _restate_zone_hours(change, insert_new(change, CALLS, calls), CALLS, LIVE_ZONE_HOURS)
+
+
+def add_live_visits(change: Change, visits: DataFrame) -> None:
+    """Store staged visits that are new, and restate their hours in ``LIVE_ER_WAITS``."""
+    _restate_er_waits(change, insert_new(change, VISITS, visits), VISITS, LIVE_ER_WAITS)
+
+
+def _restate_zone_hours(
+    change: Change, added: DataFrame, calls: Table = DISPATCHES.table, mart: Table = ZONE_HOURS
+) -> None:
+    """Recompute the zone-hours of rows that were just added to a table of calls."""
+    affected = _sharing_hours(change, calls, added, mart)
+    upsert(change, mart, marts.ambulance_zone_hour(affected))
+
+
+def _restate_er_waits(
+    change: Change, added: DataFrame, visits: Table = ER_VISITS.table, mart: Table = ER_WAITS
+) -> None:
+    """Recompute the hours of rows just added to a table of visits, and the averages over them."""
+    affected = _sharing_hours(change, visits, added, mart)
+    _store_waits(change, mart, marts.hourly_waits(stage_visits(affected)))
+
+
+def _restate_occupancy(change: Change, reported: DataFrame, staging: FactStaging) -> None:
+    """A snapshot that was corrected to zero beds leaves the mart."""
+    key = list(OCCUPANCY.key)
+    touched = reported.select(key).where(UTILIZATION.constraints["snapshot_ts"]).distinct()
+    months = touched_months(OCCUPANCY, touched)
+    facts = change.read(UTILIZATION.table, months).join(touched, key, "left_semi")
+    kept = change.read(OCCUPANCY, months).join(touched, key, "left_anti")
+    restated = marts.occupancy_hourly(staging.snapshots_of(facts))
+    change.replace(OCCUPANCY, restated.unionByName(kept), months)
 
 
-def _sharing_hours(tables: Tables, events: Table, added: DataFrame, entity: str) -> DataFrame:
-    """All stored events that share an entity and an hour with an added one."""
+def _restate_admissions(change: Change, added: DataFrame, staging: FactStaging) -> None:
+    if months := touched_months(ADMISSIONS.table, added):
+        stays = stage_stays(change.read(ADMISSIONS.table, months), staging.as_of)
+        kept = change.read(ADMISSIONS_BY_DIAGNOSIS).where(~F.col("month_start").isin(months))
+        restated = marts.admissions_by_diagnosis(stays, staging.diagnoses())
+        change.replace(ADMISSIONS_BY_DIAGNOSIS, restated.unionByName(kept))
+
+
+def _sharing_hours(tables: Tables, events: Table, added: DataFrame, mart: Table) -> DataFrame:
+    """All stored events that share a row of an hourly mart with an added one."""
+    if not tables.has(mart):
+        return tables.read(events)
     hour = hour_floor(events.month_of).alias("hour_bucket")
-    touched = added.select(entity, hour).distinct()
+    touched = added.select("*", hour).select(*mart.key).distinct()
     stored = tables.read(events, touched_months(events, added)).select("*", hour)
-    return salted_join(
-        stored, touched, touched.columns, "left_semi", spread_by="source_record_id", salts=2
-    ).drop("hour_bucket")
-
-
-def _continue_rolling(earlier: DataFrame, recent: DataFrame) -> DataFrame:
-    """The recent hours with rolling averages that reach back into each hospital's earlier ones."""
-    newest_first = Window.partitionBy("hospital_id").orderBy(F.desc("hour_bucket"))
-    context = (
-        earlier.select(*ER_WAITS.key, "avg_wait_minutes")
-        .withColumn("_rows_back", F.row_number().over(newest_first))
-        .where(F.col("_rows_back") < ROLLING_HOURS)
+    sharing = salted_join(stored, touched, mart.key, "left_semi", spread_by="source_record_id")
+    return sharing.drop("hour_bucket")
+
+
+def _store_waits(change: Change, mart: Table, hours: DataFrame) -> None:
+    """Put hourly figures into a wait mart, and recompute the rolling averages that include them.
+
+    A tally of each hospital's rows per month tells which months hold the rows before and after
+    that matter. No other month is read, and only those with a changed average are rewritten.
+    """
+    tally = Table("ops", f"{mart.name}_tally", ("hospital_id", "month"))
+    if not change.has(mart):
+        change.replace(tally, _tally(change.append(mart, marts.with_rolling_wait(hours))))
+        return
+    if not change.has(tally):
+        change.replace(tally, _tally(change.read(mart)))
+
+    series = timeline(["hospital_id"], "hour_bucket")
+    with cached(hours), cached(_months_in_reach(change.read(tally), hours)) as nearby:
+        months = [month.isoformat() for (month,) in nearby.select("month").distinct().collect()]
+        unchanged = (
+            change.read(mart, months)
+            .withColumn("month", month_start("hour_bucket"))
+            .join(nearby, list(tally.key), "left_semi")
+            .join(hours, list(mart.key), "left_anti")
+            .select(*hours.columns, F.lit(False).alias("is_new"))
+        )
+        last_new = F.max(F.when(F.col("is_new"), F.col("place"))).over(series)
+        restated = (
+            marts.with_rolling_wait(hours.withColumn("is_new", F.lit(True)).union(unchanged))
+            .withColumn("place", F.row_number().over(series))
+            .withColumn("rows_since", F.col("place") - last_new)
+            .where(F.col("rows_since") < marts.ROLLING_HOURS)
+            .drop("is_new", "place", "rows_since")
+        )
+        rewritten = upsert(change, mart, restated)
+    upsert(change, tally, _tally(rewritten))
+
+
+def _tally(hours: DataFrame) -> DataFrame:
+    return hours.groupBy("hospital_id", month_start("hour_bucket").alias("month")).count()
+
+
+def _months_in_reach(tally: DataFrame, hours: DataFrame) -> DataFrame:
+    """Each hospital's months that come within a rolling window's rows of its given hours."""
+    month = month_start("hour_bucket")
+    spans = hours.groupBy("hospital_id").agg(
+        F.min(month).alias("first"), F.max(month).alias("last")
+    )
+    in_order = timeline(["hospital_id"], "month")
+    later = in_order.rowsBetween(1, Window.unboundedFollowing)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    up_to_first = F.sum(F.expr("IF(month < first, count, 0)")).over(later)
+    back_to_last = F.sum(F.expr("IF(month > last, count, 0)")).over(earlier)
+    return (
+        tally.join(spans, "hospital_id")
+        .withColumn("rows_between", F.greatest(up_to_first, back_to_last, F.lit(0)))
+        .where(F.col("rows_between") < marts.ROLLING_HOURS - 1)
+        .select("hospital_id", "month")
     )
-    rolled = marts.with_rolling_wait(recent.unionByName(context, allowMissingColumns=True))
-    return rolled.where("_rows_back IS NULL").drop("_rows_back")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardcast.domain import CAPACITY_BREACH, DEPARTMENTS, OCCUPANCY_MODEL
 from wardcast.functions.calendar import calendar_fields, shift
-from wardcast.functions.clock import hour_floor, month_start, time_key
+from wardcast.functions.clock import hour_floor, month_start, since, time_key
 from wardcast.functions.measures import percentage_error
 from wardcast.operators.dedupe import last_per_key
 from wardcast.operators.quantiles import narrow_to_percentile
@@ -33,6 +33,8 @@ MARTS = (OCCUPANCY, ER_WAITS, ZONE_HOURS, ADMISSIONS_BY_DIAGNOSIS, FORECAST_VS_A
 
 # The rolling wait spans a week's worth of rows. Hours without visits have no row and don't count.
 ROLLING_HOURS = 168
+# The time in which a hospital with visits in two hours a day gathers that many rows.
+USUAL_ROLLING_SPAN = timedelta(weeks=12)
 # The percentile that describes the slow end of waits and response times.
 TAIL_SHARE = 0.9
 # The entity under which the whole network is forecast.
@@ -103,8 +105,8 @@ def ambulance_zone_hour(calls: DataFrame) -> DataFrame:
         F.count("*").alias("dispatch_count"),
         F.avg("response_minutes").alias("avg_response_minutes"),
         F.percentile("narrowed", TAIL_SHARE).alias("p90_response_minutes"),
-        F.avg("temp_c").alias("avg_temp_c"),
-        F.sum("precip_mm").alias("total_precip_mm"),
+        F.avg(F.col("temp_c").cast("double")).alias("avg_temp_c"),
+        F.sum(F.col("precip_mm").cast("double")).alias("total_precip_mm"),
     ]
     return _per_hour(calls, ZONE_HOURS, "dispatch_ts", "response_minutes", figures)
 
@@ -175,6 +177,12 @@ class HourlyMarts(Protocol):
 class Marts(HourlyMarts, Protocol):
     """All marts, whether they are stored or computed on demand."""
 
+    def since(self, start: datetime) -> Marts:
+        """The same marts, with the hourly ones limited to the rows from a time on."""
+
+    def wait_hours(self) -> DataFrame:
+        """The wait mart without its rolling average, which would need earlier hours."""
+
     def admissions_by_diagnosis(self) -> DataFrame: ...
 
     def forecast_vs_actual(self) -> DataFrame: ...
@@ -185,15 +193,22 @@ class LiveMarts:
     """The marts as plans over the raw feeds. Spark computes only the parts that a reader uses."""
 
     staging: FeedStaging
+    start: datetime | None = None
+
+    def since(self, start: datetime) -> LiveMarts:
+        return replace(self, start=start)
 
     def occupancy(self) -> DataFrame:
-        return occupancy_hourly(self.staging.snapshots())
+        return occupancy_hourly(self.staging.snapshots(self.start))
+
+    def wait_hours(self) -> DataFrame:
+        return self._whole_hours(hourly_waits(self.staging.visits(self.start)))
 
     def er_waits(self) -> DataFrame:
-        return er_wait_rolling(self.staging.visits())
+        return self._whole_hours(er_wait_rolling(self.staging.visits(self._rolling_start())))
 
     def zone_hours(self) -> DataFrame:
-        return ambulance_zone_hour(self.staging.calls())
+        return self._whole_hours(ambulance_zone_hour(self.staging.calls(self.start)))
 
     def admissions_by_diagnosis(self) -> DataFrame:
         return admissions_by_diagnosis(self.staging.stays(), self.staging.diagnoses())
@@ -202,6 +217,18 @@ class LiveMarts:
         predictions = self.staging.feeds.read("forecast_predictions")
         return forecast_vs_actual(self.staging.snapshots(), predictions)
 
+    def _whole_hours(self, mart: DataFrame) -> DataFrame:
+        return mart if self.start is None else mart.where(since("hour_bucket", self.start))
+
+    def _rolling_start(self) -> datetime | None:
+        """From when visits are needed. Only a hospital with very few makes that the whole feed."""
+        if self.start is None:
+            return None
+        first, is_wanted = self.start - USUAL_ROLLING_SPAN, since("hour_bucket", self.start)
+        hours = self.since(first).wait_hours().groupBy("hospital_id")
+        is_short = F.bool_or(is_wanted) & (F.count_if(~is_wanted) < ROLLING_HOURS - 1)
+        return first if hours.agg(is_short.alias("is_short")).where("is_short").isEmpty() else None
+
 
 @dataclass(frozen=True)
 class StoredMarts:
@@ -210,9 +237,15 @@ class StoredMarts:
     tables: Tables
     start: datetime | None = None
 
+    def since(self, start: datetime) -> StoredMarts:
+        return replace(self, start=start)
+
     def occupancy(self) -> DataFrame:
         return self.tables.read_since(OCCUPANCY, self.start)
 
+    def wait_hours(self) -> DataFrame:
+        return self.er_waits().drop("wait_7d_rolling_avg")
+
     def er_waits(self) -> DataFrame:
         return self.tables.read_since(ER_WAITS, self.start)
 

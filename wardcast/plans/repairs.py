@@ -2,31 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import ExitStack
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.domain import PSEUDONYM_PATTERN
-from wardcast.functions.clock import moment, month_start
+from wardcast.functions.clock import hour_floor, moment, month_start
 from wardcast.operators.constraints import violates
 from wardcast.operators.dedupe import first_per_key
+from wardcast.operators.joins import salted_join
 from wardcast.operators.merge import delete_matching, insert_new, touched_months
 from wardcast.plans import dead_letters, high_water, mart_refresh, staging
 from wardcast.plans.conform import KeyLookup
 from wardcast.plans.dead_letters import FAILED_AGAIN, LATE_REASON, QUEUE, SUCCEEDED
-from wardcast.plans.facts import EVENT_FACTS, Fact
-from wardcast.plans.mart_refresh import CALLS
-from wardcast.plans.marts import ZONE_HOURS
+from wardcast.plans.facts import ADMISSIONS, DISPATCHES, ER_VISITS, EVENT_FACTS, Fact
+from wardcast.plans.mart_refresh import CALLS, LIVE_ZONE_HOURS
+from wardcast.plans.marts import ADMISSIONS_BY_DIAGNOSIS, ER_WAITS, ZONE_HOURS
 from wardcast.session import cached, in_parallel, union_all
 from wardcast.sources.feeds import Feeds
-from wardcast.sources.warehouse import Change, Table, Warehouse
+from wardcast.sources.warehouse import Change, Table, Tables, Warehouse
 
 REPLAY_LOG = Table("ops", "replay_log", (*QUEUE.key, "replayed_at"))
 
 
+def _hour_bucket(time: str) -> Column:
+    return hour_floor(time).alias("hour_bucket")
+
+
+def _month_bucket(time: str) -> Column:
+    return month_start(time).alias("month_start")
+
+
+# For each kind of event: its mart, the period that it falls in there, and that row's main figures.
+_MART_OF = {
+    ADMISSIONS: (ADMISSIONS_BY_DIAGNOSIS, _month_bucket, "admission_count", "avg_los_hours"),
+    ER_VISITS: (ER_WAITS, _hour_bucket, "visit_count", "wait_7d_rolling_avg"),
+    DISPATCHES: (ZONE_HOURS, _hour_bucket, "dispatch_count", "p90_response_minutes"),
+}
+
+
 def replay_dead_letters(
     feeds: Feeds,
     warehouse: Warehouse,
@@ -36,26 +54,65 @@ def replay_dead_letters(
 ) -> DataFrame:
     """The daily replay: retry each pending failed write once, and return the outcomes.
 
-    An entry succeeds if its row is acceptable now, and is ``inserted`` if it also added a fact.
-    One that fails again stays in the queue for a person to look at, and is not queued anew.
     Late rows are retried only on request, and rows of blocked batches never.
     """
+
+    def due(letters: DataFrame, table: Table) -> DataFrame:
+        failed = dead_letters.pending(letters, dead_letters.failed_write(table))
+        return failed.union(dead_letters.pending_late(letters, table)) if include_late else failed
+
+    return replay(feeds, warehouse, run_time, due, queue)
+
+
+def replay(
+    feeds: Feeds,
+    warehouse: Warehouse,
+    run_time: datetime,
+    due: Callable[[DataFrame, Table], DataFrame],
+    queue: Table = QUEUE,
+    marts_as_of: datetime | None = None,
+) -> DataFrame:
+    """Retry once the queue's entries that are ``due`` for each fact table; return the outcomes.
+
+    An entry succeeds if its row is acceptable now, and is ``inserted`` if it also added a fact.
+    One that fails again stays in the queue for a person to look at, and is not queued anew. The
+    mart rows that new facts fall in are restated in the same change, however old they are.
+    """
     with warehouse.change() as change, ExitStack() as caches:
-        lookup, letters = KeyLookup.maintained(change, feeds), change.read(queue)
+        lookup, letters = KeyLookup.maintained(change, feeds, EVENT_FACTS), change.read(queue)
 
-        def retry(fact: Fact) -> DataFrame:
-            due = dead_letters.pending(letters, dead_letters.failed_write(fact.table))
-            if include_late:
-                due = due.union(dead_letters.pending_late(letters, fact.table))
-            return _insert(change, fact, caches.enter_context(cached(_retest(due, fact, lookup))))
+        def retry(fact: Fact) -> tuple[DataFrame, DataFrame]:
+            retested = cached(_retest(due(letters, fact.table), fact, lookup))
+            return _insert(change, fact, caches.enter_context(retested))
 
         retries = [partial(retry, fact) for fact in EVENT_FACTS]
-        outcomes = union_all(in_parallel(feeds.spark, retries))
-        logged = change.append(REPLAY_LOG, outcomes.withColumn("replayed_at", moment(run_time)))
+        added, outcomes = zip(*in_parallel(feeds.spark, retries))
+        outcomes = union_all(outcomes).withColumn("replayed_at", moment(run_time))
+        logged = change.append(REPLAY_LOG, outcomes)
         dead_letters.mark(change, logged, run_time, queue)
+        mart_refresh.restate_marts(change, dict(zip(EVENT_FACTS, added)), marts_as_of or run_time)
     return logged
 
 
+def replay_effects(outcomes: DataFrame, before: Tables, after: Tables, queue: Table) -> DataFrame:
+    """The outcomes of replaying late rows, with what each inserted row did to its row of a mart."""
+    effects = []
+    for fact, (mart, bucket, count, measure) in _MART_OF.items():
+        inserted = outcomes.where(F.col("inserted") & (F.col("source_table") == fact.table.name))
+        letters = before.read(queue).join(inserted, list(queue.key), "left_semi")
+        rows = dead_letters.decode(letters, fact.feed).select("*", bucket(fact.event_time))
+        earlier = before.read(mart).selectExpr(*mart.key, f"{count} AS count_before")
+        final = after.read(mart).selectExpr(
+            *mart.key, f"{count} AS count_after", f"{measure} AS measure_after"
+        )
+        key = list(mart.key)
+        figures = rows.select(key).distinct().join(earlier, key, "left").join(final, key, "left")
+        figures = figures.fillna({"count_before": 0, "count_after": 0})
+        paired = salted_join(rows, figures, key, "inner", spread_by="dlq_id")
+        effects.append(paired.select(*queue.key, "count_before", "count_after", "measure_after"))
+    return outcomes.join(union_all(effects), list(queue.key), "left")
+
+
 def _retest(letters: DataFrame, fact: Fact, lookup: KeyLookup) -> DataFrame:
     rows = lookup.resolve(dead_letters.decode(letters, fact.feed))
     refused = ~F.col("is_readable") | violates(fact.references) | violates(fact.constraints)
@@ -63,11 +120,12 @@ def _retest(letters: DataFrame, fact: Fact, lookup: KeyLookup) -> DataFrame:
     return rows.withColumn("replay_status", status).drop("is_readable")
 
 
-def _insert(change: Change, fact: Fact, retested: DataFrame) -> DataFrame:
+def _insert(change: Change, fact: Fact, retested: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store the acceptable rows. Returns the new facts, and the outcome of every entry."""
     accepted = retested.where(F.col("replay_status") == SUCCEEDED).drop(*QUEUE.key, "replay_status")
     firsts = first_per_key(accepted, fact.table.key, "ingest_seq", packed=True)
     added = insert_new(change, fact.table, fact.to_stored(firsts))
-    return (
+    return added, (
         retested.select(*QUEUE.key, "replay_status")
         .join(added.selectExpr("ingest_seq AS dlq_id", "true AS inserted"), "dlq_id", "left")
         .fillna({"inserted": False})
@@ -80,12 +138,8 @@ def publish_timely_calls(dispatches: DataFrame, warehouse: Warehouse) -> None:
     is_late = F.col("dispatch_ts") < high_water.cutoff()
     marked = high_water.with_marks(staging.calls(dispatches), marks)
     with warehouse.change() as change, cached(marked) as calls:
-
-        def publish() -> None:
-            added = insert_new(change, CALLS, calls.where(~is_late).select(*dispatches.columns))
-            mart_refresh.restate_zone_hours(change, added)
-
-        late = calls.where(is_late)
+        late, timely = calls.where(is_late), calls.where(~is_late).select(*dispatches.columns)
+        publish = partial(mart_refresh.add_live_calls, change, timely)
         letters = dead_letters.as_letters(late, dispatches.columns, CALLS.name, LATE_REASON)
         in_parallel(change.spark, [publish, partial(insert_new, change, QUEUE, letters)])
 
@@ -95,13 +149,13 @@ def replay_late_calls(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     late = dead_letters.pending_late(warehouse.read(QUEUE), CALLS)
     calls = dead_letters.decode(late, "dispatches").drop(*QUEUE.key, "is_readable")
     months = touched_months(CALLS, calls)
-    before = warehouse.read(ZONE_HOURS, months)
+    before = warehouse.read(LIVE_ZONE_HOURS, months)
     with warehouse.change() as change:
         outcomes = late.withColumn("replay_status", F.lit(SUCCEEDED))
         in_parallel(
             change.spark,
             [
-                lambda: mart_refresh.restate_zone_hours(change, insert_new(change, CALLS, calls)),
+                lambda: mart_refresh.add_live_calls(change, calls),
                 lambda: dead_letters.mark(change, outcomes, run_time),
             ],
         )
@@ -114,7 +168,7 @@ def replay_late_calls(warehouse: Warehouse, run_time: datetime) -> DataFrame:
         )
 
     return (
-        figures(warehouse.read(ZONE_HOURS, months), "after")
+        figures(warehouse.read(LIVE_ZONE_HOURS, months), "after")
         .join(figures(before, "before"), list(ZONE_HOURS.key), "left")
         .fillna({"count_before": 0})
         .where("count_after != count_before")

@@ -168,8 +168,11 @@ class FactStaging:
         return self.tables.read_since(DISPATCHES.table, start)
 
     def snapshots(self, start: datetime | None = None) -> DataFrame:
-        staged = stage_snapshots(self.tables.read_since(UTILIZATION.table, start))
-        hospitals = self.tables.read(HOSPITALS.table)
+        return self.snapshots_of(self.tables.read_since(UTILIZATION.table, start))
+
+    def snapshots_of(self, facts: DataFrame) -> DataFrame:
+        """Some of the stored bed counts, staged."""
+        staged, hospitals = stage_snapshots(facts), self.tables.read(HOSPITALS.table)
         regions = hospitals.where("is_current").select("hospital_id", "region")
         return salted_join(staged, regions, ["hospital_id"], "left", spread_by="snapshot_ts")
 

@@ -15,6 +15,8 @@ from wardcast.sources.warehouse import Change, Table, Warehouse
 
 # The time as of which queries report unless they are given another.
 REPORTING_TIME = datetime(2026, 2, 1)
+# Where their hour-by-hour reports begin.
+FEEDS_START = datetime(2025, 1, 1)
 
 # When the first of two runs takes place: for the dimensions at the end of the year before, and for
 # the facts a week before the reporting time.

@@ -6,8 +6,18 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.plans import conform, dead_letters, high_water, landing, marts, repairs, staging
+from wardcast.plans import (
+    conform,
+    dead_letters,
+    freshness,
+    high_water,
+    landing,
+    marts,
+    repairs,
+    staging,
+)
 from wardcast.plans.backfill import backfill
+from wardcast.plans.dimensions import refresh_diagnoses
 from wardcast.plans.facts import (
     ADMISSIONS,
     DISPATCHES,
@@ -18,18 +28,21 @@ from wardcast.plans.facts import (
     UTILIZATION,
     Fact,
 )
-from wardcast.plans.loading import LOAD_LEDGER, OUTCOMES, load_landed
+from wardcast.plans.loading import batch_ledger, load_landed
+from wardcast.plans.mart_build import store_event_marts
 from wardcast.plans.mart_refresh import VISITS
-from wardcast.queries.context import FIRST_FACT_RUN, REPORTING_TIME, new_warehouse
+from wardcast.queries.context import FEEDS_START, FIRST_FACT_RUN, REPORTING_TIME, new_warehouse
 from wardcast.session import scratch_folder, union_all
 from wardcast.sources.feeds import Feeds
-from wardcast.sources.warehouse import Table
+from wardcast.sources.warehouse import Table, Warehouse
 
 # The queue that an earlier system left, kept apart because it numbers its entries in its own way.
 INHERITED_QUEUE = Table("ops", "inherited_dead_letters", dead_letters.QUEUE.key, "failed_at")
 
 REPLAY_TIME = REPORTING_TIME + timedelta(hours=4)
 
+_OUTCOME = ["dlq_id", "source_table", "replay_status", "inserted", "replayed_at"]
+
 
 def land_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take seven feeds through CSV into raw tables, and profile every landed column."""
@@ -70,7 +83,19 @@ def hourly_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds, warehouse = Feeds(spark, data_dir), new_warehouse(spark)
     load_landed(feeds, warehouse, FIRST_FACT_RUN)
     load_landed(feeds, warehouse)
-    return warehouse.read(LOAD_LEDGER).select(*LOAD_LEDGER.key, "received", *OUTCOMES)
+    return batch_ledger(warehouse).drop("newest_inserted")
+
+
+def stored_fact_freshness(
+    spark: SparkSession,
+    data_dir: str,
+    first: datetime = FEEDS_START,
+    last: datetime = REPORTING_TIME,
+) -> DataFrame:
+    """Run the gated load, and grade its facts beside the raw feeds for every hour."""
+    feeds, warehouse = Feeds(spark, data_dir), new_warehouse(spark)
+    load_landed(feeds, warehouse)
+    return freshness.history(feeds, warehouse, first, last)
 
 
 def _loaded(spark: SparkSession, data_dir: str, fact: Fact, *columns: str) -> DataFrame:
@@ -136,16 +161,44 @@ def backfill_from_raw(
     )
 
 
+def _with_inherited_queue(feeds: Feeds) -> Warehouse:
+    warehouse = new_warehouse(feeds.spark)
+    load_landed(feeds, warehouse, facts=EVENT_FACTS, gated=False)
+    with warehouse.change() as change:
+        change.append(INHERITED_QUEUE, feeds.read("dead_letter_queue"))
+    return warehouse
+
+
 def dead_letter_replay(
     spark: SparkSession, data_dir: str, run_time: datetime = REPLAY_TIME
 ) -> DataFrame:
     """Load the event feeds, retry the inherited queue's failed writes, and list the outcomes."""
-    feeds, warehouse = Feeds(spark, data_dir), new_warehouse(spark)
-    load_landed(feeds, warehouse, facts=EVENT_FACTS, gated=False)
+    feeds = Feeds(spark, data_dir)
+    warehouse = _with_inherited_queue(feeds)
+    return repairs.replay_dead_letters(feeds, warehouse, run_time, INHERITED_QUEUE).select(_OUTCOME)
+
+
+def late_letters_replay(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = REPLAY_TIME,
+    as_of: datetime = REPORTING_TIME,
+) -> DataFrame:
+    """Load the inherited queue's late rows into built marts, and show what each one changed."""
+    feeds = Feeds(spark, data_dir)
+    warehouse = _with_inherited_queue(feeds)
     with warehouse.change() as change:
-        change.append(INHERITED_QUEUE, feeds.read("dead_letter_queue"))
-    outcomes = repairs.replay_dead_letters(feeds, warehouse, run_time, INHERITED_QUEUE)
-    return outcomes.select("dlq_id", "source_table", "replay_status", "inserted", "replayed_at")
+        refresh_diagnoses(change, feeds)
+        store_event_marts(change, staging.FactStaging(change, as_of))
+
+    def held_back(letters: DataFrame, table: Table) -> DataFrame:
+        """The earlier system held back only late rows, whatever reason it wrote down."""
+        return dead_letters.pending(letters, table.name)
+
+    before = warehouse.snapshot()
+    outcomes = repairs.replay(feeds, warehouse, run_time, held_back, INHERITED_QUEUE, as_of)
+    effects = repairs.replay_effects(outcomes, before, warehouse, INHERITED_QUEUE)
+    return effects.select(*_OUTCOME, "count_before", "count_after", "measure_after")
 
 
 def late_rows_backfill(

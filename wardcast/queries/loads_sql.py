@@ -5,7 +5,7 @@ from wardcast.queries import quality_sql as quality
 from wardcast.queries.common_sql import EVENT_TIMES, FACT_TIMES, NOW, select, time_key, union
 
 _EARLIER_BATCHES = "ORDER BY landed_at GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_GATES = (
+GATES = (
     quality.GATE_ADMISSIONS,
     quality.GATE_ER_VISITS,
     quality.GATE_UTILIZATION,
@@ -29,7 +29,7 @@ def _is_matched(feed: str) -> str:
     return f"coalesce({' AND '.join(lookups)}, false)"
 
 
-def _judged(feed: str, source: str, blocked: str) -> str:
+def judged(feed: str, source: str, blocked: str) -> str:
     time = FACT_TIMES[feed]
     key = f"source_record_id, {time}" if feed in EVENT_TIMES else _SNAPSHOT_KEY
     mark = mark_before(f"IF(is_matched AND NOT is_blocked, {time}, NULL)")
@@ -61,13 +61,13 @@ _STORED_AS = {
 def event_facts(feed: str, source: str | None = None, blocked: str = "false") -> str:
     return f"""(
         SELECT * REPLACE ({_STORED_AS[feed]}), {time_key(FACT_TIMES[feed])} AS time_key
-        FROM {_judged(feed, source or feed, blocked)}
+        FROM {judged(feed, source or feed, blocked)}
         WHERE verdict = 'accepted' AND delivery = 1)"""
 
 
-def _snapshot_facts(source: str) -> str:
+def snapshot_facts(source: str, blocked: str = "false") -> str:
     return f"""(
-        SELECT * FROM {_judged("utilization", source, "false")} WHERE verdict = 'accepted'
+        SELECT * FROM {judged("utilization", source, blocked)} WHERE verdict = 'accepted'
         QUALIFY row_number() OVER (PARTITION BY {_SNAPSHOT_KEY} ORDER BY ingest_seq DESC) = 1)"""
 
 
@@ -89,7 +89,7 @@ FROM {event_facts("dispatches")}"""
 LOAD_UTILIZATION = f"""
 SELECT {_SNAPSHOT_KEY}, batch_id, {time_key("snapshot_ts")} AS time_key, beds_total, beds_occupied,
     staff_on_shift, 0 AS ventilators_in_use
-FROM {_snapshot_facts("utilization")}"""
+FROM {snapshot_facts("utilization")}"""
 
 HOURLY_WAREHOUSE_LOAD = union(
     *(
@@ -100,11 +100,40 @@ HOURLY_WAREHOUSE_LOAD = union(
             count(*) FILTER (verdict = 'invalid') AS invalid,
             count(*) FILTER (verdict = 'accepted' AND delivery = 1) AS inserted,
             count(*) FILTER (verdict = 'accepted' AND delivery > 1) AS repeated
-        FROM {_judged(feed, feed, failing_batches(*_GATES))} GROUP BY landed_at"""
+        FROM {judged(feed, feed, failing_batches(*GATES))} GROUP BY landed_at"""
         for feed in FACT_TIMES
     )
 )
 
+
+def _status(newest: str) -> str:
+    age = f"(epoch_us(checked_at) - epoch_us({newest})) / 3.6e9"
+    return f"CASE WHEN {age} <= 2 THEN 'pass' WHEN {age} <= 6 THEN 'warn' ELSE 'error' END"
+
+
+def _running(rows: str, time: str) -> str:
+    return f"""(
+        SELECT landed_at, sum(count(*)) OVER so_far AS n, max(max({time})) OVER so_far AS newest
+        FROM {rows} GROUP BY landed_at WINDOW so_far AS (ORDER BY landed_at))"""
+
+
+def _fact_freshness(feed: str, time: str) -> str:
+    inserted = f"""(
+        FROM {judged(feed, feed, failing_batches(*GATES))}
+        WHERE verdict = 'accepted' AND delivery = 1)"""
+    return f"""
+        SELECT '{feed}' AS feed, checked_at, coalesce(facts.n, 0)::BIGINT AS fact_count,
+            facts.newest AS newest_ts,
+            (epoch_us(checked_at) - epoch_us(facts.newest)) / 3.6e9 AS age_hours,
+            {_status("facts.newest")} AS status, {_status("raw.newest")} AS raw_status,
+            status != raw_status AND (status = 'error' OR raw_status = 'pass') AS load_behind
+        FROM generate_series(TIMESTAMP '2025-01-01', {NOW}, INTERVAL 1 HOUR) AS hours(checked_at)
+        ASOF LEFT JOIN {_running(inserted, time)} AS facts ON checked_at >= facts.landed_at
+        ASOF LEFT JOIN {_running(feed, time)} AS raw ON checked_at >= raw.landed_at"""
+
+
+STORED_FACT_FRESHNESS = union(*(_fact_freshness(*feed) for feed in FACT_TIMES.items()))
+
 HIGH_WATER_HISTORY = union(
     *(
         f"""SELECT '{feed}' AS feed, landed_at, mark AS mark_before,
@@ -122,7 +151,7 @@ HIGH_WATER_HISTORY = union(
 def _history(feed: str) -> str:
     source = f"""(SELECT * REPLACE ({NOW} AS landed_at) FROM {feed}
         WHERE {FACT_TIMES[feed]} >= {NOW} - INTERVAL 10000 HOUR)"""
-    return event_facts(feed, source) if feed in EVENT_TIMES else _snapshot_facts(source)
+    return event_facts(feed, source) if feed in EVENT_TIMES else snapshot_facts(source)
 
 
 _BACKFILLED = {
@@ -156,60 +185,96 @@ BACKFILL_FROM_RAW = select(
 
 _TEXT, _TIME, _WHOLE, _NUMBER = "VARCHAR", "TIMESTAMP", "INTEGER", "DOUBLE"
 
+# Each event feed's fact table, and the payload fields that it has beyond those of all three.
+_PAYLOADS = {
+    "admissions": (
+        "fact_admissions",
+        dict.fromkeys(("department_id", "patient_pseudo_id", "icd10_code"), _TEXT)
+        | {"los_hours": _NUMBER, "discharge_ts": _TIME},
+    ),
+    "er_visits": (
+        "fact_emergency_visits",
+        {"patient_pseudo_id": _TEXT, "triage_level": _WHOLE, "wait_minutes": _NUMBER},
+    ),
+    "dispatches": (
+        "fact_ambulance_dispatch",
+        {"zone": _TEXT, "priority": _WHOLE}
+        | dict.fromkeys(("response_minutes", "temp_c", "precip_mm"), _NUMBER),
+    ),
+}
+_OUTCOME = """dlq_id, source_table, IF(ok, 'succeeded', 'failed_again') AS replay_status, inserted,
+    TIMESTAMP '2026-02-01 04:00:00' AS replayed_at"""
 
-def _replay(feed: str, table: str, **kinds: str) -> str:
-    time = EVENT_TIMES[feed]
-    kinds |= {"source_record_id": _TEXT, "hospital_id": _TEXT, time: _TIME}
+
+def _replayed(feed: str, prefix: str) -> str:
+    time, (table, kinds) = EVENT_TIMES[feed], _PAYLOADS[feed]
+    kinds = kinds | {"source_record_id": _TEXT, "hospital_id": _TEXT, time: _TIME}
     fields = []
     for name, kind in kinds.items():
-        text = f"(document ->> '{name}')"
-        fits = f"json_type(document, '{name}') IN ('UBIGINT', 'BIGINT', 'DOUBLE')"
+        text, found = f"(document ->> '{name}')", f"json_type(document, '{name}')"
+        fits = f"{found} NOT IN ('OBJECT', 'ARRAY')"
+        if kind in (_WHOLE, _NUMBER):
+            fits = f"{found} IN ('UBIGINT', 'BIGINT', 'DOUBLE')"
         if kind == _WHOLE:
             fits += f" AND TRY_CAST({text} AS DOUBLE) % 1 = 0"
-        value = f"TRY_CAST({text} AS {kind})"
-        fields.append(f"IF({fits if kind in (_WHOLE, _NUMBER) else True}, {value}, NULL) AS {name}")
+        fields.append(f"IF({fits}, TRY_CAST({text} AS {kind}), NULL) AS {name}")
     readable = " AND ".join(
         f"({name} IS NULL) = ((document ->> '{name}') IS NULL)" for name in kinds
     )
-    return f"""
-        SELECT dlq_id, source_table, IF(ok, 'succeeded', 'failed_again') AS replay_status,
-            ok AND facts.time_key IS NULL
-                AND dlq_id = min(dlq_id) OVER (PARTITION BY ok, source_record_id, {time})
-                AS inserted,
-            TIMESTAMP '2026-02-01 04:00:00' AS replayed_at
+    return f"""(
+        SELECT letters.*, ok AND facts.time_key IS NULL
+            AND dlq_id = min(dlq_id) OVER (PARTITION BY ok, source_record_id, {time}) AS inserted
         FROM (
             SELECT *, {readable} AND {_is_matched(feed)} AND {quality.is_valid(feed)} AS ok
             FROM (SELECT dlq_id, source_table, document, {", ".join(fields)} FROM {quality.LETTERS}
-                WHERE replay_status = 'pending' AND source_table = 'warehouse.{table}'))
-        LEFT JOIN {event_facts(feed)} AS facts USING (source_record_id, {time})"""
+                WHERE replay_status = 'pending' AND source_table = '{prefix}{table}')) AS letters
+        LEFT JOIN {event_facts(feed)} AS facts USING (source_record_id, {time}))"""
 
 
 DEAD_LETTER_REPLAY = union(
-    _replay(
-        "admissions",
-        "fact_admissions",
-        department_id=_TEXT,
-        patient_pseudo_id=_TEXT,
-        icd10_code=_TEXT,
-        los_hours=_NUMBER,
-        discharge_ts=_TIME,
-    ),
-    _replay(
-        "er_visits",
-        "fact_emergency_visits",
-        patient_pseudo_id=_TEXT,
-        triage_level=_WHOLE,
-        wait_minutes=_NUMBER,
-    ),
-    _replay(
-        "dispatches",
-        "fact_ambulance_dispatch",
-        zone=_TEXT,
-        priority=_WHOLE,
-        response_minutes=_NUMBER,
-        temp_c=_NUMBER,
-        precip_mm=_NUMBER,
-    ),
+    *(f"SELECT {_OUTCOME} FROM {_replayed(feed, 'warehouse.')}" for feed in _PAYLOADS)
+)
+
+
+def mart_figures(feed: str, facts: str) -> str:
+    """The mart of a feed's facts, as the entity, period, total and measure of each row."""
+    return {
+        "admissions": f"""(
+            SELECT icd10_code AS entity, date_trunc('month', admit_ts) AS period,
+                count(*) AS total, avg(hours) AS measure
+            FROM {common.stays_of(facts)} JOIN codes USING (icd10_code) GROUP BY ALL)""",
+        "er_visits": f"""(
+            SELECT hospital_id AS entity, hour_bucket AS period, visit_count AS total,
+                wait_7d_rolling_avg AS measure
+            FROM {common.rolling_of(common.wait_hours_of(common.visits_of(facts)))})""",
+        "dispatches": f"""(
+            SELECT zone AS entity, hour_bucket AS period, dispatch_count AS total,
+                p90_response_minutes AS measure
+            FROM {common.zone_hours_of(facts)})""",
+        "utilization": f"""(
+            SELECT hospital_id AS entity, snapshot_ts AS period, beds_used AS total, rate AS measure
+            FROM {common.snapshots_of(facts)})""",
+    }[feed]
+
+
+def _late_replay(feed: str, entity: str, period: str) -> str:
+    row = f"{{0}}.entity = {entity} AND {{0}}.period = date_trunc('{period}', {EVENT_TIMES[feed]})"
+    return f"""
+        WITH replayed AS {_replayed(feed, "")}, loaded AS {event_facts(feed)}, merged AS (
+            FROM loaded UNION ALL BY NAME
+            SELECT * REPLACE ({_STORED_AS[feed]}) FROM replayed WHERE inserted)
+        SELECT {_OUTCOME}, IF(inserted, coalesce(earlier.total, 0), NULL) AS count_before,
+            IF(inserted, coalesce(final.total, 0), NULL) AS count_after,
+            IF(inserted, final.measure, NULL) AS measure_after
+        FROM replayed
+        LEFT JOIN {mart_figures(feed, "loaded")} AS earlier ON {row.format("earlier")}
+        LEFT JOIN {mart_figures(feed, "merged")} AS final ON {row.format("final")}"""
+
+
+LATE_LETTERS_REPLAY = select(
+    _late_replay("admissions", "icd10_code", "month"),
+    _late_replay("er_visits", "hospital_id", "hour"),
+    _late_replay("dispatches", "zone", "hour"),
 )
 
 LATE_ROWS_BACKFILL = f"""

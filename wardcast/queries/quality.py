@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.plans import dead_letters, feed_health, gate, mart_build
+from wardcast.plans import dead_letters, feed_health, freshness, gate, mart_build
 from wardcast.plans.dimensions import HOSPITALS, PATIENTS, STAFF, Dimension
 from wardcast.plans.facts import FACTS, Fact
 from wardcast.queries.context import REPORTING_TIME, live_marts, new_warehouse
@@ -90,7 +90,7 @@ def source_freshness(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
     """How stale each fact feed is."""
-    return feed_health.freshness(Feeds(spark, data_dir), as_of)
+    return freshness.of_feeds(Feeds(spark, data_dir), as_of)
 
 
 def mart_data_tests(

@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.forecasting import features, series
 from wardcast.plans import dimensions, staging, weather
-from wardcast.queries.context import REPORTING_TIME, live_marts, new_warehouse
+from wardcast.queries.context import FEEDS_START, REPORTING_TIME, live_marts, new_warehouse
 from wardcast.sources.feeds import Feeds
 
-WEATHER_START = datetime(2025, 1, 1)
-
 
 def occupancy_training_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's hourly occupancy with temperature."""
@@ -49,7 +47,7 @@ def fill_er_wait_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_weather_hours(
     spark: SparkSession,
     data_dir: str,
-    first: datetime = WEATHER_START,
+    first: datetime = FEEDS_START,
     last: datetime = REPORTING_TIME,
 ) -> DataFrame:
     """The weather of every hour from the first through the last, carried over missing readings."""

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardcast.functions.clock import moment
 from wardcast.plans import marts
+from wardcast.plans.backfill import backfill
 from wardcast.plans.facts import ER_VISITS
-from wardcast.queries.context import new_warehouse
-from wardcast.sources.feeds import Feeds
+from wardcast.plans.mart_refresh import LIVE_ER_WAITS, LIVE_ZONE_HOURS
+from wardcast.queries.context import FIRST_FACT_RUN, REPORTING_TIME, new_warehouse
+from wardcast.session import union_all
+from wardcast.sources.feeds import FACT_FEEDS, Feeds
 from wardcast.sources.warehouse import Warehouse
 from wardcast.streaming import figures, ingest
 from wardcast.streaming.runner import StreamJob, replay
@@ -19,6 +26,35 @@ def _streamed(spark: SparkSession, data_dir: str, job: StreamJob) -> Warehouse:
     return warehouse
 
 
+def backfill_then_stream(
+    spark: SparkSession,
+    data_dir: str,
+    go_live: datetime = FIRST_FACT_RUN,
+    as_of: datetime = REPORTING_TIME,
+) -> DataFrame:
+    """Backfill what landed until going live, stream the rest, and total each mart by day."""
+    feeds, warehouse = Feeds(spark, data_dir), new_warehouse(spark)
+    backfill(feeds.landed_by(go_live, *FACT_FEEDS), warehouse, as_of)
+    later = feeds.bundled().where(F.col("landed_at") > moment(go_live))
+    replay(ingest.live_warehouse(feeds, as_of), later, warehouse)
+    controls = [
+        (marts.OCCUPANCY, "snapshot_ts", "beds_occupied", "occupancy_rate"),
+        (marts.ER_WAITS, "hour_bucket", "visit_count", "wait_7d_rolling_avg"),
+        (marts.ZONE_HOURS, "hour_bucket", "dispatch_count", "p90_response_minutes"),
+        (marts.ADMISSIONS_BY_DIAGNOSIS, "month_start", "admission_count", "avg_los_hours"),
+    ]
+    return union_all(
+        warehouse.read(mart)
+        .groupBy(F.lit(mart.name).alias("mart"), F.col(time).cast("date").alias("mart_date"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum(count).alias("count_sum"),
+            F.sum(measure).alias("measure_sum"),
+        )
+        for mart, time, count, measure in controls
+    )
+
+
 def stream_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The emergency visit facts that a continuous, gated load stores."""
     warehouse = _streamed(spark, data_dir, ingest.gated_load(Feeds(spark, data_dir)))
@@ -57,12 +93,12 @@ def stream_capacity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ambulance_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ambulance mart, kept current from streamed calls."""
-    return _streamed(spark, data_dir, figures.ambulance_zone_hours()).read(marts.ZONE_HOURS)
+    return _streamed(spark, data_dir, figures.ambulance_zone_hours()).read(LIVE_ZONE_HOURS)
 
 
 def stream_er_wait_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The emergency wait mart, kept current from streamed visits."""
-    return _streamed(spark, data_dir, figures.er_wait_rolling()).read(marts.ER_WAITS)
+    return _streamed(spark, data_dir, figures.er_wait_rolling()).read(LIVE_ER_WAITS)
 
 
 def stream_er_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,40 @@
 """The tables that the streams end with, as DuckDB SQL over the whole feeds."""
 
-from wardcast.queries.common_sql import select
-from wardcast.queries.loads_sql import event_facts, failing_batches, mark_before
+from wardcast.queries.common_sql import EVENT_TIMES, FACT_TIMES, NOW, select
+from wardcast.queries.loads_sql import (
+    GATES,
+    event_facts,
+    failing_batches,
+    mark_before,
+    mart_figures,
+    snapshot_facts,
+)
 from wardcast.queries.quality_sql import GATE_ER_VISITS
 
+_LAST_BACKFILLED = "TIMESTAMP '2026-01-24 23:59:59.999999'"
+
+
+def _daily_totals(mart: str, feed: str) -> str:
+    rows = f"""(
+        SELECT * REPLACE (greatest(landed_at, {_LAST_BACKFILLED}) AS landed_at) FROM {feed}
+        WHERE landed_at > {_LAST_BACKFILLED}
+            OR {FACT_TIMES[feed]} >= {NOW} - INTERVAL 10000 HOUR)"""
+    blocked = f"landed_at > {_LAST_BACKFILLED} AND {failing_batches(*GATES)}"
+    is_event = feed in EVENT_TIMES
+    facts = event_facts(feed, rows, blocked) if is_event else snapshot_facts(rows, blocked)
+    return f"""
+        SELECT '{mart}' AS mart, period::DATE AS mart_date, count(*) AS row_count,
+            sum(total)::BIGINT AS count_sum, sum(measure) AS measure_sum
+        FROM {mart_figures(feed, facts)} GROUP BY ALL"""
+
+
+BACKFILL_THEN_STREAM = select(
+    _daily_totals("mart_occupancy_hourly", "utilization"),
+    _daily_totals("mart_er_wait_rolling", "er_visits"),
+    _daily_totals("mart_ambulance_zone_hour", "dispatches"),
+    _daily_totals("mart_admissions_by_diagnosis", "admissions"),
+)
+
 STREAM_GATED_LOAD = f"""
 SELECT source_record_id, arrival_ts, batch_id, time_key, hospital_id, patient_pseudo_id,
     triage_level, wait_minutes

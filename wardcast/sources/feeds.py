@@ -9,9 +9,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardcast.functions.clock import moment, since
 from wardcast.session import union_all
@@ -62,6 +64,16 @@ EVENT_FEEDS = ("admissions", "er_visits", "dispatches")
 
 ROW_INDEX = "row_index"
 
+# All fact feeds in one stream of files, so that a batch arrives whole across them.
+BUNDLE = "facts"
+
+
+def bundle_schema() -> StructType:
+    """The name of a row's ``feed``, then every column of any fact feed."""
+    feeds = ["feed string", *(SCHEMAS[name] for name in FACT_FEEDS)]
+    fields = {field.name: field for columns in feeds for field in StructType.fromDDL(columns)}
+    return StructType(list(fields.values()))
+
 
 def with_row_index(rows: DataFrame) -> DataFrame:
     """Add each row's position in its file, to rows that come straight from Parquet.
@@ -116,3 +128,8 @@ class Feeds:
             )
             for name in names
         )
+
+    def bundled(self) -> DataFrame:
+        """All rows of the fact feeds in the shape of ``bundle_schema``."""
+        named = [self.read(name).selectExpr(f"'{name}' AS feed", "*") for name in FACT_FEEDS]
+        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), named)

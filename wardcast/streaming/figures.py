@@ -1,4 +1,7 @@
-"""Streams that keep hourly figures and alerts current."""
+"""Streams that keep hourly figures and alerts current from raw rows, without the gate.
+
+Each has tables of its own. ``ingest.live_warehouse`` is the stream for the marts of the facts.
+"""
 
 from __future__ import annotations
 
@@ -13,13 +16,11 @@ from wardcast.operators.dedupe import first_per_key, last_per_key
 from wardcast.operators.merge import insert_new, merge
 from wardcast.plans import mart_refresh, marts, staging
 from wardcast.plans.facts import ER_VISITS, UTILIZATION
-from wardcast.plans.mart_refresh import CALLS, VISITS
 from wardcast.sources.feeds import Feeds
 from wardcast.sources.warehouse import Change, Table
 from wardcast.streaming.runner import StreamJob
 
 LIVE_OCCUPANCY = Table("marts", "live_occupancy", UTILIZATION.table.key, "snapshot_ts")
-CLOSED_VISITS = Table("staging", "closed_visits", ER_VISITS.table.key)
 CLOSED_HOURS = Table("marts", "er_closed_hours", marts.ER_WAITS.key, "hour_bucket")
 CAPACITY_ALERTS = Table(
     "ops", "capacity_alerts", (*UTILIZATION.table.key, "alert_level"), "snapshot_ts"
@@ -68,7 +69,7 @@ def ambulance_zone_hours() -> StreamJob:
     """Restate the zone-hours that each micro-batch's new calls fall in, however old."""
 
     def store(change: Change, rows: DataFrame) -> None:
-        mart_refresh.restate_zone_hours(change, insert_new(change, CALLS, staging.calls(rows)))
+        mart_refresh.add_live_calls(change, staging.calls(rows))
 
     return StreamJob("ambulance_zone_hours", "dispatches", "ingest_seq", store)
 
@@ -77,8 +78,8 @@ def er_wait_rolling() -> StreamJob:
     """Restate the hours of each micro-batch's new visits, and the rolling averages after them."""
 
     def store(change: Change, rows: DataFrame) -> None:
-        visits = staging.visits(rows).select(*VISITS.key, "hospital_id", "wait_minutes")
-        mart_refresh.restate_er_waits(change, insert_new(change, VISITS, visits))
+        visits = staging.visits(rows).select(*ER_VISITS.table.key, "hospital_id", "wait_minutes")
+        mart_refresh.add_live_visits(change, visits)
 
     return StreamJob("er_wait_rolling", "er_visits", "ingest_seq", store)
 
@@ -90,8 +91,11 @@ def er_closed_hours() -> StreamJob:
     """
 
     def store(change: Change, visits: DataFrame) -> None:
-        # Storing the visits first runs the stateful step once, however often they are read.
-        change.append(CLOSED_HOURS, marts.hourly_waits(change.append(CLOSED_VISITS, visits)))
+        # Set down for the moment, so that the stateful step runs once however often they are read.
+        with change.folder.temporary("_streams/closing") as path:
+            visits.write.parquet(path)
+            closed = change.spark.read.schema(visits.schema).parquet(path)
+            change.append(CLOSED_HOURS, marts.hourly_waits(closed))
 
     return StreamJob("er_closed_hours", "er_visits", "arrival_ts", store, visits_of_closed_hours)
 

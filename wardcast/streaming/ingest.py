@@ -6,16 +6,21 @@ they keep their marks and keys in the warehouse, where a micro-batch reads only
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wardcast.functions.clock import utc_now
 from wardcast.operators.dedupe import first_per_key
 from wardcast.operators.merge import insert_new, merge
 from wardcast.plans import dead_letters, high_water
-from wardcast.plans.facts import ADMISSIONS, ER_VISITS, Fact
+from wardcast.plans.facts import ADMISSIONS, ER_VISITS, FACTS, UTILIZATION, Fact
 from wardcast.plans.loading import load_batches
+from wardcast.plans.mart_refresh import restate_marts
 from wardcast.session import in_parallel, union_all
-from wardcast.sources.feeds import ROW_INDEX, Feeds, with_row_index
+from wardcast.sources.feeds import BUNDLE, ROW_INDEX, SCHEMAS, Feeds, with_row_index
 from wardcast.sources.warehouse import Change, Table, Tables
 from wardcast.streaming.runner import StreamJob
 
@@ -37,6 +42,27 @@ def gated_load(dimensions: Feeds, fact: Fact = ER_VISITS) -> StreamJob:
     return StreamJob(f"gated_{fact.feed}", fact.feed, "landed_at", store, with_row_index)
 
 
+def live_warehouse(dimensions: Feeds, as_of: datetime | None = None) -> StreamJob:
+    """The hourly load of all four feeds, run continuously, which also keeps the marts current.
+
+    It carries on from a backfill or from hourly loads in the same tables. Facts and marts change
+    together, so the marts always equal a rebuild. Stays after ``as_of`` (or now) aren't counted
+    yet.
+    """
+
+    def store(change: Change, bundle: DataFrame) -> None:
+        def rows_of(feed: str) -> DataFrame:
+            columns = StructType.fromDDL(SCHEMAS[feed]).names
+            return bundle.where(F.col("feed") == feed).select(*columns, ROW_INDEX)
+
+        arrivals = {fact: rows_of(fact.feed) for fact in FACTS}
+        added = load_batches(change, arrivals, dimensions, gated=True)
+        # A bed count may correct a stored one, so all that arrived are looked at again.
+        restate_marts(change, added | {UTILIZATION: arrivals[UTILIZATION]}, as_of or utc_now())
+
+    return StreamJob("live_warehouse", BUNDLE, "landed_at", store, with_row_index)
+
+
 def admissions_dedupe() -> StreamJob:
     """Store each admission's first delivery, however much later it is sent again."""
 

@@ -9,9 +9,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from wardcast.session import scratch_folder
-from wardcast.sources.feeds import SCHEMAS
+from wardcast.sources.feeds import BUNDLE, SCHEMAS, bundle_schema
 from wardcast.sources.warehouse import Change, ConcurrentChangeError, Warehouse
 
 # How often a micro-batch is tried when other jobs keep changing the same tables first.
@@ -20,7 +21,7 @@ _ATTEMPTS = 5
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A continuous job on one feed.
+    """A continuous job on one feed, or on the bundle of all fact feeds.
 
     ``transform`` adds any stateful steps to the stream, and ``store`` writes each micro-batch.
     Files must arrive in the order of the column ``arrives_by``, with equal values kept together.
@@ -32,9 +33,18 @@ class StreamJob:
     store: Callable[[Change, DataFrame], object]
     transform: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
+    @property
+    def schema(self) -> StructType:
+        return bundle_schema() if self.feed == BUNDLE else StructType.fromDDL(SCHEMAS[self.feed])
 
-def start(job: StreamJob, inbox: str, warehouse: Warehouse, **trigger) -> StreamingQuery:
-    """Start or resume a job. Keyword arguments choose the trigger, as for ``writeStream``.
+
+def start(
+    job: StreamJob, inbox: str, warehouse: Warehouse, batch_bytes: int | None = None, **trigger
+) -> StreamingQuery:
+    """Start or resume a job. Further keyword arguments choose the trigger, as for ``writeStream``.
+
+    ``batch_bytes`` works off a backlog in micro-batches of about that size. They are cut between
+    files, so it suits inboxes whose files were written one after another.
 
     A micro-batch's number is published with its writes. Spark repeats the batch that was running
     when a stream stopped, and that number tells whether it has been stored already.
@@ -44,7 +54,10 @@ def start(job: StreamJob, inbox: str, warehouse: Warehouse, **trigger) -> Stream
     def store_once(rows: DataFrame, number: int, attempts: int = _ATTEMPTS) -> None:
         try:
             with warehouse.change() as change:
-                if change.bookmark(progress) != number:
+                if change.bookmark(progress) == number:
+                    # Stateful steps commit their state only once the whole batch has been read.
+                    rows.write.format("noop").mode("append").save()
+                else:
                     job.store(change, rows)
                     change.set_bookmark(progress, number)
         except ConcurrentChangeError:
@@ -52,7 +65,8 @@ def start(job: StreamJob, inbox: str, warehouse: Warehouse, **trigger) -> Stream
                 raise
             store_once(rows, number, attempts - 1)
 
-    arriving = warehouse.spark.readStream.schema(SCHEMAS[job.feed]).parquet(inbox)
+    limits = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    arriving = warehouse.spark.readStream.schema(job.schema).options(**limits).parquet(inbox)
     writer = (
         job.transform(arriving)
         .writeStream.foreachBatch(store_once)
