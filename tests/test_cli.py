@@ -25,6 +25,11 @@ def test_a_warehouse_from_first_load_to_rollback(spark, make_feeds, warehouse, t
     assert run(1, "retrain") == run(1, "forecast", "--horizon-hours", "3") == 0
     assert rows_of(warehouse.read(PREDICTIONS), "forecast_ts") == [(at(1),), (at(2),), (at(3),)]
 
+    assert run(2, "retrain", "--network") == run(2, "forecast", "--horizon-hours", "1") == 0
+    assert set(rows_of(warehouse.read(PREDICTIONS), "entity")) == {("H1",), ("ED",)}
+    assert run(2, "freshness") == 3
+    assert "er_visits facts: pass raw: pass" in capsys.readouterr().out
+
     assert run(2, "roll-back", "bad") == run(2, "build-marts", "--full-refresh") == 0
     assert run(2, "publish", str(tmp_path / "serving")) == 0
     published = Warehouse(spark, str(tmp_path / "serving")).read(serving.V_OCCUPANCY)

@@ -10,7 +10,7 @@ from wardcast.plans.marts import LiveMarts
 from wardcast.plans.staging import FeedStaging
 from wardcast.queries import forecasts
 from wardcast.queries.forecasts_sql import CHAMPION_CHALLENGER, FORECAST_DRIFT_CHECK
-from wardcast.queries.series_sql import EMERGENCY_TRAINING_SERIES
+from wardcast.queries.series_sql import EMERGENCY_TRAINING_SERIES, OCCUPANCY_TRAINING_SERIES
 
 
 def test_registry_keeps_one_active_version_across_runs(make_feeds, warehouse):
@@ -74,6 +74,22 @@ def test_network_models_are_tested_on_the_network_series(spark, sample_dir):
     assert trained.pi_coverage.between(0.75, 1).all()
 
 
+def test_the_networks_forecast_follows_its_recent_level_and_day(spark, sample_dir):
+    def recent(sql, column):
+        hourly = database_over(sample_dir).sql(f"SELECT ts, {column} FROM ({sql}) ORDER BY ts")
+        return pd.Series(dict(hourly.fetchall())).dropna()
+
+    waits = recent(EMERGENCY_TRAINING_SERIES, "avg_wait_minutes").asfreq("1h").interpolate(limit=3)
+    series = {"ALL": recent(OCCUPANCY_TRAINING_SERIES, "occupancy_rate"), "ED": waits.dropna()}
+    published = forecasts.publish_network_forecast(spark, sample_dir).toPandas().groupby("entity")
+    assert published.size().to_dict() == {"ALL": 24, "ED": 24}
+    for entity, day in published:
+        past, yhat = series[entity].iloc[-336:], day.set_index(day.forecast_ts.dt.hour).yhat
+        assert day.recent_mean.to_numpy() == pytest.approx(past.mean())
+        assert yhat.mean() == pytest.approx(past.mean(), rel=0.3)
+        assert yhat.corr(past.groupby(past.index.hour).mean()) > 0.5
+
+
 def test_the_cycle_predicts_a_day_for_every_active_model(spark, odd_dir):
     drifting = database_over(odd_dir).sql(f"FROM ({FORECAST_DRIFT_CHECK}) WHERE needs_retrain")
     day = forecasts.hourly_forecast_cycle(spark, odd_dir).toPandas()

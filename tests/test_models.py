@@ -9,7 +9,15 @@ import pytest
 
 from tests.builders import at
 from tests.compare import assert_same_rows, database_over, rows_of
-from wardcast.forecasting import backtest, features, jobs, selection
+from wardcast.forecasting import (
+    arima,
+    backtest,
+    features,
+    jobs,
+    seasonal_effects,
+    selection,
+    window_model,
+)
 from wardcast.forecasting.early_stopping import SHARED_MODEL, train_shared_model
 from wardcast.queries import forecasts
 from wardcast.queries.common_sql import select
@@ -18,6 +26,7 @@ from wardcast.queries.series_sql import FILL_ER_WAIT_GAPS
 from wardcast.session import literal_rows
 
 POINT = ["entity", "ts", "actual"]
+FORECAST = ["yhat", "yhat_lower", "yhat_upper"]
 
 
 def table(data_dir, sql):
@@ -39,8 +48,9 @@ def assert_beats_the_mean_with_fair_intervals(found):
     assert ((found.lower >= 0) & found.yhat.between(found.lower, found.upper)).all()
 
 
-def test_occupancy_forecast_is_accurate(spark, sample_dir):
-    points = table(
+@pytest.fixture(scope="module")
+def rates(sample_dir):
+    return table(
         sample_dir,
         """FROM (
             SELECT *, ts > max(ts) OVER (PARTITION BY entity) - INTERVAL 14 DAY AS held
@@ -48,21 +58,92 @@ def test_occupancy_forecast_is_accurate(spark, sample_dir):
                 avg(rate) AS actual FROM snapshots GROUP BY ALL))
         QUALIFY count_if(NOT held) OVER (PARTITION BY entity) >= 168""",
     )
-    found = held_out(forecasts.forecast_occupancy(spark, sample_dir), points)
+
+
+def test_occupancy_forecast_is_accurate(spark, sample_dir, rates):
+    found = held_out(forecasts.forecast_occupancy(spark, sample_dir), rates)
     assert_beats_the_mean_with_fair_intervals(found)
 
 
-def test_wait_forecast_is_accurate(spark, sample_dir):
-    points = table(
+def test_seasonal_effects_multiply_out_and_are_accurate(spark, sample_dir, rates):
+    explained = forecasts.occupancy_seasonal_effects(spark, sample_dir)
+    forecast = explained.where("is_holdout").select("hospital_id", "ts", "actual", *FORECAST)
+    assert_beats_the_mean_with_fair_intervals(held_out(forecast, rates))
+    points = explained.toPandas()
+    effects = points[["daily", "weekly", "yearly", "holiday", "winter", "temperature"]]
+    assert len(points) == len(rates)
+    assert np.allclose(points.yhat, points.level * (1 + effects.sum(axis=1)))
+    assert (effects.groupby(points.ts).nunique() == 1).all(axis=None)
+
+
+def test_each_holiday_gets_its_own_effect(spark, warehouse, make_feeds):
+    times = pd.date_range(at(0), periods=24 * 70, freq="h")
+    days = times.strftime("%m-%d")
+    holidays = 0.3 * (days == "02-16") - 0.2 * (days == "01-19")
+    factor = 1 + 0.1 * np.sin(times.hour * math.pi / 12) + holidays
+    marts = hourly_marts(spark, small=40 * factor, large=80 * factor)
+    with warehouse.change() as change:
+        seasonal_effects.train(change, marts, make_feeds().read("weather"))
+    found = warehouse.read(seasonal_effects.EFFECTS).where("abs(coefficient) > 0.001")
+    expected = {"sin_1": 0.1, "martin_luther_king_day": -0.2, "washingtons_birthday": 0.3}
+    assert dict(rows_of(found, "term", "coefficient")) == pytest.approx(expected, abs=0.001)
+    levels = dict(rows_of(warehouse.read(seasonal_effects.LEVELS), "hospital_id", "level"))
+    assert levels == pytest.approx({"small": 40, "large": 80}, rel=0.001)
+
+
+@pytest.fixture(scope="module")
+def waits(sample_dir):
+    return table(
         sample_dir,
-        f"""SELECT hospital_id AS entity, ts, avg_wait_minutes AS actual,
+        f"""SELECT hospital_id AS entity, ts, avg_wait_minutes AS actual, is_filled,
             row_number() OVER (PARTITION BY entity ORDER BY ts DESC) <= 168 AS held
         FROM ({FILL_ER_WAIT_GAPS}) QUALIFY count(*) OVER (PARTITION BY entity) >= 336""",
     )
-    found = held_out(forecasts.forecast_er_wait(spark, sample_dir), points)
+
+
+def test_wait_forecast_is_accurate(spark, sample_dir, waits):
+    found = held_out(forecasts.forecast_er_wait(spark, sample_dir), waits)
     assert_beats_the_mean_with_fair_intervals(found)
 
 
+def test_forecasts_with_the_chosen_orders_are_accurate(spark, sample_dir, waits):
+    result = forecasts.forecast_er_wait_chosen_orders(spark, sample_dir)
+    found = held_out(result.select("hospital_id", "ts", "actual", *FORECAST), waits)
+    assert found.actual.between(found.lower, found.upper).mean() >= 0.75
+
+    before = waits.sort_values("ts").groupby("entity")[["actual", "is_filled"]].shift()
+    points = waits.assign(
+        previous=before.actual, is_bridged=waits.is_filled | before.is_filled.eq(True)
+    )
+    one_step = result.selectExpr("hospital_id AS entity", "ts", "yhat_next").toPandas()
+    found = found.merge(one_step).merge(points.drop(columns="actual")).sort_values("ts")
+    assert found.yhat_next.isna().equals(found.is_bridged)
+
+    def error(guess, rows=found):
+        return (rows.actual - guess).abs().mean()
+
+    assert error(found.yhat) < error(found.groupby("entity").previous.transform("first"))
+    fresh = found[~found.is_bridged]
+    assert error(fresh.yhat_next, fresh) < min(
+        error(fresh.previous, fresh), error(fresh.usual, fresh)
+    )
+
+
+@pytest.mark.parametrize("differences", [0, 1])
+def test_an_arima_fit_recovers_its_process_and_forecasts_by_it(differences):
+    shocks, series = np.random.default_rng(11).normal(size=6000), [0.0]
+    for before, shock in zip(shocks, shocks[1:]):
+        series.append(0.5 * series[-1] + shock + 0.3 * before)
+    y = np.cumsum(series) if differences else 50 + np.array(series)
+    model = arima.fit(y, np.ones(len(y), bool), arima.Orders(0, differences, 1, 1, 0, 0))
+    assert model.ar == pytest.approx([1, -1.5, 0.5] if differences else [1, -0.5], abs=0.06)
+    assert model.ma == pytest.approx([1, 0.3], abs=0.06)
+    ahead, deviations = model.forecast(y[:-1], 100)
+    assert ahead[0] == pytest.approx(y[-1] - model.shocks(y)[-1])
+    assert deviations[0] == pytest.approx(1, abs=0.05)
+    assert deviations[-1] > 20 if differences else ahead[-1] == pytest.approx(50, abs=0.2)
+
+
 @pytest.fixture(scope="module")
 def demand(sample_dir):
     return table(
@@ -84,6 +165,24 @@ def test_ambulance_forecast_is_accurate(spark, sample_dir, demand):
     assert np.allclose(found.yhat - found.lower, margins)
 
 
+def test_trees_on_whole_windows_are_accurate_and_can_be_loaded(
+    spark, sample_dir, demand, warehouse
+):
+    with warehouse.change() as change:
+        windows = features.store_sequence_windows(
+            change, live_marts(spark, sample_dir).zone_hours()
+        )
+        scored = window_model.train(change)
+    found = held_out(scored, demand)
+    errors = found.actual - found.yhat
+    assert (errors**2).sum() < 0.95 * ((found.actual - found.usual) ** 2).sum()
+    assert np.allclose(
+        found.upper - found.yhat, 1.645 * errors.groupby(found.entity).transform("std", ddof=0)
+    )
+    again = window_model.predict(warehouse, windows.join(scored, ["zone", "target_ts"], "semi"))
+    assert_same_rows(again.collect(), scored.select(again.columns).collect())
+
+
 def test_early_stopping_ends_with_the_best_epochs_model(spark, sample_dir, demand, warehouse):
     marts = live_marts(spark, sample_dir)
     with warehouse.change() as change:
@@ -121,6 +220,7 @@ def test_outlook_follows_each_wards_level_and_day(spark, sample_dir):
 def hourly_marts(spark, **series):
     """Marts in which each named series is at once a hospital's waits, its rates and a zone."""
     rows = [(name, at(n), float(y)) for name in series for n, y in enumerate(series[name])]
+    rows = [row for row in rows if not math.isnan(row[2])]
     points = literal_rows(spark, rows, "name string, ts timestamp_ntz, y double").selectExpr(
         *[f"name AS {column}" for column in ("hospital_id", "zone")],
         *[f"ts AS {column}" for column in ("hour_bucket", "snapshot_ts")],
@@ -232,23 +332,64 @@ def test_kpss_equals_its_textbook_form(spark):
     assert found == pytest.approx(expected)
 
 
-def test_backtest_retrains_only_series_that_drift(spark, make_feeds):
-    wobble = np.random.default_rng(7).normal(size=24 * 300)
+@pytest.fixture
+def replayed(spark, warehouse, make_feeds):
+    def replay(forecaster, **series):
+        marts, weather = hourly_marts(spark, **series), make_feeds().read("weather")
+        with warehouse.change() as change:
+            return backtest.replay_policies(change, forecaster, marts, weather)
+
+    return replay
+
+
+def test_backtest_retrains_all_entities_when_their_pooled_error_drifts(replayed):
+    wobble = np.random.default_rng(7).normal(size=24 * 150)
     steady = 0.5 + 0.01 * wobble
     moved = np.append(0.4 + 0.06 * wobble[: 24 * 16], 0.6 + 0.01 * wobble[24 * 16 :])
-    marts, weather = hourly_marts(spark, steady=steady, moved=moved), make_feeds().read("weather")
-    replays = backtest.replay_policies(jobs.OCCUPANCY, marts, weather).toPandas()
-    outcomes = replays.set_index(["entity", "policy"])
-    assert outcomes.training_count["steady"].to_dict() == {
-        "never_retrain": 1,
-        "retrain_on_drift": 1,
-        "always_retrain": 300 - 14,
-    }
-    assert set(outcomes.pair_count) == {24 * (300 - 14)}
-    errors = outcomes.mape["moved"]
+
+    def outcomes(**series):
+        days = replayed(jobs.OCCUPANCY, **series)
+        trainings = days.where("trained AND policy = 'retrain_on_drift'").groupBy("entity").count()
+        summary = backtest.compare_policies(days, [jobs.OCCUPANCY])
+        return dict(trainings.collect()), summary.toPandas().set_index("policy")
+
+    trainings, summary = outcomes(moved=moved, a=steady, b=steady, c=steady)
+    assert set(trainings.values()) == {1}
+    assert summary.training_count.always_retrain == 4 * (150 - 14)
+    assert set(summary.pair_count) == {4 * 24 * (150 - 14)}
+
+    trainings, summary = outcomes(a=moved, b=moved, steady=steady)
+    assert trainings["steady"] == trainings["a"] > 1
+    errors = summary.mape
     assert errors.always_retrain < errors.retrain_on_drift < 0.15 < errors.never_retrain
 
 
+@pytest.mark.parametrize("forecaster", jobs.FORECASTERS, ids=lambda each: each.name)
+def test_later_observations_change_no_earlier_day_of_a_backtest(replayed, forecaster):
+    usual = 5 + 20 * np.random.default_rng(8).random(24 * 40)
+    usual[24 * 30 - 3 : 24 * 30] = np.nan
+    changed = np.append(usual[: 24 * 30], 40 * usual[24 * 30 :])
+    before = f"date_from_unix_date(day) < '{at(24 * 30).date()}'"
+    one, other = (replayed(forecaster, series=values).where(before) for values in (usual, changed))
+    assert one.where("pair_count > 0").select("day").distinct().count() > 7
+    assert_same_rows(one.collect(), other.collect())
+
+
+def test_gaps_do_not_flatter_a_backtest(replayed):
+    noise = 20 + 60 * np.random.default_rng(9).random(1200)
+    gapped = np.pad(noise[:, None], [(0, 0), (0, 3)], constant_values=np.nan).ravel()
+    days = replayed(jobs.WAITS, dense=noise, gapped=gapped).toPandas().groupby("entity")
+    errors = days.error_sum.sum() / days.pair_count.sum()
+    assert errors.gapped > 0.95 * errors.dense
+
+
+def test_an_old_wait_model_steps_on_from_its_last_point(spark):
+    walk = 100 + np.random.default_rng(10).normal(size=600).cumsum()
+    model = jobs.WAITS.fit(jobs.WAITS.examples(hourly_marts(spark, walk=walk)))
+    month = jobs.WAITS.predict(model, at(600), 720).where(f"ts >= '{at(1296)}'")
+    assert_same_rows(jobs.WAITS.predict(model, at(1296), 24).collect(), month.collect())
+
+
 def test_backtest_covers_every_model_and_policy(spark, odd_dir):
     summary = forecasts.drift_policy_backtest(spark, odd_dir).toPandas()
     assert len(summary) == 9

@@ -11,11 +11,13 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.forecasting import jobs
+from wardcast.forecasting.series import WholeNetwork
 from wardcast.functions.clock import utc_now
 from wardcast.plans import (
     alerts,
     backfill,
     dimensions,
+    freshness,
     gate,
     landing,
     loading,
@@ -37,6 +39,7 @@ from wardcast.streaming import figures, ingest, runner
 CHECK_FAILED = 3
 
 STREAMS: dict[str, Callable[[Feeds], runner.StreamJob]] = {
+    "warehouse": ingest.live_warehouse,
     "gated-load": ingest.gated_load,
     "admissions-dedupe": lambda _: ingest.admissions_dedupe(),
     "late-routing": lambda _: ingest.late_routing(),
@@ -88,7 +91,7 @@ class Commands:
         loading.load_landed(self.feeds, self.warehouse, self.run_time)
 
     def replay(self, include_late: bool) -> None:
-        """Retry the pending failed writes once."""
+        """Retry the pending failed writes once, and restate the marts that they change."""
         outcomes = repairs.replay_dead_letters(
             self.feeds, self.warehouse, self.run_time, include_late=include_late
         )
@@ -113,15 +116,26 @@ class Commands:
 
     def alerts(self) -> bool:
         """Print the six alert rules, and fail if any fires."""
-        recent = StoredMarts(self.warehouse, self.run_time - timedelta(hours=alerts.DRIFT_HOURS))
-        rules = alerts.sweep(recent, self._predictions(), self.run_time).collect()
+        marts = StoredMarts(self.warehouse)
+        rules = alerts.sweep(marts, self._predictions(), self.run_time).collect()
         for rule in rules:
             print("FIRED" if rule.fired else "quiet", rule.alert, rule.observed, rule.threshold)
         return not any(rule.fired for rule in rules)
 
-    def retrain(self, promote_always: bool) -> None:
-        """Train and register all models."""
-        jobs.retrain(*self._forecast_inputs(), promote_always=promote_always)
+    def freshness(self) -> bool:
+        """Print how stale the raw feeds and the stored facts are; fail if facts are too stale."""
+        raw = freshness.of_feeds(self.feeds.landed_by(self.run_time, *FACT_FEEDS), self.run_time)
+        stored = freshness.of_facts(self.warehouse, self.run_time)
+        grades = stored.join(raw.selectExpr("feed", "status AS raw_status"), "feed").collect()
+        for grade in sorted(grades):
+            print(grade.feed, "facts:", grade.status, "raw:", grade.raw_status)
+        return all(grade.status != freshness.ERROR for grade in grades)
+
+    def retrain(self, promote_always: bool, network: bool) -> None:
+        """Train and register the models of all hospitals and zones, or of the whole network."""
+        marts, *others = self._forecast_inputs()
+        marts = WholeNetwork(marts) if network else marts
+        jobs.retrain(marts, *others, promote_always=promote_always)
 
     def forecast(self, horizon_hours: int) -> None:
         """Publish the active models' forecasts, and retrain those that drift."""
@@ -131,10 +145,11 @@ class Commands:
         """Publish a long-range occupancy forecast for every ward."""
         jobs.publish_outlook(*self._forecast_inputs(), horizon_hours)
 
-    def stream(self, job: str, inbox: str, once: bool) -> None:
+    def stream(self, job: str, inbox: str, once: bool, batch_bytes: int | None) -> None:
         """Run a streaming job over the files that arrive in a folder."""
         trigger = {"availableNow": True} if once else {}
-        runner.start(STREAMS[job](self.feeds), inbox, self.warehouse, **trigger).awaitTermination()
+        chosen = STREAMS[job](self.feeds)
+        runner.start(chosen, inbox, self.warehouse, batch_bytes, **trigger).awaitTermination()
 
     def compact(self) -> None:
         """Merge small folders, and print those that no table uses any more."""
@@ -185,13 +200,17 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.build_marts).add_argument("--full-refresh", action="store_true")
     command(Commands.publish).add_argument("location")
     command(Commands.alerts)
-    command(Commands.retrain).add_argument("--promote-always", action="store_true")
+    command(Commands.freshness)
+    retrain = command(Commands.retrain)
+    retrain.add_argument("--promote-always", action="store_true")
+    retrain.add_argument("--network", action="store_true")
     command(Commands.forecast).add_argument("--horizon-hours", type=int, default=jobs.HORIZON_HOURS)
     command(Commands.outlook).add_argument("--horizon-hours", type=int, default=jobs.OUTLOOK_HOURS)
     stream = command(Commands.stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox")
     stream.add_argument("--once", action="store_true", help="stop when the inbox is worked off")
+    stream.add_argument("--batch-bytes", type=int, help="size of the micro-batches of a backlog")
     command(Commands.compact)
     return parser
 

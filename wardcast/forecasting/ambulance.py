@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.domain import AMBULANCE_MODEL
@@ -15,7 +15,7 @@ from wardcast.forecasting.features import (
 from wardcast.forecasting.model import Z_90, Forecaster, cycle, fit_ridge
 from wardcast.forecasting.series import HOLDOUT_PERCENT, WEEK, zone_demand
 from wardcast.functions.calendar import is_weekend
-from wardcast.operators.least_squares import linear_combination
+from wardcast.operators.least_squares import as_array, linear_combination
 from wardcast.operators.series import in_last_percent, timeline, trailing_mean, whole
 from wardcast.plans.marts import HourlyMarts
 from wardcast.plans.weather import WEATHER_MEASURES
@@ -33,28 +33,42 @@ _INPUTS = {
 _DAILY = cycle("hour(ts)", 24, harmonics=2)
 # The daily swing differs at weekends and grows with the week's level of demand.
 _INTERACTIONS = [f"{factor} * {term}" for factor in ("weekend", "roll_7d") for term in _DAILY[:2]]
-# Weather reaches the marts unchecked, so a faulty reading counts as five deviations at most.
-_PAST = [
-    f"least(greatest({name}, -5), 5)" if source in WEATHER_MEASURES else name
-    for name, (source, _) in _INPUTS.items()
-]
-_FEATURES = {"1": 0.0, **dict.fromkeys([*_PAST, "weekend", *_DAILY, *_INTERACTIONS], 30.0)}
 
 
 class AmbulanceForecaster(Forecaster):
-    """One model per zone, on measures standardised by the zone's training points alone."""
+    """One model per zone, on measures standardised by the zone's training points alone.
+
+    Weather reaches the marts unchecked, so a reading counts as ``weather_limit`` deviations at
+    most.
+    """
 
     name = AMBULANCE_MODEL
     target = "dispatch_count"
-    features = _FEATURES
+
+    def __init__(self, weather_limit: float = 5.0):
+        limited = f"least(greatest({{}}, {-weather_limit}D), {weather_limit}D)"
+        past = [
+            limited.format(name) if source in WEATHER_MEASURES else name
+            for name, (source, _) in _INPUTS.items()
+        ]
+        penalised = [*past, "weekend", *_DAILY, *_INTERACTIONS]
+        self.features = {"1": 0.0, **dict.fromkeys(penalised, 30.0)}
 
     def examples(self, marts: HourlyMarts, weather: DataFrame | None = None) -> DataFrame:
+        return self._examples(marts, in_last_percent(HOLDOUT_PERCENT, timeline(["entity"]), WEEK))
+
+    def history(self, marts: HourlyMarts, weather: DataFrame | None = None) -> DataFrame:
+        # Scaled by the first two weeks, which come before any forecast. The model looks one hour
+        # ahead, so it does know the hours before.
+        after_two_weeks = F.row_number().over(timeline(["entity"])) > 2 * WEEK
+        terms = F.expr(as_array(self.features))
+        known = {"is_observed": F.lit(True), "terms": terms, "expected_terms": terms}
+        return self._examples(marts, after_two_weeks).withColumns(known)
+
+    def _examples(self, marts: HourlyMarts, is_holdout: Column) -> DataFrame:
         series = timeline(["entity"])
-        split = {
-            "actual": F.col("y"),
-            "is_holdout": in_last_percent(HOLDOUT_PERCENT, series, warm_up=WEEK),
-            "_points": F.count("*").over(whole(series)),
-        }
+        points = F.count("*").over(whole(series))
+        split = {"actual": F.col("y"), "is_holdout": is_holdout, "_points": points}
         scaling = {}
         for measure in SCALED_MEASURES:
             training = F.when(~F.col("is_holdout"), F.col(measure))

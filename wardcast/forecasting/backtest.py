@@ -1,13 +1,18 @@
-"""Judging the retraining policy by replaying it, day by day, over each series' history.
+"""Judging the retraining policy by replaying it, day by day, over the whole history.
 
-Each day the active model forecasts every hour from the hours before it. If its percentage error
-over the last seven days breaches the policy's limit, a challenger is trained on all earlier days,
-tested on those seven, and promoted only if it beats the champion's own test. Spark builds the
-features and runs the series side by side; one series is at most a row per hour.
+At the start of each day, a model's percentage error over the last seven days is pooled across its
+entities. If it breaches the policy's limit, every entity gets a challenger, trained on the days
+before those seven and tested on them, which is promoted only if it beats the champion's own test.
+
+As in the live job, a champion forecasts from the state that it was trained with, at the usual
+temperature. Only observed hours are scored, and an interpolated hour counts as known only from the
+day of the observation that ends its gap. One series is at most a row per hour.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
+from functools import cache
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -19,96 +24,142 @@ from wardcast.forecasting.model import Forecaster
 from wardcast.forecasting.monitoring import DRIFT_WINDOW
 from wardcast.forecasting.series import WEEK
 from wardcast.functions.measures import NEGLIGIBLE_ACTUAL
-from wardcast.operators.least_squares import as_array
+from wardcast.operators.series import timeline
 from wardcast.plans.marts import HourlyMarts
+from wardcast.session import cached, literal_rows
+from wardcast.sources.warehouse import Change, Table
 
 # The policy in force, between the two extremes that it should be a good compromise of.
 POLICIES = {"never_retrain": math.inf, "retrain_on_drift": DRIFT_MAPE, "always_retrain": -1.0}
 
-_OUTCOME_SCHEMA = """entity string, policy string, check_count bigint, training_count bigint,
-    promotion_count bigint, pair_count bigint, mape double"""
+REPLAYED_DAYS = Table("ops", "backtest_days", ("model_name", "entity", "policy", "day"))
+
+_DAY_SCHEMA = """entity string, policy string, day int, trained boolean, promoted boolean,
+    pair_count bigint, error_sum double"""
 
 
 class SeriesReplay:
     """One series, in time order, with the challenger that each of its days would produce."""
 
-    def __init__(self, examples: pd.DataFrame, penalties: Sequence[float], root: int):
-        self._inputs, self._root = np.stack(examples["terms"].to_numpy()), root
-        self._actual = examples["actual"].to_numpy(float)
-        days = examples["day"].to_numpy()
-        self._day_starts = np.flatnonzero(np.diff(days, prepend=days[0] - 1))
-        self._week_starts = np.searchsorted(days, days[self._day_starts] - DRIFT_WINDOW.days)
-        self._weights = self._fit_all(np.diag(penalties))
-
-    def _fit_all(self, products: np.ndarray) -> dict[int, np.ndarray]:
-        """The ridge fit on the rows before each test week, where there are enough of them."""
-        weights, pull, done = {}, np.zeros(len(products)), 0
-        for end in np.unique(self._week_starts[self._week_starts >= WEEK]):
-            block = self._inputs[done:end]
-            products = products + block.T @ block
-            pull = pull + block.T @ self._actual[done:end] ** (1 / self._root)
-            weights[end], done = np.linalg.solve(products, pull), end
-        return weights
-
-    def _errors(self, weights: np.ndarray, rows: slice) -> np.ndarray:
-        forecast = np.maximum(self._inputs[rows] @ weights, 0) ** self._root
-        actual = np.where(self._actual[rows] > NEGLIGIBLE_ACTUAL, self._actual[rows], np.nan)
-        return np.abs(forecast - actual) / actual
-
-    def under(self, limit: float) -> tuple[int, int, int, int, float]:
-        """Checks, trainings, promotions, scored hours and their mean error under a drift limit."""
-        errors = np.full(len(self._actual), np.nan)
-        champion, champion_error = None, math.inf
-        checks = trainings = promotions = 0
-        day_ends = [*self._day_starts[1:], len(errors)]
-        for week_start, start, end in zip(self._week_starts, self._day_starts, day_ends):
-            challenger, last_week = self._weights.get(week_start), slice(week_start, start)
-            if challenger is None:
+    def __init__(self, history: pd.DataFrame, forecaster: Forecaster):
+        self._forecaster = forecaster
+        self._inputs, self._expected = (
+            np.stack(history[name]) for name in ("terms", "expected_terms")
+        )
+        self._actual = history["actual"].to_numpy(float)
+        self._levels = np.maximum(self._actual, 0) ** (1 / forecaster.root)
+        self._is_scored = history["is_observed"].to_numpy() & (self._actual > NEGLIGIBLE_ACTUAL)
+        self._days = history["day"].where(history["is_observed"]).bfill().to_numpy(int)
+        self._challenger = cache(self._challenger)
+
+    def under(self, retraining_days: np.ndarray) -> Iterator[tuple[int, bool, bool, int, float]]:
+        """Each day, whether it trained and promoted, its scored hours and their summed error."""
+        errors, champion_error, breaches_seen = np.full(len(self._days), np.nan), math.inf, 0
+        for day in np.unique(self._days).tolist():
+            week, start, end = np.searchsorted(self._days, [day - DRIFT_WINDOW.days, day, day + 1])
+            if week < WEEK:
                 continue
-            checks += 1
-            if champion is None or _mean(errors[last_week]) > limit:
-                trainings += 1
-                test_error = _mean(self._errors(challenger, last_week))
-                if test_error < champion_error:
-                    champion, champion_error, promotions = challenger, test_error, promotions + 1
-            if champion is not None:
-                errors[start:end] = self._errors(champion, slice(start, end))
-        return checks, trainings, promotions, int(np.isfinite(errors).sum()), _mean(errors)
-
-
-def _mean(errors: np.ndarray) -> float:
-    known = errors[np.isfinite(errors)]
-    return float(known.mean()) if len(known) else math.nan
+            breaches = np.searchsorted(retraining_days, day, "right")
+            trains, breaches_seen = champion_error == math.inf or breaches > breaches_seen, breaches
+            promotes = trains and self._challenger(week, start) < champion_error
+            if promotes:
+                champion_error = self._challenger(week, start)
+                weights = self._fit(start if self._forecaster.refits_on_holdout else week)
+                errors[start:] = self._errors(weights, start, len(errors))
+            scored = errors[start:end][np.isfinite(errors[start:end])]
+            yield day, bool(trains), bool(promotes), len(scored), scored.sum()
+
+    def _challenger(self, week: int, start: int) -> float:
+        """The test error of a model that is fitted on the rows before the test week."""
+        errors = self._errors(self._fit(week), week, start)
+        return np.nanmean(errors) if np.isfinite(errors).any() else math.inf
+
+    def _fit(self, end: int) -> np.ndarray:
+        features, has_year = self._forecaster.features, self._days[end - 1] - self._days[0] >= 365
+        usable = [has_year or name not in self._forecaster.yearly_features for name in features]
+        inputs = self._inputs[:end] * usable
+        products = inputs.T @ inputs + np.diag(list(features.values()))
+        return np.linalg.solve(products, inputs.T @ self._levels[:end])
+
+    def _errors(self, weights: np.ndarray, start: int, end: int) -> np.ndarray:
+        """The error of each scored row, forecast with no value from the start on."""
+        width, lags = self._expected.shape[1], self._forecaster.feedback_lags
+        levels = self._expected[start:end] @ weights[:width]
+        if lags:
+            path, echoes = self._levels[:start].tolist(), list(zip(lags, weights[width:].tolist()))
+            # The live fit is shrunk until it is stable. Here, no level exceeds the highest so far.
+            highest = max(path)
+            for drive in levels.tolist():
+                level = drive + sum(weight * path[-lag] for lag, weight in echoes)
+                path.append(min(max(level, 0.0), highest))
+            levels = np.array(path[start:])
+        actual = np.where(self._is_scored[start:end], self._actual[start:end], np.nan)
+        return np.abs(np.maximum(levels, 0) ** self._forecaster.root - actual) / actual
 
 
 def replay_policies(
+    change: Change,
     forecaster: Forecaster,
     marts: HourlyMarts,
     weather: DataFrame,
     policies: Mapping[str, float] = POLICIES,
 ) -> DataFrame:
-    """One row per entity and policy, with the work the policy caused and the error it reached."""
-    penalties, root = list(forecaster.features.values()), forecaster.root
-
-    def replay(key: tuple, examples: pd.DataFrame) -> pd.DataFrame:
-        series = SeriesReplay(examples.sort_values("ts"), penalties, root)
-        return pd.DataFrame((*key, name, *series.under(limit)) for name, limit in policies.items())
-
-    terms = as_array(forecaster.features)
-    return (
-        forecaster.examples(marts, weather)
-        .selectExpr("entity", "ts", "unix_date(date(ts)) AS day", "actual", f"{terms} AS terms")
-        .groupBy("entity")
-        .applyInPandas(replay, _OUTCOME_SCHEMA)
-        .select(F.lit(forecaster.name).alias("model_name"), "*")
-    )
-
-
-def compare_policies(outcomes: DataFrame) -> DataFrame:
-    """The replays of all entities, added up per model and policy."""
-    counts = ("check_count", "training_count", "promotion_count", "pair_count")
-    return outcomes.groupBy("model_name", "policy").agg(
-        F.count("*").alias("entity_count"),
-        *[F.sum(name).alias(name) for name in counts],
-        F.expr("try_divide(sum(mape * pair_count), sum(pair_count)) AS mape"),
+    """Store and return one row per entity, policy and day, with the work done and the error made.
+
+    Entities are replayed side by side, though their pooled error decides when they all retrain. So
+    a replay assumes some retraining days, Spark pools its errors to find the days that follow from
+    them, and this repeats until both agree. A day depends on earlier ones alone, so each pass
+    settles at least one more; a few passes usually settle all.
+    """
+    columns = ["entity", "ts", "actual", "is_observed", "terms", "expected_terms"]
+    history = forecaster.history(marts, weather).selectExpr(*columns, "unix_date(date(ts)) AS day")
+    assumed = {policy: [] for policy in policies}
+    with cached(history):
+        while True:
+            with cached(_replay(history, forecaster, assumed)) as days:
+                breached = _breaches(days, policies)
+                if breached == assumed:
+                    named = days.withColumn("model_name", F.lit(forecaster.name))
+                    return change.append(REPLAYED_DAYS, named)
+            assumed = breached
+
+
+def _replay(
+    history: DataFrame, forecaster: Forecaster, retraining: Mapping[str, list]
+) -> DataFrame:
+    def replay(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        series = SeriesReplay(rows.sort_values("ts"), forecaster)
+        return pd.DataFrame(
+            (*key, policy, *outcome)
+            for policy, days in retraining.items()
+            for outcome in series.under(np.array(days))
+        )
+
+    return history.groupBy("entity").applyInPandas(replay, _DAY_SCHEMA)
+
+
+def _breaches(days: DataFrame, policies: Mapping[str, float]) -> dict[str, list[int]]:
+    """For each policy, the days that start with a pooled error above its limit."""
+    week_before = timeline(["policy"], "day").rangeBetween(-DRIFT_WINDOW.days, -1)
+    pooled = [F.sum(F.sum(name)).over(week_before) for name in ("error_sum", "pair_count")]
+    checks = days.groupBy("policy", "day").agg(F.try_divide(*pooled)).dropna().collect()
+    return {
+        name: sorted(day for policy, day, error in checks if policy == name and error > limit)
+        for name, limit in policies.items()
+    }
+
+
+def compare_policies(
+    days: DataFrame, forecasters: Iterable[Forecaster], policies: Iterable[str] = POLICIES
+) -> DataFrame:
+    """The replayed days, added up per model and policy. Too short a history gives zeros."""
+    pairs = product([each.name for each in forecasters], policies)
+    replays = literal_rows(days.sparkSession, pairs, "model_name string, policy string")
+    return days.unionByName(replays, allowMissingColumns=True).groupBy(replays.columns).agg(
+        F.count_distinct("entity").alias("entity_count"),
+        F.count("day").alias("check_count"),
+        F.count_if("trained").alias("training_count"),
+        F.count_if("promoted").alias("promotion_count"),
+        F.zeroifnull(F.sum("pair_count")).alias("pair_count"),
+        F.expr("try_divide(sum(error_sum), sum(pair_count)) AS mape"),
     )

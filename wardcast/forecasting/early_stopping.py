@@ -103,7 +103,7 @@ def _zone_moments(marts: HourlyMarts) -> DataFrame:
 
 def _total(zones: DataFrame) -> dict[bool, Moments]:
     """The moments of all zones together, by ``is_holdout``: two matrices of a fixed size."""
-    width = len(AmbulanceForecaster.features) + 1
+    width = len(AmbulanceForecaster().features) + 1
     totals = (
         zones.selectExpr("is_holdout", "examples", "posexplode(products) AS (cell, product)")
         .groupBy("is_holdout", "cell")

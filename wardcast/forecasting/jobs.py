@@ -20,7 +20,7 @@ from wardcast.functions.clock import moment
 from wardcast.functions.measures import accuracy_metrics
 from wardcast.functions.payloads import to_payload
 from wardcast.operators.merge import insert_new
-from wardcast.plans.marts import HourlyMarts
+from wardcast.plans.marts import NETWORK, HourlyMarts, Marts
 from wardcast.session import cached, in_parallel, union_all
 from wardcast.sources.warehouse import Change, Table, Warehouse
 
@@ -36,6 +36,9 @@ PREDICTIONS = Table(
 OCCUPANCY, WAITS, AMBULANCE = OccupancyForecaster(), WaitForecaster(), AmbulanceForecaster()
 FORECASTERS = (OCCUPANCY, WAITS, AMBULANCE)
 
+# Whom the network's forecasts are published for. Its waits are those of all emergency departments.
+NETWORK_ENTITIES = {OCCUPANCY.name: NETWORK, WAITS.name: "ED"}
+
 HORIZON_HOURS = 24
 OUTLOOK_HOURS = 30 * 24
 OUTLOOK_MODEL = "ward_occupancy_outlook"
@@ -75,7 +78,9 @@ def train(
             *accuracy_metrics(),
         )
         final = forecaster.fit(examples) if forecaster.refits_on_holdout else tested
-        return insert_new(change, forecaster.model_table, final.join(metrics, "entity"))
+        sizes = examples.groupBy("entity").agg(F.expr("count_if(NOT is_holdout) AS train_rows"))
+        described = final.join(metrics, "entity").join(sizes, "entity")
+        return insert_new(change, forecaster.model_table, described)
 
 
 def retrain(
@@ -96,6 +101,7 @@ def retrain(
     def offer(change: Change, forecaster: Forecaster) -> DataFrame:
         return train(change, forecaster, marts, weather, run_time).select(
             *version,
+            "train_rows",
             "holdout_rows",
             "mean_actual",
             "rmse",
@@ -113,14 +119,10 @@ def retrain(
     return offers.join(registered.select(*version, "mape", "champion_mape", "promoted"), version)
 
 
-def forecast_cycle(
-    marts: HourlyMarts,
-    weather: DataFrame,
-    warehouse: Warehouse,
-    run_time: datetime,
-    horizon_hours: int = HORIZON_HOURS,
-) -> Cycle:
-    """The hourly job: publish the active models' forecasts, then retrain any model that drifts.
+def publish_forecasts(
+    warehouse: Warehouse, run_time: datetime, horizon_hours: int = HORIZON_HOURS
+) -> DataFrame:
+    """Add the forecasts of all active models to the ledger, the network's too, and return them.
 
     The ambulance model needs each hour's calls to forecast the next, so it publishes no horizon.
     """
@@ -128,7 +130,8 @@ def forecast_cycle(
     def predict(forecaster: HorizonForecaster) -> DataFrame:
         models = registry.active_parameters(warehouse, forecaster.model_table)
         forecasts = forecaster.predict(models, _this_hour(run_time), horizon_hours)
-        return _as_predictions(forecasts, forecaster.name, forecaster.target, run_time)
+        named = forecasts.replace(NETWORK, NETWORK_ENTITIES[forecaster.name], "entity")
+        return _as_predictions(named, forecaster.name, forecaster.target, run_time)
 
     trained = [each for each in (OCCUPANCY, WAITS) if warehouse.has(each.model_table)]
     if not trained:
@@ -136,7 +139,18 @@ def forecast_cycle(
     predictions = union_all(map(predict, trained))
     with warehouse.change() as change:
         insert_new(change, PREDICTIONS, predictions)
+    return predictions
+
 
+def forecast_cycle(
+    marts: Marts,
+    weather: DataFrame,
+    warehouse: Warehouse,
+    run_time: datetime,
+    horizon_hours: int = HORIZON_HOURS,
+) -> Cycle:
+    """The hourly job: publish the active models' forecasts, then retrain any model that drifts."""
+    predictions = publish_forecasts(warehouse, run_time, horizon_hours)
     flagged = monitoring.drift(marts, warehouse.read(PREDICTIONS), run_time).where("needs_retrain")
     drifting = sorted(row.model_name for row in flagged.collect())
     if drifting:

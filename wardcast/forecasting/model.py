@@ -27,13 +27,16 @@ class Forecaster(ABC):
     """A kind of model, fitted separately for each entity.
 
     ``features`` maps SQL expressions over the examples to their ridge penalties. They predict the
-    ``root``-th root of the target.
+    ``root``-th root of the target. The last features are that root ``feedback_lags`` points
+    earlier, and ``yearly_features`` can be learned only from a year of history.
     """
 
     name: str
     target: str
     features: Mapping[str, float]
     root: int = 1
+    feedback_lags: tuple[int, ...] = ()
+    yearly_features: frozenset[str] = frozenset()
     refits_on_holdout: bool = False
 
     @property
@@ -48,6 +51,14 @@ class Forecaster(ABC):
     def examples(self, marts: HourlyMarts, weather: DataFrame | None) -> DataFrame:
         """Rows of entity, ts, actual, is_holdout and inputs, for entities with enough history."""
 
+    @abstractmethod
+    def history(self, marts: HourlyMarts, weather: DataFrame | None) -> DataFrame:
+        """Every series for a replay: entity, ts, actual, is_observed, terms and expected_terms.
+
+        ``terms`` are the features as training finds them, and ``expected_terms`` as a forecast has
+        to assume them. No row depends on anything after the first observed point from it on.
+        """
+
     @abstractmethod
     def fit(self, examples: DataFrame) -> DataFrame:
         """One row of parameters per entity."""

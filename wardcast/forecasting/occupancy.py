@@ -12,7 +12,7 @@ from wardcast.forecasting.model import Z_90, HorizonForecaster, cycle, cycle_ter
 from wardcast.forecasting.series import HOLDOUT_DAYS, WEEK
 from wardcast.functions.calendar import calendar_fields
 from wardcast.functions.clock import each_hour, epoch_hour, hour_floor, moment
-from wardcast.operators.least_squares import linear_combination
+from wardcast.operators.least_squares import as_array, linear_combination
 from wardcast.operators.series import in_last_days, timeline, whole
 from wardcast.plans import dimensions
 from wardcast.plans.marts import HourlyMarts
@@ -24,29 +24,33 @@ MIN_WARD_SNAPSHOTS = 2 * WEEK
 
 # The temperature assumed for future hours, and for hours before the first reading.
 USUAL_TEMP_C = 10.0
-
-_FEATURES = {
-    "1": 0.0,
-    **dict.fromkeys(cycle("hour_number", 24, harmonics=8), 3.0),
-    **dict.fromkeys(cycle("hour_number", WEEK, harmonics=6), 3.0),
-    # With only a year or so of history, fine yearly detail would just memorise that year.
-    **{
-        f"IF(has_year, {term}, 0)": 200.0 * harmonic**2
-        for harmonic in range(1, 11)
-        for term in cycle_terms("hour_number", YEAR, harmonic)
-    },
-    f"(least(greatest(temp_c, -40), 50) - {USUAL_TEMP_C}D) / 10": 3.0,
-    "is_holiday": 3.0,
-    "is_winter": 3.0,
+# Readings outside this range are taken for faults.
+PLAUSIBLE_TEMP_C = (-40.0, 50.0)
+
+_CYCLES = dict.fromkeys([*cycle("hour_number", 24, 8), *cycle("hour_number", WEEK, 6)], 3.0)
+# With only a year or so of history, fine yearly detail would just memorise that year.
+_YEARLY = {
+    f"IF(has_year, {term}, 0)": 200.0 * harmonic**2
+    for harmonic in range(1, 11)
+    for term in cycle_terms("hour_number", YEAR, harmonic)
 }
 
 
 class OccupancyForecaster(HorizonForecaster):
-    """One model per hospital, tested on its last two weeks."""
+    """One model per hospital, tested on its last two weeks.
+
+    A temperature outside ``temp_range`` counts as the nearer end of it.
+    """
 
     name = OCCUPANCY_MODEL
     target = "occupancy_rate"
-    features = _FEATURES
+    yearly_features = frozenset(_YEARLY)
+
+    def __init__(self, temp_range: tuple[float, float] = PLAUSIBLE_TEMP_C):
+        low, high = temp_range
+        warmth = f"(least(greatest(temp_c, {low}D), {high}D) - {USUAL_TEMP_C}D) / 10"
+        others = dict.fromkeys([warmth, "is_holiday", "is_winter"], 3.0)
+        self.features = {"1": 0.0, **_CYCLES, **_YEARLY, **others}
 
     def examples(self, marts: HourlyMarts, weather: DataFrame) -> DataFrame:
         series = timeline(["entity"])
@@ -55,6 +59,15 @@ class OccupancyForecaster(HorizonForecaster):
         training_points = F.count_if(~F.col("is_holdout")).over(whole(series))
         return _as_examples(split, training_points >= MIN_TRAINING_POINTS)
 
+    def history(self, marts: HourlyMarts, weather: DataFrame) -> DataFrame:
+        terms = F.expr(as_array(self.features))
+        return (
+            _with_inputs(_hourly_rates(marts.occupancy(), F.col("hospital_id"), weather))
+            .withColumns({"has_year": F.lit(True), "is_observed": F.lit(True)})
+            .withColumns({"terms": terms, "temp_c": F.lit(USUAL_TEMP_C)})
+            .withColumn("expected_terms", terms)
+        )
+
     def fit(self, examples: DataFrame) -> DataFrame:
         return fit_ridge(examples, ["entity", "has_year"], self.features, "actual")
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.domain import OCCUPANCY_MODEL, WAIT_MODEL
 from wardcast.functions.clock import hour_floor
 from wardcast.operators.series import (
     bridge_gaps,
@@ -16,6 +17,7 @@ from wardcast.operators.series import (
     timeline,
 )
 from wardcast.plans.marts import NETWORK, HourlyMarts
+from wardcast.session import union_all
 
 WEEK = 168
 MAX_BRIDGED_HOURS = 3
@@ -80,6 +82,22 @@ class WholeNetwork:
         )
 
 
+def recent_means(marts: HourlyMarts, points: int = 2 * WEEK) -> DataFrame:
+    """Per model_name, the mean of the last points of the network's series that it learns from."""
+    network = WholeNetwork(marts)
+    rates = network.occupancy().groupBy(hour_floor("snapshot_ts").alias("ts"))
+    series = {
+        OCCUPANCY_MODEL: rates.agg(F.avg("occupancy_rate").alias("y")),
+        WAIT_MODEL: bridged_waits(network.er_waits()).selectExpr("ts", "avg_wait_minutes AS y"),
+    }
+    return union_all(
+        hourly.orderBy(F.desc("ts"))
+        .limit(points)
+        .agg(F.lit(name).alias("model_name"), F.avg("y").alias("recent_mean"))
+        for name, hourly in series.items()
+    )
+
+
 def observed_waits(er_waits: DataFrame) -> DataFrame:
     """Each hospital's mean wait in the hours that had visits."""
     return er_waits.selectExpr("hospital_id", "hour_bucket AS ts", "avg_wait_minutes")

@@ -22,9 +22,9 @@ from wardcast.forecasting.model import (
 )
 from wardcast.forecasting.series import HOLDOUT_POINTS, WEEK, bridged_waits
 from wardcast.functions.calendar import WINTER_MONTHS
-from wardcast.functions.clock import add_hours, moment, since
+from wardcast.functions.clock import moment, moment_sql
 from wardcast.functions.predicates import one_of
-from wardcast.operators.least_squares import Factor, linear_combination, solve_per_key
+from wardcast.operators.least_squares import Factor, as_array, linear_combination, solve_per_key
 from wardcast.operators.series import in_last_points, timeline, whole
 from wardcast.plans.marts import HourlyMarts
 
@@ -67,23 +67,17 @@ class WaitForecaster(HorizonForecaster):
     target = "avg_wait_minutes"
     features = _FEATURES
     root = 2
+    feedback_lags = LAGS
     refits_on_holdout = True
 
     def examples(self, marts: HourlyMarts, weather: DataFrame | None = None) -> DataFrame:
-        level = F.sqrt(F.greatest("avg_wait_minutes", F.lit(0.0)))
-        series = timeline(["hospital_id"])
-        return (
-            long_series(marts.er_waits())
-            .select(
-                F.col("hospital_id").alias("entity"),
-                "ts",
-                F.col("avg_wait_minutes").alias("actual"),
-                "is_holdout",
-                level.alias("level"),
-                *[F.lag(level, lag).over(series).alias(f"lag_{lag}") for lag in LAGS],
-            )
-            .where(f"lag_{_MEMORY} IS NOT NULL")
-        )
+        return _with_lags(long_series(marts.er_waits())).drop("is_filled")
+
+    def history(self, marts: HourlyMarts, weather: DataFrame | None = None) -> DataFrame:
+        terms = F.expr(as_array(self.features))
+        known = {"is_observed": ~F.col("is_filled"), "terms": terms}
+        known["expected_terms"] = F.expr(as_array(_PROFILE))
+        return _with_lags(bridged_waits(marts.er_waits())).withColumns(known)
 
     def fit(self, examples: DataFrame) -> DataFrame:
         terms = [*self.features, "level"]
@@ -102,15 +96,23 @@ class WaitForecaster(HorizonForecaster):
 
     def score(self, models: DataFrame, holdout: DataFrame) -> DataFrame:
         hours = holdout.groupBy("entity").agg(F.sort_array(F.collect_list("ts")).alias("hours"))
-        forecasts = _project(models.join(hours, "entity"))
+        forecasts = _project(_at_rest(models).join(hours, "entity"))
         return holdout.select("entity", "ts", "actual").join(forecasts, ["entity", "ts"])
 
     def predict(self, models: DataFrame, start: datetime, hours: int) -> DataFrame:
-        # Stepping through the hours since the model's last point lets its shocks fade first.
-        resumed = F.greatest(add_hours("last_ts", 1), moment(start - timedelta(hours=WEEK)))
-        first, last = F.least(resumed, moment(start)), moment(start + timedelta(hours=hours - 1))
-        steps = models.withColumn("hours", F.sequence(first, last, F.expr("INTERVAL 1 HOUR")))
-        return _project(steps).where(since("ts", start))
+        last = start + timedelta(hours=hours - 1)
+        coming = F.sequence(moment(start), moment(last), F.expr("INTERVAL 1 HOUR"))
+        return _project(_advanced(_at_rest(models), start).withColumn("hours", coming))
+
+
+def _with_lags(points: DataFrame) -> DataFrame:
+    level, series = F.sqrt(F.greatest("actual", F.lit(0.0))), timeline(["entity"])
+    lags = {f"lag_{lag}": F.lag(level, lag).over(series) for lag in LAGS}
+    return (
+        points.withColumnsRenamed({"hospital_id": "entity", "avg_wait_minutes": "actual"})
+        .withColumns({"level": level, **lags})
+        .where(f"lag_{_MEMORY} IS NOT NULL")
+    )
 
 
 def _stable_fit(factor: Factor) -> dict:
@@ -125,22 +127,52 @@ def _stable_fit(factor: Factor) -> dict:
         penalties[lagged] *= 4
 
 
-def _recursion(start: str, inputs: str) -> str:
-    """SQL for the array of steps that an autoregression takes from a start, one per input."""
-    echo = " + ".join(
-        f"coefficients[{n}] * element_at(path, -{lag})" for n, lag in enumerate(LAGS, len(_PROFILE))
+def _echo(path: str) -> str:
+    """SQL for what the lags add to the step that follows an array of steps."""
+    lags = enumerate(LAGS, len(_PROFILE))
+    return " + ".join(f"coefficients[{n}] * element_at({path}, -{lag})" for n, lag in lags)
+
+
+def _at_rest(models: DataFrame) -> DataFrame:
+    """Add the ``shock`` that the next hour brings: one unit, with no variance built up yet.
+
+    Its path then says how much of it is left after each step, and the forecast's variance adds up
+    the squares of these.
+    """
+    path = f"array_append(array_repeat(0D, {_MEMORY - 1}), 1D)"
+    return models.selectExpr("*", f"struct({path} AS path, 0D AS variance) AS shock")
+
+
+def _advanced(models: DataFrame, start: datetime) -> DataFrame:
+    """The models stepped through every hour between their last point and the start."""
+
+    def moved_on(path: str, drive: str) -> str:
+        return f"array_append(slice({path}, 2, {_MEMORY}), {drive} + {_echo(path)})"
+
+    first, last = "last_ts + INTERVAL 1 HOUR", moment_sql(start - timedelta(hours=1))
+    idle = f"IF(last_ts < {last}, sequence({first}, {last}, INTERVAL 1 HOUR), array())"
+    level_step = f"(path, ts) -> {moved_on('path', linear_combination(_PROFILE))}"
+    shock_step = f"""(so_far, ts) -> struct({moved_on("so_far.path", "0D")} AS path,
+        so_far.variance + pow(element_at(so_far.path, -1), 2) AS variance)"""
+    return models.withColumns(
+        {
+            "last_levels": F.expr(f"aggregate({idle}, last_levels, {level_step})"),
+            "shock": F.expr(f"aggregate({idle}, shock, {shock_step})"),
+        }
     )
-    path = f"aggregate({inputs}, {start}, (path, input) -> array_append(path, input + {echo}))"
-    return f"slice({path}, {_MEMORY + 1}, size(hours))"
 
 
 def _project(models: DataFrame) -> DataFrame:
     """Forecast each model's array of ``hours``, every step building on the steps before it."""
-    levels = _recursion("last_levels", f"transform(hours, ts -> {linear_combination(_PROFILE)})")
-    # How much of one unit shock is left after each step; the forecast's variance adds these up.
-    unit_shock = "transform(hours, (ts, n) -> double(n = 0))"
-    response = _recursion(f"array_repeat(0D, {_MEMORY})", unit_shock)
-    variance = "aggregate(slice(response, 1, step + 1), 0D, (total, part) -> total + part * part)"
+
+    def steps(start: str, drive: str, first: int) -> str:
+        step = f"(path, ts) -> array_append(path, {drive} + {_echo('path')})"
+        return f"slice(aggregate(hours, {start}, {step}), {first}, size(hours))"
+
+    levels = steps("last_levels", linear_combination(_PROFILE), _MEMORY + 1)
+    response = steps("shock.path", "0D", _MEMORY)
+    add_square = "(total, part) -> total + part * part"
+    variance = f"aggregate(slice(response, 1, step + 1), shock.variance, {add_square})"
     margin = f"{Z_90}D * residual_sd * sqrt({variance})"
     return (
         models.selectExpr("*", f"{levels} AS levels", f"{response} AS response")

@@ -9,38 +9,44 @@ MONDAY, THURSDAY, FRIDAY, SATURDAY = 0, 3, 4, 5
 WINTER_MONTHS = (12, 1, 2)
 
 # US federal holidays on a fixed date, as (month, day).
-FIXED_HOLIDAYS = ((1, 1), (6, 19), (7, 4), (11, 11), (12, 25))
+FIXED_HOLIDAYS = {
+    "new_years_day": (1, 1),
+    "juneteenth": (6, 19),
+    "independence_day": (7, 4),
+    "veterans_day": (11, 11),
+    "christmas_day": (12, 25),
+}
 
 # US federal holidays on a fixed weekday, as (month, weekday, earliest day of the month).
-FLOATING_HOLIDAYS = (
-    (1, MONDAY, 15),
-    (2, MONDAY, 15),
-    (5, MONDAY, 25),
-    (9, MONDAY, 1),
-    (10, MONDAY, 8),
-    (11, THURSDAY, 22),
-)
+FLOATING_HOLIDAYS = {
+    "martin_luther_king_day": (1, MONDAY, 15),
+    "washingtons_birthday": (2, MONDAY, 15),
+    "memorial_day": (5, MONDAY, 25),
+    "labor_day": (9, MONDAY, 1),
+    "columbus_day": (10, MONDAY, 8),
+    "thanksgiving": (11, THURSDAY, 22),
+}
 
 
-def is_holiday(ts: str) -> Column:
-    """True on a US federal holiday, and on the Friday or Monday that observes a weekend one."""
+def holiday_rules(ts: str) -> dict[str, str]:
+    """For each US federal holiday, SQL that is true on it and on a weekday that observes it."""
     date = f"CAST({ts} AS DATE)"
-    fixed_dates = ", ".join(str(month * 100 + day) for month, day in FIXED_HOLIDAYS)
-
-    def is_fixed(day: str) -> str:
-        return f"month({day}) * 100 + day({day}) IN ({fixed_dates})"
-
-    cases = [
-        is_fixed(date),
-        f"weekday({date}) = {FRIDAY} AND {is_fixed(f'{date} + 1')}",
-        f"weekday({date}) = {MONDAY} AND {is_fixed(f'{date} - 1')}",
-    ]
-    cases += [
-        f"weekday({date}) = {weekday} AND month({date}) = {month}"
+    to_weekend = f"CASE weekday({date}) WHEN {FRIDAY} THEN 1 WHEN {MONDAY} THEN -1 ELSE 0 END"
+    observed = f"{date} + {to_weekend}"
+    days = ", ".join(f"month({day}) * 100 + day({day})" for day in (date, observed))
+    fixed = {
+        name: f"{100 * month + day} IN ({days})" for name, (month, day) in FIXED_HOLIDAYS.items()
+    }
+    return fixed | {
+        name: f"weekday({date}) = {weekday} AND month({date}) = {month}"
         f" AND day({date}) >= {first} AND day({date}) < {first + 7}"
-        for month, weekday, first in FLOATING_HOLIDAYS
-    ]
-    return F.expr(" OR ".join(f"({case})" for case in cases))
+        for name, (month, weekday, first) in FLOATING_HOLIDAYS.items()
+    }
+
+
+def is_holiday(ts: str) -> Column:
+    """True on a US federal holiday, and on the Friday or Monday that observes a weekend one."""
+    return F.expr(" OR ".join(f"({rule})" for rule in holiday_rules(ts).values()))
 
 
 def is_weekend(ts: str) -> Column:

@@ -3,17 +3,31 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.forecasting import backtest, early_stopping, jobs, monitoring, registry, selection
+from wardcast.forecasting import (
+    arima,
+    backtest,
+    early_stopping,
+    features,
+    jobs,
+    monitoring,
+    registry,
+    seasonal_effects,
+    selection,
+    window_model,
+)
 from wardcast.forecasting.model import Forecaster
-from wardcast.forecasting.series import WholeNetwork
-from wardcast.plans.marts import HourlyMarts
+from wardcast.forecasting.series import WholeNetwork, recent_means
+from wardcast.plans.mart_build import store_hourly_marts
+from wardcast.plans.marts import HourlyMarts, StoredMarts
 from wardcast.queries.context import REPORTING_TIME, live_marts, new_warehouse
-from wardcast.session import union_all
+from wardcast.session import cached, in_parallel, union_all
 from wardcast.sources.feeds import Feeds
+from wardcast.sources.warehouse import Warehouse
 
 _FORECAST = ("yhat", "yhat_lower", "yhat_upper")
 
@@ -54,6 +68,13 @@ def ambulance_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
         return early_stopping.train_shared_model(change, live_marts(spark, data_dir))
 
 
+def ambulance_window_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train boosted trees on whole week-long windows, and show their validation forecasts."""
+    with new_warehouse(spark).change() as change:
+        features.store_sequence_windows(change, live_marts(spark, data_dir).zone_hours())
+        return window_model.train(change)
+
+
 def er_wait_seasonal_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the wait of a day earlier predicts each hospital's wait."""
     return selection.seasonal_baseline(live_marts(spark, data_dir).er_waits())
@@ -73,6 +94,21 @@ def er_wait_differencing_selection(spark: SparkSession, data_dir: str) -> DataFr
     return chosen.drop("coefficients")
 
 
+def forecast_er_wait_chosen_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each hospital's last 168 waits with the seasonal ARIMA that was chosen for it."""
+    hours = live_marts(spark, data_dir).wait_hours().drop("p90_wait_minutes")
+    with new_warehouse(spark).change() as change, cached(hours):
+        selection.choose_arima_orders(change, hours)
+        return arima.train(change, hours)
+
+
+def occupancy_seasonal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hourly occupancy as its hospital's level times the network's effects at that time."""
+    weather = Feeds(spark, data_dir).read("weather")
+    with new_warehouse(spark).change() as change:
+        return seasonal_effects.train(change, live_marts(spark, data_dir), weather)
+
+
 def occupancy_30_day_outlook(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
@@ -96,7 +132,8 @@ def retrain_all_models(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
     """Retrain every model against the champions so far, and show the metrics and verdicts."""
-    return _retrained(Feeds(spark, data_dir), live_marts(spark, data_dir), as_of)
+    feeds = Feeds(spark, data_dir)
+    return _retrained(feeds, live_marts(spark, data_dir), as_of).drop("train_rows")
 
 
 def retrain_network_models(
@@ -106,13 +143,35 @@ def retrain_network_models(
     return _retrained(Feeds(spark, data_dir), WholeNetwork(live_marts(spark, data_dir)), as_of)
 
 
-def _retrained(feeds: Feeds, marts: HourlyMarts, as_of: datetime) -> DataFrame:
+def _with_registry(feeds: Feeds) -> Warehouse:
     warehouse = new_warehouse(feeds.spark)
     with warehouse.change() as change:
         registry.register(change, feeds.read("model_versions"))
-    trained = jobs.retrain(marts, feeds.read("weather"), warehouse, as_of)
+    return warehouse
+
+
+def _retrained(feeds: Feeds, marts: HourlyMarts, as_of: datetime) -> DataFrame:
+    trained = jobs.retrain(marts, feeds.read("weather"), _with_registry(feeds), as_of)
     figures = ("holdout_rows", "mean_actual", "champion_mape", "rmse", "mape", "pi_coverage")
-    return trained.select(*registry.REGISTRY.key, *figures, "promoted")
+    return trained.select(*registry.REGISTRY.key, "train_rows", *figures, "promoted")
+
+
+def publish_network_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = REPORTING_TIME,
+    horizon_hours: int = jobs.HORIZON_HOURS,
+) -> DataFrame:
+    """Activate fresh network models, and show their published forecasts beside recent means."""
+    feeds, marts = Feeds(spark, data_dir), live_marts(spark, data_dir)
+    warehouse = _with_registry(feeds)
+    with warehouse.change() as change:
+        change.append(jobs.PREDICTIONS, feeds.read("forecast_predictions"))
+    jobs.retrain(WholeNetwork(marts), feeds.read("weather"), warehouse, as_of, promote_always=True)
+    published = jobs.publish_forecasts(warehouse, as_of, horizon_hours)
+    return published.join(recent_means(marts), "model_name").select(
+        "model_name", "entity", "forecast_ts", "target", "predicted_at", "recent_mean", *_FORECAST
+    )
 
 
 def hourly_forecast_cycle(
@@ -120,8 +179,9 @@ def hourly_forecast_cycle(
 ) -> DataFrame:
     """Activate fresh models, run one hourly cycle, and show what it predicted."""
     feeds, warehouse = Feeds(spark, data_dir), new_warehouse(spark)
-    marts, weather = live_marts(spark, data_dir), feeds.read("weather")
+    marts, weather = StoredMarts(warehouse), feeds.read("weather")
     with warehouse.change() as change:
+        store_hourly_marts(change, live_marts(spark, data_dir).staging)
         change.append(jobs.PREDICTIONS, feeds.read("forecast_predictions"))
     # A minute earlier, so that a retraining during the cycle gets a version of its own.
     jobs.retrain(
@@ -164,5 +224,7 @@ def forecast_drift_check(
 def drift_policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work and the error that each retraining policy would have brought over the history."""
     marts, weather = live_marts(spark, data_dir), Feeds(spark, data_dir).read("weather")
-    replays = [backtest.replay_policies(each, marts, weather) for each in jobs.FORECASTERS]
-    return backtest.compare_policies(union_all(replays))
+    with new_warehouse(spark).change() as change:
+        replay = partial(backtest.replay_policies, change, marts=marts, weather=weather)
+        days = in_parallel(spark, [partial(replay, each) for each in jobs.FORECASTERS])
+    return backtest.compare_policies(union_all(days), jobs.FORECASTERS)
