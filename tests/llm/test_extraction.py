@@ -17,7 +17,7 @@ MENU = "<ul><li><a href=/a>One</a><li><a href=/b>Two</a><li><a href='/c?a>b'>Thr
 
 def own_text(html):
     page = read_page(html)
-    return page.text(page.scores().most_common(1)[0][0])
+    return page.text(page.choose([]))
 
 
 def pages(spark, rows):
@@ -44,8 +44,11 @@ def pages(spark, rows):
             <div class=y>{SECOND}</div></div><div>{CLUTTER}</div>""",
         f"""<div id=header><h1>Site</h1></div>
             <div class=post><header><h1>Title</h1>Monday</header><p>{FIRST}<p>{SECOND}</div>""",
+        f"<div class=col-md-4><p>{CLUTTER}</div><div class=col-md-8>{STORY}</div>",
+        f"""<form><div class=sidebar-layout><div class=entry><div class=a><h2>Title</h2></div>
+            <div class=b><p>{FIRST}<p>{SECOND}</div></div><div class=sidebar>{CLUTTER}</div>""",
     ],
-    ids=["semantic", "bare", "classes", "table", "interrupted", "nested", "headers"],
+    ids="semantic bare classes table interrupted nested headers columns wrapped".split(),
 )
 def test_common_layouts(html):
     assert own_text(html) == f"Title {FIRST} {SECOND}"
@@ -85,6 +88,12 @@ def test_the_hosts_vote_overrules_a_misleading_page(spark):
     assert texts == {url: stories[int(url[-1])] for url, _ in rows}
 
 
+def test_an_extra_box_does_not_shift_the_article_away():
+    usual = read_page(f"<div><p>{FIRST}</div>").choose([])
+    shifted = read_page(f"<div>Closed today</div><div><p>{FIRST}</div>")
+    assert shifted.text(shifted.choose([usual])) == FIRST
+
+
 def test_odd_rows(spark, without_broadcasts):
     long = prose(random.Random(2), 200_000)
     cases = [

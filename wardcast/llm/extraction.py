@@ -75,10 +75,7 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
         results = []
         for html, wanted in zip(htmls.to_pylist(), winners.to_pylist()):
             page = read_page(html)
-            scores = page.scores()
-            path = next(
-                (path for path in wanted or [] if path in scores), max(scores, key=scores.get)
-            )
+            path = page.choose(wanted or [])
             results.append((page.text(path), path))
         return pa.array(results, pa.struct({"text": pa.string(), "content_path": pa.string()}))
 

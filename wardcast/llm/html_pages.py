@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -21,7 +21,7 @@ INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNOREC
 # Class names that tell the state or topic of one page, not what an element is.
 PASSING_CLASS = re.compile(r"(?:has|with|no|is|tag|category|author)[-_]")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-SERIAL = re.compile(r"\d[0-9A-Za-z]*")
+SERIAL = re.compile(r"(?<=[-_])\d[0-9A-Za-z]*")
 ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 # Kinds of HTML elements. Raw ones hold no markup and no prose, and are skipped up to their end.
@@ -51,12 +51,12 @@ FURNITURE_TAGS = set("aside button dialog footer header menu nav select svg temp
 FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
-FURNITURE_WORDS = set(
+LAYOUT_WORDS = set("footer header menu nav side sidebar".split())
+FURNITURE_WORDS = LAYOUT_WORDS | set(
     """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies discussion disqus foot footer gdpr header masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo related replies reply
-    respond responses share sharing side sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget""".split()
+    comments consent cookie cookies discussion disqus foot gdpr masthead modal navbar navigation
+    newsletter notice pager pagination popup promo related replies reply respond responses share
+    sharing signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 ARTICLE_WORDS = set("article entry post story".split())
 CONTENT_WORDS = ARTICLE_WORDS | set("body content main text".split())
@@ -65,6 +65,7 @@ CONTENT_WORDS = ARTICLE_WORDS | set("body content main text".split())
 DEEPEST = 512
 NESTING_DISCOUNT = 0.5
 STORY_CHARS = 200
+LEAST_UNNAMED_SHARE = 0.1
 MENU_LINKS, MENU_LINK_SHARE = 3, 0.8
 
 
@@ -88,6 +89,20 @@ class Page(NamedTuple):
             scores[container.path] += container.score
         return scores
 
+    def choose(self, preferred: Iterable[str]) -> str:
+        """The first of these paths that the page has, or else its own best.
+
+        An unnamed container is known only by its place, which one extra box shifts. So its path is
+        passed over where it holds next to nothing.
+        """
+        scores = self.scores()
+        ((best, most),) = scores.most_common(1)
+        for path in preferred:
+            is_named = "." in path.rpartition(">")[2] or "article[" in path
+            if path in scores and (is_named or scores[path] >= LEAST_UNNAMED_SHARE * most):
+                return path
+        return best
+
     def text(self, path: str) -> str:
         """The text of all containers with this path, with white space made single spaces."""
         parts = ("".join(self.pieces[c.start : c.end]) for c in self.containers if c.path == path)
@@ -144,19 +159,23 @@ class _Element:
     headline: str = ""
     has_own_headline: bool = False
     holds_story: bool = False
+    holds_content: bool = False
 
     def is_dropped(self) -> bool:
         """Furniture by its tag or role, by its name unless it wraps the story, or by its links."""
         is_long = self.chars - self.link_chars > STORY_CHARS
-        wraps_story = self.holds_story or (bool(self.headline) and is_long)
-        suspect = self.tag == "form" or not self.words.isdisjoint(FURNITURE_WORDS)
+        marks = self.words & FURNITURE_WORDS
+        is_layout = self.holds_content and marks <= LAYOUT_WORDS
+        wraps_story = self.holds_story or (is_long and (is_layout or bool(self.headline)))
+        suspect = self.tag == "form" or bool(marks)
         is_menu = self.links >= MENU_LINKS and self.link_chars > MENU_LINK_SHARE * self.chars
         is_list = is_menu and (self.tag in CONTAINERS or self.tag in ("ul", "ol"))
         return self.is_furniture or (suspect or is_list) and not wraps_story
 
     def score(self) -> float:
-        """A headline binds the containers beside it into one article."""
-        discount = 1.0 if self.has_own_headline and self.tag != "body" else NESTING_DISCOUNT
+        """A headline or an article's name binds the containers inside into one text."""
+        binds = self.has_own_headline or self.words & ARTICLE_WORDS
+        discount = 1.0 if binds and self.tag != "body" else NESTING_DISCOUNT
         return self.own_score + discount * self.nested_score
 
     def prominence(self) -> float:
@@ -172,7 +191,7 @@ class _Reader:
     containers: list[Container] = field(default_factory=list)
     stack: list[_Element] = field(default_factory=lambda: [_Element("body", "body", 0, 0)])
     open_tags: Counter[str] = field(default_factory=Counter)
-    unnamed: Counter[str] = field(default_factory=Counter)
+    spellings: dict[str, dict[object, int]] = field(default_factory=dict)
 
     def add_text(self, text: str) -> None:
         if "&" in text:
@@ -200,10 +219,7 @@ class _Reader:
         element.is_furniture = is_hidden or tag in FURNITURE_TAGS
         element.is_container = tag in CONTAINERS and not self.open_tags["article"]
         if element.is_container:
-            element.path += ">" + ".".join([tag, *names])
-            if not names:
-                self.unnamed[element.path] += 1
-                element.path += f"[{self.unnamed[element.path]}]"
+            element.path = self._path_below(element.path, tag, names)
         self.stack.append(element)
         self.open_tags[tag] += 1
 
@@ -221,6 +237,12 @@ class _Reader:
         self._record(self.stack[0])
         return Page(self.pieces, self.containers)
 
+    def _path_below(self, parent: str, tag: str, names: tuple[str, ...]) -> str:
+        """Siblings that differ only in their numbers, or have no names, are told apart by place."""
+        path = f"{parent}>" + ".".join([tag, *(SERIAL.sub("#", name) for name in names)])
+        seen = self.spellings.setdefault(path, {})
+        return f"{path}[{seen.setdefault(names or len(seen), len(seen) + 1)}]"
+
     def _innermost_block(self) -> str | None:
         return next((each.tag for each in reversed(self.stack) if each.tag in BLOCKS), None)
 
@@ -248,6 +270,8 @@ class _Reader:
         parent.links += element.links + (element.tag == "a")
         parent.headline = parent.headline or element.headline
         parent.holds_story |= element.holds_story
+        is_content = element.tag == "article" or bool(element.words & CONTENT_WORDS)
+        parent.holds_content |= element.holds_content or (element.is_container and is_content)
         if element.is_container:
             self._record(element)
             parent.nested_score += element.score()
@@ -264,13 +288,13 @@ class _Reader:
         )
 
 
-def _names(attributes: str) -> tuple[list[str], bool]:
-    """An element's generalised classes and id, and whether it is hidden or has a furniture role."""
+def _names(attributes: str) -> tuple[tuple[str, ...], bool]:
+    """An element's lasting classes and its id, and whether it is hidden or has a furniture role."""
     if not TELLING_ATTRIBUTE.search(attributes):
-        return [], False
+        return (), False
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
     written = f"{values.get('class', '')} {values.get('id', '')}".split()
-    names = sorted({SERIAL.sub("#", name) for name in written if not PASSING_CLASS.match(name)})
+    names = tuple(sorted({name for name in written if not PASSING_CLASS.match(name)}))
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
     is_hidden |= bool(INVISIBLE.search(values.get("style", "")))
     return names, is_hidden or values.get("role", "").lower() in FURNITURE_ROLES
