@@ -119,8 +119,9 @@ def _components(
     def shingles(text: pa.Array) -> pa.Array:
         return minhash.shingle_sets(text)
 
-    banded = store(_band_buckets(nodes, minhash, store))
-    involved = nodes.join(banded.select("node").distinct(), "node", "semi")
+    couples, banded = _band_buckets(nodes, minhash, store)
+    in_buckets = banded.select("node").union(couples.select(F.explode(F.array("hub", "node"))))
+    involved = nodes.join(in_buckets.distinct(), "node", "semi")
     sets = store(
         texts.join(involved.select("owner", "node", "signature"), "owner")
         .dropDuplicates(["node"])
@@ -135,7 +136,7 @@ def _components(
     dealt_anew = _rare_shingle_buckets(in_crowds, minhash, crowded_bucket, store)
     members = store(_with_hubs(store(uncrowded.unionByName(dealt_anew)), minhash, store))
 
-    spokes = members.where(F.col("node") != F.col("hub")).select("hub", "node")
+    spokes = members.where(F.col("node") != F.col("hub")).select("hub", "node").union(couples)
     components = connected_components(_confirmed(spokes, sets, minhash, store), store)
     missed = _confirmed(_unsettled_pairs(members, components, minhash, store), sets, minhash, store)
     if missed.isEmpty():
@@ -143,17 +144,23 @@ def _components(
     return connected_components(components.union(missed), store)
 
 
-def _band_buckets(nodes: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
-    """(bucket, node, size, members) for each band that a node shares with another."""
+def _band_buckets(nodes: DataFrame, minhash: MinHash, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The buckets of two as (hub, node), and the larger ones as (bucket, node, size, members).
+
+    Most buckets are of two. Counting names both members, so only the others need a join.
+    """
     width = 4 * minhash.rows_per_band
     bands = [
         F.xxhash64(F.lit(band), F.substring("signature", 1 + band * width, width))
         for band in range(minhash.bands)
     ]
     rows = nodes.select(F.explode(F.array(*bands)).alias("bucket"), "node", "size")
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("members"))
-    shared = store(sizes.where(F.col("members") > 1))
-    return lookup(rows, F.col("bucket"), shared, "inner", F.col("node"), counts=shared)
+    ends = F.min("node").alias("hub"), F.max("node").alias("node")
+    buckets = rows.groupBy("bucket").agg(F.count("*").alias("members"), *ends)
+    shared = store(buckets.where(F.col("members") > 1))
+    couples = shared.where(F.col("members") == 2).select("hub", "node")
+    larger = store(shared.where(F.col("members") > 2).select("bucket", "members"))
+    return couples, store(lookup(rows, F.col("bucket"), larger, "inner", F.col("node"), larger))
 
 
 def _rare_shingle_buckets(
