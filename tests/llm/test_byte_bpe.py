@@ -46,6 +46,7 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, tokenizer, library
     docs = with_clashing_columns(documents(spark, rows), "token_ids", "decoded")
     result = tokenizer.decode(tokenizer.encode(docs)).collect()
     assert len(result) == len(rows)
+    assert tokenizer.round_trip(docs).collect() == result
     for row in result:
         assert row.token_ids == library.encode_ordinary(row.text or "")
         assert row.decoded == (row.text or "").encode()

@@ -7,6 +7,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.llm.frames import bound_arrow_batches, or_empty
+from wardcast.llm.frames import bound_arrow_batches, or_empty, with_fields
 from wardcast.llm.text import offsets_of
 
 # The split pattern that the rank files were made with.
@@ -53,21 +54,7 @@ class ByteBPE:
 
         @F.arrow_udf("array<int>")
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            splitting, whole = self._encoding(PATTERN), None
-            for texts in batches:
-                parts, sizes = [np.zeros(0, np.uint32)], np.zeros(len(texts), np.int64)
-                for row, text in enumerate(texts.to_pylist()):
-                    for stretch in self.stretches(text):
-                        if len(stretch) <= 2 * self.stretch_chars:
-                            parts.append(_ids(splitting, stretch))
-                        else:
-                            # tiktoken's own matcher runs out of stack on very long matches.
-                            whole = whole or self._encoding("(?s).+")
-                            matches = regex.findall(PATTERN, stretch)
-                            parts.append(np.concatenate([_ids(whole, match) for match in matches]))
-                        sizes[row] += len(parts[-1])
-                ids = np.concatenate(parts).view(np.int32)
-                yield pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), ids)
+            yield from map(_Codec(self).encode, batches)
 
         bound_arrow_batches(docs.sparkSession)
         return docs.withColumn("token_ids", token_ids(or_empty("text")))
@@ -81,13 +68,23 @@ class ByteBPE:
 
         @F.arrow_udf("binary")
         def raw_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoding = self._encoding(PATTERN)
-            for lists in batches:
-                yield pa.array([_bytes(encoding, ids.values) for ids in lists], pa.binary())
+            yield from map(_Codec(self).decode, batches)
 
         bound_arrow_batches(rows.sparkSession)
         return rows.withColumn("decoded", raw_bytes("token_ids"))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """The result of ``decode(encode(docs))``, from one Python worker per task and not two."""
+
+        @F.arrow_udf("token_ids array<int>, decoded binary")
+        def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = _Codec(self)
+            for ids in map(codec.encode, batches):
+                yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded"])
+
+        bound_arrow_batches(docs.sparkSession)
+        return with_fields(docs, both_ways(or_empty("text")))
+
     def stretches(self, text: str) -> Iterator[str]:
         """The text, cut at the first safe boundary after every ``stretch_chars`` characters."""
         start = 0
@@ -96,20 +93,43 @@ class ByteBPE:
             start = boundary.start()
         yield text[start:]
 
-    def _encoding(self, pattern: str) -> tiktoken.Encoding:
-        fields = self.rank_lines.split()
-        ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
-        return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
+class _Codec:
+    """The tokenizer as one task uses it."""
+
+    def __init__(self, tokenizer: ByteBPE):
+        self._tokenizer, fields = tokenizer, tokenizer.rank_lines.split()
+        self._ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
+        self._splitting = self._encoding(PATTERN)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        stretches = map(self._tokenizer.stretches, texts.to_pylist())
+        lists = [np.concatenate([self._ids(stretch) for stretch in own]) for own in stretches]
+        offsets = offsets_of([len(ids) for ids in lists]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.concatenate(lists).view(np.int32))
 
-def _ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    return encoding.encode_to_numpy(text, disallowed_special=())
+    def decode(self, lists: pa.Array) -> pa.Array:
+        return pa.array([self._bytes(ids.values) for ids in lists], pa.binary())
 
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        ranks = self._ranks
+        return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
-def _bytes(encoding: tiktoken.Encoding, ids: pa.Array | None) -> bytes | None:
-    if ids is None or ids.null_count:
-        return None
-    try:
-        return encoding.decode_bytes(ids.to_numpy().tolist())
-    except (KeyError, OverflowError):
-        return None
+    @cached_property
+    def _unsplit(self) -> tiktoken.Encoding:
+        return self._encoding("(?s).+")
+
+    def _ids(self, stretch: str) -> np.ndarray:
+        if len(stretch) <= 2 * self._tokenizer.stretch_chars:
+            return self._splitting.encode_to_numpy(stretch, disallowed_special=())
+        # tiktoken's own matcher runs out of stack on very long matches.
+        encode = partial(self._unsplit.encode_to_numpy, disallowed_special=())
+        return np.concatenate([encode(match) for match in regex.findall(PATTERN, stretch)])
+
+    def _bytes(self, ids: pa.Array | None) -> bytes | None:
+        if ids is None or ids.null_count:
+            return None
+        try:
+            return self._splitting.decode_bytes(ids.to_numpy().tolist())
+        except (KeyError, OverflowError):
+            return None
