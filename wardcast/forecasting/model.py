@@ -56,7 +56,8 @@ class Forecaster(ABC):
         """Every series for a replay: entity, ts, actual, is_observed, terms and expected_terms.
 
         ``terms`` are the features as training finds them, and ``expected_terms`` as a forecast has
-        to assume them. No row depends on anything after the first observed point from it on.
+        to assume them, less the lags that it feeds back. A row depends on nothing later than the
+        first observed point at or after it.
         """
 
     @abstractmethod

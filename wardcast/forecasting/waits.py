@@ -74,10 +74,12 @@ class WaitForecaster(HorizonForecaster):
         return _with_lags(long_series(marts.er_waits())).drop("is_filled")
 
     def history(self, marts: HourlyMarts, weather: DataFrame | None = None) -> DataFrame:
-        terms = F.expr(as_array(self.features))
-        known = {"is_observed": ~F.col("is_filled"), "terms": terms}
-        known["expected_terms"] = F.expr(as_array(_PROFILE))
-        return _with_lags(bridged_waits(marts.er_waits())).withColumns(known)
+        return _with_lags(bridged_waits(marts.er_waits())).selectExpr(
+            "*",
+            "NOT is_filled AS is_observed",
+            f"{as_array(self.features)} AS terms",
+            f"{as_array(_PROFILE)} AS expected_terms",
+        )
 
     def fit(self, examples: DataFrame) -> DataFrame:
         terms = [*self.features, "level"]

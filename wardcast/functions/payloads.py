@@ -26,8 +26,7 @@ def to_payload(*columns: Column | str) -> Column:
 def parse_object(payload: str, names: Sequence[str]) -> Column:
     """A document of the named top-level fields; null if the payload is no JSON object.
 
-    Other fields are skipped unread, so they may repeat. Of a named one that repeats, the last
-    counts.
+    Other fields are skipped unread, so they may repeat. If a named one does, its last value counts.
     """
     fields = ", ".join([*(f"{name} variant" for name in names), "_unparsed string"])
     parsed = F.from_json(payload, fields, _STRICT)

@@ -37,12 +37,9 @@ def hospital_keys(extracts: DataFrame, known: DataFrame | None = None) -> DataFr
     ids, opened = extracts.select("hospital_id"), None
     if known is not None:
         ids, opened = ids.union(known.select("hospital_id")), known.where("is_current")
-    versions = track_versions(
-        opened, HOSPITALS.valid(extracts), "hospital_id", HOSPITALS.attributes
-    )
-    return HOSPITALS.with_key(
-        ids.distinct().join(versions.where("is_current"), "hospital_id", "left")
-    )
+    valid = HOSPITALS.valid(extracts)
+    current = track_versions(opened, valid, "hospital_id", HOSPITALS.attributes).where("is_current")
+    return HOSPITALS.with_key(ids.distinct().join(current, "hospital_id", "left"))
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,8 @@
 """Keeping the hourly marts current without rebuilding them.
 
 A ``refresh_`` function builds a missing mart in full, and otherwise recomputes a lookback from the
-newest stored hour. Restating recomputes exactly the hours that given rows fall in,
-however old. Either way rows are replaced by key, and months without such rows stay untouched.
+newest stored hour. Restating recomputes exactly the hours that given rows fall in, however old.
+Either way rows are replaced by key, and months without such rows stay untouched.
 """
 
 from __future__ import annotations

@@ -3,7 +3,7 @@
 Overwriting Parquet in place loses rows when a job stops half way, and breaks whoever is reading.
 So Spark always writes to a new folder, and a job ends by adding one small numbered file to
 ``_versions`` that lists the folders now making up each table. Until that file appears, readers and
-restarted jobs see the previous state. Nothing is ever deleted here.
+restarted jobs see the previous state. No table data is ever deleted here.
 """
 
 from __future__ import annotations
