@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from urllib.parse import urljoin
 
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import with_clashing_columns
 from wardcast.llm import urls
-from wardcast.llm.queries import URL_RULES
+from wardcast.llm.queries import URL_RULES, url_verdicts
 from wardcast.llm.url_filter import filter_urls
 from wardcast.session import literal_rows
 
@@ -118,3 +119,8 @@ def test_references_resolve_as_in_the_standard_library(spark):
 def test_empty_tables(judge):
     assert judge([]).collect() == []
     assert judge([("http://a.net/es/", "")], rules=[]).first().verdict == "allow"
+
+
+def test_pages_are_judged_without_a_shuffle_or_python(spark, sample_dir):
+    plan = url_verdicts(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("SortMergeJoin|Python|Arrow|html", plan)

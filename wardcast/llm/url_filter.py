@@ -6,12 +6,14 @@ those links find all of a page's addresses. Only DataFrame operations are used.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm import urls
 from wardcast.llm.components import connected_components
-from wardcast.llm.frames import lookup, or_empty
+from wardcast.llm.frames import lookup, or_empty, spare_names
 from wardcast.llm.storage import Store, stored, working_tables
 
 ALLOW, BLOCK = "allow", "block"
@@ -43,72 +45,66 @@ def filter_urls(
     known action; a null path fits every path. Repeated rows get the same verdict, and empty tables
     are fine.
     """
-    url = or_empty("url")
+    url, book = or_empty("url"), _RuleBook.of(rules)
     with working_tables(pages.sparkSession, "url-filter") as store:
         links = declared_links(pages)
         if redirects is not None:
             links = links.union(redirects.select(or_empty("source"), or_empty("target")))
-        links = store(links)
-        linked = links.select(F.explode(F.array("source", "target")).alias("url"))
-        rulings = stored(_rulings(pages.select(url.alias("url")).union(linked), rules), "rulings")
-        aliases = stored(_blocked_aliases(links, linked, rulings, store), "blocked-aliases")
+        aliases = stored(_blocked_aliases(store(links), book, store), "blocked-aliases")
 
-    judged = lookup(lookup(pages, _place(url), rulings), urls.address_of(url), aliases)
+    judged = lookup(book.apply(pages, url), urls.address_of(url), aliases)
     by_alias = F.when(F.col("blocked_alias").isNotNull(), BLOCK).otherwise(ALLOW)
-    verdict = F.coalesce("verdict", by_alias)
-    return judged.withColumns(
-        {"host": urls.host_of(url), "path": urls.path_of(url), "verdict": verdict}
-    )
-
-
-def _place(url: Column) -> Column:
-    return F.struct(urls.host_of(url).alias("host"), urls.path_of(url).alias("path"))
-
-
-def _rulings(addressed: DataFrame, rules: DataFrame) -> DataFrame:
-    """(place, rule, verdict) for each distinct host and path that some rule fits."""
-    rules = rules.select(
-        urls.host_of(F.concat(F.lit("://"), or_empty("host"))).alias("domain"),
-        or_empty("path").alias("prefix"),
-        or_empty("action").alias("verdict"),
-    ).where((F.col("domain") != "") & F.col("verdict").isin(ALLOW, BLOCK))
-    deepest = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-
-    places = addressed.select(_place(F.col("url")).alias("place")).distinct()
-    domains = [F.substring_index("place.host", ".", -labels) for labels in range(1, deepest + 1)]
-    places = places.withColumn("parent", F.explode(F.array_distinct(F.array(*domains))))
-    # Joining on the lengths that a domain's prefixes have keeps a long list of rules an equi-join.
-    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
-    places = lookup(places, F.col("parent"), lengths, "inner", spread=F.col("place"))
-    places = places.withColumn("length", F.explode("lengths"))
-    prefix = F.left("place.path", "length")
-
-    key = F.struct(F.col("parent").alias("domain"), prefix.alias("prefix"))
-    verdicts = rules.groupBy(F.struct("domain", "prefix")).agg(F.min("verdict").alias("verdict"))
-    fitting = lookup(places, key, verdicts, "inner", spread=F.col("place"))
-    rule = F.concat("parent", prefix)
-    best = F.min(F.struct(-F.length(rule), "verdict", rule.alias("rule"))).alias("best")
-    return fitting.groupBy("place").agg(best).select("place", "best.rule", "best.verdict")
-
-
-def _blocked_aliases(
-    links: DataFrame, linked: DataFrame, rulings: DataFrame, store: Store
-) -> DataFrame:
+    return judged.withColumn("verdict", F.coalesce("verdict", by_alias))
+
+
+class _RuleBook(NamedTuple):
+    """The rules of each domain, and the most labels that any of those domains has."""
+
+    by_domain: DataFrame
+    most_labels: int
+
+    @classmethod
+    def of(cls, rules: DataFrame) -> _RuleBook:
+        domain, prefix = urls.host_of(F.concat(F.lit("://"), or_empty("host"))), or_empty("path")
+        name, action = F.concat(domain, prefix), or_empty("action")
+        # Of the rules that fit, the least wins: the longest, and then "allow" before "block".
+        fields = {"rank": -F.length(name), "action": action, "name": name, "prefix": prefix}
+        rule = F.struct(*(value.alias(field) for field, value in fields.items()))
+        usable = rules.where((domain != "") & action.isin(ALLOW, BLOCK))
+        by_domain = usable.groupBy(domain.alias("domain")).agg(F.collect_set(rule))
+        return cls(by_domain, usable.agg(F.max(F.size(F.split(domain, r"\.")))).first()[0] or 1)
+
+    def apply(self, rows: DataFrame, url: Column) -> DataFrame:
+        """Add host, path, rule and verdict. If the rules can be broadcast, no row is shuffled."""
+        own, *winners = spare_names(rows, "rules", *map(str, range(self.most_labels)))
+        rows = rows.withColumns({"host": urls.host_of(url), "path": urls.path_of(url)})
+        fitting = F.filter(own, lambda rule: F.col("path").startswith(rule["prefix"]))
+        for labels, winner in enumerate(winners, 1):
+            parent = F.substring_index("host", ".", -labels)
+            rows = lookup(rows, parent, self.by_domain.toDF("domain", own))
+            rows = rows.withColumn(winner, F.array_min(fitting))
+        best = F.array_min(F.array(*winners))
+        ruling = {"rule": best["name"], "verdict": best["action"]}
+        return rows.withColumns(ruling).drop(own, *winners)
+
+
+def _blocked_aliases(links: DataFrame, book: _RuleBook, store: Store) -> DataFrame:
     """(address, blocked_alias) for the addresses of components with a block and no allowance."""
     ends = [urls.address_of(F.col(name)).alias(name) for name in links.columns]
     components = connected_components(links.select(*ends), store)
 
-    url = F.col("url")
-    nodes = linked.select(urls.address_of(url).alias("node"), _place(url).alias("place")).distinct()
-    nodes = lookup(nodes.dropna(), F.col("place"), rulings, spread=F.col("node"))
-    nodes = store(
-        nodes.join(components, "node", "left").select(
-            "node", "verdict", F.coalesce("component", "node").alias("component")
-        )
-    )
-    blocked = nodes.dropna().groupBy("component").agg(
-        F.min("node").alias("blocked_alias"), F.every(F.col("verdict") == BLOCK).alias("blocked")
+    url, linked = F.col("url"), links.select(F.explode(F.array(*links.columns)).alias("url"))
+    ruled = book.apply(linked.distinct(), url)
+    nodes = ruled.select(urls.address_of(url).alias("node"), "verdict").dropna(subset="node")
+    nodes = nodes.distinct().join(components, "node", "left")
+    nodes = store(nodes.withColumn("component", F.coalesce("component", "node")))
+
+    blocked = (
+        nodes.dropna(subset="verdict")
+        .groupBy("component")
+        .agg(F.min("node").alias("blocked_alias"), F.every(F.col("verdict") == BLOCK).alias("all"))
+        .where(F.col("all"))
+        .drop("all")
     )
-    blocked = blocked.where("blocked").select("component", "blocked_alias")
     members = lookup(nodes, F.col("component"), blocked, "inner", spread=F.col("node"))
     return members.select("node", "blocked_alias").distinct()
