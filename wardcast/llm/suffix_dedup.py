@@ -136,7 +136,8 @@ def _shared_suffixes(texts: DataFrame, lone: DataFrame, window: int) -> DataFram
                 text, at, start, end, _ = (column[shared[anchors.at]] for column in anchors)
                 copied, fresh = _find_copies(Strings(loads, start, end - start))
                 base = offsets[text]
-                yield _span_rows(batch, text[copied], (start - base)[copied], (end - base)[copied])
+                first, last = (copied[ends] for ends in _chains(start[copied], end[copied]))
+                yield _span_rows(batch, text[first], (start - base)[first], (end - base)[last])
                 ranges = zip(*(column[fresh].tolist() for column in (at - base, start, at, end)))
                 suffixes = [(place, raw[a:b], raw[b:c]) for place, a, b, c in ranges]
                 yield _suffix_rows(batch, text[fresh], suffixes)
@@ -153,6 +154,13 @@ def _find_copies(strings: Strings) -> tuple[np.ndarray, np.ndarray]:
     return np.sort(order[again | np.roll(again, -1)]), np.sort(order[~again])
 
 
+def _chains(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of some ascending ranges open, and which close, a chain of overlapping ones."""
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] >= ends[:-1]
+    return opens, np.roll(opens, -1)
+
+
 def _sort_in_buckets(
     suffixes: DataFrame, window: int, per_bucket: int, reframe: Reframe | None
 ) -> DataFrame:
