@@ -99,11 +99,19 @@ class Network:
         mean, square, (fast, slow) = np.zeros_like(vector), np.zeros_like(vector), ADAM_DECAYS
         for step, window in enumerate(zip(*dealt), 1):
             _, gradient, state = self.gradient(vector, state, *map(np.ascontiguousarray, window))
-            gradient /= max(1.0, np.linalg.norm(gradient) / GRADIENT_CLIP)
-            mean += (1 - fast) * (gradient - mean)
-            square += (1 - slow) * (gradient * gradient - square)
-            unbiased = rate * (1 - slow**step) ** 0.5 / (1 - fast**step)
-            vector -= unbiased * mean / (np.sqrt(square) + 1e-5)
+            # In place throughout, since every step touches all parameters.
+            gradient *= (1 - fast) / max(1.0, np.linalg.norm(gradient) / GRADIENT_CLIP)
+            mean *= fast
+            mean += gradient
+            gradient *= gradient
+            gradient *= (1 - slow) / (1 - fast) ** 2
+            square *= slow
+            square += gradient
+            change = np.sqrt(square, out=gradient)
+            change += 1e-5
+            np.divide(mean, change, out=change)
+            change *= rate * (1 - slow**step) ** 0.5 / (1 - fast**step)
+            vector -= change
         return vector
 
     def gradient(
@@ -148,7 +156,8 @@ class Network:
         read = inputs.ravel().astype(np.intp)
         for unit, values in enumerate(d_embedded):
             slopes.embedding[:, unit] = np.bincount(read, values.ravel(), self.n_inputs)
-        return -likelihoods.mean(), gradient / inputs.size, state
+        gradient *= 1 / inputs.size
+        return -likelihoods.mean(), gradient, state
 
     def log_likelihoods(self, vector: np.ndarray, text: Sequences) -> np.ndarray:
         """Each document's natural log-likelihood, with its state carried from start to end.
@@ -176,7 +185,9 @@ class Network:
 
     @staticmethod
     def _drive(layers: Layers, embedded: np.ndarray) -> np.ndarray:
-        return layers.from_input @ embedded.T + layers.gate_bias
+        drive = layers.from_input @ embedded.T
+        drive += layers.gate_bias
+        return drive
 
     def _step(self, layers: Layers, state: np.ndarray, drive: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state, and the values that its gradient needs."""
@@ -194,7 +205,7 @@ class Network:
         states, targets = states.take(order, axis=0), targets[order]
         cuts = np.searchsorted(targets, self.class_starts)
         likelihoods, errors = _softmax(
-            layers.to_class, layers.class_bias, states, unroll(np.diff(cuts))[0]
+            layers.to_class, layers.class_bias, states, unroll(np.diff(cuts))[0], bool(slopes)
         )
         if slopes:
             slopes.to_class[:], slopes.class_bias[:] = errors @ states, errors.sum(axis=1)
@@ -205,7 +216,7 @@ class Network:
                 continue
             weights, own = layers.to_word[words], states[tokens]
             wanted = targets[tokens] - words.start
-            within, errors = _softmax(weights, layers.word_bias[words], own, wanted)
+            within, errors = _softmax(weights, layers.word_bias[words], own, wanted, bool(slopes))
             likelihoods[tokens] += within
             if slopes:
                 slopes.to_word[words], slopes.word_bias[words] = errors @ own, errors.sum(axis=1)
@@ -216,14 +227,15 @@ class Network:
 
 
 def _softmax(
-    weights: np.ndarray, bias: np.ndarray, states: np.ndarray, wanted: np.ndarray
+    weights: np.ndarray, bias: np.ndarray, states: np.ndarray, wanted: np.ndarray, learning: bool
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The log-probability of each wanted outcome, and the loss's gradient in the logits."""
+    """The log-probability of each wanted outcome and, if learning, the gradient in the logits."""
     values, picked = weights @ states.T, (wanted, np.arange(len(wanted)))
     values += bias[:, None]
     values -= values.max(axis=0)
     logits = values[picked]
     totals = np.exp(values, out=values).sum(axis=0)
-    values /= totals
-    values[picked] -= 1
+    if learning:
+        values *= 1 / totals
+        values[picked] -= 1
     return logits - np.log(totals), values
