@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import prose, with_clashing_columns
-from wardcast.llm.extraction import extract_main_text
+from wardcast.llm.extraction import extract_main_text, host_paths
 from wardcast.llm.html_pages import read_page
 from wardcast.session import literal_rows
 
@@ -88,6 +88,34 @@ def test_the_hosts_vote_overrules_a_misleading_page(spark):
     assert texts == {url: stories[int(url[-1])] for url, _ in rows}
 
 
+def sections_of_one_host(count):
+    """(url, html, story) for three pages of each of many templates. Each first page misleads."""
+    rng = random.Random(7)
+    for section in range(count):
+        for number in range(3):
+            story, other = prose(rng, 200 if number else 20), prose(rng, 80)
+            html = f"<div class=k{section}><p>{story}</div><div class=z><p>{other}</div>"
+            yield f"http://a.org/{section}/{number}", html, story
+
+
+@pytest.mark.parametrize("carried_paths", [32, 50])
+def test_every_template_of_a_varied_host_has_its_consensus(
+    spark, without_broadcasts, carried_paths
+):
+    cases = list(sections_of_one_host(50))
+    cases += cases[-3:] + [(url.replace("a.org", "b.org"), *rest) for url, *rest in cases[:3]]
+    frame = pages(spark, [case[:2] for case in cases])
+    result = extract_main_text(frame, carried_paths=carried_paths)
+    assert result.columns == ["url", "html", "text", "content_path"]
+    assert Counter(row[:3] for row in result.collect()) == Counter(cases)
+
+
+def test_the_votes_of_an_earlier_crawl_advise_a_new_page(spark):
+    (*new, story), *earlier = sections_of_one_host(1)
+    paths = host_paths(pages(spark, [case[:2] for case in earlier]))
+    assert extract_main_text(pages(spark, [new]), paths).first().text == story
+
+
 def test_an_extra_box_does_not_shift_the_article_away():
     usual = read_page(f"<div><p>{FIRST}</div>").choose([])
     shifted = read_page(f"<div>Closed today</div><div><p>{FIRST}</div>")

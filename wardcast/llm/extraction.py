@@ -11,21 +11,20 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.llm.frames import bound_arrow_batches, lookup, or_empty, spare_names
 from wardcast.llm.html_pages import read_page
-from wardcast.llm.storage import stored
+from wardcast.llm.storage import Store, stored, working_tables
 from wardcast.llm.urls import host_of
 
 
-def host_paths(pages: DataFrame, min_votes: int = 2, most_paths: int = 32) -> DataFrame:
-    """(host, paths): where each host of ``pages`` (url, html) keeps its articles, by their votes.
+def host_paths(pages: DataFrame, min_votes: int = 2) -> DataFrame:
+    """(host, path, votes): where the hosts of ``pages`` (url, html) keep their articles.
 
     A path wins if it was the best on over half of the host's pages that have it, and on
-    ``min_votes`` at least. A host with several templates thus has several winners, up to
-    ``most_paths``.
+    ``min_votes`` at least. A host thus has a winner for each of its templates, however many.
     """
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,22 +42,19 @@ def host_paths(pages: DataFrame, min_votes: int = 2, most_paths: int = 32) -> Da
                 yield pa.record_batch({"host": hosts, "path": paths, **tallies})
 
     bound_arrow_batches(pages.sparkSession)
-    voters = pages.select(host_of(or_empty("url")).alias("host"), or_empty("html").alias("html"))
-    by_votes = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
     return (
-        voters.where(F.col("host") != "")
+        _voters(pages)
         .mapInArrow(vote, "host string, path string, pages long, votes long")
         .groupBy("host", "path")
         .agg(F.sum("pages").alias("pages"), F.sum("votes").alias("votes"))
         .where((F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("pages")))
-        .withColumn("rank", F.row_number().over(by_votes))
-        .where(F.col("rank") <= most_paths)
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "path")))["path"].alias("paths"))
+        .drop("pages")
     )
 
 
-def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, paths: DataFrame | None = None, carried_paths: int = 32
+) -> DataFrame:
     """Add ``text`` and ``content_path`` to ``pages`` (url, html), replacing columns so named.
 
     ``paths`` may come from :func:`host_paths` on an earlier crawl; by default these pages vote. The
@@ -66,6 +62,9 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     decoded and blocks joined by one space. A page that has no winning path, or no host, uses its
     own best container; on a tie that is the first to end.
 
+    Each page is handed all the winners of its host, if those are ``carried_paths`` at most. The
+    pages of other hosts look up their own paths instead, which gives the same text.
+
     Null or empty html gives an empty text. Broken and very long pages are read whole. Repeated rows
     vote each time and get the same text, and an empty table gives an empty result.
     """
@@ -80,11 +79,56 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
         return pa.array(results, pa.struct({"text": pa.string(), "content_path": pa.string()}))
 
     bound_arrow_batches(pages.sparkSession)
-    paths = stored(host_paths(pages), "host-paths") if paths is None else paths
-    winners, found = spare_names(pages, "paths", "found")
-    advised = lookup(
-        pages, host_of(or_empty("url")), paths.select("host", F.col("paths").alias(winners))
-    )
-    extracted = advised.withColumn(found, extract(or_empty("html"), winners))
+    of_host, of_page, found = spare_names(pages, "paths", "page_paths", "found")
+    host, html = host_of(or_empty("url")), or_empty("html")
+    with working_tables(pages.sparkSession, "host-votes") as store:
+        winners = store(host_paths(pages)) if paths is None else paths
+        # One more than is carried, which shows the hosts that have too many.
+        by_host = stored(_leading_paths(winners, carried_paths + 1), "host-paths")
+        advised, wanted = lookup(pages, host, by_host.toDF("host", of_host)), F.col(of_host)
+        varied = by_host.where(F.size("paths") > carried_paths).select("host")
+        if not varied.isEmpty():
+            theirs = lookup(_voters(pages), F.col("host"), store(varied), "semi")
+            by_page = stored(_paths_by_page(theirs, winners, store), "page-paths")
+            advised = lookup(advised, _page_key(host, html), by_page.toDF("page", of_page))
+            wanted = F.coalesce(of_page, of_host)
+
+    extracted = advised.withColumn(found, extract(html, wanted))
     fields = {name: F.col(found)[name] for name in ("text", "content_path")}
-    return extracted.withColumns(fields).drop(winners, found)
+    return extracted.withColumns(fields).drop(of_host, of_page, found)
+
+
+def _voters(pages: DataFrame) -> DataFrame:
+    voters = pages.select(host_of(or_empty("url")).alias("host"), or_empty("html").alias("html"))
+    return voters.where(F.col("host") != "")
+
+
+def _page_key(host: Column, html: Column) -> Column:
+    return F.struct(host.alias("host"), F.xxhash64(html).alias("html_hash"))
+
+
+def _paths_by_votes() -> Column:
+    ranked = F.struct((-F.col("votes")).alias("rank"), "path")
+    return F.sort_array(F.collect_list(ranked))["path"].alias("paths")
+
+
+def _leading_paths(winners: DataFrame, count: int) -> DataFrame:
+    """(host, paths): the first ``count`` winners of each host."""
+    by_votes = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
+    ranked = winners.withColumn("rank", F.row_number().over(by_votes))
+    return ranked.where(F.col("rank") <= count).groupBy("host").agg(_paths_by_votes())
+
+
+def _paths_by_page(voters: DataFrame, winners: DataFrame, store: Store) -> DataFrame:
+    """(page, paths): the winners that each distinct page has, so no more than its containers."""
+
+    @F.arrow_udf("array<string>")
+    def own_paths(htmls: pa.Array) -> pa.Array:
+        lists = [list(read_page(html).scores()) for html in htmls.to_pylist()]
+        return pa.array(lists, pa.list_(pa.string()))
+
+    page, place = _page_key(F.col("host"), F.col("html")), F.struct("host", "path")
+    listed = voters.select(page.alias("page"), "host", F.explode(own_paths("html")).alias("path"))
+    votes = winners.select(place, "votes")
+    won = lookup(store(listed.distinct()), place, votes, "inner", spread=F.col("page"))
+    return won.groupBy("page").agg(_paths_by_votes())
