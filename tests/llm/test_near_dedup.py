@@ -87,6 +87,14 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert ids == Counter([1, 2, 3, 4, 6, 7, 9, 9, -1, None, 20, 22])
 
 
+def test_often_repeated_rows_that_are_dealt_over_tasks_still_leave_one(spark, without_broadcasts):
+    rng = random.Random(6)
+    first, second = prose(rng, 200), prose(rng, 200)
+    rows = [(1, first), (3, edited(rng, second, 1))] * 40 + [(2, second)]
+    kept = drop_near_duplicates(documents(spark, rows).repartition(8))
+    assert sorted(map(tuple, kept.collect())) == [(1, first), (2, second)]
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 

@@ -65,9 +65,14 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     keepers = groups.where(F.col("owner") == F.col("keeper")).groupBy("owner").count()
     rows = docs.select(_owner().alias("owner"), F.struct("*").alias("row"))
     single, repeated = keepers.where(F.col("count") == 1), keepers.where(F.col("count") > 1)
-    kept = rows.join(single, "owner", "semi")
+    counts = groups.groupBy("owner").count()
+
+    def rows_of(owners: DataFrame) -> DataFrame:
+        return lookup(rows, F.col("owner"), owners.select("owner"), "semi", counts=counts)
+
+    kept = rows_of(single)
     if not repeated.isEmpty():
-        copies = rows.join(repeated, "owner", "semi").groupBy("owner")
+        copies = rows_of(repeated).groupBy("owner")
         kept = kept.unionByName(
             copies.agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
         )
@@ -122,8 +127,9 @@ def _components(
     couples, banded = _band_buckets(nodes, minhash, store)
     in_buckets = banded.select("node").union(couples.select(F.explode(F.array("hub", "node"))))
     involved = nodes.join(in_buckets.distinct(), "node", "semi")
+    involved = involved.select("owner", "node", "signature")
     sets = store(
-        texts.join(involved.select("owner", "node", "signature"), "owner")
+        lookup(texts, F.col("owner"), involved, "inner", counts=nodes.select("owner", "copies"))
         .dropDuplicates(["node"])
         .select("node", "signature", shingles("text").alias("shingles"))
     )
