@@ -45,6 +45,32 @@ def test_scoring_in_windows_equals_reading_each_document_in_one_go(model, monkey
     assert np.allclose(found, expected)
 
 
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("scale", [1, 1_000], ids=["ordinary", "saturated"])
+def test_scores_follow_the_equations_of_a_gated_unit(model, scale):
+    network, vector = model
+    layers, starts = network.layers(vector), network.class_starts
+    layers.from_input[:] *= scale
+    inputs, targets = np.random.default_rng(6).integers(9, size=(2, 50))
+
+    def log_softmax(logits):
+        return logits - np.logaddexp.reduce(logits)
+
+    state, expected = np.zeros(3), 0.0
+    for read, wanted in zip(inputs, targets):
+        drive = layers.from_input @ layers.embedding[read] + layers.gate_bias[:, 0]
+        mixed = layers.from_state @ state
+        reset, keep = np.split((1 + np.tanh((drive + mixed)[:6] / 2)) / 2, 2)
+        state = keep * state + (1 - keep) * np.tanh(drive[6:] + reset * mixed[6:])
+        own = np.searchsorted(starts, wanted, "right") - 1
+        within = (layers.to_word @ state + layers.word_bias)[starts[own] : starts[own + 1]]
+        expected += log_softmax(layers.to_class @ state + layers.class_bias)[own]
+        expected += log_softmax(within)[wanted - starts[own]]
+
+    found = network.log_likelihoods(vector, Sequences(inputs, targets, np.array([50])))
+    assert found == pytest.approx([expected])
+
+
 def test_the_probabilities_of_all_next_words_sum_to_one(model):
     network, vector = model
     each_word = Sequences(np.zeros(9, int), np.arange(9), np.ones(9, int))

@@ -127,32 +127,37 @@ class Network:
         layers, slopes = self.layers(vector), self.layers(gradient)
         embedded = layers.embedding.take(inputs, axis=0)
         states, trace = np.empty_like(embedded), []
-        for step, words in enumerate(embedded):
-            previous = state * carried[step]
-            state, *inner = self._step(layers, previous, self._drive(layers, words))
-            states[step] = state.T
-            trace.append((previous, *inner))
+        with np.errstate(over="ignore"):
+            for step, words in enumerate(embedded):
+                previous = state * carried[step]
+                state, *inner = self._step(layers, previous, self._drive(layers, words))
+                states[step] = state.T
+                trace.append((previous, *inner))
 
         likelihoods, d_states = self._output(
             layers, states.reshape(-1, units), targets.ravel(), slopes
         )
         d_states, d_state = d_states.reshape(states.shape), np.zeros_like(state)
         d_embedded = np.empty((units, *inputs.shape), vector.dtype)
+        d_sums = np.empty((3 * units, inputs.shape[1]), vector.dtype)
+        d_reset, d_keep, d_proposal = np.split(d_sums, 3)
         for step in reversed(range(len(inputs))):
-            previous, gates, recalled, proposal = trace[step]
+            previous, gates, recalled, proposal, retained = trace.pop()
             reset, keep = gates[:units], gates[units:]
             d_state += d_states[step].T
-            d_proposal = d_state * (1 - keep) * (1 - proposal * proposal)
-            d_sums = np.concatenate(
-                [d_proposal * recalled, d_state * (previous - proposal), d_proposal]
-            )
-            d_sums[: 2 * units] *= gates * (1 - gates)
+            d_replaced = d_state * (1 - keep)
+            np.multiply(d_replaced, retained, out=d_keep)
+            np.multiply(d_replaced, 1 - proposal * proposal, out=d_proposal)
+            np.multiply(d_proposal, recalled, out=d_reset)
+            d_reset *= 1 - reset
             slopes.from_input[:] += d_sums @ embedded[step]
-            slopes.gate_bias[:] += d_sums.sum(axis=1, keepdims=True)
-            d_embedded[:, step] = layers.from_input.T @ d_sums
-            d_sums[2 * units :] *= reset
+            slopes.gate_bias[:, 0] += _row_sums(d_sums)
+            np.matmul(layers.from_input.T, d_sums, out=d_embedded[:, step])
+            d_proposal *= reset
             slopes.from_state[:] += d_sums @ previous.T
-            d_state = (d_state * keep + layers.from_state.T @ d_sums) * carried[step]
+            d_state *= keep
+            d_state += layers.from_state.T @ d_sums
+            d_state *= carried[step]
         read = inputs.ravel().astype(np.intp)
         for unit, values in enumerate(d_embedded):
             slopes.embedding[:, unit] = np.bincount(read, values.ravel(), self.n_inputs)
@@ -175,9 +180,10 @@ class Network:
             places = starts[lane] + done + step
             drives = self._drive(layers, layers.embedding.take(text.inputs[places], axis=0))
             states = np.empty((len(places), self.units), vector.dtype)
-            for first, last in pairwise(offsets_of(active).tolist()):
-                state = self._step(layers, state[:, : last - first], drives[:, first:last])[0]
-                states[first:last] = state.T
+            with np.errstate(over="ignore"):
+                for first, last in pairwise(offsets_of(active).tolist()):
+                    state = self._step(layers, state[:, : last - first], drives[:, first:last])[0]
+                    states[first:last] = state.T
             likelihoods, _ = self._output(layers, states, text.targets[places])
             totals += np.bincount(order[lane], likelihoods, len(order))
             done = stop
@@ -192,23 +198,28 @@ class Network:
     def _step(self, layers: Layers, state: np.ndarray, drive: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state, and the values that its gradient needs."""
         units, mixed = self.units, layers.from_state @ state
-        gates = 0.5 + 0.5 * np.tanh(0.5 * (drive[: 2 * units] + mixed[: 2 * units]))
-        recalled = mixed[2 * units :]
-        proposal = np.tanh(drive[2 * units :] + gates[:units] * recalled)
-        return proposal + gates[units:] * (state - proposal), gates, recalled, proposal
+        gates, recalled = mixed[: 2 * units], mixed[2 * units :]
+        gates += drive[: 2 * units]
+        _logistic(gates, 1)
+        recalled *= gates[:units]
+        proposal = _logistic(drive[2 * units :] + recalled, 2)
+        proposal -= 1
+        retained = state - proposal
+        retained *= gates[units:]
+        return proposal + retained, gates, recalled, proposal, retained
 
     def _output(
         self, layers: Layers, states: np.ndarray, targets: np.ndarray, slopes: Layers | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """log P(class) + log P(word | class) per token; with ``slopes``, the gradients too."""
         order = np.argsort(targets, kind="stable")
-        states, targets = states.take(order, axis=0), targets[order]
+        states, targets = states.take(order, axis=0), targets[order].astype(np.intp)
         cuts = np.searchsorted(targets, self.class_starts)
         likelihoods, errors = _softmax(
             layers.to_class, layers.class_bias, states, unroll(np.diff(cuts))[0], bool(slopes)
         )
         if slopes:
-            slopes.to_class[:], slopes.class_bias[:] = errors @ states, errors.sum(axis=1)
+            slopes.to_class[:], slopes.class_bias[:] = errors @ states, _row_sums(errors)
             d_states = errors.T @ layers.to_class
         for words, tokens in zip(pairwise(self.class_starts.tolist()), pairwise(cuts.tolist())):
             words, tokens = slice(*words), slice(*tokens)
@@ -219,23 +230,40 @@ class Network:
             within, errors = _softmax(weights, layers.word_bias[words], own, wanted, bool(slopes))
             likelihoods[tokens] += within
             if slopes:
-                slopes.to_word[words], slopes.word_bias[words] = errors @ own, errors.sum(axis=1)
+                slopes.to_word[words], slopes.word_bias[words] = errors @ own, _row_sums(errors)
                 d_states[tokens] += errors.T @ weights
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
         return likelihoods[back], d_states.take(back, axis=0) if slopes else None
 
 
+def _logistic(values: np.ndarray, scale: int) -> np.ndarray:
+    """``scale / (1 + exp(-scale * x))`` in place: the sigmoid at 1, and ``tanh(x) + 1`` at 2.
+
+    NumPy's ``exp`` takes half the time of its ``tanh``. An overflow gives the right limit, zero.
+    """
+    values *= -scale
+    np.exp(values, out=values)
+    values += 1
+    return np.divide(scale, values, out=values)
+
+
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """As a product with ones, which is over twice as fast as ``sum``."""
+    return values @ np.ones(values.shape[1], values.dtype)
+
+
 def _softmax(
     weights: np.ndarray, bias: np.ndarray, states: np.ndarray, wanted: np.ndarray, learning: bool
 ) -> tuple[np.ndarray, np.ndarray]:
     """The log-probability of each wanted outcome and, if learning, the gradient in the logits."""
-    values, picked = weights @ states.T, (wanted, np.arange(len(wanted)))
+    values = weights @ states.T
+    cells, picked = values.ravel(), wanted * len(wanted) + np.arange(len(wanted))
     values += bias[:, None]
     values -= values.max(axis=0)
-    logits = values[picked]
+    logits = cells[picked]
     totals = np.exp(values, out=values).sum(axis=0)
     if learning:
         values *= 1 / totals
-        values[picked] -= 1
+        cells[picked] -= 1
     return logits - np.log(totals), values
