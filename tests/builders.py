@@ -5,6 +5,7 @@ All ids, record numbers and patient details here are made up for the tests.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -75,6 +76,11 @@ def at(hours: float) -> datetime:
     return START + timedelta(hours=hours)
 
 
+def long_id(seed: int) -> str:
+    """A thousand random hexadecimal digits, which outweigh the rest of a row."""
+    return random.Random(seed).randbytes(500).hex()
+
+
 def feed_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
     """Rows of a feed. Ids that a row doesn't state follow its position in the list."""
     columns = [column.split() for column in " ".join(SCHEMAS[name].split()).split(", ")]

@@ -1,4 +1,5 @@
 import os
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -17,6 +18,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.local.dir": str(tmp_path_factory.mktemp("local")),
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.ui.explainMode": "simple",
@@ -41,6 +43,22 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def shuffled_bytes(spark):
+    """Tells the size of the shuffle files that were written since the test began."""
+    folder = Path(spark.conf.get("spark.local.dir"))
+    earlier = set(folder.rglob("shuffle_*.data"))
+
+    def measure():
+        total = 0
+        for file in set(folder.rglob("shuffle_*.data")) - earlier:
+            with suppress(FileNotFoundError):
+                total += file.stat().st_size
+        return total
+
+    return measure
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at
+from tests.builders import at, long_id
 from tests.compare import database_over, rows_of
 from wardcast.plans import dead_letters, freshness, gate, high_water, repairs
 from wardcast.plans.dead_letters import QUEUE
@@ -232,3 +232,22 @@ def test_conformed_ids_and_keys_correspond_one_to_one(spark, odd_dir):
         ids, keys = zip(*database.sql(pairs).fetchall(), strict=True)
         assert None not in keys
         assert len(set(ids)) == len(set(keys)) == len(ids) > 1
+
+
+@pytest.mark.parametrize("fact", [ER_VISITS, UTILIZATION], ids=lambda fact: fact.feed)
+def test_a_load_shuffles_only_rows_whose_key_repeats(make_feeds, warehouse, shuffled_bytes, fact):
+    rows = [
+        {
+            "source_record_id": f"R{n % 1980}",
+            fact.event_time: at(n % 1980 / 100),
+            "landed_at": at(n // 1000),
+            "batch_id": long_id(n),
+        }
+        for n in range(2000)
+    ]
+    feeds = make_feeds(**{fact.feed: rows})
+    for run_time in (at(0), None):
+        load_landed(feeds, warehouse, run_time, facts=[fact])
+    assert shuffled_bytes() < 500_000
+    kept = range(1, 1981) if fact.is_event else range(21, 2001)
+    assert sorted(rows_of(warehouse.read(fact.table), "ingest_seq")) == list(zip(kept))

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.clock import moment, month_start, since
+from wardcast.operators.dedupe import first_per_key, last_per_key
 from wardcast.operators.joins import salted_join
+from wardcast.operators.key_filter import split_repeats
 from wardcast.session import cached, union_all
 from wardcast.sources.feeds import row_spread
 from wardcast.sources.warehouse import Change, Table, Tables
@@ -71,13 +73,18 @@ def not_stored(
     """
     if not tables.has(table):
         return rows
-    if earliest is None and table.month_of in table.key:
-        stored = _same_span(tables, table, rows)
-    else:
-        stored = tables.read_since(table, earliest)
+    stored = _within_reach(tables, table, rows, earliest)
     return rows.join(stored, list(table.key), "left_anti").select(*rows.columns)
 
 
+def _within_reach(
+    tables: Tables, table: Table, rows: DataFrame, earliest: datetime | None
+) -> DataFrame:
+    if earliest is None and table.month_of in table.key:
+        return _same_span(tables, table, rows)
+    return tables.read_since(table, earliest)
+
+
 def _same_span(tables: Tables, table: Table, rows: DataFrame) -> DataFrame:
     spans = (
         rows.groupBy(month_start(table.month_of).alias("month"))
@@ -98,6 +105,33 @@ def insert_new(
     return change.append(table, not_stored(change, table, rows, earliest))
 
 
+def insert_firsts(
+    change: Change, table: Table, rows: DataFrame, *order: str, earliest: datetime | None = None
+) -> DataFrame:
+    """Append the row that sorts first for each key that isn't stored yet, and return those.
+
+    Only rows whose key may occur again are shuffled. The others are written from where they lie.
+    """
+    stored = [_within_reach(change, table, rows, earliest)] if change.has(table) else []
+    with split_repeats(rows, table.key, *stored) as (single, repeated):
+        firsts = first_per_key(repeated, table.key, *order, packed=True)
+        if stored:
+            firsts = firsts.join(*stored, list(table.key), "left_anti")
+        added = firsts.unionByName(single)
+        return change.append(table, added, rebalance=False)
+
+
+def upsert_lasts(change: Change, table: Table, rows: DataFrame, *order: str) -> None:
+    """Keep the stored or given row that sorts last for each key, shuffling only repeated keys."""
+    months = None
+    if change.has(table):
+        months = touched_months(table, rows)
+        rows = rows.unionByName(change.read(table, months))
+    with split_repeats(rows, table.key) as (single, repeated):
+        lasts = last_per_key(repeated, table.key, *order, packed=True)
+        change.replace(table, lasts.unionByName(single), months, rebalance=False)
+
+
 def upsert(change: Change, table: Table, rows: DataFrame) -> DataFrame:
     """Store the rows, one per key, in the place of any with the same key; return their months."""
     if not change.has(table):

@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.clock import moment, utc_now
 from wardcast.operators.constraints import failing_columns, satisfies, violates
-from wardcast.operators.dedupe import first_per_key, last_per_key
 from wardcast.operators.joins import salted_join
-from wardcast.operators.merge import insert_new, merge, not_stored, unread
+from wardcast.operators.merge import insert_firsts, not_stored, unread, upsert_lasts
 from wardcast.plans import dead_letters, gate, high_water, staging
 from wardcast.plans.conform import KeyLookup
 from wardcast.plans.facts import FACTS, Fact
@@ -166,23 +165,18 @@ class _FeedLoad:
 
     def _insert(self, accepted: DataFrame) -> DataFrame:
         """Store each new key's first delivery, and return those rows."""
-        table = self.fact.table
+        table, rows = self.fact.table, self.fact.to_stored(accepted)
         batch = ["landed_at"] if self.one_batch_at is None else []
-        firsts = first_per_key(accepted, table.key, *batch, "ingest_seq", packed=True)
         # Anything older than this was late, so older facts need not be looked at.
         earliest = self.start - high_water.GRACE
-        return insert_new(self.change, table, self.fact.to_stored(firsts), earliest)
+        return insert_firsts(self.change, table, rows, *batch, "ingest_seq", earliest=earliest)
 
     def _upsert(self, accepted: DataFrame) -> DataFrame:
         """Store each key's last correction, and return the new keys with their first batch."""
         table = self.fact.table
         arrived = accepted.groupBy(*table.key).agg(F.min("landed_at").alias("landed_at"))
         added = not_stored(self.change, table, arrived)
-
-        def last_corrections(rows: DataFrame) -> DataFrame:
-            return last_per_key(rows, table.key, "ingest_seq", packed=True)
-
-        merge(self.change, table, self.fact.to_stored(accepted), last_corrections)
+        upsert_lasts(self.change, table, self.fact.to_stored(accepted), "ingest_seq")
         return added
 
     def _quarantine(self, judged: DataFrame, columns: Sequence[str]) -> None:

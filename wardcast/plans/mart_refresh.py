@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wardcast.domain import CALENDAR_START, GRACE_HOURS
 from wardcast.functions.clock import hour_floor, moment, month_start
 from wardcast.operators.joins import salted_join
+from wardcast.operators.key_filter import split_by_keys
 from wardcast.operators.merge import insert_new, touched_months, upsert
 from wardcast.operators.series import timeline
 from wardcast.plans import marts
@@ -115,10 +116,11 @@ def _restate_occupancy(change: Change, reported: DataFrame, staging: FactStaging
     key = list(OCCUPANCY.key)
     touched = reported.select(key).where(UTILIZATION.constraints["snapshot_ts"]).distinct()
     months = touched_months(OCCUPANCY, touched)
-    facts = change.read(UTILIZATION.table, months).join(touched, key, "left_semi")
-    kept = change.read(OCCUPANCY, months).join(touched, key, "left_anti")
-    restated = marts.occupancy_hourly(staging.snapshots_of(facts))
-    change.replace(OCCUPANCY, restated.unionByName(kept), months)
+    _, facts = split_by_keys(change.read(UTILIZATION.table, months), touched, key)
+    untouched, candidates = split_by_keys(change.read(OCCUPANCY, months), touched, key)
+    kept = untouched.unionByName(candidates.join(touched, key, "left_anti"))
+    restated = marts.occupancy_hourly(staging.snapshots_of(facts.join(touched, key, "left_semi")))
+    change.replace(OCCUPANCY, restated.unionByName(kept), months, rebalance=False)
 
 
 def _restate_admissions(change: Change, added: DataFrame, staging: FactStaging) -> None:
