@@ -9,6 +9,9 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+# Most of a row is hexadecimal ids, which Spark's default codec leaves at their full size.
+PARQUET_CODEC = "zstd"
+
 
 class Folder:
     """A local, HDFS or object-store folder. Names are relative to it."""
