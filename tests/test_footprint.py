@@ -29,3 +29,24 @@ def test_stored_ids_take_little_more_than_half_their_length(wide_visits, warehou
     with warehouse.change() as change:
         change.append(ER_VISITS.table, wide_visits)
     assert 500_000 < size_of(warehouse.folder.location, "**/*.parquet") < 650_000
+
+
+@pytest.mark.parametrize("words", [1, key_filter.BITMAP_WORDS])
+def test_restating_an_hour_shuffles_few_other_events(
+    spark, make_feeds, warehouse, shuffled_bytes, monkeypatch, words
+):
+    monkeypatch.setattr(key_filter, "BITMAP_WORDS", words)
+    rows = [{"dispatch_ts": at(n % 100), "response_minutes": n**0.5} for n in range(20_000)]
+    calls = make_feeds(dispatches=rows).read("dispatches")
+    with warehouse.change() as change:
+        mart_refresh.add_live_calls(change, calls.where("ingest_seq > 1"))
+    before = shuffled_bytes()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with warehouse.change() as change:
+            mart_refresh.add_live_calls(change, calls.where("ingest_seq = 1"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert shuffled_bytes() - before < 100_000
+    rebuilt = marts.ambulance_zone_hour(staging.calls(calls))
+    assert_same_rows(warehouse.read(mart_refresh.LIVE_ZONE_HOURS).collect(), rebuilt.collect())

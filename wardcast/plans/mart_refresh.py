@@ -7,7 +7,7 @@ Either way rows are replaced by key, and months without such rows stay untouched
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from wardcast.domain import CALENDAR_START, GRACE_HOURS
 from wardcast.functions.clock import hour_floor, moment, month_start
-from wardcast.operators.joins import salted_join
 from wardcast.operators.key_filter import split_by_keys
 from wardcast.operators.merge import insert_new, touched_months, upsert
 from wardcast.operators.series import timeline
@@ -99,16 +98,18 @@ def _restate_zone_hours(
     change: Change, added: DataFrame, calls: Table = DISPATCHES.table, mart: Table = ZONE_HOURS
 ) -> None:
     """Recompute the zone-hours of rows that were just added to a table of calls."""
-    affected = _sharing_hours(change, calls, added, mart)
-    upsert(change, mart, marts.ambulance_zone_hour(affected))
+    upsert(change, mart, _touched_hours(change, calls, added, mart, marts.ambulance_zone_hour))
 
 
 def _restate_er_waits(
     change: Change, added: DataFrame, visits: Table = ER_VISITS.table, mart: Table = ER_WAITS
 ) -> None:
     """Recompute the hours of rows just added to a table of visits, and the averages over them."""
-    affected = _sharing_hours(change, visits, added, mart)
-    _store_waits(change, mart, marts.hourly_waits(stage_visits(affected)))
+
+    def describe(affected: DataFrame) -> DataFrame:
+        return marts.hourly_waits(stage_visits(affected))
+
+    _store_waits(change, mart, _touched_hours(change, visits, added, mart, describe))
 
 
 def _restate_occupancy(change: Change, reported: DataFrame, staging: FactStaging) -> None:
@@ -131,15 +132,25 @@ def _restate_admissions(change: Change, added: DataFrame, staging: FactStaging)
         change.replace(ADMISSIONS_BY_DIAGNOSIS, restated.unionByName(kept))
 
 
-def _sharing_hours(tables: Tables, events: Table, added: DataFrame, mart: Table) -> DataFrame:
-    """All stored events that share a row of an hourly mart with an added one."""
+def _touched_hours(
+    tables: Tables,
+    events: Table,
+    added: DataFrame,
+    mart: Table,
+    describe: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The rows of an hourly mart that added events fall in, described from all their events.
+
+    Events are narrowed down where they lie, and the exact match is left to the hourly rows.
+    """
     if not tables.has(mart):
-        return tables.read(events)
+        return describe(tables.read(events))
     hour = hour_floor(events.month_of).alias("hour_bucket")
-    touched = added.select("*", hour).select(*mart.key).distinct()
+    touched = added.select("*", hour).select(*mart.key)
     stored = tables.read(events, touched_months(events, added)).select("*", hour)
-    sharing = salted_join(stored, touched, mart.key, "left_semi", spread_by="source_record_id")
-    return sharing.drop("hour_bucket")
+    _, candidates = split_by_keys(stored, touched, mart.key)
+    hours = describe(candidates.drop("hour_bucket"))
+    return hours.join(touched.distinct(), list(mart.key), "left_semi")
 
 
 def _store_waits(change: Change, mart: Table, hours: DataFrame) -> None:
