@@ -50,3 +50,14 @@ def test_restating_an_hour_shuffles_few_other_events(
     assert shuffled_bytes() - before < 100_000
     rebuilt = marts.ambulance_zone_hour(staging.calls(calls))
     assert_same_rows(warehouse.read(mart_refresh.LIVE_ZONE_HOURS).collect(), rebuilt.collect())
+
+
+def test_a_replayed_feed_is_delivered_compressed(spark, wide_visits, warehouse):
+    counts = []
+    job = runner.StreamJob(
+        "counting", "er_visits", "ingest_seq", lambda _, rows: counts.append(rows.count())
+    )
+    runner.replay(job, wide_visits, warehouse)
+    assert sum(counts) == 1000
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert 500_000 < size_of(shared, "counting-inbox-*/*.parquet") < 650_000

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from wardcast.session import scratch_folder
 from wardcast.sources.feeds import BUNDLE, SCHEMAS, bundle_schema
+from wardcast.sources.files import PARQUET_CODEC
 from wardcast.sources.warehouse import Change, ConcurrentChangeError, Warehouse
 
 # How often a micro-batch is tried when other jobs keep changing the same tables first.
@@ -92,5 +93,5 @@ def replay(job: StreamJob, rows: DataFrame, warehouse: Warehouse, deliveries: in
             delivery = delivery.where(order >= F.lit(first).cast(kind))
         if following is not None:
             delivery = delivery.where(order < F.lit(following).cast(kind))
-        delivery.write.mode("append").parquet(inbox)
+        delivery.write.mode("append").parquet(inbox, compression=PARQUET_CODEC)
         catch_up(job, inbox, warehouse)
