@@ -61,3 +61,10 @@ def test_a_replayed_feed_is_delivered_compressed(spark, wide_visits, warehouse):
     assert sum(counts) == 1000
     shared = spark.conf.get("spark.checkpoint.dir")
     assert 500_000 < size_of(shared, "counting-inbox-*/*.parquet") < 650_000
+
+
+def test_streamed_visits_that_come_once_are_not_shuffled(wide_visits, warehouse, shuffled_bytes):
+    with warehouse.change() as change:
+        figures.er_wait_rolling().store(change, wide_visits)
+    assert shuffled_bytes() < 200_000
+    assert rows_of(warehouse.read(mart_refresh.LIVE_ER_WAITS), "visit_count") == [(1000,)]

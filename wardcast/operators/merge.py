@@ -106,11 +106,17 @@ def insert_new(
 
 
 def insert_firsts(
-    change: Change, table: Table, rows: DataFrame, *order: str, earliest: datetime | None = None
+    change: Change,
+    table: Table,
+    rows: DataFrame,
+    *order: str,
+    earliest: datetime | None = None,
+    keep_order: bool = True,
 ) -> DataFrame:
     """Append the row that sorts first for each key that isn't stored yet, and return those.
 
     Only rows whose key may occur again are shuffled. The others are written from where they lie.
+    Without ``keep_order``, the columns that the rows are sorted by are not stored.
     """
     stored = [_within_reach(change, table, rows, earliest)] if change.has(table) else []
     with split_repeats(rows, table.key, *stored) as (single, repeated):
@@ -118,7 +124,7 @@ def insert_firsts(
         if stored:
             firsts = firsts.join(*stored, list(table.key), "left_anti")
         added = firsts.unionByName(single)
-        return change.append(table, added, rebalance=False)
+        return change.append(table, added if keep_order else added.drop(*order), rebalance=False)
 
 
 def upsert_lasts(change: Change, table: Table, rows: DataFrame, *order: str) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wardcast.domain import CALENDAR_START, GRACE_HOURS
 from wardcast.functions.clock import hour_floor, moment, month_start
 from wardcast.operators.key_filter import split_by_keys
-from wardcast.operators.merge import insert_new, touched_months, upsert
+from wardcast.operators.merge import insert_firsts, insert_new, touched_months, upsert
 from wardcast.operators.series import timeline
 from wardcast.plans import marts
 from wardcast.plans.facts import ADMISSIONS, DISPATCHES, ER_VISITS, UTILIZATION, Fact
@@ -90,8 +90,9 @@ def add_live_calls(change: Change, calls: DataFrame) -> None:
 
 
 def add_live_visits(change: Change, visits: DataFrame) -> None:
-    """Store staged visits that are new, and restate their hours in ``LIVE_ER_WAITS``."""
-    _restate_er_waits(change, insert_new(change, VISITS, visits), VISITS, LIVE_ER_WAITS)
+    """Store each new visit's first staged delivery, and restate its hour in ``LIVE_ER_WAITS``."""
+    added = insert_firsts(change, VISITS, visits, "ingest_seq", keep_order=False)
+    _restate_er_waits(change, added, VISITS, LIVE_ER_WAITS)
 
 
 def _restate_zone_hours(

@@ -78,7 +78,8 @@ def er_wait_rolling() -> StreamJob:
     """Restate the hours of each micro-batch's new visits, and the rolling averages after them."""
 
     def store(change: Change, rows: DataFrame) -> None:
-        visits = staging.visits(rows).select(*ER_VISITS.table.key, "hospital_id", "wait_minutes")
+        columns = (*ER_VISITS.table.key, "hospital_id", "wait_minutes", "ingest_seq")
+        visits = staging.stage_visits(staging.usable_visits(rows)).select(*columns)
         mart_refresh.add_live_visits(change, visits)
 
     return StreamJob("er_wait_rolling", "er_visits", "ingest_seq", store)
