@@ -68,3 +68,17 @@ def test_streamed_visits_that_come_once_are_not_shuffled(wide_visits, warehouse,
         figures.er_wait_rolling().store(change, wide_visits)
     assert shuffled_bytes() < 200_000
     assert rows_of(warehouse.read(mart_refresh.LIVE_ER_WAITS), "visit_count") == [(1000,)]
+
+
+def test_compressed_landing_is_lossless_and_leaves_record_numbers_behind(make_feeds, tmp_path):
+    texts = [None, "\r", '"', "\ufeff", "\0", " padded ", *TEXTS, *map(long_id, range(1000))]
+    source = make_feeds(
+        hospitals=[{"name": text} for text in texts], patients=[{"mrn": "made-up-number"}]
+    )
+    raw = landing.land_feeds(source, str(tmp_path / "csv"), str(tmp_path / "raw"), gzip=True)
+    for name in ("hospitals", "patients", "weather"):
+        assert rows_of(landing.shareable(raw, name)) == rows_of(landing.shareable(source, name))
+    for pattern in ("csv/*/*.csv.gz", "raw/*/*.parquet"):
+        assert 500_000 < size_of(tmp_path, pattern) < 700_000
+    exported = [gzip.decompress(file.read_bytes()) for file in tmp_path.rglob("*.csv.gz")]
+    assert not any(b"made-up-number" in content for content in exported)

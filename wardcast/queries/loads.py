@@ -47,7 +47,7 @@ _OUTCOME = ["dlq_id", "source_table", "replay_status", "inserted", "replayed_at"
 def land_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take seven feeds through CSV into raw tables, and profile every landed column."""
     folder = scratch_folder(spark, "landing")
-    raw = landing.land_feeds(Feeds(spark, data_dir), f"{folder}/csv", f"{folder}/raw")
+    raw = landing.land_feeds(Feeds(spark, data_dir), f"{folder}/csv", f"{folder}/raw", gzip=True)
 
     def profile(name: str) -> DataFrame:
         columns = landing.column_profile(landing.shareable(raw, name))

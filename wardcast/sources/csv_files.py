@@ -18,11 +18,14 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+
+def write_csv(rows: DataFrame, folder: str, *, gzip: bool = False) -> None:
     """Write to a new folder. Null is written as nothing, and empty text as two quotes."""
     rows.write.options(
         **_DIALECT,
+        **(_FAST_GZIP if gzip else {}),
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=ROWS_PER_FILE,
     ).csv(folder)
