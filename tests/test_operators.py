@@ -134,3 +134,16 @@ def test_least_squares_over_several_arrow_batches_equals_numpy(spark):
     local = rows.toPandas()
     weights, squares, *_ = np.linalg.lstsq(np.column_stack([np.ones(len(local)), local.x]), local.y)
     assert tuple(solved.first()) == ("a", 25_000, pytest.approx([*weights, *squares]))
+
+
+def test_least_squares_sorts_rows_before_widening_them(spark, capsys):
+    rows = spark.range(100).selectExpr("id % 2 AS k", "id AS x").repartition("k")
+
+    def slope(factor):
+        return {"slope": float(factor.fit([0]).coefficients[0])}
+
+    solved = solve_per_key(rows, ["k"], ["sin(x)", "(k + 1) * sin(x)"], slope, "slope double")
+    solved.explain()
+    after_widening, before_widening = capsys.readouterr().out.split(" AS terms")
+    assert "Sort" in before_widening and "Sort" not in after_widening
+    assert_same_rows(solved.collect(), [(0, 1.0), (1, 2.0)])

@@ -67,7 +67,8 @@ def solve_per_key(
         labels = {name: value.as_py() for name, value in zip(keys, key, strict=True)}
         yield pa.RecordBatch.from_pylist([labels | solve(Factor(matrix, row_count))], arrow_schema)
 
-    packed = rows.selectExpr(*keys, f"{as_array(terms)} AS terms")
+    # Terms can be many times wider than the columns that they come from, so they follow the sort.
+    packed = rows.sortWithinPartitions(*keys).selectExpr(*keys, f"{as_array(terms)} AS terms")
     return packed.groupBy(*keys).applyInArrow(reduce_and_solve, schema)
 
 
