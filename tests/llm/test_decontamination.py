@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, edited, prose, with_clashing_columns
@@ -67,9 +68,7 @@ def test_latent_search_recalls_what_exact_cosines_find(spark):
     texts = [within(rng, edited(rng, item, len(item.split()) // 3)) for item in items]
     corpus = documents(spark, enumerate(texts))
     weights, queries = latent.TermWeights.count(corpus), [terms(item) for item in items]
-    index = latent.LatentIndex.fit(
-        queries, latent.sample_passages(corpus, weights, 500, 0), weights, 128, 0
-    )
+    index = latent.LatentIndex.fit(queries, latent.corpus_passages(corpus), weights, 128, 0)
     passages = latent.Passages.of(bare_words(pa.array(texts)))
     retrieved = set(index.search(passages, weights.norms(passages.terms()), LeakSearch().closeness))
 
@@ -103,6 +102,37 @@ def test_the_randomised_svd_captures_nearly_as_much_as_the_exact_one(spark):
     assert np.allclose(np.linalg.norm(matrix @ vectors, axis=0), exact, rtol=0.01)
 
 
+def test_the_latent_space_is_fitted_on_every_passage(spark, monkeypatch):
+    rng, fitted, factorise = random.Random(7), [], latent.right_singular_vectors
+
+    def counting(passages, *arguments):
+        fitted.append(passages.count())
+        return factorise(passages, *arguments)
+
+    monkeypatch.setattr(latent, "right_singular_vectors", counting)
+    texts = [prose(rng, 1000) for _ in range(300)]
+    find_leaks(documents(spark, enumerate(texts)), benchmark(spark, [(1, prose(rng, 30))]))
+    assert fitted == [1 + len(latent.Passages.of(bare_words(pa.array(texts))).text)]
+
+
+@pytest.mark.parametrize("summed_cells", [1_000, 1 << 22])
+def test_no_pair_of_terms_is_lost_however_few_a_task_can_hold(spark, monkeypatch, summed_cells):
+    monkeypatch.setattr(latent, "SUMMED_CELLS", summed_cells)
+    monkeypatch.setattr(latent, "HELD_CELLS", 5_000)
+    rng = np.random.default_rng(8)
+    rows = [(rng.integers(400, size=1 + n % 40).tolist(), rng.random()) for n in range(900)]
+    columns = np.zeros(latent.TERMS + 1, np.uint16)
+    columns[:300] = np.arange(1, 301)
+    idf = np.append(1 + rng.random(latent.TERMS), 0).astype(np.float32)
+    passages = literal_rows(spark, rows, "terms array<int>, scale double").repartition(2)
+    weights = latent.TermWeights(idf, 900, 1.0)
+    vectors = latent.right_singular_vectors(passages, columns, weights, 290, 0)
+    matrix = np.array([np.bincount(row, minlength=400) for row, _ in rows]) * idf[:400]
+    matrix *= ([scale for _, scale in rows] / np.linalg.norm(matrix, axis=1))[:, None]
+    exact = np.linalg.svd(matrix[:, :300], compute_uv=False)[:290]
+    assert np.allclose(np.linalg.norm(matrix[:, :300] @ vectors[1:], axis=0), exact, rtol=1e-3)
+
+
 def test_the_common_subsequence_is_the_heaviest_not_the_longest():
     equal = np.array(list("abcz"))[:, None] == np.array(list("zaxbc"))
     assert heaviest_common_subsequence(equal, np.array([1.0, 1, 1, 1])) == 3
