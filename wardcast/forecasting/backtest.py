@@ -11,13 +11,15 @@ day of the observation that ends its gap. One series is at most a row per hour.
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from functools import cache
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wardcast.domain import DRIFT_MAPE
 from wardcast.forecasting.model import Forecaster
@@ -26,7 +28,7 @@ from wardcast.forecasting.series import WEEK
 from wardcast.functions.measures import NEGLIGIBLE_ACTUAL
 from wardcast.operators.series import timeline
 from wardcast.plans.marts import HourlyMarts
-from wardcast.session import cached, literal_rows
+from wardcast.session import cached, literal_rows, union_all
 from wardcast.sources.warehouse import Change, Table
 
 # The policy in force, between the two extremes that it should be a good compromise of.
@@ -41,59 +43,103 @@ _DAY_SCHEMA = """entity string, policy string, day int, trained boolean, promote
 class SeriesReplay:
     """One series, in time order, with the challenger that each of its days would produce."""
 
-    def __init__(self, history: pd.DataFrame, forecaster: Forecaster):
+    def __init__(self, history: pa.Table, forecaster: Forecaster):
         self._forecaster = forecaster
-        self._inputs, self._expected = (
-            np.stack(history[name]) for name in ("terms", "expected_terms")
+        inputs, self._expected = (
+            pc.list_flatten(history[name]).to_numpy().reshape(len(history), -1)
+            for name in ("terms", "expected_terms")
         )
-        self._actual = history["actual"].to_numpy(float)
-        self._levels = np.maximum(self._actual, 0) ** (1 / forecaster.root)
-        self._is_scored = history["is_observed"].to_numpy() & (self._actual > NEGLIGIBLE_ACTUAL)
-        self._days = history["day"].where(history["is_observed"]).bfill().to_numpy(int)
-        self._challenger = cache(self._challenger)
+        is_observed, actual = history["is_observed"], history["actual"].to_numpy().astype(float)
+        is_scored = is_observed.to_numpy() & (actual > NEGLIGIBLE_ACTUAL)
+        self._scored = np.where(is_scored, actual, np.nan)
+        self._levels = np.maximum(actual, 0) ** (1 / forecaster.root)
+        # The live fit is shrunk until it is stable. Here, no level exceeds the highest so far.
+        self._highest = np.fmax.accumulate(self._levels)
+
+        known_on = pc.fill_null_backward(pc.if_else(is_observed, history["day"], None)).to_numpy()
+        days = np.unique(known_on)
+        bounds = np.searchsorted(known_on, [days - DRIFT_WINDOW.days, days, days + 1])
+        checked = np.vstack([days, bounds])[:, bounds[0] >= WEEK]
+        self._days, self._weeks, self._starts, self._ends = checked
+        self._fits = dict(self._fit_day_by_day(inputs, known_on))
+        self._challengers = self._test_errors() if len(self._days) else []
 
     def under(self, retraining_days: np.ndarray) -> Iterator[tuple[int, bool, bool, int, float]]:
         """Each day, whether it trained and promoted, its scored hours and their summed error."""
-        errors, champion_error, breaches_seen = np.full(len(self._days), np.nan), math.inf, 0
-        for day in np.unique(self._days).tolist():
-            week, start, end = np.searchsorted(self._days, [day - DRIFT_WINDOW.days, day, day + 1])
-            if week < WEEK:
-                continue
-            breaches = np.searchsorted(retraining_days, day, "right")
-            trains, breaches_seen = champion_error == math.inf or breaches > breaches_seen, breaches
-            promotes = trains and self._challenger(week, start) < champion_error
-            if promotes:
-                champion_error = self._challenger(week, start)
-                weights = self._fit(start if self._forecaster.refits_on_holdout else week)
-                errors[start:] = self._errors(weights, start, len(errors))
-            scored = errors[start:end][np.isfinite(errors[start:end])]
-            yield day, bool(trains), bool(promotes), len(scored), scored.sum()
-
-    def _challenger(self, week: int, start: int) -> float:
-        """The test error of a model that is fitted on the rows before the test week."""
-        errors = self._errors(self._fit(week), week, start)
-        return np.nanmean(errors) if np.isfinite(errors).any() else math.inf
-
-    def _fit(self, end: int) -> np.ndarray:
-        features, has_year = self._forecaster.features, self._days[end - 1] - self._days[0] >= 365
-        usable = [has_year or name not in self._forecaster.yearly_features for name in features]
-        inputs = self._inputs[:end] * usable
-        products = inputs.T @ inputs + np.diag(list(features.values()))
-        return np.linalg.solve(products, inputs.T @ self._levels[:end])
-
-    def _errors(self, weights: np.ndarray, start: int, end: int) -> np.ndarray:
+        breaches = np.diff(np.searchsorted(retraining_days, self._days, "right"), prepend=0)
+        trained, promotions, champion_error = [], [], math.inf
+        for n, challenger_error in enumerate(self._challengers):
+            trained.append(bool(champion_error == math.inf or breaches[n]))
+            if trained[n] and challenger_error < champion_error:
+                champion_error = challenger_error
+                promotions.append(n)
+
+        fitted_until = self._starts if self._forecaster.refits_on_holdout else self._weeks
+        errors = np.full(len(self._scored), np.nan)
+        for promoted, replaced in pairwise([*promotions, len(self._days)]):
+            start, end = self._starts[promoted], self._ends[replaced - 1]
+            weights = self._fits[fitted_until[promoted]]
+            errors[start:end] = self._champion_errors(weights, start, end)
+        promotes = np.isin(np.arange(len(self._days)), promotions).tolist()
+        for n, day in enumerate(self._days.tolist()):
+            own = errors[self._starts[n] : self._ends[n]]
+            scored = own[np.isfinite(own)]
+            yield day, trained[n], promotes[n], len(scored), scored.sum()
+
+    def _fit_day_by_day(
+        self, inputs: np.ndarray, known_on: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each day's first row, and the weights that all rows before it give, from running sums."""
+        features, yearly = self._forecaster.features, self._forecaster.yearly_features
+        penalties = np.diag(list(features.values()))
+        needs_no_year = np.array([name not in yearly for name in features])
+        products, moments = np.zeros(penalties.shape), np.zeros(len(features))
+        for start, end in pairwise([0, *np.union1d(self._weeks, self._starts).tolist()]):
+            products += inputs[start:end].T @ inputs[start:end]
+            moments += inputs[start:end].T @ self._levels[start:end]
+            usable = needs_no_year | (known_on[end - 1] - known_on[0] >= 365)
+            penalised = products * np.outer(usable, usable) + penalties
+            yield end, np.linalg.solve(penalised, moments * usable)
+
+    def _test_errors(self) -> list[float]:
+        """For each day, the error over its last week of the model fitted on the rows before that.
+
+        The weeks are forecast side by side, an hour at a time.
+        """
+        width, lags = self._expected.shape[1], self._forecaster.feedback_lags
+        spans = list(zip(self._weeks.tolist(), self._starts.tolist()))
+        weights, memory = np.array([self._fits[week] for week, _ in spans]), max(lags, default=0)
+        paths = np.zeros((memory + (self._starts - self._weeks).max(), len(spans)))
+        paths[:memory] = self._levels[self._weeks + np.arange(-memory, 0)[:, None]]
+        forecasts = [paths[memory:][: start - week, n] for n, (week, start) in enumerate(spans)]
+        for levels, own, (week, start) in zip(forecasts, weights, spans):
+            levels[:] = self._expected[week:start] @ own[:width]
+        if lags:
+            echoes, highest = list(zip(lags, weights.T[width:])), self._highest[self._weeks - 1]
+            for step in range(memory, len(paths)):
+                echo = sum(weight * paths[step - lag] for lag, weight in echoes)
+                paths[step] = np.clip(paths[step] + echo, 0.0, highest)
+        errors = map(self._errors, forecasts, self._weeks)
+        scored = (week[~np.isnan(week)] for week in errors)
+        return [week.sum() / len(week) if len(week) else math.inf for week in scored]
+
+    def _champion_errors(self, weights: np.ndarray, start: int, end: int) -> np.ndarray:
         """The error of each scored row, forecast with no value from the start on."""
         width, lags = self._expected.shape[1], self._forecaster.feedback_lags
         levels = self._expected[start:end] @ weights[:width]
         if lags:
-            path, echoes = self._levels[:start].tolist(), list(zip(lags, weights[width:].tolist()))
-            # The live fit is shrunk until it is stable. Here, no level exceeds the highest so far.
-            highest = max(path)
-            for drive in levels.tolist():
-                level = drive + sum(weight * path[-lag] for lag, weight in echoes)
+            path = self._levels[start - max(lags) : start].tolist()
+            echoes = list(zip(lags, weights[width:].tolist()))
+            highest = float(self._highest[start - 1])
+            for level in levels.tolist():
+                for lag, weight in echoes:
+                    level += weight * path[-lag]
                 path.append(min(max(level, 0.0), highest))
-            levels = np.array(path[start:])
-        actual = np.where(self._is_scored[start:end], self._actual[start:end], np.nan)
+            levels = np.array(path[max(lags) :])
+        return self._errors(levels, start)
+
+    def _errors(self, levels: np.ndarray, start: int) -> np.ndarray:
+        actual = self._scored[start : start + len(levels)]
         return np.abs(np.maximum(levels, 0) ** self._forecaster.root - actual) / actual
 
 
@@ -109,33 +155,40 @@ def replay_policies(
     Entities are replayed side by side, though their pooled error decides when they all retrain. So
     a replay assumes some retraining days, Spark pools its errors to find the days that follow from
     them, and this repeats until both agree. A day depends on earlier ones alone, so each pass
-    settles at least one more; a few passes usually settle all.
+    settles at least one more; a few passes usually settle all. A settled policy is left out of
+    further passes.
     """
     columns = ["entity", "ts", "actual", "is_observed", "terms", "expected_terms"]
     history = forecaster.history(marts, weather).selectExpr(*columns, "unix_date(date(ts)) AS day")
-    assumed = {policy: [] for policy in policies}
-    with cached(history):
-        while True:
-            with cached(_replay(history, forecaster, assumed)) as days:
+    assumed, stored = {policy: [] for policy in policies}, []
+    with cached(history.repartition("entity").sortWithinPartitions("entity", "ts")) as series:
+        while assumed:
+            with cached(_replay(series, forecaster, assumed)) as days:
                 breached = _breaches(days, policies)
-                if breached == assumed:
+                if settled := [name for name in assumed if breached[name] == assumed[name]]:
                     named = days.withColumn("model_name", F.lit(forecaster.name))
-                    return change.append(REPLAYED_DAYS, named)
-            assumed = breached
+                    final = named.where(F.col("policy").isin(settled))
+                    stored.append(change.append(REPLAYED_DAYS, final))
+            assumed = {name: breached[name] for name in assumed if name not in settled}
+    return union_all(stored)
 
 
 def _replay(
     history: DataFrame, forecaster: Forecaster, retraining: Mapping[str, list]
 ) -> DataFrame:
-    def replay(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        series = SeriesReplay(rows.sort_values("ts"), forecaster)
-        return pd.DataFrame(
-            (*key, policy, *outcome)
+    schema = to_arrow_schema(StructType.fromDDL(_DAY_SCHEMA))
+
+    def replay(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        entity, series = key[0].as_py(), SeriesReplay(rows.sort_by("ts"), forecaster)
+        outcomes = [
+            (entity, policy, *outcome)
             for policy, days in retraining.items()
             for outcome in series.under(np.array(days))
-        )
+        ]
+        records = pa.array(outcomes, pa.struct(list(schema)))
+        return pa.Table.from_arrays(records.flatten(), schema=schema)
 
-    return history.groupBy("entity").applyInPandas(replay, _DAY_SCHEMA)
+    return history.groupBy("entity").applyInArrow(replay, _DAY_SCHEMA)
 
 
 def _breaches(days: DataFrame, policies: Mapping[str, float]) -> dict[str, list[int]]:
