@@ -19,6 +19,7 @@ from wardcast.forecasting.model import Z_90
 from wardcast.forecasting.series import HOLDOUT_PERCENT
 from wardcast.functions.measures import accuracy_metrics
 from wardcast.operators.series import in_last_percent, timeline
+from wardcast.session import cached
 from wardcast.sources.warehouse import Change, Table, Tables
 
 WINDOW_MODEL = Table("models", "ambulance_window_model", ("zone",))
@@ -49,7 +50,12 @@ def train(change: Change) -> DataFrame:
         .where(F.col("examples") >= MIN_EXAMPLES)
         .join(change.read(SEQUENCE_SCALING), "zone")
     )
-    examples = windows.join(zones, "zone")
+    with cached(zones):
+        return _fit_and_validate(change, windows, zones)
+
+
+def _fit_and_validate(change: Change, windows: DataFrame, zones: DataFrame) -> DataFrame:
+    examples = _with_zones(windows, zones)
     training = examples.where("target_ts < validation_start")
     validation, artifact = examples.where("target_ts >= validation_start"), None
     if zones.isEmpty():
@@ -80,7 +86,16 @@ def predict(tables: Tables, windows: DataFrame) -> DataFrame:
     if (any_zone := zones.first()) is None:
         raise LookupError(f"no zone had enough windows to train {WINDOW_MODEL.name} on")
     trees = GBTRegressionModel.load(tables.folder.path(any_zone.artifact_path))
-    return _predict(trees, windows.join(zones, "zone")).select(*SEQUENCE_WINDOWS.key, "yhat")
+    return _predict(trees, _with_zones(windows, zones)).select(*SEQUENCE_WINDOWS.key, "yhat")
+
+
+def _with_zones(windows: DataFrame, zones: DataFrame) -> DataFrame:
+    """Give windows their zone's row where they lie.
+
+    Overlapping windows compress so well that Spark would otherwise broadcast them, or shuffle them
+    into so few partitions that training leaves most cores idle.
+    """
+    return windows.join(F.broadcast(zones), "zone")
 
 
 def _with_inputs(windows: DataFrame) -> DataFrame:
