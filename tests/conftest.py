@@ -59,6 +59,14 @@ def shuffled_bytes(spark):
     return measure
 
 
+@pytest.fixture
+def large_lookups(spark):
+    """Has Spark take every table for too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, long_id
 from tests.compare import database_over, rows_of
+from wardcast.operators import joins, key_filter
 from wardcast.plans import dead_letters, freshness, gate, high_water, repairs
 from wardcast.plans.dead_letters import QUEUE
 from wardcast.plans.dimensions import HOSPITALS, PATIENTS, refresh_dimensions
-from wardcast.plans.facts import ER_VISITS, UTILIZATION
+from wardcast.plans.facts import ADMISSIONS, ER_VISITS, UTILIZATION
 from wardcast.plans.loading import LOAD_LEDGER, OUTCOMES, batch_ledger, load_landed
 from wardcast.queries.loads import conform_recent_rows
 
@@ -251,3 +252,26 @@ def test_a_load_shuffles_only_rows_whose_key_repeats(make_feeds, warehouse, shuf
     assert shuffled_bytes() < 500_000
     kept = range(1, 1981) if fact.is_event else range(21, 2001)
     assert sorted(rows_of(warehouse.read(fact.table), "ingest_seq")) == list(zip(kept))
+
+
+def test_lookups_shuffle_only_rows_of_unknown_patients(
+    make_feeds, warehouse, shuffled_bytes, large_lookups
+):
+    rows = [{"batch_id": long_id(n)} for n in range(2000)]
+    strangers = [{"patient_pseudo_id": long_id(n)[:64]} for n in range(20)]
+    load_landed(make_feeds(admissions=rows + strangers), warehouse, facts=[ADMISSIONS])
+    assert shuffled_bytes() < 500_000
+    assert rows_of(batch_ledger(warehouse), "unmatched", "inserted") == [(20, 2000)]
+
+
+def test_lookups_are_exact_with_a_full_key_filter_and_too_many_members_to_broadcast(
+    make_feeds, warehouse, large_lookups, monkeypatch
+):
+    monkeypatch.setattr(key_filter, "BITMAP_WORDS", 1)
+    monkeypatch.setattr(joins, "MOST_BROADCAST_ROWS", 0)
+    people = [{"patient_pseudo_id": long_id(n)[:64]} for n in range(200)]
+    visits = [*people, {"patient_pseudo_id": None}]
+    load_visits(make_feeds(patients=people[:100], er_visits=visits), warehouse)
+    stored = warehouse.read(ER_VISITS.table).where("patient_key = xxhash64(patient_pseudo_id)")
+    assert sorted(rows_of(stored, "ingest_seq")) == list(zip(range(1, 101)))
+    assert sorted(rows_of(warehouse.read(QUEUE), "dlq_id")) == list(zip(range(101, 202)))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from wardcast.functions.clock import month_start
 
 FEWEST_SALTS, MOST_SALTS = 8, 256
+# Counted once per salt. Rows of an id and a number or two then take some tens of megabytes.
+MOST_BROADCAST_ROWS = 500_000
 
 
 def salt_count(rows: DataFrame) -> int:
@@ -18,6 +20,16 @@ def salt_count(rows: DataFrame) -> int:
     return min(max(cores // 3, FEWEST_SALTS), MOST_SALTS)
 
 
+def broadcast_if_few(members: DataFrame) -> DataFrame:
+    """Count narrow members now, and have ``salted_join`` broadcast them if they are few.
+
+    Spark goes by the size of the files they came from. If that is too high, it shuffles all rows of
+    the other side before it learns better.
+    """
+    is_few = members.count() * salt_count(members) <= MOST_BROADCAST_ROWS
+    return F.broadcast(members) if is_few else members
+
+
 def salted_join(
     rows: DataFrame, members: DataFrame, on: Sequence[str], how: str, *, spread_by: str
 ) -> DataFrame:

@@ -15,7 +15,8 @@ from wardcast.domain import DEPARTMENT_IDS
 from wardcast.functions.clock import time_key
 from wardcast.operators.constraints import satisfies
 from wardcast.operators.history import track_versions
-from wardcast.operators.joins import salted_join
+from wardcast.operators.joins import broadcast_if_few, salted_join
+from wardcast.operators.key_filter import split_by_keys
 from wardcast.operators.merge import unread
 from wardcast.plans.dimensions import DIAGNOSES, HOSPITALS, PATIENTS, surrogate_key
 from wardcast.plans.facts import KEY_OF, Fact
@@ -28,6 +29,8 @@ DEFAULT_LOOKBACK = timedelta(hours=2)
 HOSPITAL_KEYS = Table("ops", "known_hospitals", ("hospital_id",))
 KNOWN_PATIENTS = Table("ops", "known_patients", (PATIENTS.natural_id,))
 
+_HOSPITAL_AND_KEY = ("hospital_id", "hospital_key")
+
 
 def hospital_keys(extracts: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Every hospital id with its current version and that version's key, or else a stand-in key.
@@ -42,39 +45,50 @@ def hospital_keys(extracts: DataFrame, known: DataFrame | None = None) -> DataFr
     return HOSPITALS.with_key(ids.distinct().join(current, "hospital_id", "left"))
 
 
+def _diagnosis_keys(feeds: Feeds) -> DataFrame:
+    return DIAGNOSES.with_key(feeds.read(DIAGNOSES.feed).select(DIAGNOSES.natural_id).distinct())
+
+
 @dataclass(frozen=True)
 class KeyLookup:
     """The keys of all ids that occur in the dimension feeds.
 
     An id counts even if its only rows are invalid, so that a typo in a registration doesn't turn
-    away the patient's visits. Without a table of ``patients``, their feed is read.
+    away the patient's visits. Without ``patients`` or ``diagnoses``, their feeds are read.
     """
 
     feeds: Feeds
     hospitals: DataFrame
     patients: DataFrame | None = None
+    diagnoses: DataFrame | None = None
     unknown_patients: DataFrame | None = None
 
     @classmethod
     def maintained(cls, change: Change, feeds: Feeds, facts: Iterable[Fact]) -> KeyLookup:
         """A lookup for these facts whose ids are stored, and extended from new extracts alone."""
+        required = {natural_id for fact in facts for natural_id in fact.required_ids}
 
         def hospitals() -> DataFrame:
             extracts = unread(change, HOSPITAL_KEYS.name, feeds.read(HOSPITALS.feed))
             if extracts is not None:
                 known = change.read(HOSPITAL_KEYS) if change.has(HOSPITAL_KEYS) else None
                 change.replace(HOSPITAL_KEYS, hospital_keys(extracts, known))
-            return change.read(HOSPITAL_KEYS)
+            return broadcast_if_few(change.read(HOSPITAL_KEYS).select(*_HOSPITAL_AND_KEY))
 
         def patients() -> DataFrame | None:
-            if not any(PATIENTS.natural_id in fact.required_ids for fact in facts):
+            if PATIENTS.natural_id not in required:
                 return None
             registered = unread(change, KNOWN_PATIENTS.name, feeds.read(PATIENTS.feed))
             if registered is not None:
                 change.append(KNOWN_PATIENTS, registered.select(*KNOWN_PATIENTS.key).distinct())
             return change.read(KNOWN_PATIENTS)
 
-        return cls(feeds, *in_parallel(change.spark, [hospitals, patients]))
+        def diagnoses() -> DataFrame | None:
+            if DIAGNOSES.natural_id not in required:
+                return None
+            return broadcast_if_few(_diagnosis_keys(feeds))
+
+        return cls(feeds, *in_parallel(change.spark, [hospitals, patients, diagnoses]))
 
     @contextmanager
     def prepared_for(self, batches: Iterable[DataFrame]) -> Iterator[KeyLookup]:
@@ -90,25 +104,33 @@ class KeyLookup:
     def resolve(self, rows: DataFrame) -> DataFrame:
         """Add a key for each id column that the rows have; null where the id is unknown."""
         look_up = partial(salted_join, how="left", spread_by=row_spread(rows))
-        keyed = look_up(rows, self.hospitals.select("hospital_id", "hospital_key"), ["hospital_id"])
+        keyed = self._with_patient_key(rows) if PATIENTS.natural_id in rows.columns else rows
+        keyed = look_up(keyed, self.hospitals.select(*_HOSPITAL_AND_KEY), ["hospital_id"])
         if "department_id" in rows.columns:
             is_listed = F.col("department_id").isin(*DEPARTMENT_IDS)
             key = F.when(is_listed, surrogate_key("department_id"))
             keyed = keyed.withColumn("department_key", key)
         if "icd10_code" in rows.columns:
-            codes = self.feeds.read(DIAGNOSES.feed).select("icd10_code").distinct()
-            keyed = look_up(keyed, DIAGNOSES.with_key(codes), ["icd10_code"])
-        if PATIENTS.natural_id in rows.columns:
-            # Patients are too many to broadcast or salt, but the unknown ids in the rows are few.
-            patient, unknown = PATIENTS.natural_id, self.unknown_patients
-            if unknown is None:
-                unknown = self._unknown(rows.select(patient).distinct())
-            keyed = look_up(keyed, unknown.withColumn("_is_unknown", F.lit(True)), [patient])
-            is_known = F.col(patient).isNotNull() & F.col("_is_unknown").isNull()
-            keyed = keyed.withColumn("patient_key", F.when(is_known, surrogate_key(patient)))
+            codes = _diagnosis_keys(self.feeds) if self.diagnoses is None else self.diagnoses
+            keyed = look_up(keyed, codes, ["icd10_code"])
         keys = [key for natural_id, key in KEY_OF.items() if natural_id in rows.columns]
         return keyed.select(*rows.columns, *keys)
 
+    def _with_patient_key(self, rows: DataFrame) -> DataFrame:
+        """Patients are too many to broadcast or salt, so rows are matched with the unknown ids.
+
+        Those grow with the rows too. Only rows that may have one of them take part in the join.
+        """
+        patient, unknown = PATIENTS.natural_id, self.unknown_patients
+        if unknown is None:
+            unknown = self._unknown(rows.select(patient).distinct())
+        registered, doubtful = split_by_keys(rows, unknown, [patient])
+        flags = unknown.withColumn("_is_unknown", F.lit(True))
+        checked = salted_join(doubtful, flags, [patient], "left", spread_by=row_spread(rows))
+        flagged = registered.unionByName(checked, allowMissingColumns=True)
+        is_known = F.col(patient).isNotNull() & F.col("_is_unknown").isNull()
+        return flagged.withColumn("patient_key", F.when(is_known, surrogate_key(patient)))
+
     def _unknown(self, ids: DataFrame) -> DataFrame:
         """Those of the distinct patient ids that were never registered.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.clock import moment, utc_now
 from wardcast.operators.constraints import failing_columns, satisfies, violates
-from wardcast.operators.joins import salted_join
+from wardcast.operators.joins import broadcast_if_few, salted_join
 from wardcast.operators.merge import insert_firsts, not_stored, unread, upsert_lasts
 from wardcast.plans import dead_letters, gate, high_water, staging
 from wardcast.plans.conform import KeyLookup
@@ -94,7 +94,7 @@ def load_batches(
         verdicts, lookup, starts = in_parallel(
             change.spark,
             [
-                lambda: gate.clear_batches(change, by_feed) if gated else None,
+                lambda: broadcast_if_few(gate.clear_batches(change, by_feed)) if gated else None,
                 prepare,
                 lambda: high_water.stored_marks(change),
             ],
@@ -149,7 +149,7 @@ class _FeedLoad:
         is_late = F.lit(False)
         if marks is not None:
             if self.one_batch_at is None:
-                rows = high_water.with_marks(rows, marks.drop("feed"))
+                rows = high_water.with_marks(rows, broadcast_if_few(marks.drop("feed")))
             else:
                 rows = rows.withColumn("mark_before", moment(self.start))
             is_late = F.col(self.fact.event_time) < high_water.cutoff()
