@@ -275,3 +275,16 @@ def test_lookups_are_exact_with_a_full_key_filter_and_too_many_members_to_broadc
     stored = warehouse.read(ER_VISITS.table).where("patient_key = xxhash64(patient_pseudo_id)")
     assert sorted(rows_of(stored, "ingest_seq")) == list(zip(range(1, 101)))
     assert sorted(rows_of(warehouse.read(QUEUE), "dlq_id")) == list(zip(range(101, 202)))
+
+
+def test_a_blocked_batch_is_queued_once_and_only_its_copies_are_shuffled(
+    make_feeds, warehouse, shuffled_bytes
+):
+    rows = [
+        {"ingest_seq": n, "source_record_id": f"R{n}", "batch_id": long_id(n)} for n in range(2000)
+    ]
+    load_visits(make_feeds(er_visits=rows + rows[:20]), warehouse, gated=True)
+    assert shuffled_bytes() < 500_000
+    assert rows_of(batch_ledger(warehouse), "received", "blocked") == [(2020, 2020)]
+    queued = sorted(rows_of(warehouse.read(QUEUE), "dlq_id", "batch_id"))
+    assert queued == [(n, long_id(n)) for n in range(2000)]

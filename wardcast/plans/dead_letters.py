@@ -42,17 +42,23 @@ def failed_write(table: Table) -> str:
 
 
 def as_letters(
-    rows: DataFrame, columns: Sequence[str], source_table: Column | str, reason: Column | str
+    rows: DataFrame,
+    columns: Sequence[str],
+    source_table: Column | str,
+    reason: Column | str,
+    *,
+    has_copies: bool = True,
 ) -> DataFrame:
     """Pending entries for feed rows, one for all copies of a row.
 
     An entry's id is its row's ``ingest_seq``. The payload holds the given columns, except for
-    those that could identify a patient.
+    those that could identify a patient. Rows that are known to have no copies are not shuffled.
     """
     content = [column for column in columns if column not in SENSITIVE_COLUMNS]
-    distinct = rows.select(
+    entries = rows.select(
         *content, F.lit(source_table).alias("_source"), F.lit(reason).alias("_reason")
-    ).distinct()
+    )
+    distinct = entries.distinct() if has_copies else entries
     batch_id = F.col("batch_id") if "batch_id" in columns else F.lit(None)
     return distinct.select(
         F.col("ingest_seq").alias("dlq_id"),

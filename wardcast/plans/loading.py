@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from wardcast.functions.clock import moment, utc_now
 from wardcast.operators.constraints import failing_columns, satisfies, violates
 from wardcast.operators.joins import broadcast_if_few, salted_join
+from wardcast.operators.key_filter import split_repeats
 from wardcast.operators.merge import insert_firsts, not_stored, unread, upsert_lasts
 from wardcast.plans import dead_letters, gate, high_water, staging
 from wardcast.plans.conform import KeyLookup
@@ -191,8 +192,12 @@ class _FeedLoad:
         is_held_back = outcome.isin("blocked", "late")
         source_table = F.when(is_held_back, table.name).otherwise(dead_letters.failed_write(table))
         rejected = judged.where(outcome != "accepted")
-        letters = dead_letters.as_letters(rejected, columns, source_table, reason)
-        self.change.append(dead_letters.QUEUE, letters)
+        as_letters = partial(
+            dead_letters.as_letters, columns=columns, source_table=source_table, reason=reason
+        )
+        with split_repeats(rejected, ["ingest_seq"]) as (single, repeated):
+            letters = as_letters(repeated).union(as_letters(single, has_copies=False))
+            self.change.append(dead_letters.QUEUE, letters, rebalance=False)
 
     def _account(self, judged: DataFrame, added: DataFrame) -> None:
         entries = judged.selectExpr("landed_at", "outcome", "NULL AS event_ts").union(
