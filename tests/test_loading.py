@@ -288,3 +288,19 @@ def test_a_blocked_batch_is_queued_once_and_only_its_copies_are_shuffled(
     assert rows_of(batch_ledger(warehouse), "received", "blocked") == [(2020, 2020)]
     queued = sorted(rows_of(warehouse.read(QUEUE), "dlq_id", "batch_id"))
     assert queued == [(n, long_id(n)) for n in range(2000)]
+
+
+def test_a_replay_shuffles_only_stored_keys_that_it_may_repeat(
+    make_feeds, warehouse, shuffled_bytes, large_lookups
+):
+    visits = [{"source_record_id": long_id(n)} for n in range(2000)]
+    waiting = [{"source_record_id": long_id(n), "patient_pseudo_id": NEWCOMER} for n in (0, 2000)]
+    load_visits(make_feeds(er_visits=visits + waiting), warehouse)
+    registered = make_feeds(patients=[{}, {"patient_pseudo_id": NEWCOMER}])
+    outcomes = repairs.replay_dead_letters(registered, warehouse, at(4))
+    assert shuffled_bytes() < 500_000
+    assert rows_of(outcomes, "dlq_id", "replay_status", "inserted") == [
+        (2001, "succeeded", False),
+        (2002, "succeeded", True),
+    ]
+    assert warehouse.read(ER_VISITS.table).count() == 2001

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardcast.functions.clock import moment, month_start, since
 from wardcast.operators.dedupe import first_per_key, last_per_key
 from wardcast.operators.joins import salted_join
-from wardcast.operators.key_filter import split_repeats
+from wardcast.operators.key_filter import split_by_keys, split_repeats
 from wardcast.session import cached, union_all
 from wardcast.sources.feeds import row_spread
 from wardcast.sources.warehouse import Change, Table, Tables
@@ -65,15 +65,24 @@ def touched_months(table: Table, rows: DataFrame) -> list[str] | None:
 
 
 def not_stored(
-    tables: Tables, table: Table, rows: DataFrame, earliest: datetime | None = None
+    tables: Tables,
+    table: Table,
+    rows: DataFrame,
+    earliest: datetime | None = None,
+    *,
+    scattered: bool = False,
 ) -> DataFrame:
     """The rows whose key the table lacks. Only stored keys of the same time span are read.
 
     A caller that knows the ``earliest`` time a row can have saves the pass that finds that span.
+    For a few rows ``scattered`` over a long span, one more pass keeps nearly all stored keys out of
+    the shuffle. Their key must have the stored types.
     """
     if not tables.has(table):
         return rows
     stored = _within_reach(tables, table, rows, earliest)
+    if scattered:
+        _, stored = split_by_keys(stored, rows, table.key)
     return rows.join(stored, list(table.key), "left_anti").select(*rows.columns)
 
 
@@ -99,10 +108,15 @@ def _same_span(tables: Tables, table: Table, rows: DataFrame) -> DataFrame:
 
 
 def insert_new(
-    change: Change, table: Table, rows: DataFrame, earliest: datetime | None = None
+    change: Change,
+    table: Table,
+    rows: DataFrame,
+    earliest: datetime | None = None,
+    *,
+    scattered: bool = False,
 ) -> DataFrame:
     """Append the rows, one per key, whose key isn't stored yet, and return those."""
-    return change.append(table, not_stored(change, table, rows, earliest))
+    return change.append(table, not_stored(change, table, rows, earliest, scattered=scattered))
 
 
 def insert_firsts(

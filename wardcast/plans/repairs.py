@@ -79,10 +79,14 @@ def replay(
     mart rows that new facts fall in are restated in the same change, however old they are.
     """
     with warehouse.change() as change, ExitStack() as caches:
-        lookup, letters = KeyLookup.maintained(change, feeds, EVENT_FACTS), change.read(queue)
+        stored, letters = KeyLookup.maintained(change, feeds, EVENT_FACTS), change.read(queue)
+        rows = {
+            fact: dead_letters.decode(due(letters, fact.table), fact.feed) for fact in EVENT_FACTS
+        }
+        lookup = caches.enter_context(stored.prepared_for(rows.values()))
 
         def retry(fact: Fact) -> tuple[DataFrame, DataFrame]:
-            retested = cached(_retest(due(letters, fact.table), fact, lookup))
+            retested = cached(_retest(rows[fact], fact, lookup))
             return _insert(change, fact, caches.enter_context(retested))
 
         retries = [partial(retry, fact) for fact in EVENT_FACTS]
@@ -113,8 +117,8 @@ def replay_effects(outcomes: DataFrame, before: Tables, after: Tables, queue: Ta
     return outcomes.join(union_all(effects), list(queue.key), "left")
 
 
-def _retest(letters: DataFrame, fact: Fact, lookup: KeyLookup) -> DataFrame:
-    rows = lookup.resolve(dead_letters.decode(letters, fact.feed))
+def _retest(decoded: DataFrame, fact: Fact, lookup: KeyLookup) -> DataFrame:
+    rows = lookup.resolve(decoded)
     refused = ~F.col("is_readable") | violates(fact.references) | violates(fact.constraints)
     status = F.when(refused, FAILED_AGAIN).otherwise(SUCCEEDED)
     return rows.withColumn("replay_status", status).drop("is_readable")
@@ -124,7 +128,7 @@ def _insert(change: Change, fact: Fact, retested: DataFrame) -> tuple[DataFrame,
     """Store the acceptable rows. Returns the new facts, and the outcome of every entry."""
     accepted = retested.where(F.col("replay_status") == SUCCEEDED).drop(*QUEUE.key, "replay_status")
     firsts = first_per_key(accepted, fact.table.key, "ingest_seq", packed=True)
-    added = insert_new(change, fact.table, fact.to_stored(firsts))
+    added = insert_new(change, fact.table, fact.to_stored(firsts), scattered=True)
     return added, (
         retested.select(*QUEUE.key, "replay_status")
         .join(added.selectExpr("ingest_seq AS dlq_id", "true AS inserted"), "dlq_id", "left")
