@@ -36,7 +36,7 @@ def test_stored_ids_take_little_more_than_half_their_length(wide_visits, warehou
 def test_rows_written_from_where_they_lie_are_not_sorted(make_feeds, warehouse):
     visits = make_feeds(er_visits=[{"arrival_ts": at(n % 3 * 800 - n)} for n in range(30)])
     with warehouse.change() as change:
-        change.append(ER_VISITS.table, visits.read("er_visits"), rebalance=False)
+        change.append(ER_VISITS.table, visits.read("er_visits"), rebalance=False, sort=False)
     files = sorted(Path(warehouse.folder.location).rglob("*.parquet"))
     written = [pq.read_table(file)["ingest_seq"].to_pylist() for file in files]
     assert written == [list(range(first, 31, 3)) for first in (1, 2, 3)]
@@ -46,7 +46,7 @@ def test_a_partition_may_have_more_months_than_open_files(make_feeds, warehouse)
     times = [at(731 * n) for n in range(MOST_OPEN_FILES + 3)]
     visits = make_feeds(er_visits=[{"arrival_ts": time} for time in times * 2]).read("er_visits")
     with warehouse.change() as change:
-        change.append(ER_VISITS.table, visits, rebalance=False)
+        change.append(ER_VISITS.table, visits, rebalance=False, sort=False)
     assert len(warehouse.folders(ER_VISITS.table)) == len(times)
     assert rows_of(warehouse.read(ER_VISITS.table)) == rows_of(visits)
 

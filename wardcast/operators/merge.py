@@ -126,11 +126,13 @@ def insert_firsts(
     *order: str,
     earliest: datetime | None = None,
     keep_order: bool = True,
+    sort: bool = True,
 ) -> DataFrame:
     """Append the row that sorts first for each key that isn't stored yet, and return those.
 
     Only rows whose key may occur again are shuffled. The others are written from where they lie.
-    Without ``keep_order``, the columns that the rows are sorted by are not stored.
+    Without ``keep_order``, the columns that the rows are sorted by are not stored. ``sort`` says
+    whether the files are sorted by time.
     """
     stored = [_within_reach(change, table, rows, earliest)] if change.has(table) else []
     with split_repeats(rows, table.key, *stored) as (single, repeated):
@@ -138,10 +140,13 @@ def insert_firsts(
         if stored:
             firsts = firsts.join(*stored, list(table.key), "left_anti")
         added = firsts.unionByName(single)
-        return change.append(table, added if keep_order else added.drop(*order), rebalance=False)
+        added = added if keep_order else added.drop(*order)
+        return change.append(table, added, rebalance=False, sort=sort)
 
 
-def upsert_lasts(change: Change, table: Table, rows: DataFrame, *order: str) -> None:
+def upsert_lasts(
+    change: Change, table: Table, rows: DataFrame, *order: str, sort: bool = True
+) -> None:
     """Keep the stored or given row that sorts last for each key, shuffling only repeated keys."""
     months = None
     if change.has(table):
@@ -149,7 +154,7 @@ def upsert_lasts(change: Change, table: Table, rows: DataFrame, *order: str) ->
         rows = rows.unionByName(change.read(table, months))
     with split_repeats(rows, table.key) as (single, repeated):
         lasts = last_per_key(repeated, table.key, *order, packed=True)
-        change.replace(table, lasts.unionByName(single), months, rebalance=False)
+        change.replace(table, lasts.unionByName(single), months, rebalance=False, sort=sort)
 
 
 def upsert(change: Change, table: Table, rows: DataFrame) -> DataFrame:

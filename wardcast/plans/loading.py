@@ -170,14 +170,16 @@ class _FeedLoad:
         batch = ["landed_at"] if self.one_batch_at is None else []
         # Anything older than this was late, so older facts need not be looked at.
         earliest = self.start - high_water.GRACE
-        return insert_firsts(self.change, table, rows, *batch, "ingest_seq", earliest=earliest)
+        return insert_firsts(
+            self.change, table, rows, *batch, "ingest_seq", earliest=earliest, sort=False
+        )
 
     def _upsert(self, accepted: DataFrame) -> DataFrame:
         """Store each key's last correction, and return the new keys with their first batch."""
         table = self.fact.table
         arrived = accepted.groupBy(*table.key).agg(F.min("landed_at").alias("landed_at"))
         added = not_stored(self.change, table, arrived)
-        upsert_lasts(self.change, table, self.fact.to_stored(accepted), "ingest_seq")
+        upsert_lasts(self.change, table, self.fact.to_stored(accepted), "ingest_seq", sort=False)
         return added
 
     def _quarantine(self, judged: DataFrame, columns: Sequence[str]) -> None:
@@ -197,7 +199,7 @@ class _FeedLoad:
         )
         with split_repeats(rejected, ["ingest_seq"]) as (single, repeated):
             letters = as_letters(repeated).union(as_letters(single, has_copies=False))
-            self.change.append(dead_letters.QUEUE, letters, rebalance=False)
+            self.change.append(dead_letters.QUEUE, letters, rebalance=False, sort=False)
 
     def _account(self, judged: DataFrame, added: DataFrame) -> None:
         entries = judged.selectExpr("landed_at", "outcome", "NULL AS event_ts").union(
