@@ -2,7 +2,9 @@
 
 import json
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -288,6 +290,9 @@ def test_a_blocked_batch_is_queued_once_and_only_its_copies_are_shuffled(
     assert rows_of(batch_ledger(warehouse), "received", "blocked") == [(2020, 2020)]
     queued = sorted(rows_of(warehouse.read(QUEUE), "dlq_id", "batch_id"))
     assert queued == [(n, long_id(n)) for n in range(2000)]
+    files = Path(warehouse.folder.path(QUEUE.path)).rglob("*.parquet")
+    in_feed_order = list(range(20, 2000))
+    assert in_feed_order in [pq.read_table(file)["dlq_id"].to_pylist() for file in files]
 
 
 def test_a_replay_shuffles_only_stored_keys_that_it_may_repeat(
