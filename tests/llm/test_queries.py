@@ -1,4 +1,6 @@
+import hashlib
 import html
+import random
 import re
 
 import duckdb
@@ -6,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
+from tests.llm.corpus import documents, prose
 from wardcast.llm import queries, queries_sql
 from wardcast.llm.storage import read_table
 
@@ -63,3 +66,28 @@ def test_sample_documents_survive_encoding_and_sharding(spark, sample_dir, datab
         "grown_shard IN (shard, 24) AND shard < 24"
     )
     assert_matches_sql(placed, database, "SELECT doc_id, strlen(text) + 8 AS size FROM documents")
+
+
+def test_repeat_removal_returns_the_remaining_text_after_its_counts(spark, tmp_path):
+    # The texts are made up for the test.
+    rng = random.Random(3)
+    long, short, split = (prose(rng, 90).replace("é", "e")[:size] for size in (400, 399, 399))
+    texts = [f"<{long}>", f"[{long}]", long, f"<{short}>", f"[{short}]"]
+    texts += [f"<{split}é>", f"[{split}è]", None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def digest(kept):
+        return hashlib.sha256(kept).hexdigest()
+
+    result = queries.suffix_dedup(spark, str(tmp_path))
+    assert result.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+    assert result.orderBy("doc_id").collect() == [
+        (0, 402, 400, 1, digest(b"<>"), "<>"),
+        (1, 402, 400, 1, digest(b"[]"), "[]"),
+        (2, 400, 400, 1, digest(b""), ""),
+        (3, 401, 0, 0, digest(texts[3].encode()), texts[3]),
+        (4, 401, 0, 0, digest(texts[4].encode()), texts[4]),
+        (5, 403, 400, 1, digest(b"<\xa9>"), "<>"),
+        (6, 403, 400, 1, digest(b"[\xa8]"), "[]"),
+        (7, 0, 0, 0, digest(b""), ""),
+    ]
